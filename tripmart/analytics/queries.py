@@ -49,7 +49,7 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_trips_with_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return `mart/trips_with_zones`, the wide table for dashboards, with both zones of every trip."""
     wide = geography.enriched_trips(facts(spark, data_dir), dimension(spark, data_dir))
-    table = Lakehouse(spark, out_dir).monthly_table("mart/trips_with_zones", wide.schema.toNullable(), BY_PICKUP)
+    table = Lakehouse(spark, out_dir).monthly_table("mart/trips_with_zones", wide.schema, BY_PICKUP)
     table.replace(wide)
     return table.read()
 

@@ -26,3 +26,8 @@ def shortest_float_text(number: Column) -> Column:
     scientific = F.coalesce(*(F.when(text.cast("float") == number, text) for text in shorter), longest)
     trimmed = F.regexp_replace(scientific, r"(\.\d+?)0*E\+0?", "$1E")
     return F.when(F.abs(number).between(2.0**25, 1e39), trimmed).otherwise(number.cast("string"))
+
+
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The number as a double within the limits. NaN becomes `highest`, and null `lowest`."""
+    return F.least(F.greatest(number, F.lit(float(lowest))), F.lit(float(highest)))

@@ -6,17 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tripmart.analytics import queries as analytics
+from tripmart.models import queries as models
 from tripmart.plans import (
     corrections,
     full_run,
     operational,
     reporting,
     resumable_load,
+    steps,
     trip_loads,
     zone_loads,
     zone_releases,
 )
 from tripmart.quality import queries as quality
+from tripmart.streaming import queries as streaming
 
 _MODULES = (
     full_run,
@@ -29,6 +32,9 @@ _MODULES = (
     operational,
     quality,
     analytics,
+    models,
+    streaming,
+    steps,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

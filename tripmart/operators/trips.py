@@ -16,6 +16,9 @@ from tripmart.functions.parsing import convert
 from tripmart.functions.times import utc_midnight
 from tripmart.schemas import FACT_COLUMNS, MEASURES, NARROW_TRIP, TRIP_COLUMNS, TRIP_TIMES
 
+# A month's original file counts as this issue; reissues are numbered upwards from the next.
+FIRST_ISSUE = 1
+
 CODE_COLUMNS = ("vendorid", "ratecodeid")
 QUANTITY_COLUMNS = ("passenger_count", *MEASURES)
 CHECKED_COLUMNS = tuple(name for name in TRIP_COLUMNS if name in CODE_COLUMNS + TRIP_TIMES + QUANTITY_COLUMNS)

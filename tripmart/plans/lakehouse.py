@@ -54,7 +54,7 @@ class Lakehouse:
 
     def store(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `<layer>/<table>` by `rows`, and return them as read back."""
-        table = self.table(name, rows.schema.toNullable(), order_by)
+        table = self.table(name, rows.schema, order_by)
         table.replace(rows)
         return table.read()
 

@@ -1,4 +1,4 @@
--- The different rows of the older files, with the types of today's files.
+-- The rows of `loose`, with the types of today's files.
 WITH checked AS (
     SELECT
         file_month, trip_distance, store_and_fwd_flag, fare_amount, extra, mta_tax, tip_amount,
@@ -11,6 +11,6 @@ WITH checked AS (
         TRY_CAST(regexp_extract(
             COLUMNS('tpep_.*'), '^\s*(\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)\s*$', 1
         ) AS TIMESTAMP) AS "\0"
-    FROM (SELECT DISTINCT * FROM early_trips)
+    FROM loose
 )
 SELECT file_month, ${trip_columns} FROM checked

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import utc_date
 from tripmart.operators.joins import broadcast_if_small, join_on_keys
 from tripmart.operators.ordering import number_rows
-from tripmart.operators.trips import cast_trip_columns, clean_trips
+from tripmart.operators.trips import FIRST_ISSUE, cast_trip_columns, clean_trips
 from tripmart.schemas import FACT_COLUMNS, TRIP_COLUMNS
 
-FIRST_ISSUE = 1
-
 
 def issue_changes(raw: DataFrame, reissues: DataFrame) -> DataFrame:
     """The trip keys that each reissue `added`, `removed` or `changed`, compared with its month's issue before it.

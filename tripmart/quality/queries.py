@@ -28,7 +28,7 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, out_dir: str |
     """Store every row that cleaning drops, with all the reasons, in `audit/rejected_trips`, and return that table."""
     raw = read_input(spark, data_dir, "raw_trips")
     rejected = deliveries.rejected_trips(raw).withColumnRenamed("file_month", "month")
-    quarantine = Lakehouse(spark, out_dir).monthly_table("audit/rejected_trips", rejected.schema.toNullable())
+    quarantine = Lakehouse(spark, out_dir).monthly_table("audit/rejected_trips", rejected.schema)
     quarantine.replace(rejected, months_in(raw, "file_month"))
     return quarantine.read().withColumnRenamed("month", "file_month")
 

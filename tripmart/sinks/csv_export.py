@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart import files
+
 # RFC 4180 quoting, and times to the microsecond in UTC.
 _FORMAT = {
     "header": True,
@@ -35,8 +37,10 @@ def read_csv(spark: SparkSession, csv_dir: str, schema: StructType) -> DataFrame
 
 
 def export_csv(spark: SparkSession, parquet_dir: str, csv_dir: str) -> DataFrame:
-    """Convert every Parquet file of a folder to CSV, under the file's name, and return the export read back."""
-    source = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet\z", "").alias("source")
-    rows = spark.read.parquet(parquet_dir, pathGlobFilter="*.parquet").select(source, "*")
+    """Convert every `<name>.parquet` of a folder, all of one schema, to CSV, and return the export as read back."""
+    paths = [f"{parquet_dir}/{name}" for name in files.names_in(spark, parquet_dir) if name.endswith(".parquet")]
+    # A source is either a file or a folder of part files.
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.parquet(/part-[^/]*)?\z", 1)
+    rows = spark.read.parquet(*paths).select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("source"), "*")
     write_csv(rows, csv_dir)
     return read_csv(spark, csv_dir, rows.schema)

@@ -7,7 +7,7 @@ replaces. The swap is one rename per partition and not a transaction: give each
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,12 +37,12 @@ class Receipt:
         return sum(self.folder_bytes.values())
 
 
-@dataclass(frozen=True)
 class _ParquetTable:
-    spark: SparkSession = field(repr=False)
-    path: str
-    schema: StructType = field(repr=False)
-    order_by: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema.toNullable()
+        self.order_by = order_by
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_CONCURRENT_JOBS = 8
 _checkpoint_setup = threading.Lock()
 
 
@@ -78,6 +79,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     All steps end before this returns. If any failed, the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
