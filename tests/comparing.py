@@ -48,3 +48,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_float64(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def stored_files(folder: str) -> set[Path]:
+    """The Parquet files under a local folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run `rows` and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -49,6 +50,12 @@ def city_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def busy_city_dir() -> str:
+    """The same city with ten times the trips, enough for the rhythm of single zones to show."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_inputs(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
@@ -57,3 +64,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["city_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The city and the awkward rows in turn."""
+    return request.getfixturevalue(request.param)

@@ -196,7 +196,7 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
         refund = dict(total_amount=-10.5, payment_type=draw.randint(3, 4), file_month=draw.choice([JANUARY, APRIL]))
         rows += draw.choice([[row], [row | twist], [row, row | twist], [row | twist, row | twist | refund]])
     rows += [trip("2023-11-23 09:00:00", total_amount=total, tip_amount=math.nan) for total in (math.nan, 1e7, 3.357311e7)]
-    rows += [trip("2023-11-24 09:00:00", total_amount=1e300, vendorid=2), trip("2023-09-09 09:00:00", airport_fee=None)]
+    rows += [trip("2023-11-24 09:00:00", total_amount=math.inf, vendorid=2), trip("2023-09-09 09:00:00", airport_fee=None)]
     rows += [row | dict(file_month=FEBRUARY) for row in rows[:30]]
     rows += [trip("2024-04-02 12:00:00")] * (len(rows) // 2)
     draw.shuffle(rows)

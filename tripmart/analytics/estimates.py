@@ -63,11 +63,12 @@ def heavy_routes(facts: DataFrame, min_share: float = 0.0004) -> DataFrame:
         .select(item.alias("item"), (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(item, {_TRACKED_ITEMS}) AS sketch"), F.count("*").alias("trips"))
+        # Without a grouping key, Spark's merge fails on a partition that holds no sketch.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"), F.sum("trips").alias("trips"))
     )
     return (
-        merged.where("trips > 0")
-        .selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {_TRACKED_ITEMS}))")
+        merged.selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {_TRACKED_ITEMS}))")
         .where(F.col("count") >= F.floor(F.col("trips") * min_share))
         .selectExpr(
             "CAST(split_part(item, ',', 1) AS INT) AS pickup_location_id",

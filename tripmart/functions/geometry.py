@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.8
 
-# An area this small, relative to the products that it was summed from, is floating-point noise.
-_NOISE = 1e-10
-
 
 def ring_count(rings: Column) -> Column:
     """The number of rings; 0 for a null polygon."""
@@ -30,42 +27,6 @@ def bounds(rings: Column) -> Column:
     )
 
 
-def centroid(rings: Column) -> Column:
-    """The planar, area-weighted centroid `(x, y)`; null without rings or area.
-
-    Holes subtract because they wind against the outer rings. Edges are measured from the polygon's smallest point,
-    which limits cancellation, and summed in sorted order. So the result is the same to the last bit, however the
-    rings are ordered and wherever they start.
-    """
-    # As the argument of a lambda, the smallest point is looked for once and not once per edge.
-    smallest_point = F.array(F.array_min(F.flatten(rings)))
-    return F.transform(smallest_point, lambda origin: _centroid_from(origin, rings))[0]
-
-
-def _centroid_from(origin: Column, rings: Column) -> Column:
-    def moments(area: Column, x: Column, y: Column, scale: Column) -> Column:
-        return F.struct(area.alias("area"), x.alias("x"), y.alias("y"), scale.alias("scale"))
-
-    def edge_moments(start: Column, end: Column) -> Column:
-        x1, y1, x2, y2 = start.x - origin.x, start.y - origin.y, end.x - origin.x, end.y - origin.y
-        cross = x1 * y2 - x2 * y1
-        return moments(cross, (x1 + x2) * cross, (y1 + y2) * cross, F.abs(x1 * y2) + F.abs(x2 * y1))
-
-    def ring_moments(ring: Column) -> Column:
-        edges = F.greatest(F.size(ring) - 1, F.lit(0))
-        return F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges), edge_moments)
-
-    def add(total: Column, edge: Column) -> Column:
-        return moments(total.area + edge.area, total.x + edge.x, total.y + edge.y, total.scale + edge.scale)
-
-    def finish(total: Column) -> Column:
-        x, y = origin.x + total.x / (3 * total.area), origin.y + total.y / (3 * total.area)
-        return F.when(F.abs(total.area) > _NOISE * total.scale, F.struct(x.alias("x"), y.alias("y")))
-
-    edges = F.sort_array(F.flatten(F.transform(rings, ring_moments)))
-    return F.aggregate(edges, moments(*[F.lit(0.0)] * 4), add, finish)
-
-
 def great_circle_miles(longitude_a: Column, latitude_a: Column, longitude_b: Column, latitude_b: Column) -> Column:
     """The haversine distance between two points given in degrees."""
     lon_a, lat_a, lon_b, lat_b = (F.radians(c) for c in (longitude_a, latitude_a, longitude_b, latitude_b))

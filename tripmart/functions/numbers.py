@@ -19,13 +19,14 @@ def magnitude_band(number: Column | str) -> Column:
 def shortest_float_text(number: Column) -> Column:
     """The shortest text that reads back as the same float: `12.0`, `15.3`, `1.0E7`, `1.0E-4` or `NaN`.
 
-    Java before version 19 prints surplus digits from 2^25 upwards. Spelling those values out here gives the same
-    text, and so the same hash, on every Java version.
+    Java before version 19 prints surplus digits for some very large and very small values. Spelling those out here
+    gives the same text, and so the same hash, on every Java version.
     """
     *shorter, longest = (F.format_string(f"%.{decimals}E", number) for decimals in (5, 6, 7, 8))
     scientific = F.coalesce(*(F.when(text.cast("float") == number, text) for text in shorter), longest)
-    trimmed = F.regexp_replace(scientific, r"(\.\d+?)0*E\+0?", "$1E")
-    return F.when(F.abs(number).between(2.0**25, 1e39), trimmed).otherwise(number.cast("string"))
+    trimmed = F.regexp_replace(scientific, r"(\.\d+?)0*E\+?(-?)0?", "$1E$2")
+    is_extreme = F.abs(number).between(1e7, 1e39) | F.abs(number).between(1e-37, 1e-4)
+    return F.when(is_extreme, trimmed).otherwise(number.cast("string"))
 
 
 def clamp(number: Column, lowest: float, highest: float) -> Column:

@@ -1,8 +1,6 @@
-"""Coordinate systems, and the conversion of their points to longitude and latitude.
+"""Coordinate systems, as a struct column so that every row may have its own.
 
-A coordinate system is a struct column, so every row may have its own. Geographic degrees and the ellipsoidal Lambert
-conformal conic are supported; anything else is null. There is no datum shift. The formulas are those of Snyder,
-"Map Projections: A Working Manual", USGS Professional Paper 1395, chapter 15.
+Geographic degrees and the ellipsoidal Lambert conformal conic are supported; any other system is null.
 """
 
 import math
@@ -24,16 +22,6 @@ _LONG_ISLAND_FEET = dict(
     false_northing=0.0,
 )
 
-# Series from conformal to geodetic latitude (Karney, "On auxiliary latitudes", 2024). Row k holds the factors of
-# n^k, n^(k+1), ... in the coefficient of sin(2k * latitude), n being the third flattening. Exact to double precision.
-_LATITUDE_SERIES = (
-    (2, -2 / 3, -2, 116 / 45, 26 / 45),
-    (7 / 3, -8 / 5, -227 / 45, 2704 / 315),
-    (56 / 15, -136 / 35, -1262 / 105),
-    (4279 / 630, -332 / 35),
-    (4174 / 315,),
-)
-
 _NAME = r'\s*\[\s*"[^"]*"\s*,'
 _VALUE = r"\s*([-+.\deE]+)\s*"
 
@@ -75,58 +63,3 @@ def described_system(wkt: Column) -> Column:
         F.coalesce(parameter("False_Northing"), F.lit(0.0)).alias("false_northing"),
     )
     return F.when((is_conic | is_geographic) & in_degrees & from_greenwich, system)
-
-
-def cone_of(system: Column) -> Column:
-    """The constants that `invert_conic` needs for each point; null unless `system` is a complete conic."""
-    flattening = F.coalesce(F.try_divide(F.lit(1.0), system.inverse_flattening), F.lit(0.0))
-    eccentricity = F.sqrt(flattening * (2 - flattening))
-
-    def isometric(latitude: Column) -> Column:
-        return F.atanh(F.sin(latitude)) - eccentricity * F.atanh(eccentricity * F.sin(latitude))
-
-    def parallel_radius(latitude: Column) -> Column:
-        return F.try_divide(F.cos(latitude), F.sqrt(1 - F.pow(eccentricity * F.sin(latitude), 2)))
-
-    first, second = F.radians(system.first_parallel), F.radians(system.second_parallel)
-    secant = F.try_divide(
-        F.log(parallel_radius(first)) - F.log(parallel_radius(second)), isometric(second) - isometric(first)
-    )
-    convergence = F.coalesce(secant, F.sin(first))
-    axis = F.try_divide(system.semi_major_axis * system.scale_factor, system.metres_per_unit)
-    equator_radius = F.try_divide(axis * parallel_radius(first), convergence) * F.exp(convergence * isometric(first))
-    apex_y = system.false_northing + equator_radius * F.exp(-convergence * isometric(F.radians(system.origin_latitude)))
-    third_flattening = F.try_divide(flattening, 2 - flattening)
-    series = [
-        sum(factor * F.pow(third_flattening, power) for power, factor in enumerate(factors, start=order))
-        for order, factors in enumerate(_LATITUDE_SERIES, start=1)
-    ]
-    cone = F.struct(
-        system.false_easting.alias("apex_x"),
-        apex_y.alias("apex_y"),
-        system.central_meridian.alias("central_meridian"),
-        convergence.alias("convergence"),
-        equator_radius.alias("equator_radius"),
-        F.array(*series).alias("series"),
-    )
-    return F.when(system.is_conic & system.central_meridian.isNotNull() & apex_y.isNotNull(), cone)
-
-
-def invert_conic(points: Column, cone: Column) -> Column:
-    """An array of projected `(x, y)` points as longitude (`x`) and latitude (`y`) in degrees."""
-
-    def on_conformal_sphere(point: Column) -> Column:
-        east, south = point.x - cone.apex_x, cone.apex_y - point.y
-        hemisphere = F.signum(cone.convergence)
-        bearing = F.degrees(F.atan2(hemisphere * east, hemisphere * south))
-        ratio = F.try_divide(F.hypot(east, south), F.abs(cone.equator_radius))
-        return F.struct(
-            (cone.central_meridian + bearing / cone.convergence).alias("x"),
-            (math.pi / 2 - 2 * F.atan(F.pow(ratio, 1 / cone.convergence))).alias("y"),
-        )
-
-    def on_ellipsoid(point: Column) -> Column:
-        correction = sum(cone.series[k] * F.sin(2 * (k + 1) * point.y) for k in range(len(_LATITUDE_SERIES)))
-        return F.struct(point.x.alias("x"), F.degrees(point.y + correction).alias("y"))
-
-    return F.transform(F.transform(points, on_conformal_sphere), on_ellipsoid)

@@ -10,18 +10,14 @@ from tripmart.schemas import INT, LONG, schema_of
 from tripmart.workspace import literal_rows, materialize
 
 
-def partition_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Give each partition one range of the sort order.
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort all rows. The order of ties is unspecified.
 
-    Ties are broken by the partition that a row comes from, so even a value that a third of all rows share is spread
-    over many tasks. Unlike a random salt, this sends a row to the same place when a lost task is run again.
+    Unlike `orderBy`, this spreads ties by the partition that they come from, so even a value that a third of all rows
+    share goes to many tasks. Unlike a random salt, that sends a row to the same place when a lost task is run again.
     """
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
-
-
-def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort all rows. The order of ties is unspecified."""
-    return partition_in_order(rows, order).sortWithinPartitions(*order)
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -83,5 +79,5 @@ def with_running(
         banded.unionByName(carries, allowMissingColumns=True)
         .withColumns(before | overall)
         .where(F.isnull("_is_carry"))
-        .drop("_band", "_is_carry")
+        .select(*rows.columns, *before, *overall)
     )

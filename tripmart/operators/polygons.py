@@ -1,47 +1,131 @@
-"""Reprojection and centroids of polygon features. Both work within a row, so neither shuffles nor leaves the JVM."""
+"""Reprojection and centroids of polygon features, which have `rings` and a coordinate `system`.
+
+Rings are exploded into vertices or edges, so that the arithmetic runs in generated code; that is many times faster than
+lambdas over the arrays. The conic formulas are those of Snyder, "Map Projections: A Working Manual", USGS
+Professional Paper 1395, chapter 15. There is no datum shift.
+"""
 
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.geometry import centroid
-from tripmart.functions.projections import cone_of, described_system, invert_conic, named_system
+from tripmart.functions.projections import described_system, named_system
+
+# An area this small, relative to the products that it was summed from, is floating-point noise.
+_NOISE = 1e-10
+
+# Coefficients of sin(2k * latitude) in the series from conformal to geodetic latitude, by the third flattening n
+# (Karney, "On auxiliary latitudes", 2024). Five terms are exact to double precision.
+_LATITUDE_SERIES = (
+    "n * (2 + n * (-2 / 3 + n * (-2 + n * (116 / 45 + n * 26 / 45))))",
+    "pow(n, 2) * (7 / 3 + n * (-8 / 5 + n * (-227 / 45 + n * 2704 / 315)))",
+    "pow(n, 3) * (56 / 15 + n * (-136 / 35 - n * 1262 / 105))",
+    "pow(n, 4) * (4279 / 630 - n * 332 / 35)",
+    "pow(n, 5) * 4174 / 315",
+)
 
 
 def with_named_system(features: DataFrame) -> DataFrame:
     """Add the coordinate `system` that the EPSG code in `crs` stands for; null if it is unsupported."""
-    return _with_evaluated(features, "system", _named_system())
+    return features.withColumn("system", _named_system())
 
 
 def with_described_system(features: DataFrame) -> DataFrame:
     """Add the coordinate `system` that the well-known text in `crs_text` states; null if it is unsupported."""
-    return _with_evaluated(features, "system", _described_system())
+    return features.withColumn("system", _described_system())
 
 
-def reproject_polygons(features: DataFrame) -> DataFrame:
-    """Convert `rings` from the row's `system` to longitude (`x`) and latitude (`y`). Without one they become null."""
-    return _with_evaluated(features, "_cone", _cone()).withColumn("rings", _rings_in_degrees()).drop("system", "_cone")
+def reproject_polygons(features: DataFrame, *identity: str) -> DataFrame:
+    """One row per vertex, as `longitude` and `latitude`, with `ring_no` and `point_no` counting from 1.
 
+    Features without a supported system give no rows.
+    """
+    # For a plain explode, Catalyst would add a filter on `rings` with every constant of the cone spelled out in it.
+    vertices = (
+        _with_cone(features, identity)
+        .selectExpr(*identity, "cone", "posexplode_outer(rings) AS (ring_index, ring)")
+        .selectExpr(*identity, "cone", "ring_index", "posexplode(ring) AS (point_index, point)")
+    )
+    return _with_degrees(vertices, "point").selectExpr(
+        *identity, "ring_index + 1 AS ring_no", "point_index + 1 AS point_no", "point_x AS longitude", "point_y AS latitude"
+    )
 
-def polygon_centroids(features: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-    """Replace `rings` by the two coordinates of their centroid, which are null without rings or area."""
-    located = _with_evaluated(features, "_centroid", _centroid())
-    return located.withColumns({x: F.col("_centroid.x"), y: F.col("_centroid.y")}).drop("rings", "_centroid")
 
+def polygon_centroids(features: DataFrame, *identity: str) -> DataFrame:
+    """The planar, area-weighted centroid in degrees of each feature; null without rings, area or a supported system.
 
-def polygon_vertices(features: DataFrame, *keys: str) -> DataFrame:
-    """One row per vertex of reprojected features, with `ring_no` and `point_no` counting from 1."""
-    return (
-        features.select(*keys, F.posexplode("rings").alias("ring", "points"))
-        .select(*keys, "ring", F.posexplode("points").alias("place", "point"))
-        .selectExpr(*keys, "ring + 1 AS ring_no", "place + 1 AS point_no", "point.x AS longitude", "point.y AS latitude")
+    The `identity` columns are kept and must tell the features apart. Holes subtract because they wind against the
+    outer rings. Edges are measured from the feature's smallest point, which limits cancellation. All edges of a
+    feature are summed before the shuffle, so that carries one row per feature.
+    """
+    anchored = _with_cone(features, identity).selectExpr("*", "array_min(flatten(rings)) AS origin")
+    edges = (
+        _with_degrees(anchored, "origin")
+        .selectExpr("*", "explode_outer(rings) AS ring")
+        .selectExpr("*", "inline_outer(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (start, stop)")
+    )
+    moments = _with_degrees(edges, "start", "stop").selectExpr(
+        *identity,
+        "origin_x",
+        "origin_y",
+        "start_x - origin_x AS x1",
+        "start_y - origin_y AS y1",
+        "stop_x - origin_x AS x2",
+        "stop_y - origin_y AS y2",
+        "x1 * y2 - x2 * y1 AS swept",
+    )
+    divisor = f"if(abs(sum(swept)) > {_NOISE} * sum(abs(x1 * y2) + abs(x2 * y1)), 3 * sum(swept), NULL)"
+    return moments.groupBy(*identity).agg(
+        F.expr(f"min(origin_x) + sum((x1 + x2) * swept) / {divisor} AS longitude"),
+        F.expr(f"min(origin_y) + sum((y1 + y2) * swept) / {divisor} AS latitude"),
     )
 
 
-def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator, which Catalyst does not copy into later filters or lambdas."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _with_cone(features: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+    """Each feature's `rings`, null unless its system is usable, and the constants of its `cone`, null for degrees."""
+
+    def isometric(latitude: str) -> str:
+        return f"(atanh(sin(radians({latitude}))) - e * atanh(e * sin(radians({latitude}))))"
+
+    def parallel_radius(latitude: str) -> str:
+        return f"try_divide(cos(radians({latitude})), sqrt(1 - pow(e * sin(radians({latitude})), 2)))"
+
+    constants = features.select(*identity, "rings", "system.*").selectExpr(
+        "*",
+        "ifnull(try_divide(1, 2 * nullif(inverse_flattening, 0) - 1), 0) AS n",
+        "try_divide(2 * sqrt(n), 1 + n) AS e",
+        f"{parallel_radius('first_parallel')} AS first_radius",
+        f"{parallel_radius('second_parallel')} AS second_radius",
+        f"{isometric('first_parallel')} AS first_isometric",
+        f"try_divide(ln(first_radius) - ln(second_radius), {isometric('second_parallel')} - first_isometric) AS secant",
+        "nullif(ifnull(secant, sin(radians(first_parallel))), 0) AS convergence",
+        "try_divide(semi_major_axis * scale_factor, metres_per_unit) AS axis",
+        "axis * first_radius / convergence * exp(convergence * first_isometric) AS equator_radius",
+        f"false_northing + equator_radius * exp(-convergence * {isometric('origin_latitude')}) AS apex_y",
+        "is_conic AND apex_y + central_meridian IS NOT NULL AS has_cone",
+    )
+    series = ", ".join(f"{coefficient} AS term_{order}" for order, coefficient in enumerate(_LATITUDE_SERIES, start=1))
+    cone = f"struct(false_easting AS apex_x, apex_y, central_meridian, convergence, equator_radius, {series})"
+    return constants.selectExpr(*identity, "if(has_cone OR NOT is_conic, rings, NULL) AS rings", f"if(has_cone, {cone}, NULL) AS cone")
+
+
+def _with_degrees(rows: DataFrame, *points: str) -> DataFrame:
+    """Add the longitude `<point>_x` and the latitude `<point>_y` of each of the named point columns."""
+    columns = []
+    for point in points:
+        east, south, conformal = (f"{point}_{name}" for name in ("east", "south", "conformal"))
+        radius = f"try_divide(sqrt({east} * {east} + {south} * {south}), abs(cone.equator_radius))"
+        series = (f"cone.term_{order} * sin({2 * order} * {conformal})" for order in range(1, len(_LATITUDE_SERIES) + 1))
+        columns += [
+            f"sign(cone.convergence) * ({point}.x - cone.apex_x) AS {east}",
+            f"sign(cone.convergence) * (cone.apex_y - {point}.y) AS {south}",
+            f"pi() / 2 - 2 * atan(pow({radius}, 1 / cone.convergence)) AS {conformal}",
+            f"if(cone IS NULL, {point}.x, cone.central_meridian + degrees(atan2({east}, {south})) / cone.convergence)"
+            f" AS {point}_x",
+            f"if(cone IS NULL, {point}.y, degrees({' + '.join(series)} + {conformal})) AS {point}_y",
+        ]
+    return rows.selectExpr("*", *columns)
 
 
 @cache
@@ -52,20 +136,3 @@ def _named_system() -> Column:
 @cache
 def _described_system() -> Column:
     return described_system(F.col("crs_text"))
-
-
-@cache
-def _cone() -> Column:
-    return cone_of(F.col("system"))
-
-
-@cache
-def _rings_in_degrees() -> Column:
-    rings, cone = F.col("rings"), F.col("_cone")
-    inverted = F.transform(rings, lambda ring: invert_conic(ring, cone))
-    return F.when(~F.col("system.is_conic"), rings).when(cone.isNotNull(), inverted)
-
-
-@cache
-def _centroid() -> Column:
-    return centroid(F.col("rings"))

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.operators.polygons import polygon_centroids, reproject_polygons
+from tripmart.operators.polygons import polygon_centroids
 from tripmart.schemas import DIM_LOCATIONS, ZONE_LOOKUP, ZONES
 
-LOCATED_COLUMNS = ("locationid", "borough", "zone", "shape_leng", "shape_area", "longitude", "latitude")
+ATTRIBUTE_COLUMNS = ("locationid", "borough", "zone", "shape_leng", "shape_area")
 PLACE_COLUMNS = ("borough", "zone", "longitude", "latitude")
 
 # Column names in the zone files and in the dimension.
@@ -33,10 +33,10 @@ def drop_null_rows(rows: DataFrame) -> DataFrame:
 def cast_zone_columns(rows: DataFrame) -> DataFrame:
     """Give zone columns the names and types of the dimension. A negative id in a complete row fails the job."""
     named = rows.withColumnsRenamed(DIMENSION_NAMES)
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in DIM_LOCATIONS if field.name in named.columns}
-    refusal = F.raise_error(F.format_string("Location ids must not be negative, got %s", "location_id"))
-    is_negative = F.expr(f"location_id < 0 AND {is_complete(named.columns)}")
-    return named.withColumns(casts).withColumn("location_id", F.when(is_negative, refusal).otherwise(F.col("location_id")))
+    refusal = "raise_error('Location ids must not be negative, got ' || location_id)"
+    casts = {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in DIM_LOCATIONS}
+    casts["location_id"] = f"if(location_id < 0 AND {is_complete(named.columns)}, {refusal}, {casts['location_id']})"
+    return named.selectExpr(*(f"{casts.get(name, name)} AS {name}" for name in named.columns))
 
 
 def clean_zones(lookup: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -49,8 +49,12 @@ def clean_zones(lookup: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def locate_zones(features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each feature's attributes and its centroid in degrees. The features need `rings` and a coordinate `system`."""
-    return polygon_centroids(reproject_polygons(features)).select(*carry, *LOCATED_COLUMNS)
+    """Each feature's attributes and its centroid in degrees.
+
+    The features need `rings`, a coordinate `system`, and a `feature_no` or else a unique `objectid`.
+    """
+    feature_id = "feature_no" if "feature_no" in features.columns else "objectid"
+    return polygon_centroids(features, feature_id, *carry, *ATTRIBUTE_COLUMNS).drop(feature_id)
 
 
 def clean_zone_geometry(features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.months import months_in, within_months
 from tripmart.operators.trips import clean_trips
-from tripmart.plans.lakehouse import BY_PICKUP, FACT_KEY, Lakehouse
+from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
 from tripmart.schemas import DATE, INT, MONTHLY_FACT, schema_of
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import literal_rows
@@ -26,7 +26,7 @@ class LoadRun:
     def __init__(self, lake: Lakehouse, raw: DataFrame):
         self._lake = lake
         self._raw = raw
-        self.staging = lake.table("staging/fact_trips", MONTHLY_FACT, BY_PICKUP)
+        self.staging = lake.table("staging/fact_trips", MONTHLY_FACT)
         self.ledger = lake.table("warehouse/published_months", PUBLISHED_MONTHS)
         published = dict(self.ledger.read().collect())
         self.number = max(published.values(), default=0) + 1
@@ -34,7 +34,8 @@ class LoadRun:
 
     def stage(self, months: Sequence[date]) -> None:
         """Clean the months into the staging table, in place of whatever a stopped run left there."""
-        self.staging.replace(clean_trips(within_months(self._raw, months, "file_month")))
+        facts = clean_trips(within_months(self._raw, months, "file_month"))
+        self.staging.replace(facts.hint("rebalance", "month"))
 
     def publish(self, months: Sequence[date]) -> None:
         """Upsert the staged months into the warehouse, empty the staging table and record the months."""

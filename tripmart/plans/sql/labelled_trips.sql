@@ -24,7 +24,11 @@ WITH labelled AS (
             WHEN total_amount = 0 OR abs(total_amount) >= 0.001::FLOAT AND abs(total_amount) < 1e7
                 THEN total_amount::VARCHAR
             ELSE regexp_replace(
-                printf('%.8E', total_amount::VARCHAR::DOUBLE), '(\.\d+?)0*E\+?(-?)0?', '\1E\2'
+                list_filter(
+                    [printf('%.' || decimals || 'E', total_amount) FOR decimals IN range(1, 9)],
+                    lambda spelling: TRY_CAST(spelling AS FLOAT) = total_amount
+                )[1],
+                'E\+?(-?)0?', 'E\1'
             )
         END AS total_text
     FROM (${narrowed_trips})

@@ -179,13 +179,14 @@ def cast_zone_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproject_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the released polygons as longitude and latitude."""
     features = polygons.with_described_system(datasets.released_features(spark, data_dir))
-    return polygons.polygon_vertices(polygons.reproject_polygons(features), "release_id", "feature_no")
+    return polygons.reproject_polygons(features, "release_id", "feature_no")
 
 
 def polygon_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids of the released polygons in their files' own units, whatever the coordinate system."""
-    features = datasets.released_features(spark, data_dir).select("release_id", "feature_no", "rings")
-    return polygons.polygon_centroids(features, x="x", y="y")
+    unprojected = datasets.released_features(spark, data_dir).withColumn("crs", F.lit("EPSG:4326"))
+    centroids = polygons.polygon_centroids(polygons.with_named_system(unprojected), "release_id", "feature_no")
+    return centroids.withColumnsRenamed({"longitude": "x", "latitude": "y"})
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import zones
-from tripmart.operators.polygons import polygon_vertices, reproject_polygons, with_named_system
+from tripmart.operators.polygons import reproject_polygons, with_named_system
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import LOCATION_KEY, Lakehouse
 from tripmart.sinks.tables import Receipt
@@ -61,4 +61,4 @@ def reproject_zone_polygons(spark: SparkSession, data_dir: str, out_dir: str | N
     features = datasets.city_features(spark, data_dir)
     unsupported = features.where(F.isnull("system")).select("objectid", "locationid", "crs")
     Lakehouse(spark, out_dir).store("audit/unsupported_features", unsupported)
-    return polygon_vertices(reproject_polygons(features), "objectid")
+    return reproject_polygons(features, "objectid")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.geometry import bounds, point_count, ring_count
 from tripmart.operators import zones
 from tripmart.operators.merging import union_all
-from tripmart.operators.polygons import polygon_centroids, reproject_polygons, with_described_system
+from tripmart.operators.polygons import polygon_centroids, with_described_system
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import LOCATION_KEY, Lakehouse
 from tripmart.schemas import SHAPE_ATTRIBUTES
@@ -107,8 +107,8 @@ def archive_zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is null for a shape without area and for a missing or unsupported coordinate system.
     """
-    located = polygon_centroids(reproject_polygons(with_described_system(datasets.released_features(spark, data_dir))))
-    return located.selectExpr("release_id", "feature_no", "locationid AS location_id", "longitude", "latitude")
+    features = with_described_system(datasets.released_features(spark, data_dir))
+    return polygon_centroids(features.withColumnsRenamed(zones.DIMENSION_NAMES), "release_id", "feature_no", "location_id")
 
 
 def upsert_dim_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

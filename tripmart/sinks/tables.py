@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from tripmart import files
 from tripmart.months import Months, within_months
 from tripmart.operators.merging import delete_matching_keys, upsert_by_key
-from tripmart.operators.ordering import partition_in_order
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +58,12 @@ class _ParquetTable:
             raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
         return rows.select(*columns).to(self.schema)
 
-    def _write(self, rows: DataFrame, partition: str, mode: str, clustered: bool, *metrics: Column) -> dict:
+    def _write(self, rows: DataFrame, partition: str, mode: str, *metrics: Column) -> dict:
         """Write files that are each sorted by `order_by`, and measure the rows on their way out."""
-        order = [partition, *self.order_by]
-        if self.order_by and not clustered:
-            rows = partition_in_order(rows, order)
         seen = Observation()
-        writer = rows.observe(seen, F.count("*").alias("row_count"), *metrics).sortWithinPartitions(*order).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode=mode, partitionBy=partition)
+        observed = rows.observe(seen, F.expr("count(*) AS row_count"), *metrics)
+        writer = observed.sortWithinPartitions(partition, *self.order_by).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode=mode, partitionBy=partition)
         return seen.get
 
     def _empty(self, folder: str) -> None:
@@ -95,16 +92,16 @@ class Table(_ParquetTable):
         """The stored rows; none if the table was never loaded."""
         return self.spark.read.schema(self.schema).parquet(self.folder) if self.exists() else self._no_rows()
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> Receipt:
-        """Make `rows` the table's only rows. Pass `clustered` for rows that need no shuffle to be in order."""
-        written = self._write_snapshot(self._conform(rows), "overwrite", clustered)
+    def replace(self, rows: DataFrame) -> Receipt:
+        """Make `rows` the table's only rows."""
+        written = self._write_snapshot(self._conform(rows), "overwrite")
         if not written:
             self._empty(self.folder)
         return self._receipt(written, [self.folder])
 
     def append(self, rows: DataFrame, columns: Sequence[str] = ()) -> Receipt:
         """Add rows, filling the listed columns, or all if none is listed. Stored files stay untouched."""
-        return self._receipt(self._write_snapshot(self._listed(rows, columns), "append", False), [self.folder])
+        return self._receipt(self._write_snapshot(self._listed(rows, columns), "append"), [self.folder])
 
     def upsert(
         self, batch: DataFrame, keys: Sequence[str], *, version: str | None = None, nulls_match: bool = False
@@ -118,8 +115,10 @@ class Table(_ParquetTable):
             merged = upsert_by_key(self.read(), staged.read(), keys, version=version, nulls_match=nulls_match)
             return self.replace(merged)
 
-    def _write_snapshot(self, rows: DataFrame, mode: str, clustered: bool) -> int:
-        return self._write(rows.withColumn("snapshot", F.lit("current")), "snapshot", mode, clustered)["row_count"]
+    def _write_snapshot(self, rows: DataFrame, mode: str) -> int:
+        if self.order_by:
+            rows = rows.repartitionByRange(*self.order_by)
+        return self._write(rows.selectExpr("*", "'current' AS snapshot"), "snapshot", mode)["row_count"]
 
 
 class MonthlyTable(_ParquetTable):
@@ -147,8 +146,9 @@ class MonthlyTable(_ParquetTable):
     def replace(self, rows: DataFrame, months: Months = None, *, clustered: bool = False) -> Receipt:
         """Replace the chosen months by their part of `rows`. A chosen month without rows ends empty.
 
-        Pass `clustered` for rows read from another table of the same order, which need no shuffle.
+        Pass `clustered` for rows that come month by month already, such as those of another monthly table.
         """
+        clustered = clustered or (months is not None and len(months) == 1)
         seen = self._write_months(within_months(self._conform(rows), months), "overwrite", clustered)
         changed = self.months(months)
         for month in set(changed) - set(seen["months"]):
@@ -182,7 +182,7 @@ class MonthlyTable(_ParquetTable):
         version: str | None = None,
         nulls_match: bool = False,
     ) -> Receipt:
-        """Upsert the given months of a batch that is read from an ordered table, and so needs no staging."""
+        """Upsert the given months of a batch that is stored month by month already, and so needs no staging."""
         if version is None and not self.months(months):
             return self.replace(batch, months, clustered=True)
         merged = upsert_by_key(self.read(months), batch, keys, version=version, nulls_match=nulls_match)
@@ -193,4 +193,6 @@ class MonthlyTable(_ParquetTable):
         return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
 
     def _write_months(self, rows: DataFrame, mode: str, clustered: bool) -> dict:
-        return self._write(rows, "month", mode, clustered, F.collect_set("month").alias("months"))
+        """Rebalancing keeps each task from writing a small file into every month, and splits months that are large."""
+        gathered = rows if clustered else rows.hint("rebalance", "month")
+        return self._write(gathered, "month", mode, F.expr("collect_set(month) AS months"))
