@@ -23,7 +23,8 @@ from tripmart.workspace import literal_rows
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
 
-_LOOSE_TEXT = ("vendorid", *schemas.TRIP_TIMES, "pulocationid", "dolocationid", "payment_type", "tolls_amount", "airport_fee")
+_LOOSE_IDS = ("vendorid", "pulocationid", "dolocationid", "payment_type")
+_LOOSE_TEXT = (*_LOOSE_IDS, *schemas.TRIP_TIMES, "tolls_amount", "airport_fee")
 EARLY_TRIPS = schemas.schema_of(
     **schemas.columns_of(schemas.RAW_TRIPS)
     | dict.fromkeys(_LOOSE_TEXT, schemas.STRING)
@@ -90,7 +91,8 @@ def square(x: float, y: float, side: float, *, hole: bool = False) -> list[dict]
 def shape(locationid: int | None, rings: list | None, **changes) -> dict:
     """A zone feature in degrees, named after its id."""
     names = dict(zone=f"Zone {locationid}", borough="North")
-    return dict(objectid=1, shape_leng=4.0, shape_area=1.0, locationid=locationid, rings=rings, crs="EPSG:4326") | names | changes
+    measures = dict(objectid=1, shape_leng=4.0, shape_area=1.0)
+    return dict(locationid=locationid, rings=rings, crs="EPSG:4326") | names | measures | changes
 
 
 def listing(locationid: int | None, **changes) -> dict:
@@ -139,7 +141,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     raw = _awkward_trips(draw, 900)
     reissued = [
-        row | dict(issue_no=issue) | draw.choice([{}, {}, {}, dict(total_amount=7.25), dict(trip_distance=8.0)]) | spoiled
+        row
+        | dict(issue_no=issue)
+        | draw.choice([{}, {}, {}, dict(total_amount=7.25), dict(trip_distance=8.0)])
+        | spoiled
         for month, issue, spoiled in ((JANUARY, 2, {}), (JANUARY, 5, {}), (MARCH, 2, {}), (MARCH, 3, dict(extra=None)))
         for row in raw
         if row["file_month"] == month and draw.random() < 0.6
@@ -192,11 +197,13 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
             tip_amount=draw.choice([0.0, 1.5]),
         )
         name = draw.choice(list(oddities))
-        twist = draw.choice([{}, {name: None}, {name: draw.choice(oddities[name])}, {name: draw.choice(oddities[name])}])
+        twist = draw.choice([{}, {name: None}, *({name: draw.choice(oddities[name])} for _ in range(2))])
         refund = dict(total_amount=-10.5, payment_type=draw.randint(3, 4), file_month=draw.choice([JANUARY, APRIL]))
         rows += draw.choice([[row], [row | twist], [row, row | twist], [row | twist, row | twist | refund]])
-    rows += [trip("2023-11-23 09:00:00", total_amount=total, tip_amount=math.nan) for total in (math.nan, 1e7, 3.357311e7)]
-    rows += [trip("2023-11-24 09:00:00", total_amount=math.inf, vendorid=2), trip("2023-09-09 09:00:00", airport_fee=None)]
+    for total in (math.nan, 1e7, 3.357311e7):
+        rows.append(trip("2023-11-23 09:00:00", total_amount=total, tip_amount=math.nan))
+    rows.append(trip("2023-11-24 09:00:00", total_amount=math.inf, vendorid=2))
+    rows.append(trip("2023-09-09 09:00:00", airport_fee=None))
     rows += [row | dict(file_month=FEBRUARY) for row in rows[:30]]
     rows += [trip("2024-04-02 12:00:00")] * (len(rows) // 2)
     draw.shuffle(rows)
@@ -206,7 +213,12 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
 def _loose_trips(draw: random.Random) -> list[dict]:
     spellings = {
         "vendorid": [" 1", "+2 ", "002", "1.0", "", "ORB", None],
-        "tpep_pickup_datetime": ["2023-07-05T09:00:00.25", " 2023-07-05 09:00:00 ", "2023-07-32 09:00:00", "2023-07-05"],
+        "tpep_pickup_datetime": [
+            "2023-07-05T09:00:00.25",
+            " 2023-07-05 09:00:00 ",
+            "2023-07-32 09:00:00",
+            "2023-07-05",
+        ],
         "pulocationid": ["?", "007", "-3", "99999999999"],
         "payment_type": ["CARD", "+1", "9", ""],
         "tolls_amount": ["6.85e0", ".5", "5.", " 6.85 ", "6,85", "$6.85", "7d", "NaN", "-0.01"],

@@ -47,7 +47,8 @@ def test_heavy_routes_are_all_found(spark, data_dir):
         SELECT pickup_location_id, dropoff_location_id, ${time_range} AS slot
         FROM (${facts}) WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
     """
-    assert_heavy_items(records(queries.approx_heavy_routes(spark, data_dir)), Counter(records(run_sql(data_dir, items))))
+    counts = Counter(records(run_sql(data_dir, items)))
+    assert_heavy_items(records(queries.approx_heavy_routes(spark, data_dir)), counts)
 
 
 def test_heavy_routes_hold_up_with_far_more_routes_than_counters(spark):

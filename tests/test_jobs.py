@@ -20,7 +20,8 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"])) for case in cases
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
     }
     pool.shutdown(cancel_futures=True)
 

@@ -100,6 +100,7 @@ def test_scratch_space_is_the_clusters_shared_folder(spark):
 
 def test_the_command_line_passes_options_to_a_job(spark, awkward_dir, lake, tmp_path):
     result = str(tmp_path / "result")
-    main(["land_trip_months", awkward_dir, "--out-dir", lake.root, "--save", result, "--month-keys", "2024-01-01", "2024-03-01"])
+    options = ["--out-dir", lake.root, "--save", result, "--month-keys", "2024-01-01", "2024-03-01"]
+    main(["land_trip_months", awkward_dir, *options])
     assert lake.bronze_trips.months() == [JANUARY, MARCH]
     assert_same_rows(spark.read.parquet(result), lake.bronze_trips.read())

@@ -20,7 +20,9 @@ RAW = "FROM (SELECT DISTINCT * FROM raw_trips)"
 SCORED_ROWS = {
     queries.predict_trip_duration: f"SELECT trip_key, trip_duration {HELD_OUT}",
     queries.predict_upfront_fare: f"SELECT trip_key, fare_amount {HELD_OUT}",
-    queries.classify_tipped_trips: f"SELECT trip_key, tip_amount > 0 AS tipped {HELD_OUT} AND payment_type = 'Credit card'",
+    queries.classify_tipped_trips: f"""
+        SELECT trip_key, tip_amount > 0 AS tipped {HELD_OUT} AND payment_type = 'Credit card'
+    """,
     queries.impute_missing_ratecodes: f"""
         SELECT file_month, tpep_pickup_datetime, pulocationid, dolocationid, ratecodeid {RAW}
         WHERE ratecodeid IS NULL OR ratecodeid BETWEEN 1 AND 6 AND file_month >= '2024-04-01'
@@ -28,7 +30,7 @@ SCORED_ROWS = {
     queries.forecast_zone_demand: f"""
         SELECT pickup_location_id, hour_start, coalesce(trips, 0) AS trips
         FROM (
-            SELECT pickup_location_id, unnest(range(TIMESTAMP '2024-04-01', '2024-05-01', INTERVAL 1 HOUR)) AS hour_start
+            SELECT *, unnest(range(TIMESTAMP '2024-04-01', '2024-05-01', INTERVAL 1 HOUR)) AS hour_start
             FROM (SELECT DISTINCT pickup_location_id {TRAINING} AND pickup_location_id IS NOT NULL)
         ) LEFT JOIN (${{hourly_counts}}) USING (pickup_location_id, hour_start)
     """,
@@ -73,7 +75,8 @@ def test_imputed_ratecodes_beat_the_commonest_code(spark, city_dir):
 def test_forecast_beats_each_zones_mean(spark, busy_city_dir):
     result = scored(spark, busy_city_dir, queries.forecast_zone_demand)
     hours = f"SELECT 24 * sum(day(last_day(month))) FROM (SELECT DISTINCT month {TRAINING})"
-    means = dict(records(run_sql(busy_city_dir, f"SELECT pickup_location_id, count(*) / ({hours}) AS mean {TRAINING} GROUP BY 1")))
+    hourly_means = f"SELECT pickup_location_id, count(*) / ({hours}) AS mean {TRAINING} GROUP BY 1"
+    means = dict(records(run_sql(busy_city_dir, hourly_means)))
     baseline = result.pickup_location_id.map(means)
     ratio = ((result.trips - result.predicted_trips) ** 2).sum() / ((result.trips - baseline) ** 2).sum()
     assert ratio <= 0.85
@@ -122,8 +125,9 @@ def test_clusters_explain_most_of_a_citys_variety(spark, busy_city_dir):
 
 def test_equal_profiles_are_never_split(spark):
     pickups = [(1, 8), (2, 8), (2, 8), (3, 20), (4, 20), (5, 8)]
-    facts = facts_of(spark, *(trip(datetime(2024, 1, 5, hour, place), pulocationid=zone) for place, (zone, hour) in enumerate(pickups)))
-    assert [label for _, _, label in records(clusters.cluster_profiles(clusters.zone_profiles(facts)))] == [1, 1, 3, 3, 1]
+    trips = (trip(datetime(2024, 1, 5, hour, place), pulocationid=zone) for place, (zone, hour) in enumerate(pickups))
+    found = clusters.cluster_profiles(clusters.zone_profiles(facts_of(spark, *trips)))
+    assert [label for _, _, label in records(found)] == [1, 1, 3, 3, 1]
 
 
 def test_an_exact_tariff_is_recovered_and_an_ambiguous_one_is_null(spark):
@@ -143,7 +147,8 @@ def test_planted_faults_score_highest_for_the_right_reason(spark):
         miles = miles or draw.uniform(2.5, 3.5)
         fare = fare or 3 + 3 * miles
         at = datetime(2024, 1, 5) + timedelta(minutes=draw.randrange(20000))
-        return trip(at, minutes or draw.uniform(10, 15), trip_distance=miles, fare_amount=fare, tip_amount=tip, total_amount=fare + tip + hidden)
+        charges = dict(fare_amount=fare, tip_amount=tip, total_amount=fare + tip + hidden)
+        return trip(at, minutes or draw.uniform(10, 15), trip_distance=miles, **charges)
 
     faults = {
         "duration_for_distance": ride(minutes=1400),

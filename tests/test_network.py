@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import records, run_sql
 from tripmart.analytics import queries
-from tripmart.operators.communities import Graph
+from tripmart.operators.communities import find_communities
 from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.schemas import DOUBLE, INT, schema_of
 from tripmart.workspace import literal_rows
@@ -63,7 +63,10 @@ def test_page_rank_copes_with_dead_ends_and_closed_loops(spark):
 
 
 def test_fastest_paths_equal_floyd_warshall(spark, data_dir):
-    times = f"SELECT pickup_location_id, dropoff_location_id, median(trip_duration) {ROUTES} AND trip_duration > 0 GROUP BY ALL"
+    times = f"""
+        SELECT pickup_location_id, dropoff_location_id, median(trip_duration) {ROUTES} AND trip_duration > 0
+        GROUP BY ALL
+    """
     nodes, direct = matrix_of(records(run_sql(data_dir, times)), np.inf)
     best = direct.copy()
     for stop in range(len(nodes)):
@@ -71,7 +74,8 @@ def test_fastest_paths_equal_floyd_warshall(spark, data_dir):
     np.fill_diagonal(best, np.inf)
     direct[np.isinf(direct)] = np.nan
     expected = [(nodes[a], nodes[b], best[a, b], direct[a, b]) for a, b in np.argwhere(np.isfinite(best))]
-    np.testing.assert_allclose(np.array(records(queries.fastest_zone_paths(spark, data_dir)), float), expected, rtol=1e-10)
+    found = np.array(records(queries.fastest_zone_paths(spark, data_dir)), float)
+    np.testing.assert_allclose(found, expected, rtol=1e-10)
 
 
 def test_paths_may_be_of_any_length(spark):
@@ -90,5 +94,5 @@ def test_service_areas_are_a_local_optimum_and_beat_the_boroughs(spark, data_dir
 def test_planted_communities_are_recovered(spark):
     draw = random.Random(0)
     edges = [(a, b, draw.uniform(5, 9) if a // 8 == b // 8 else draw.random()) for a in range(32) for b in range(a)]
-    found = Graph(literal_rows(spark, edges, EDGES)).communities()
+    found = find_communities(literal_rows(spark, edges, EDGES))
     assert records(found) == [(node, node - node % 8) for node in range(32)]

@@ -15,13 +15,14 @@ from tripmart.operators.ordering import number_rows, sort_rows, with_running
 from tripmart.operators.reports import REPORTS
 from tripmart.plans import datasets
 from tripmart.schemas import DOUBLE, INT, schema_of
-from tripmart.workspace import literal_rows
+from tripmart.workspace import literal_rows, materialize
 
 
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, half of which have the key 7."""
-    return spark.range(30000, numPartitions=10).selectExpr("id", "if(id % 2 = 0, 7, id) AS key", "sha1(string(id)) AS load")
+    numbers = spark.range(30000, numPartitions=10)
+    return numbers.selectExpr("id", "if(id % 2 = 0, 7, id) AS key", "sha1(string(id)) AS load")
 
 
 def test_sorting_spreads_a_hot_value_over_tasks(skewed, set_conf):
@@ -45,7 +46,7 @@ def test_running_values_cross_bands(spark, combine, in_python):
         values = [draw.randint(-99, 99) for _ in range(50)]
         running = list(accumulate(values, in_python))
         rows += [(key, place, value) for place, value in enumerate(values)]
-        expected += [(key, place, value, before, running[-1]) for place, (value, before) in enumerate(zip(values, [None, *running]))]
+        expected += [(*row, before, running[-1]) for row, before in zip(rows[-len(values) :], [None, *running])]
     table = literal_rows(spark, draw.sample(rows, len(rows)), schema_of(key=INT, place=INT, value=INT))
     assert records(with_running(table, ["key"], "place", F.expr("place div 7"), ["value"], combine)) == expected
 
@@ -90,6 +91,13 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, set_conf, monke
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, f"${{{name}}}"))
 
 
+def test_size_estimates_do_not_grow_over_iterations(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_cleaning_filters_at_the_scan_shuffles_once_and_stays_in_the_jvm(spark, awkward_dir, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "5000")
     plan = final_plan(datasets.facts(spark, awkward_dir).where("month = DATE '2024-01-01'"))

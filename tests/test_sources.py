@@ -38,11 +38,13 @@ def test_month_files_of_different_types_land_under_the_month_in_their_name(spark
         samples.write_parquet(tmp_path / f"yellow_tripdata_{month}.parquet", [stray], schemas.TRIP_FILE)
 
     landed = trip_loads.ingest_months(spark, str(tmp_path), month_keys=["2024-01-01", "2024-02-01"])
-    assert_same_rows(landed, frame(spark, [stray | dict(month=month) for month in (JANUARY, FEBRUARY)], schemas.BRONZE_TRIPS))
+    expected = [stray | dict(month=month) for month in (JANUARY, FEBRUARY)]
+    assert_same_rows(landed, frame(spark, expected, schemas.BRONZE_TRIPS))
 
 
 def test_csv_export_loses_nothing_and_replaces_itself(spark, tmp_path):
-    flags = [" N ", 'a,"b"', "line\nbreak", "both\r\nends", "return\r", "back\\slash", "#", "\\N", "null", "é\t", '"', None]
+    flags = [" N ", 'a,"b"', "line\nbreak", "both\r\nends", "return\r", "back\\slash", "#", "\\N", "null", "é\t", '"']
+    flags.append(None)
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.nan, math.inf, -math.inf, None]
     rows = [trip(store_and_fwd_flag=flag) for flag in flags] + [trip(extra=number) for number in numbers]
     rows += [trip("2024-03-10 02:30:00.000001"), trip("1899-12-31 23:59:59.5"), {}, {}]
@@ -63,7 +65,8 @@ def test_trip_csv_files_load_in_line_order_however_they_are_split(spark, set_con
     operational.source_table(lake).replace(frame(spark, [trip(trip_id=2**33)], schemas.SOURCE_TRIPS))
 
     loaded = operational.append_trip_lines(lake, trip_csv.scan_csv_lines(spark, str(tmp_path / "in")))
-    assert records(loaded.select("trip_id", "passenger_count")) == [(2**33 + 1 + place, place % 200) for place in range(400)]
+    expected = [(2**33 + 1 + place, place % 200) for place in range(400)]
+    assert records(loaded.select("trip_id", "passenger_count")) == expected
     assert operational.source_table(lake).read().count() == 401
     (refused,) = spark.read.parquet(f"{lake.root}/audit/refused_trip_files").collect()
     assert refused.file_path.endswith("green.csv") and refused.line_count == 201
@@ -87,7 +90,8 @@ def test_a_faulty_lookup_file_is_rejected_whole(spark, lake):
         **{f"{start}{record}": "wrong number of fields" for record in ("2,a,b", "2,a,b,c,", " ", '""')},
         **{f"{start}{text},a,b,c": "malformed location id" for text in ("-1", "1.0", " 1", "2147483648", "LocationID")},
     }
-    rows = zone_releases.load_zone_csv_files(lake, literal_rows(spark, enumerate([*faults, start]), schemas.ZONE_CSV_FILES))
+    csv_files = literal_rows(spark, enumerate([*faults, start]), schemas.ZONE_CSV_FILES)
+    rows = zone_releases.load_zone_csv_files(lake, csv_files)
     assert records(rows) == [(len(faults), 1, "a", "b", "c")]
     rejected = spark.read.parquet(f"{lake.root}/audit/rejected_zone_files")
     assert records(rejected.select("release_id", "reason")) == list(enumerate(faults.values()))
@@ -100,12 +104,17 @@ def test_shapefiles_come_back_as_they_were_written(spark, tmp_path):
         shape(3, [square(-73.123456789012345, 40.1, 1e-3)]),
     ]
     (tmp_path / "zones.zip").write_bytes(zipped({"__MACOSX/area/._zones.shp": b"junk"} | shapefile_members(written)))
-    found = zone_archives.features_of(zone_archives.decode_archives(zone_archives.scan_zone_shapes(spark, str(tmp_path))))
+    archives = zone_archives.scan_zone_shapes(spark, str(tmp_path))
+    found = zone_archives.features_of(zone_archives.decode_archives(archives))
 
     columns = [*schemas.SHAPE_ATTRIBUTES.names, "rings"]
-    assert found.sort("feature_no").select(columns).toArrow().to_pylist() == [{name: row[name] for name in columns} for row in written]
+    expected = [{name: row[name] for name in columns} for row in written]
+    assert found.sort("feature_no").select(columns).toArrow().to_pylist() == expected
     described = zone_releases.describe_features(found).drop(*schemas.SHAPE_ATTRIBUTES.names)
-    assert records(described)[:2] == [(1, 2, 10, 0, 0, 4, 4, samples.DEGREES_WKT), (2, 0, 0, *[None] * 4, samples.DEGREES_WKT)]
+    assert records(described)[:2] == [
+        (1, 2, 10, 0, 0, 4, 4, samples.DEGREES_WKT),
+        (2, 0, 0, None, None, None, None, samples.DEGREES_WKT),
+    ]
 
 
 def test_unusable_archives_are_listed_and_do_not_stop_the_others(spark, lake):
@@ -147,7 +156,8 @@ def database(spark) -> Connection:
     ids = [None, -(2**62), *range(-5, 300), *range(2**40, 2**40 + 95), 2**63 - 1]
     rows = [(trip_id, datetime(2024, 1, 5, 2, 30, 0, 120)) for trip_id in ids]
     connection = Connection(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
-    literal_rows(spark, rows, schemas.schema_of(ID=schemas.LONG, SEEN=schemas.TIMESTAMP)).write.jdbc(connection.url, "trips")
+    schema = schemas.schema_of(ID=schemas.LONG, SEEN=schemas.TIMESTAMP)
+    literal_rows(spark, rows, schema).write.jdbc(connection.url, "trips")
     return connection
 
 

@@ -47,7 +47,8 @@ def test_a_crash_between_writing_and_committing_doubles_nothing(lake, deliver, m
         patch.setattr(MonthlyTable, "upsert", upsert_and_crash)
         deliver(totals.keep_refunds, trip(total_amount=-10.5, pulocationid=None))
     deliver(totals.keep_refunds, trip(pulocationid=None), trip())
-    assert records(totals.refund_table(lake).read().select("pickup_location_id", "reversals", "charges")) == [(None, 1, 1)]
+    refunds = totals.refund_table(lake).read()
+    assert records(refunds.select("pickup_location_id", "reversals", "charges")) == [(None, 1, 1)]
 
 
 def test_corrections_may_come_split_out_of_order_and_twice(spark, lake):

@@ -28,12 +28,15 @@ def evaluate(spark, expression, kind, values):
 
 
 def test_a_trip_becomes_a_labelled_and_keyed_fact(spark):
-    facts = facts_of(spark, trip("2024-01-05 07:03:09", 12.5, vendorid=2, ratecodeid=3, payment_type=2, total_amount=15.25))
+    codes = dict(vendorid=2, ratecodeid=3, payment_type=2)
+    facts = facts_of(spark, trip("2024-01-05 07:03:09", 12.5, total_amount=15.25, **codes))
     key = sha256(b"VeriFone Inc.||2024-01-05 07:03:09||1||2024-01-05 07:15:39||2||1||15.25").hexdigest()
     pickup, dropoff = datetime(2024, 1, 5, 7, 3, 9), datetime(2024, 1, 5, 7, 15, 39)
     amounts = (9.0, 0.0, 0.0, 0.0, 1.5, 0.0, 15.25, 0.0, 0.0)
     assert facts.schema.toNullable() == schemas.MONTHLY_FACT
-    assert records(facts) == [(key, "VeriFone Inc.", pickup, dropoff, 1, 2.0, 12.5, 1, 2, "Newark", "Cash", *amounts, JANUARY)]
+    assert records(facts) == [
+        (key, "VeriFone Inc.", pickup, dropoff, 1, 2.0, 12.5, 1, 2, "Newark", "Cash", *amounts, JANUARY)
+    ]
 
 
 def test_key_skips_nulls_keeps_fractions_and_ignores_daylight_saving(spark):
@@ -87,7 +90,8 @@ def test_float_text_is_the_shortest(spark):
 
 
 def test_magnitude_bands_follow_the_order_of_numbers(spark):
-    bands = evaluate(spark, magnitude_band, schemas.DOUBLE, [-math.inf, -1e9, -2.0, -0.0, 1e-9, 0.5, 2.0, 1e300, math.inf])
+    ascending = [-math.inf, -1e9, -2.0, -0.0, 1e-9, 0.5, 2.0, 1e300, math.inf]
+    bands = evaluate(spark, magnitude_band, schemas.DOUBLE, ascending)
     assert bands == sorted(bands)
 
 
@@ -121,7 +125,8 @@ def test_reports_name_the_weekday_in_the_warehouse_zone_and_the_hour_in_utc(spar
     facts = facts_of(spark, trip("2024-01-05 16:59:59"), trip("2024-01-05 17:00:00"))
     report = REPORTS["total_trip_per_day_and_hour"]
     assert records(report.from_facts(facts, None)) == [("Friday", 16, 1), ("Saturday", 17, 1)]
-    assert records(report.from_monthly_totals(monthly_totals(facts, "UTC"), None)) == [("Friday", 16, 1), ("Friday", 17, 1)]
+    in_utc = report.from_monthly_totals(monthly_totals(facts, "UTC"), None)
+    assert records(in_utc) == [("Friday", 16, 1), ("Friday", 17, 1)]
 
 
 def test_tip_report_counts_tipped_trips(spark):

@@ -69,7 +69,8 @@ def test_other_or_incomplete_systems_are_unsupported(spark):
 
 
 def test_dimension_needs_exact_names_and_multiplies_repeats(spark):
-    lookup = [listing(1), listing(1), listing(1, service_zone="Call"), listing(2, zone="zone 2"), listing(3, service_zone=None)]
+    lookup = [listing(1), listing(1), listing(1, service_zone="Call")]
+    lookup += [listing(2, zone="zone 2"), listing(3, service_zone=None)]
     shapes = [shape(number, [square(place, 0, 1)]) for place, number in enumerate([1, 1, 2, 3])]
     dimension = zones.dim_locations(
         zones.clean_zones(frame(spark, lookup, ZONE_LOOKUP)), zones.clean_zone_geometry(features(spark, *shapes))
@@ -86,7 +87,8 @@ def test_a_negative_id_fails_the_run(spark):
 
 def test_releases_replace_ids_in_order_and_skipped_ones_are_listed(spark, awkward_dir, lake):
     city = records(zone_loads.build_dim_locations(spark, awkward_dir))
-    released = [(number, "North", f"Zone {number}", 4.0, 1.0, at, at) for number, at in ((1, 21), (1000, 41), (1000, 51))]
+    centres = ((1, 21), (1000, 41), (1000, 51))
+    released = [(number, "North", f"Zone {number}", 4.0, 1.0, centre, centre) for number, centre in centres]
     expected = sorted([row for row in city if row[0] != 1] + released)
 
     assert records(zone_releases.upsert_dim_locations(spark, awkward_dir, lake.root)) == expected
@@ -113,7 +115,8 @@ def test_city_polygons_give_the_same_centroids_when_they_come_zipped(spark, city
     in_feet = spark.read.parquet(f"{city_dir}/zone_shapes.parquet").where("crs = 'EPSG:2263'")
     latitudes = dict(Standard_Parallel_1=40 + 40 / 60, Standard_Parallel_2=41 + 2 / 60, Latitude_Of_Origin=40 + 10 / 60)
     wkt = samples.conic_wkt(1200 / 3937, **latitudes, Central_Meridian=-74, False_Easting=984250)
-    archive = samples.zipped(samples.shapefile_members([shape(row["objectid"], row["rings"]) for row in in_feet.toArrow().to_pylist()], wkt))
+    shapes = [shape(row["objectid"], row["rings"]) for row in in_feet.toArrow().to_pylist()]
+    archive = samples.zipped(samples.shapefile_members(shapes, wkt))
     data_dir = samples.write_inputs(tmp_path, zone_archives=[dict(release_id=1, zip_bytes=archive)])
 
     unzipped = zone_releases.archive_zone_centroids(spark, data_dir)

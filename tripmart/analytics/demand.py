@@ -20,7 +20,8 @@ def hourly_counts(facts: DataFrame) -> DataFrame:
 
 def every_hour(zones: DataFrame, months: Sequence[date]) -> DataFrame:
     """Each row of `zones` once per `hour_no` of the given months."""
-    per_month = zones.withColumn("_month", F.explode(F.lit([month.isoformat() for month in months]).cast("array<date>")))
+    month_list = F.lit([month.isoformat() for month in months]).cast("array<date>")
+    per_month = zones.withColumn("_month", F.explode(month_list))
     return spread(per_month, ZONE, "_month").withColumn("hour_no", F.explode(hours_of_month("_month"))).drop("_month")
 
 

@@ -47,7 +47,8 @@ def total_quantiles(facts: DataFrame) -> DataFrame:
     return (
         facts.where(~F.isnan("total_amount"))
         .groupBy("pickup_location_id")
-        .agg(F.count("*").alias("trips"), *(quantiles[place].alias(name) for place, name in enumerate(["p50", "p90", "p99"])))
+        .agg(F.count("*").alias("trips"), quantiles.alias("totals"))
+        .selectExpr("pickup_location_id", "trips", "totals[0] AS p50", "totals[1] AS p90", "totals[2] AS p99")
     )
 
 

@@ -4,7 +4,7 @@ These questions relate trips to other trips close in time. None of them joins tr
 per instant, cut into stretches of time, and each stretch is scanned once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics.routes import with_both_ends
@@ -29,7 +29,8 @@ def net_flow(facts: DataFrame) -> DataFrame:
         .groupBy("location_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "counts"))).alias("by_hour"))
         .withColumn("hour", F.expr("explode(sequence(0, 23))"))
-        .selectExpr("location_id", "hour", *(f"ifnull(by_hour[hour].{end}, 0) AS {end}" for end in ("pickups", "dropoffs")))
+        .selectExpr("location_id", "hour", "by_hour[hour].pickups AS pickups", "by_hour[hour].dropoffs AS dropoffs")
+        .fillna(0)
         .withColumn("net_flow", F.expr("dropoffs - pickups"))
         .withColumn("running_net", F.sum("net_flow").over(day_so_far))
     )
@@ -47,7 +48,7 @@ def next_pickup_waits(facts: DataFrame) -> DataFrame:
         .selectExpr("location_id", "micros", "dropoffs", "if(has_pickup, micros, NULL) AS pickup")
     )
     backwards = -F.col("micros")
-    scanned = with_running(instants, ["location_id"], backwards, F.floor(backwards / DAY_MICROS), ["pickup"], F.min)
+    scanned = with_running(instants, ["location_id"], backwards, _day_of(backwards), ["pickup"], F.min)
     answered = F.expr("sum(if(wait IS NULL, 0, dropoffs))")
     return (
         scanned.where("dropoffs > 0")
@@ -75,7 +76,7 @@ def shareable_trips(facts: DataFrame, within_seconds: int = 300, seats: int = 4)
         with_both_ends(facts)
         .groupBy("month", *ROUTE, F.unix_micros("pickup_datetime").alias("micros"), "passenger_count")
         .agg(F.count("*").alias("trips"), F.count_distinct("trip_key").alias("parties"))
-        .withColumn("day", F.explode(F.sequence(*(F.floor((micros + shift) / DAY_MICROS) for shift in (-reach, reach)))))
+        .withColumn("day", F.explode(F.sequence(_day_of(micros - reach), _day_of(micros + reach))))
     )
 
     clock = Window.partitionBy(*ROUTE, "day").orderBy("micros")
@@ -83,12 +84,15 @@ def shareable_trips(facts: DataFrame, within_seconds: int = 300, seats: int = 4)
     before_reach_starts = clock.rangeBetween(Window.unboundedPreceding, -reach - 1)
     parties_up_to = (F.expr(f"sum(if(passenger_count <= {size}, parties, 0))") for size in range(seats + 1))
     nearby = F.array(
-        *(count.over(until_reach_ends) - F.coalesce(count.over(before_reach_starts), F.lit(0)) for count in parties_up_to)
+        *(
+            count.over(until_reach_ends) - F.coalesce(count.over(before_reach_starts), F.lit(0))
+            for count in parties_up_to
+        )
     )
     counts_itself = (party <= seats // 2).cast("int")
     return (
         departures.withColumn("has_partner", F.get(nearby, seats - party) > counts_itself)
-        .where(F.col("day") == F.floor(micros / DAY_MICROS))
+        .where(F.col("day") == _day_of(micros))
         .groupBy("month", "pickup_location_id")
         .agg(F.sum("trips").alias("trips"), F.expr("sum(if(has_partner, trips, 0)) AS shareable_trips"))
         .withColumn("share", F.expr("shareable_trips / trips"))
@@ -118,3 +122,7 @@ def peak_concurrency(facts: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-(ifnull(change_before, 0) + change) AS depth, instant)) AS peak"))
         .selectExpr("trip_date", "-peak.depth AS peak_trips", "peak.instant AS peak_at")
     )
+
+
+def _day_of(micros: Column) -> Column:
+    return F.floor(micros / DAY_MICROS)

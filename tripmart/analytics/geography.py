@@ -36,7 +36,8 @@ def zone_neighbours(shapes: DataFrame) -> DataFrame:
     Neighbours share vertices exactly, so grouping by segment finds them without comparing polygons. Segments with the
     same owners are counted first; each pair that is then listed is a row of the result.
     """
-    rings = shapes.where("locationid IS NOT NULL AND crs IS NOT NULL").selectExpr("crs", "locationid", "explode(rings) AS ring")
+    placed = shapes.where("locationid IS NOT NULL AND crs IS NOT NULL")
+    rings = placed.selectExpr("crs", "locationid", "explode(rings) AS ring")
     steps = "zip_with(ring, slice(ring, 2, size(ring)), (start, stop) -> struct(start, stop))"
     borders = (
         rings.selectExpr("crs", "locationid", f"inline({steps}) AS (start, stop)")

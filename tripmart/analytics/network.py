@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.analytics.routes import between_zones
-from tripmart.operators.communities import Graph
+from tripmart.operators.communities import find_communities
 from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.operators.quantiles import medians
 from tripmart.operators.zones import main_locations
@@ -35,8 +35,6 @@ def service_areas(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The search starts from the boroughs and only ever improves on them, so the areas hold trips at least as well.
     """
-    graph = Graph(trip_flows(facts))
-    located = main_locations(dimension).selectExpr("location_id AS node", "borough")
-    boroughs = materialize(graph.nodes.select("node").join(located, "node", "left"))
-    areas = graph.communities(boroughs.toDF("node", "community"))
-    return boroughs.join(areas, "node").select(F.col("node").alias("location_id"), "borough", "community")
+    boroughs = materialize(main_locations(dimension).selectExpr("location_id AS node", "borough AS label"))
+    areas = find_communities(trip_flows(facts), start=boroughs)
+    return areas.join(boroughs, "node", "left").selectExpr("node AS location_id", "label AS borough", "community")

@@ -141,7 +141,8 @@ def screen_reissue_keys(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Only the sets of keys matter here, so neither side pays for removing repeated rows.
     """
-    loaded, incoming = (to_facts(valid_trips(read_input(spark, data_dir, name))) for name in ("raw_trips", "reissued_trips"))
+    loaded = to_facts(valid_trips(read_input(spark, data_dir, "raw_trips")))
+    incoming = to_facts(valid_trips(read_input(spark, data_dir, "reissued_trips")))
     key_filter = Lakehouse(spark, out_dir).monthly_table("mart/key_filter", bloom.KEY_FILTER, ["word_no"])
     key_filter.replace(bloom.build_key_filter(loaded, "trip_key"))
     keys = incoming.select("month", "trip_key").distinct()

@@ -26,13 +26,13 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
         name: F.row_number().over(Window.partitionBy("trip_key", *scope).orderBy("ratecode", "payment_type")) == 1
         for name, scope in scopes.items()
     }
-    trip_count, revenue, tips = (F.sum(name).alias(name) for name in ("trips", "revenue", "tips"))
+    sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "tips")]
     cells = (
         facts.groupBy(*CUBE_DIMENSIONS, "trip_key")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"))
         .withColumns(is_first)
         .groupBy(*CUBE_DIMENSIONS)
-        .agg(trip_count, revenue, tips, F.count("*").alias("keys_per_cell"), *(F.count_if(name).alias(name) for name in scopes))
+        .agg(*sums, F.count("*").alias("keys_per_cell"), *(F.count_if(name).alias(name) for name in scopes))
     )
     by_rate, by_payment = F.grouping("ratecode") == 0, F.grouping("payment_type") == 0
     distinct_keys = (
@@ -43,7 +43,7 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
     )
     return (
         cells.cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("level"), trip_count, distinct_keys.alias("distinct_keys"), revenue, tips)
+        .agg(*sums, F.grouping_id().cast("int").alias("level"), distinct_keys.alias("distinct_keys"))
         .select("level", *CUBE_DIMENSIONS, "trips", "distinct_keys", "revenue", "tips")
     )
 
@@ -94,9 +94,9 @@ def net_revenue(raw: DataFrame) -> DataFrame:
     file, cancels one fact that it matches. Facts and refunds are counted side by side, from one scan and with no join.
     """
     is_fact, is_refund = trips.passes(*trips.CHECKED_COLUMNS), F.col("total_amount") < 0
-    roles = F.array_compact(F.array(F.when(is_fact, True), F.when(is_refund, False)))
     entries = (
-        raw.withColumn("is_fact", F.explode(roles))
+        raw.withColumn("is_fact", F.explode(F.array(F.when(is_fact, True), F.when(is_refund, False))))
+        .where("is_fact IS NOT NULL")
         .selectExpr("if(is_fact, file_month, NULL) AS fact_month", *TRIP_COLUMNS)
         .distinct()
     )

@@ -59,7 +59,8 @@ def top_destinations(facts: DataFrame, places: int = 3) -> DataFrame:
         with_both_ends(facts)
         .groupBy("month", *ROUTE)
         .agg(F.count("*").alias("trips"))
-        .select("month", "pickup_location_id", place.alias("place"), "dropoff_location_id", "trips", share.alias("share"))
+        .withColumns({"place": place, "share": share})
+        .select("month", "pickup_location_id", "place", "dropoff_location_id", "trips", "share")
         .where(F.col("place") <= places)
     )
 

@@ -9,7 +9,9 @@ neighbours AS (
     WHERE a.locationid < b.locationid
     GROUP BY ALL
 ),
-flows AS (SELECT pickup_location_id AS source, dropoff_location_id AS target, count(*) AS trips FROM (${facts}) GROUP BY ALL)
+flows AS (
+    SELECT pickup_location_id AS source, dropoff_location_id AS target, count(*) AS trips FROM (${facts}) GROUP BY ALL
+)
 SELECT neighbours.*, coalesce(forth.trips, 0) AS trips_a_to_b, coalesce(back.trips, 0) AS trips_b_to_a
 FROM neighbours
 LEFT JOIN flows AS forth ON forth.source = location_a AND forth.target = location_b

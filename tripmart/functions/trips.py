@@ -53,4 +53,5 @@ def trip_key() -> Column:
         F.col("passenger_count").cast("string"),
         shortest_float_text(F.col("total_amount")),
     )
-    return F.sha2(identity, 256)
+    # The hash is never null. Saying so keeps Catalyst from computing it again, at the scan, for every join on it.
+    return F.coalesce(F.sha2(identity, 256), F.lit(""))

@@ -20,7 +20,7 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 @dataclass(frozen=True, eq=False)
 class _Signal:
-    """A number that should be alike among `peers`. Its spread counts as at least `least_spread`, even for flat fares."""
+    """A number that should be alike among `peers`. Its spread counts as at least `least_spread`."""
 
     value: Column
     peers: Column
@@ -33,7 +33,9 @@ def _signals() -> dict[str, _Signal]:
     itemized = sum(F.col(name).cast("double") for name in AMOUNTS if name != "total_amount")
     return {
         "distance_for_route": _Signal(length, F.xxhash64(*ROUTE), 0.15),
-        "duration_for_distance": _Signal(F.signum(minutes) * F.log1p(F.abs(minutes)), F.xxhash64(length_class, part_of_day), 0.2),
+        "duration_for_distance": _Signal(
+            F.signum(minutes) * F.log1p(F.abs(minutes)), F.xxhash64(length_class, part_of_day), 0.2
+        ),
         "fare_for_distance": _Signal(F.log1p("fare_amount"), F.xxhash64(length_class, "ratecode"), 0.12),
         "tip_for_fare": _Signal(F.log1p(F.expr("tip_amount / (fare_amount + 1)")), F.xxhash64("payment_type"), 0.15),
         "total_for_charges": _Signal(F.log1p("total_amount") - F.log1p(itemized), F.xxhash64("vendor"), 0.1),
@@ -68,7 +70,7 @@ def score_anomalies(facts: DataFrame) -> DataFrame:
         of_peers = usual.where(F.col("signal") == number).selectExpr(f"peers AS {name}_peers", "quartiles")
         quartiles = F.coalesce("quartiles", F.lit(overall[name]))
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(signal.least_spread))
-        deviations = clamp(F.coalesce(F.abs(F.col(name) - quartiles[1]) / spread, F.lit(_MAX_DEVIATIONS)), 0, _MAX_DEVIATIONS)
+        deviations = F.least(F.abs(F.col(name) - quartiles[1]) / spread, F.lit(_MAX_DEVIATIONS))
         measured = measured.join(of_peers, f"{name}_peers", "left").withColumn(name, deviations).drop("quartiles")
 
     score = F.sqrt(sum(F.col(name) ** 2 for name in signals))

@@ -54,5 +54,6 @@ def _assign(profiles: DataFrame, centres: Sequence[Profile]) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the squared `distance` to it."""
     literals = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
     distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
-    options = f"transform(array({literals}), (centre, cluster) -> named_struct('distance', {distance}, 'cluster', cluster))"
+    option = f"named_struct('distance', {distance}, 'cluster', cluster)"
+    options = f"transform(array({literals}), (centre, cluster) -> {option})"
     return profiles.selectExpr("*", f"inline(array(array_min({options})))")

@@ -40,8 +40,10 @@ def _weekly_rates(history: DataFrame, months: Sequence[date]) -> DataFrame:
     weekends, then on single weekdays, each as far as there is evidence (gamma-Poisson shrinkage).
     """
     weight = F.pow(F.lit(_MONTHLY_DECAY), F.months_between(F.lit(months[-1]), "month"))
-    slots = history.groupBy(ZONE, _slot(F.col("hour_no")).alias("slot")).agg(F.sum(F.col("trips") * weight).alias("seen"))
-    grid = spread(slots.select(ZONE).distinct(), ZONE).withColumn("slot", F.expr(f"explode(sequence(0, {WEEK_HOURS - 1}))"))
+    weighted = history.select(ZONE, _slot(F.col("hour_no")).alias("slot"), (F.col("trips") * weight).alias("seen"))
+    slots = weighted.groupBy(ZONE, "slot").agg(F.sum("seen").alias("seen"))
+    zones = spread(slots.select(ZONE).distinct(), ZONE)
+    grid = zones.withColumn("slot", F.expr(f"explode(sequence(0, {WEEK_HOURS - 1}))"))
 
     zone = Window.partitionBy(ZONE)
     alike = Window.partitionBy(ZONE, F.expr("slot >= 5 * 24"), F.expr("slot % 24"))

@@ -28,7 +28,7 @@ def predict_trip_duration(
 def predict_upfront_fare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_month: str = HOLDOUT_MONTH
 ) -> DataFrame:
-    """Learn to quote a fare from the two zones, the time and the rate, store the model, and quote the held-out trips."""
+    """Learn to quote a fare from the zones, the time and the rate, store the model, and quote the held-out trips."""
     trips = with_main_locations(facts(spark, data_dir), dimension(spark, data_dir))
     scored = _train_and_score(predictors.fare_predictor(), trips, "predicted_fare", holdout_month, out_dir)
     return scored.select("trip_key", "fare_amount", "predicted_fare")

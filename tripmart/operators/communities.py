@@ -15,75 +15,59 @@ from pyspark.sql import functions as F
 from tripmart.workspace import materialize, materialize_measured
 
 
-class Graph:
-    """An undirected view of edges `(source, target, weight)`, with all weights scaled to add up to 1."""
-
-    def __init__(self, edges: DataFrame):
-        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
-        stored, total = materialize_measured(both_ways, F.sum("weight"))
-        self.links = stored.withColumn("weight", F.col("weight") / max(total, 1))
-        self.nodes = materialize(self.links.groupBy("node").agg(F.sum("weight").alias("degree")))
-
-    def modularity(self, members: DataFrame) -> float:
-        """The modularity of a partition `(node, community)` of all nodes."""
-        inside = F.expr("sum(if(community = other, weight, 0)) - pow(sum(weight), 2) AS score")
-        return self._labelled(members).groupBy("community").agg(inside).select(F.sum("score")).first()[0] or 0.0
-
-    def communities(self, start: DataFrame | None = None, tolerance: float = 1e-4) -> DataFrame:
-        """A partition `(node, community)` that no single move and no merge improves by more than `tolerance`.
-
-        The search begins with the partition `start`, or with every node alone, and never ends below it. A community
-        is named after its smallest node.
-        """
-        members = self.nodes.selectExpr("node", "node AS community") if start is None else materialize(_renamed(start))
-        movers, idle_steps = ["node", "community"], 0
-        while idle_steps < len(movers):
-            members, moved = self._step(members, movers[0], tolerance)
-            if moved:
-                idle_steps = 0
-            else:
-                idle_steps += 1
-                movers.reverse()
-        return members
-
-    def _labelled(self, members: DataFrame) -> DataFrame:
-        return self.links.join(members, "node").join(members.toDF("neighbour", "other"), "neighbour")
-
-    def _step(self, members: DataFrame, mover: str, tolerance: float) -> tuple[DataFrame, int]:
-        """Move single nodes or whole communities, as `mover` says. Returns the partition and how many nodes moved."""
-        wishes, wish_count = materialize_measured(self._best_moves(members, mover, tolerance), F.count("*"))
-        if not wish_count:
-            return members, 0
-        moves = _compatible(wishes).selectExpr(f"mover AS {mover}", "other", "true AS moved")
-        # A node that leaves for no other community founds one, under a label that no existing community has.
-        label = "struct(if(moved, other, community), if(moved AND other IS NULL, node, NULL)) AS community"
-        return materialize(_renamed(members.join(moves, mover, "left").selectExpr("node", label))), wish_count
-
-    def _best_moves(self, members: DataFrame, mover: str, tolerance: float) -> DataFrame:
-        """Each mover's best destination `other`, null for a community of its own, if it gains enough."""
-        volumes = self.nodes.join(members, "node").groupBy("community").agg(F.sum("degree").alias("volume"))
-        is_outward = F.lit(True) if mover == "node" else F.expr("community != other")
-        # Every mover also gets a tie of no weight to its own community and to none.
-        ties = (
-            self._labelled(members)
-            .groupBy(F.col(mover).alias("mover"), "community", "other")
-            .agg(F.sum("weight").alias("degree"), F.sum(F.when(is_outward, F.col("weight")).otherwise(0)).alias("tie"))
-            .selectExpr("mover", "community", "stack(3, other, degree, tie, community, 0D, 0D, NULL, 0D, 0D)")
-            .toDF("mover", "community", "other", "degree", "tie")
-            .join(volumes.toDF("other", "volume"), "other", "left")
-        )
-        own = Window.partitionBy("mover")
-        is_home = F.expr("other <=> community")
-        degree = F.sum("degree").over(own)
-        home_tie, home_volume = (F.max(F.when(is_home, F.col(name))).over(own) for name in ("tie", "volume"))
-        gain = 2 * (F.col("tie") - home_tie - degree * (F.expr("ifnull(volume, 0)") - home_volume + degree))
-        return (
-            ties.select("mover", "community", "other", degree.alias("degree"), gain.alias("gain"))
-            .where(~is_home & (F.col("gain") > tolerance))
-            .withColumn("choice", F.row_number().over(own.orderBy(F.desc("gain"), "other")))
-            .where("choice = 1")
-            .drop("choice")
+def find_communities(edges: DataFrame, start: DataFrame | None = None, tolerance: float = 1e-4) -> DataFrame:
+    """A partition `(node, community)` that no single move and no merge improves by more than `tolerance`.
+
+    The edges `(source, target, weight)` count in both directions and include no self-loop. The search begins with every
+    node alone, or with the groups `(node, label)` of `start` and one group of all other nodes. It never ends below that
+    partition. A community is named after its smallest node.
+    """
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
+    links, total = materialize_measured(both_ways, F.sum("weight"))
+    links = links.withColumn("weight", F.try_divide("weight", F.lit(total)))
+    nodes = links.groupBy("node").agg(F.sum("weight").alias("degree"))
+    members = _members(nodes.withColumn("label", F.col("node")) if start is None else nodes.join(start, "node", "left"))
+
+    movers, idle_steps = ["node", "community"], 0
+    while idle_steps < len(movers):
+        best_moves = _best_moves(links, members, movers[0])
+        wishes, wish_count = materialize_measured(best_moves.where(F.col("gain") > tolerance), F.count("*"))
+        if wish_count:
+            members, idle_steps = _after_moves(members, _compatible(wishes), movers[0]), 0
+        else:
+            movers, idle_steps = movers[::-1], idle_steps + 1
+    return members.select("node", "community")
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """Nodes of equal `label` as a stored partition, with the summed degree of each community as its `volume`."""
+    group = Window.partitionBy("label")
+    name, volume = F.min("node").over(group), F.sum("degree").over(group)
+    return materialize(nodes.select("node", "degree", name.alias("community"), volume.alias("volume")))
+
+
+def _best_moves(links: DataFrame, members: DataFrame, mover: str) -> DataFrame:
+    """The best destination `other` of each node or community, null for a community of its own, and the `gain`.
+
+    A community pulls a mover by the weight between them, less the weight that chance would put there.
+    """
+    moves_alone = mover == "node"
+    near = members.selectExpr("*", f"{mover} AS mover", f"{'degree' if moves_alone else 'volume'} AS mass")
+    far = members.selectExpr("node AS neighbour", "community AS other", "volume AS other_volume")
+    home_pull = "sum(if(other = community, tie, 0)) - mass * (volume - mass)" if moves_alone else "0D"
+    return (
+        links.join(near, "node")
+        .join(far, "neighbour")
+        .groupBy("mover", "mass", "community", "volume", "other", "other_volume")
+        .agg(F.sum("weight").alias("tie"))
+        .groupBy("mover", "mass", "community", "volume")
+        .agg(
+            F.expr(f"{home_pull} AS home_pull"),
+            F.expr("max(struct(tie - mass * other_volume AS pull, other)) FILTER (WHERE other != community) AS best"),
         )
+        .withColumn("other", F.expr("if(best.pull > 0, best.other, NULL)"))
+        .selectExpr("mover", "mass", "community", "other", "2 * (greatest(best.pull, 0) - home_pull) AS gain")
+    )
 
 
 def _compatible(wishes: DataFrame) -> DataFrame:
@@ -96,17 +80,18 @@ def _compatible(wishes: DataFrame) -> DataFrame:
 
     def ahead(party: str) -> Column:
         queue = Window.partitionBy(party).orderBy(F.desc("gain"), F.desc("mover"))
-        return F.sum("degree").over(queue) - F.col("degree")
+        return F.sum("mass").over(queue) - F.col("mass")
 
     return (
         wishes.join(roles, F.expr("party = community AND NOT gives"), "left_anti")
         .join(roles, F.expr("party = other AND gives"), "left_anti")
-        .withColumn("crowding", 2 * F.col("degree") * (ahead("community") + ahead("other")))
+        .withColumn("crowding", 2 * F.col("mass") * (ahead("community") + ahead("other")))
         .where("gain > crowding")
     )
 
 
-def _renamed(members: DataFrame) -> DataFrame:
-    """The same partition, with each community named after its smallest node. Null is a label like any other."""
-    names = members.groupBy(F.col("community").alias("label")).agg(F.min("node").alias("name"))
-    return members.join(names, F.expr("community <=> label")).selectExpr("node", "name AS community")
+def _after_moves(members: DataFrame, moves: DataFrame, mover: str) -> DataFrame:
+    """A node that leaves for no other community founds one, under a label that no existing community has."""
+    moved = members.join(moves.selectExpr(f"mover AS {mover}", "other", "true AS moves"), mover, "left")
+    label = "struct(if(moves, other, community), if(moves AND other IS NULL, node, NULL))"
+    return _members(moved.selectExpr("node", "degree", f"{label} AS label"))

@@ -1,7 +1,7 @@
 """Centrality and shortest paths on a table of edges `(source, target, weight)`, one row per directed pair.
 
-Every iteration is a join and an aggregation. Only one number per check comes back from the cluster, and reliable
-checkpoints keep the lineage short.
+Every iteration is a join and an aggregation. Only one number per check comes back from the cluster, and the state
+is written to the shared folder between checks, which keeps the lineage short.
 """
 
 from pyspark.sql import DataFrame

@@ -15,7 +15,7 @@ _ROW_OVERHEAD_BYTES = 32
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup of flat columns once, measure it, and mark it for broadcast only if it is small.
 
-    A larger lookup is joined by shuffle. It then comes straight from a checkpoint and not from an aggregation,
+    A larger lookup is joined by shuffle. It then comes straight from a table and not from an aggregation,
     which is the shape that adaptive execution needs in order to split a hot key of the other side.
     """
     texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind in ("string", "binary")]

@@ -48,7 +48,11 @@ def reproject_polygons(features: DataFrame, *identity: str) -> DataFrame:
         .selectExpr(*identity, "cone", "ring_index", "posexplode(ring) AS (point_index, point)")
     )
     return _with_degrees(vertices, "point").selectExpr(
-        *identity, "ring_index + 1 AS ring_no", "point_index + 1 AS point_no", "point_x AS longitude", "point_y AS latitude"
+        *identity,
+        "ring_index + 1 AS ring_no",
+        "point_index + 1 AS point_no",
+        "point_x AS longitude",
+        "point_y AS latitude",
     )
 
 
@@ -107,7 +111,9 @@ def _with_cone(features: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     )
     series = ", ".join(f"{coefficient} AS term_{order}" for order, coefficient in enumerate(_LATITUDE_SERIES, start=1))
     cone = f"struct(false_easting AS apex_x, apex_y, central_meridian, convergence, equator_radius, {series})"
-    return constants.selectExpr(*identity, "if(has_cone OR NOT is_conic, rings, NULL) AS rings", f"if(has_cone, {cone}, NULL) AS cone")
+    return constants.selectExpr(
+        *identity, "if(has_cone OR NOT is_conic, rings, NULL) AS rings", f"if(has_cone, {cone}, NULL) AS cone"
+    )
 
 
 def _with_degrees(rows: DataFrame, *points: str) -> DataFrame:
@@ -116,7 +122,7 @@ def _with_degrees(rows: DataFrame, *points: str) -> DataFrame:
     for point in points:
         east, south, conformal = (f"{point}_{name}" for name in ("east", "south", "conformal"))
         radius = f"try_divide(sqrt({east} * {east} + {south} * {south}), abs(cone.equator_radius))"
-        series = (f"cone.term_{order} * sin({2 * order} * {conformal})" for order in range(1, len(_LATITUDE_SERIES) + 1))
+        series = (f"cone.term_{k} * sin({2 * k} * {conformal})" for k in range(1, len(_LATITUDE_SERIES) + 1))
         columns += [
             f"sign(cone.convergence) * ({point}.x - cone.apex_x) AS {east}",
             f"sign(cone.convergence) * (cone.apex_y - {point}.y) AS {south}",

@@ -93,12 +93,15 @@ def join_pickup_zone(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     return trips.join(broadcast_if_small(names), "pickup_location_id")
 
 
-def with_main_locations(trips: DataFrame, dimension: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+def with_main_locations(
+    trips: DataFrame, dimension: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")
+) -> DataFrame:
     """Add borough, zone, longitude and latitude of the trips' `ends`, prefixed with `pickup_` or `dropoff_`.
 
     No row is lost or multiplied: the columns are null for an unknown id, and a repeated id uses its main row.
     """
     locations = broadcast_if_small(main_locations(dimension))
     for end in ends:
-        trips = trips.join(locations.toDF(*(f"{end}_{name}" for name in locations.columns)), f"{end}_location_id", "left")
+        prefixed = locations.toDF(*(f"{end}_{name}" for name in locations.columns))
+        trips = trips.join(prefixed, f"{end}_location_id", "left")
     return trips

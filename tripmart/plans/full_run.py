@@ -54,7 +54,7 @@ def stored_row_counts(lake: Lakehouse) -> DataFrame:
     counts = []
     for table in tables:
         layer, name = map(F.lit, lake.name_of(table.path))
-        counts.append(table.read().select(layer.alias("layer"), name.alias("table_name"), F.count("*").alias("row_count")))
+        counts.append(table.read().select(layer, name, F.count("*")).toDF("layer", "table_name", "row_count"))
     return union_all(counts)
 
 

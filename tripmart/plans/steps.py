@@ -61,12 +61,14 @@ def replace_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def delete_matching_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half of an upsert: the facts whose key is not in the last issue of a reissued month."""
-    return merging.delete_matching_keys(datasets.facts(spark, data_dir), datasets.latest_issue_facts(spark, data_dir), FACT_KEY)
+    batch = datasets.latest_issue_facts(spark, data_dir)
+    return merging.delete_matching_keys(datasets.facts(spark, data_dir), batch, FACT_KEY)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of upserting the last issues into the facts: the resulting rows, with no table written."""
-    return merging.upsert_by_key(datasets.facts(spark, data_dir), datasets.latest_issue_facts(spark, data_dir), FACT_KEY)
+    batch = datasets.latest_issue_facts(spark, data_dir)
+    return merging.upsert_by_key(datasets.facts(spark, data_dir), batch, FACT_KEY)
 
 
 def assign_trip_id(spark: SparkSession, data_dir: str, *, first_id: int = 1) -> DataFrame:
@@ -191,7 +193,8 @@ def polygon_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rows that each release would load."""
-    return zone_releases.released_dimension(datasets.released_lookup(spark, data_dir), datasets.released_features(spark, data_dir))
+    lookup, features = datasets.released_lookup(spark, data_dir), datasets.released_features(spark, data_dir)
+    return zone_releases.released_dimension(lookup, features)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def store_clean_geometry(lake: Lakehouse, shapes: DataFrame) -> Receipt:
 
 def load_dimension(lake: Lakehouse, lookup: DataFrame, shapes: DataFrame) -> list[Receipt]:
     """Take the two zone inputs through silver and gold, and upsert the dimension into the warehouse."""
-    silver = run_together(lake.spark, lambda: store_clean_zones(lake, lookup), lambda: store_clean_geometry(lake, shapes))
+    silver = run_together(
+        lake.spark, lambda: store_clean_zones(lake, lookup), lambda: store_clean_geometry(lake, shapes)
+    )
     gold = lake.gold_dimension.replace(zones.dim_locations(lake.silver_zones.read(), lake.silver_geometry.read()))
     return [*silver, gold, lake.warehouse_dimension.upsert(lake.gold_dimension.read(), LOCATION_KEY)]
 

@@ -57,7 +57,7 @@ def upsert_releases(lake: Lakehouse, csv_files: DataFrame, archives: DataFrame)
 
 
 def load_zone_csv_files(lake: Lakehouse, csv_files: DataFrame) -> DataFrame:
-    """Land lookup files in bronze, list the rejected ones in `audit/rejected_zone_files`, and return the others' rows."""
+    """Land lookup files in bronze and return their rows. Rejected files are listed in `audit/rejected_zone_files`."""
     parsed = zone_csv.parse_zone_csv(lake.store("bronze/zone_csv_files", csv_files))
     lake.store("audit/rejected_zone_files", zone_csv.rejected_files(parsed))
     return zone_csv.zone_rows(parsed)
@@ -108,7 +108,8 @@ def archive_zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     It is null for a shape without area and for a missing or unsupported coordinate system.
     """
     features = with_described_system(datasets.released_features(spark, data_dir))
-    return polygon_centroids(features.withColumnsRenamed(zones.DIMENSION_NAMES), "release_id", "feature_no", "location_id")
+    renamed = features.withColumnsRenamed(zones.DIMENSION_NAMES)
+    return polygon_centroids(renamed, "release_id", "feature_no", "location_id")
 
 
 def upsert_dim_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -101,7 +101,8 @@ def distribution_drift(facts: DataFrame) -> DataFrame:
     )
     pairs = pairwise(months_in(values, "counted_month"))
     roles = [(counted, month, previous) for previous, month in pairs for counted in (previous, month)]
-    comparisons = literal_rows(facts.sparkSession, roles, schema_of(counted_month=DATE, month=DATE, previous_month=DATE))
+    role_schema = schema_of(counted_month=DATE, month=DATE, previous_month=DATE)
+    comparisons = literal_rows(facts.sparkSession, roles, role_schema)
 
     keys = ["month", "measure_no", "previous_month"]
     side_by_side = (

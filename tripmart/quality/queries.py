@@ -21,7 +21,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "zones": zones.zone_stage_counts(lookup).withColumn("month", no_month),
         "zone_geometry": zones.zone_stage_counts(located).withColumn("month", no_month),
     }
-    return union_all(rows.select(F.lit(name).alias("dataset"), "month", "stage", "row_count") for name, rows in counts.items())
+    stacked = union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in counts.items())
+    return stacked.select("dataset", "month", "stage", "row_count")
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH issues AS (
-    SELECT file_month AS month, issue_no, lag(issue_no, 1, 1) OVER (PARTITION BY file_month ORDER BY issue_no) AS earlier
+    SELECT
+        file_month AS month, issue_no, lag(issue_no, 1, 1) OVER (PARTITION BY file_month ORDER BY issue_no) AS earlier
     FROM reissued_trips
     GROUP BY file_month, issue_no
 ),

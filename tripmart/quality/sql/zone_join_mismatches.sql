@@ -1,5 +1,8 @@
 WITH triples AS (
-    SELECT *, lower(trim(nfc_normalize(borough), ' ')) AS plain_borough, lower(trim(nfc_normalize(zone), ' ')) AS plain_zone
+    SELECT
+        *,
+        lower(trim(nfc_normalize(borough), ' ')) AS plain_borough,
+        lower(trim(nfc_normalize(zone), ' ')) AS plain_zone
     FROM (
         SELECT 'lookup' AS side, location_id, borough, zone FROM (${clean_zones})
         UNION SELECT 'geometry', location_id, borough, zone FROM (${clean_zone_geometry})

@@ -53,7 +53,8 @@ def join_mismatches(zones: DataFrame, geometry: DataFrame) -> DataFrame:
 
 def id_coverage(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per end of the trip and location id, the number of facts and of dimension rows that they would join."""
-    ends = facts.selectExpr("stack(2, 'pickup', pickup_location_id, 'dropoff', dropoff_location_id) AS (role, location_id)")
+    roles = "'pickup', pickup_location_id, 'dropoff', dropoff_location_id"
+    ends = facts.selectExpr(f"stack(2, {roles}) AS (role, location_id)")
     known = dimension.groupBy("location_id").agg(F.count("*").alias("dimension_rows"))
     status = (
         F.when(F.isnull("location_id"), "null")

@@ -41,6 +41,7 @@ def export_csv(spark: SparkSession, parquet_dir: str, csv_dir: str) -> DataFrame
     paths = [f"{parquet_dir}/{name}" for name in files.names_in(spark, parquet_dir) if name.endswith(".parquet")]
     # A source is either a file or a folder of part files.
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.parquet(/part-[^/]*)?\z", 1)
-    rows = spark.read.parquet(*paths).select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("source"), "*")
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    rows = spark.read.parquet(*paths).select(unescaped.alias("source"), "*")
     write_csv(rows, csv_dir)
     return read_csv(spark, csv_dir, rows.schema)

@@ -62,7 +62,8 @@ class _ParquetTable:
         """Write files that are each sorted by `order_by`, and measure the rows on their way out."""
         seen = Observation()
         observed = rows.observe(seen, F.expr("count(*) AS row_count"), *metrics)
-        writer = observed.sortWithinPartitions(partition, *self.order_by).write.option("partitionOverwriteMode", "dynamic")
+        ordered = observed.sortWithinPartitions(partition, *self.order_by)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy=partition)
         return seen.get
 

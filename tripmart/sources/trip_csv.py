@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import parse_text
 from tripmart.operators.ordering import with_running
-from tripmart.schemas import OPERATIONAL_TRIP, TRIP_COLUMNS, TRIP_CSV_LINES
+from tripmart.schemas import OPERATIONAL_TRIP, TRIP_COLUMNS, TRIP_CSV_LINES, columns_of
 
 _TEXT_FIELDS = ", ".join(f"{name} STRING" for name in TRIP_COLUMNS)
 _BAND_BYTES = 64 * 1024 * 1024
@@ -59,6 +59,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 @cache
 def _typed_fields() -> list[Column]:
     texts = F.col("_fields")
-    typed = {field.name: parse_text(texts[field.name], field.dataType, zero_fraction=True) for field in OPERATIONAL_TRIP}
+    kinds = columns_of(OPERATIONAL_TRIP)
+    typed = {name: parse_text(texts[name], kind, zero_fraction=True) for name, kind in kinds.items()}
     typed["store_and_fwd_flag"] = F.substring(texts["store_and_fwd_flag"], 1, 1)
     return [value.alias(name) for name, value in typed.items()]

@@ -36,7 +36,9 @@ def zone_rows(parsed: DataFrame) -> DataFrame:
     """One typed lookup row per data record of the accepted files, with the columns that identify its file."""
     identity = parsed.drop("records", "reason").columns
     data_records = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
-    fields = (F.get("record", place).try_cast(field.dataType).alias(field.name) for place, field in enumerate(ZONE_LOOKUP))
+    fields = (
+        F.get("record", place).try_cast(field.dataType).alias(field.name) for place, field in enumerate(ZONE_LOOKUP)
+    )
     return parsed.select(*identity, F.explode(data_records).alias("record")).select(*identity, *fields)
 
 

@@ -43,7 +43,9 @@ class HourlyCounts:
     def add(self, facts: DataFrame, batch_no: int) -> None:
         """Divert the facts of closed hours, count the others, and publish the hours that they close."""
         arrived = materialize(facts.where("pickup_location_id IS NOT NULL"))
-        pickups = arrived.withColumns({"hour_start": _pickup_hour(), "trips": F.lit(1), "last_pickup": F.col("pickup_datetime")})
+        pickups = arrived.withColumns(
+            {"hour_start": _pickup_hour(), "trips": F.lit(1), "last_pickup": F.col("pickup_datetime")}
+        )
         were_open = self._read("open_hours", batch_no - 1) if batch_no else pickups.select(*_COUNTS.names).limit(0)
 
         was_closed = self._is_closed(were_open)
@@ -67,18 +69,19 @@ class HourlyCounts:
     def open_hours(self) -> DataFrame:
         """The counts so far of the hours that have not closed."""
         snapshots = self._read("open_hours")
-        return snapshots.where(F.col("batch_no") == snapshots.select(F.max("batch_no")).scalar()).select(*ZONE_HOUR, "trips")
+        last_batch = snapshots.select(F.max("batch_no")).scalar()
+        return snapshots.where(F.col("batch_no") == last_batch).select(*ZONE_HOUR, "trips")
 
     def late_trips(self) -> DataFrame:
         """The facts that arrived after their hour had closed."""
         return self._read("late_trips").select(*FACT.names)
 
     def account(self) -> DataFrame:
-        """Every fact so far, by zone and hour: `trips` counted in time, `late_trips`, and whether the hour `is_closed`."""
+        """Every fact so far, by zone and hour: `trips` that came in time, `late_trips`, and `is_closed`."""
         closed = self.closed_hours().selectExpr("*", "0 AS late_trips", "true AS is_closed")
         still_open = self.open_hours().selectExpr("*", "0", "false")
         late = self.late_trips().select("pickup_location_id", _pickup_hour(), F.lit(0), F.lit(1), F.lit(True))
-        totals = (F.sum("trips").alias("trips"), F.sum("late_trips").alias("late_trips"), F.every("is_closed").alias("is_closed"))
+        totals = map(F.expr, ["sum(trips) AS trips", "sum(late_trips) AS late_trips", "every(is_closed) AS is_closed"])
         return closed.union(still_open).union(late).groupBy(*ZONE_HOUR).agg(*totals)
 
     def _is_closed(self, counts: DataFrame) -> Column:

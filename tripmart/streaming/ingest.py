@@ -23,7 +23,9 @@ from tripmart.workspace import materialize
 STREAMED_FACTS = "stream/fact_trips"
 
 # The warehouse's fact table as the correction stream sees it. Other readers ignore the two further columns.
-TRACKED_FACT = schemas.schema_of(**schemas.columns_of(schemas.MONTHLY_FACT), issue_no=schemas.INT, batch_no=schemas.LONG)
+TRACKED_FACT = schemas.schema_of(
+    **schemas.columns_of(schemas.MONTHLY_FACT), issue_no=schemas.INT, batch_no=schemas.LONG
+)
 
 FILE_LEDGER = schemas.schema_of(
     file_path=schemas.STRING,

@@ -1,6 +1,9 @@
 -- Three deliveries, each covering a third of the files' months by the time at which a record was sent.
 WITH delivered AS (SELECT DISTINCT * FROM raw_trips),
-span AS (SELECT epoch(min(file_month)) AS first_second, epoch(max(file_month) + INTERVAL 1 MONTH) AS end_second FROM raw_trips),
+span AS (
+    SELECT epoch(min(file_month)) AS first_second, epoch(max(file_month) + INTERVAL 1 MONTH) AS end_second
+    FROM raw_trips
+),
 arrivals AS (
     SELECT
         pickup_location_id, pickup_datetime, date_trunc('hour', pickup_datetime) AS hour_start,
@@ -12,7 +15,8 @@ arrivals AS (
 watermarks AS (
     SELECT
         delivery, max(max(pickup_datetime)) OVER () AS newest_of_all,
-        max(max(pickup_datetime)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+        max(max(pickup_datetime)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS newest_before
     FROM arrivals
     GROUP BY delivery
 )

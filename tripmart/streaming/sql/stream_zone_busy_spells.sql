@@ -7,7 +7,8 @@ WITH gaps AS (
     WINDOW in_order AS (PARTITION BY pickup_location_id ORDER BY pickup_datetime)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell_no
+    SELECT
+        *, count(*) FILTER (follows_pause) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell_no
     FROM gaps
 )
 SELECT

@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +19,6 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
-_checkpoint_setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,12 +47,15 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, cutting their lineage."""
+    """Compute `rows` once into a table in the shared folder, which cuts their lineage and survives lost executors.
+
+    `checkpoint()` would do that too, but it hands on the size that was estimated for its input. Through the joins of
+    an iteration that estimate multiplies until planning stalls; a written table has its true size.
+    """
     spark = rows.sparkSession
-    with _checkpoint_setup:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    folder = f"{shared_folder(spark)}/tripmart-scratch/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
