@@ -1,7 +1,6 @@
 """The zones as a network whose edges are the trips between them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.analytics.routes import between_zones
 from tripmart.operators.communities import find_communities

@@ -82,8 +82,8 @@ def main_locations(dimension: DataFrame, *totals: Column) -> DataFrame:
     `totals` are further aggregates over all rows of the id.
     """
     area = F.col("shape_area")
-    preference = F.struct(~F.isnan(area), -area, *PLACE_COLUMNS)
-    per_id = dimension.groupBy("location_id").agg(F.min(preference).alias("main"), *totals)
+    ranking = F.struct(~F.isnan(area), -area, *PLACE_COLUMNS)
+    per_id = dimension.groupBy("location_id").agg(F.min(ranking).alias("main"), *totals)
     return per_id.select("location_id", *(f"main.{name}" for name in PLACE_COLUMNS), *per_id.columns[2:])
 
 
