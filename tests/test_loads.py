@@ -10,8 +10,9 @@ from tests import samples
 from tests.comparing import assert_same_rows, records, run_sql, stored_files
 from tests.samples import APRIL, FEBRUARY, JANUARY, MARCH
 from tripmart.__main__ import main
-from tripmart.plans import corrections, datasets, full_run, reporting, trip_loads
+from tripmart.plans import corrections, datasets, file_loads, full_run, reporting, trip_loads
 from tripmart.plans.resumable_load import LoadRun
+from tripmart.schemas import TRIP_FILE
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import output_folder, shared_folder
 
@@ -91,6 +92,29 @@ def test_a_full_run_can_be_repeated_and_a_failure_leaves_the_reports(spark, awkw
     assert stored_files(f"{lake.root}/report") == reports
 
 
+def test_a_full_run_from_published_files_can_be_queried_with_sql(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    samples.write_parquet(landing / "yellow_tripdata_2024-01.parquet", [samples.trip(), samples.trip()], TRIP_FILE)
+    members = samples.shapefile_members([samples.shape(1, [samples.square(0, 0, 2)])])
+    (landing / "taxi_zones.zip").write_bytes(samples.zipped(members))
+    (landing / "taxi_zone_lookup.csv").write_text("A made-up error page")
+    with pytest.raises(ValueError, match="gave no rows"):
+        file_loads.run_from_files(spark, str(landing), lake.root)
+
+    (landing / "taxi_zone_lookup.csv").write_text(f"{samples.LOOKUP_HEADER}\n1,North,Zone 1,Hail\n")
+    file_loads.run_from_files(spark, str(landing), lake.root)
+    lake.create_views()
+    assert records(spark.sql("SELECT * FROM pickup_zone_count")) == [("Zone 1", 1)]
+    star = "SELECT total_amount, longitude FROM fact_trips JOIN dim_locations ON pickup_location_id = location_id"
+    assert records(spark.sql(star)) == [(10.5, 1.0)]
+
+
+def test_a_report_job_keeps_the_corrections_in_an_existing_warehouse(spark, awkward_dir, lake):
+    corrections.upsert_fact_trips(spark, awkward_dir, lake.root)
+    reports = reporting.materialize_reports(spark, awkward_dir, lake.root)
+    assert_same_rows(reports, run_sql(awkward_dir, "${refresh_reports_incrementally}"))
+
+
 def test_scratch_space_is_the_clusters_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -12,9 +12,9 @@ from tests import samples
 from tests.comparing import assert_same_rows, records
 from tests.samples import FEBRUARY, JANUARY, LOOKUP_HEADER, frame, shape, shapefile_members, square, trip, zipped
 from tripmart import schemas
-from tripmart.plans import operational, trip_loads, zone_releases
+from tripmart.plans import file_loads, operational, zone_releases
 from tripmart.sinks.csv_export import export_csv
-from tripmart.sources import trip_csv, zone_archives, zone_csv
+from tripmart.sources import zone_archives, zone_csv
 from tripmart.sources.database import Connection, scan_jdbc
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import literal_rows
@@ -37,7 +37,7 @@ def test_month_files_of_different_types_land_under_the_month_in_their_name(spark
     for month in ("2024-02", "2024-03"):
         samples.write_parquet(tmp_path / f"yellow_tripdata_{month}.parquet", [stray], schemas.TRIP_FILE)
 
-    landed = trip_loads.ingest_months(spark, str(tmp_path), month_keys=["2024-01-01", "2024-02-01"])
+    landed = file_loads.ingest_months(spark, str(tmp_path), month_keys=["2024-01-01", "2024-02-01"])
     expected = [stray | dict(month=month) for month in (JANUARY, FEBRUARY)]
     assert_same_rows(landed, frame(spark, expected, schemas.BRONZE_TRIPS))
 
@@ -64,7 +64,7 @@ def test_trip_csv_files_load_in_line_order_however_they_are_split(spark, set_con
         (tmp_path / "in" / name).write_text("header\r\n" + "".join(f"1,,,{number}\r\n" for number in range(200)))
     operational.source_table(lake).replace(frame(spark, [trip(trip_id=2**33)], schemas.SOURCE_TRIPS))
 
-    loaded = operational.append_trip_lines(lake, trip_csv.scan_csv_lines(spark, str(tmp_path / "in")))
+    loaded = file_loads.load_csv_files(spark, str(tmp_path / "in"), lake.root)
     expected = [(2**33 + 1 + place, place % 200) for place in range(400)]
     assert records(loaded.select("trip_id", "passenger_count")) == expected
     assert operational.source_table(lake).read().count() == 401

@@ -12,7 +12,7 @@ from tests.comparing import records
 from tests.samples import facts_of, trip
 from tripmart.schemas import RAW_TRIPS
 from tripmart.sinks.tables import MonthlyTable
-from tripmart.streaming import ingest, spells, totals
+from tripmart.streaming import ingest, queries, spells, totals
 from tripmart.streaming.closed_hours import HourlyCounts
 from tripmart.streaming.runner import read_feed
 
@@ -36,6 +36,11 @@ def test_a_copy_is_skipped_after_a_restart(spark, lake, deliver):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_replay_that_is_run_again_adds_nothing(spark, awkward_dir, lake):
+    first = records(queries.stream_reject_rates(spark, awkward_dir, lake.root))
+    assert records(queries.stream_reject_rates(spark, awkward_dir, lake.root)) == first
+
+
 def test_a_crash_between_writing_and_committing_doubles_nothing(lake, deliver, monkeypatch):
     upsert = MonthlyTable.upsert
 

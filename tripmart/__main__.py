@@ -6,18 +6,19 @@ import logging
 import typing
 from collections.abc import Sequence
 
-from tripmart.jobs import JOBS
+from tripmart.jobs import FILE_JOBS, JOBS
 from tripmart.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with one option per parameter of its function."""
     parser = argparse.ArgumentParser("tripmart", description="A lakehouse for taxi trip records.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in (FILE_JOBS | JOBS).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.set_defaults(job=job)
+        command.add_argument("folder", help="the published files" if name in FILE_JOBS else "the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kinds = (parameter.annotation, *typing.get_args(parameter.annotation))
@@ -34,10 +35,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, destination = JOBS[options.pop("job")], options.pop("save")
+    job, folder, destination = options.pop("job"), options.pop("folder"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), folder, **options)
     if destination:
         result.write.parquet(destination)
     else:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.analytics.routes import between_zones
-from tripmart.operators.zones import PLACE_COLUMNS, main_locations, with_main_locations
+from tripmart.operators.zones import PLACE_COLUMNS, location_lookup, main_locations, with_locations
 from tripmart.schemas import ROUTE
 
 SQUARE_FEET_PER_SQUARE_MILE = 5280 * 5280
@@ -14,7 +14,7 @@ def enriched_trips(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Exactly one row per fact, with the names and centroids of both its zones."""
     own = ["month", "trip_key", "pickup_datetime", *ROUTE, "total_amount"]
     added = (f"{end}_{name}" for end in ("pickup", "dropoff") for name in PLACE_COLUMNS)
-    return with_main_locations(facts, dimension).select(*own, *added)
+    return with_locations(facts, location_lookup(dimension)).select(*own, *added)
 
 
 def pickup_density(facts: DataFrame, dimension: DataFrame) -> DataFrame:

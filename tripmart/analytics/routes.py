@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.geometry import great_circle_miles
 from tripmart.functions.numbers import is_finite
 from tripmart.functions.times import hour_of_day
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import discrete_quantile, interpolated_quantile, medians, rank_values
-from tripmart.operators.zones import with_main_locations
+from tripmart.operators.zones import location_lookup, main_locations, with_locations, with_straight_miles
 from tripmart.schemas import ROUTE
 
 # Tukey's fences, widened a little so that a fare on a fence is never flagged through float noise.
@@ -68,11 +67,9 @@ def top_destinations(facts: DataFrame, places: int = 3) -> DataFrame:
 def detour_ratios(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per route between two known zones, the median metered distance over the straight line between the centroids."""
     routes = medians(with_metered_distance(between_zones(facts)), ROUTE, "trip_distance")
-    ends = [f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("longitude", "latitude")]
     return (
-        with_main_locations(routes, dimension)
-        .where("pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL")
-        .withColumn("straight_miles", great_circle_miles(*map(F.col, ends)))
+        with_straight_miles(routes, main_locations(dimension))
+        .where("straight_miles IS NOT NULL")
         .selectExpr(
             *ROUTE,
             "value_count AS trips",
@@ -86,7 +83,7 @@ def detour_ratios(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def borough_speeds(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The exact median speed per pair of boroughs and UTC pickup hour. Unknown zones form a null borough."""
     timed = with_metered_distance(facts).where("trip_duration > 0")
-    speeds = with_main_locations(timed, dimension).withColumns(
+    speeds = with_locations(timed, location_lookup(dimension)).withColumns(
         {"hour": hour_of_day("pickup_datetime"), "mph": F.expr("CAST(trip_distance AS DOUBLE) * 60 / trip_duration")}
     )
     per_hour = medians(speeds, ["pickup_borough", "dropoff_borough", "hour"], "mph")

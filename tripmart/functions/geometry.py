@@ -28,7 +28,7 @@ def bounds(rings: Column) -> Column:
 
 
 def great_circle_miles(longitude_a: Column, latitude_a: Column, longitude_b: Column, latitude_b: Column) -> Column:
-    """The haversine distance between two points given in degrees."""
+    """The haversine distance between two points given in degrees; null if a coordinate is."""
     lon_a, lat_a, lon_b, lat_b = (F.radians(c) for c in (longitude_a, latitude_a, longitude_b, latitude_b))
     haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
-    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_MILES * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))

@@ -1,7 +1,8 @@
-"""All jobs by name. A job is a function `(spark, data_dir, ...)` that reads an input folder and returns a DataFrame."""
+"""All jobs by name. A job is a function of a session and a folder to read, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from tripmart.analytics import queries as analytics
 from tripmart.models import queries as models
 from tripmart.plans import (
     corrections,
+    file_loads,
     full_run,
     operational,
     reporting,
@@ -37,12 +39,20 @@ _MODULES = (
     steps,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def _jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions whose first parameters are `spark` and `folder`."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
+    }
+
+
+# Jobs on a folder of input tables, and on a landing folder of published files.
+JOBS = _jobs_in(_MODULES, "data_dir")
+FILE_JOBS = _jobs_in([file_loads], "landing_dir")

@@ -15,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.geometry import great_circle_miles
 from tripmart.functions.numbers import clamp
 from tripmart.functions.times import hour_of_day, utc_date
 from tripmart.functions.trips import RATES
@@ -89,14 +88,12 @@ def duration_predictor() -> Predictor:
 
 
 def fare_predictor() -> Predictor:
-    """The fare, from what is known before the trip. The trips need the columns of `with_main_locations`.
+    """The fare, from what is known before the trip. The trips need the column `straight_miles`.
 
     Some rates are flat and others metered, so every effect is learned per rate. The straight line between the zones
     stands in for the distance, and a busy route corrects that by an effect of its own.
     """
-    ends = (F.col(f"{end}_{axis}") for end in ("pickup", "dropoff") for axis in ("longitude", "latitude"))
-    is_mapped = F.expr("pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL")
-    length = F.when(is_mapped, F.log1p(great_circle_miles(*ends)) - 1)
+    is_mapped, length = F.isnotnull("straight_miles"), F.log1p("straight_miles") - 1
     features = {
         **{f"length_{code}": F.when(F.col("ratecode") == rate, length) for code, rate in RATES.items()},
         "kind": _category("ratecode", is_mapped, F.expr("pickup_location_id = dropoff_location_id")),

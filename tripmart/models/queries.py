@@ -1,14 +1,13 @@
 """The models, trained and applied on an input folder. Months from `holdout_month` on never influence training."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.trips import CARD_PAYMENT
-from tripmart.models import anomalies, clusters, forecast, predictors, ratecodes, tariff
+from tripmart.models import anomalies, clusters, forecast, predictors, ratecodes, store, tariff
 from tripmart.months import parse_month
 from tripmart.operators.trips import dedup_rows, passes
-from tripmart.operators.zones import with_main_locations
+from tripmart.operators.zones import location_lookup, with_straight_miles
 from tripmart.plans.datasets import dimension, facts
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import output_folder
@@ -29,7 +28,7 @@ def predict_upfront_fare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_month: str = HOLDOUT_MONTH
 ) -> DataFrame:
     """Learn to quote a fare from the zones, the time and the rate, store the model, and quote the held-out trips."""
-    trips = with_main_locations(facts(spark, data_dir), dimension(spark, data_dir))
+    trips = with_straight_miles(facts(spark, data_dir), location_lookup(dimension(spark, data_dir)))
     scored = _train_and_score(predictors.fare_predictor(), trips, "predicted_fare", holdout_month, out_dir)
     return scored.select("trip_key", "fare_amount", "predicted_fare")
 
@@ -78,6 +77,6 @@ def _train_and_score(
 ) -> DataFrame:
     """Scoring uses the model as loaded from `models/<name>`, which is what any later job would get."""
     is_held_out = F.col("month") >= parse_month(holdout_month)
-    path = f"{output_folder(trips.sparkSession, out_dir)}/models/{name}"
-    predictor.fit(trips.where(~is_held_out)).write().overwrite().save(path)
-    return predictor.score(PipelineModel.load(path), trips.where(is_held_out), name)
+    folder = f"{output_folder(trips.sparkSession, out_dir)}/models/{name}"
+    store.save_version(predictor.fit(trips.where(~is_held_out)), folder)
+    return predictor.score(store.load_latest(trips.sparkSession, folder), trips.where(is_held_out), name)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.projections import described_system, named_system
+from tripmart.workspace import spread
 
 # An area this small, relative to the products that it was summed from, is floating-point noise.
 _NOISE = 1e-10
@@ -31,9 +32,9 @@ def with_named_system(features: DataFrame) -> DataFrame:
     return features.withColumn("system", _named_system())
 
 
-def with_described_system(features: DataFrame) -> DataFrame:
-    """Add the coordinate `system` that the well-known text in `crs_text` states; null if it is unsupported."""
-    return features.withColumn("system", _described_system())
+def with_described_system(features: DataFrame, wkt: str = "crs_text") -> DataFrame:
+    """Add the coordinate `system` that the well-known text in column `wkt` states; null if it is unsupported."""
+    return features.withColumn("system", _described_system(wkt))
 
 
 def reproject_polygons(features: DataFrame, *identity: str) -> DataFrame:
@@ -60,12 +61,12 @@ def polygon_centroids(features: DataFrame, *identity: str) -> DataFrame:
     """The planar, area-weighted centroid in degrees of each feature; null without rings, area or a supported system.
 
     The `identity` columns are kept and must tell the features apart. Holes subtract because they wind against the
-    outer rings. Edges are measured from the feature's smallest point, which limits cancellation. All edges of a
-    feature are summed before the shuffle, so that carries one row per feature.
+    outer rings. Edges are measured from the feature's smallest point, which limits cancellation. The only shuffle
+    comes first: it shares out the features of compact files, and leaves all edges of a feature in one task.
     """
     anchored = _with_cone(features, identity).selectExpr("*", "array_min(flatten(rings)) AS origin")
     edges = (
-        _with_degrees(anchored, "origin")
+        _with_degrees(spread(anchored, *identity), "origin")
         .selectExpr("*", "explode_outer(rings) AS ring")
         .selectExpr("*", "inline_outer(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (start, stop)")
     )
@@ -140,5 +141,5 @@ def _named_system() -> Column:
 
 
 @cache
-def _described_system() -> Column:
-    return described_system(F.col("crs_text"))
+def _described_system(wkt: str) -> Column:
+    return described_system(F.col(wkt))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.geometry import great_circle_miles
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.polygons import polygon_centroids
 from tripmart.schemas import DIM_LOCATIONS, ZONE_LOOKUP, ZONES
@@ -89,19 +90,27 @@ def main_locations(dimension: DataFrame, *totals: Column) -> DataFrame:
 
 def join_pickup_zone(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add `borough` and `zone` from every dimension row of the pickup id. Trips with an unknown id drop out."""
-    names = dimension.select(F.col("location_id").alias("pickup_location_id"), "borough", "zone")
-    return trips.join(broadcast_if_small(names), "pickup_location_id")
+    names = dimension.selectExpr("location_id AS pickup_location_id", "borough", "zone")
+    return trips.join(names, "pickup_location_id")
 
 
-def with_main_locations(
-    trips: DataFrame, dimension: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")
-) -> DataFrame:
-    """Add borough, zone, longitude and latitude of the trips' `ends`, prefixed with `pickup_` or `dropoff_`.
+def location_lookup(dimension: DataFrame) -> DataFrame:
+    """`main_locations`, prepared for a join with single trips, among which one zone may be hot."""
+    return broadcast_if_small(main_locations(dimension))
 
-    No row is lost or multiplied: the columns are null for an unknown id, and a repeated id uses its main row.
+
+def with_locations(trips: DataFrame, locations: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+    """Add the columns of `main_locations` for the trips' `ends`, prefixed with `pickup_` or `dropoff_`.
+
+    No row is lost or multiplied, and the columns are null for an unknown id.
     """
-    locations = broadcast_if_small(main_locations(dimension))
     for end in ends:
         prefixed = locations.toDF(*(f"{end}_{name}" for name in locations.columns))
         trips = trips.join(prefixed, f"{end}_location_id", "left")
     return trips
+
+
+def with_straight_miles(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add `straight_miles`, the great-circle distance between the two zones' centroids; null if one is unknown."""
+    ends = (F.col(f"{end}_{axis}") for end in ("pickup", "dropoff") for axis in ("longitude", "latitude"))
+    return with_locations(trips, locations).select(*trips.columns, great_circle_miles(*ends).alias("straight_miles"))

@@ -1,4 +1,6 @@
-"""The cleaned datasets of an input folder, as lazy plans that store nothing."""
+"""The cleaned datasets of an input folder, as DataFrames."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +8,7 @@ from tripmart.operators import zones
 from tripmart.operators.merging import keep_latest
 from tripmart.operators.polygons import with_named_system
 from tripmart.operators.trips import clean_trips
+from tripmart.sinks.tables import MonthlyTable, Table
 from tripmart.sources.inputs import read_input
 from tripmart.sources.zone_archives import decode_archives, features_of
 from tripmart.sources.zone_csv import parse_zone_csv, zone_rows
@@ -45,3 +48,9 @@ def released_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def released_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons of all zone releases, with their `release_id`."""
     return features_of(decode_archives(read_input(spark, data_dir, "zone_archives")))
+
+
+def seed(table: Table | MonthlyTable, dataset: Callable[[SparkSession, str], DataFrame], data_dir: str) -> None:
+    """Fill a table that was never loaded from a dataset. One that exists is kept, with all later loads into it."""
+    if not table.exists():
+        table.replace(dataset(table.spark, data_dir))

@@ -1,5 +1,6 @@
 """The full run: every layer, from the three raw inputs to the five reports."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from tripmart.months import Months, months_between, months_in
 from tripmart.operators.merging import union_all
+from tripmart.operators.polygons import with_named_system
 from tripmart.plans.lakehouse import Lakehouse
 from tripmart.plans.reporting import refresh_reports
 from tripmart.plans.trip_loads import load_trips
@@ -23,16 +25,22 @@ RUN_LOG = schema_of(
 
 
 def build_all_layers(
-    lake: Lakehouse, raw: DataFrame, lookup: DataFrame, shapes: DataFrame, months: Months
+    lake: Lakehouse,
+    raw: DataFrame,
+    lookup: DataFrame,
+    shapes: DataFrame,
+    months: Months,
+    with_system: Callable[[DataFrame], DataFrame] = with_named_system,
 ) -> list[Receipt]:
     """Write all 15 tables, each from the stored tables before it, and record them in `audit/run_log`.
 
     Trips and zones do not depend on each other and load side by side. If either fails, the reports stay as they were.
+    `with_system` says how to read the `crs` of the shapes.
     """
 
     def load_zones() -> list[Receipt]:
         bronze = [lake.bronze_zones.replace(lookup), lake.bronze_geometry.replace(shapes)]
-        return bronze + load_dimension(lake, lake.bronze_zones.read(), lake.bronze_geometry.read())
+        return bronze + load_dimension(lake, lake.bronze_zones.read(), with_system(lake.bronze_geometry.read()))
 
     trips, zones = run_together(lake.spark, lambda: load_trips(lake, raw, months), load_zones)
     receipts = trips + zones + refresh_reports(lake)

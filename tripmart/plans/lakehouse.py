@@ -58,6 +58,11 @@ class Lakehouse:
         table.replace(rows)
         return table.read()
 
+    def create_views(self) -> None:
+        """Make the warehouse and report tables, as they are now, available to `spark.sql` under their names."""
+        for table in (self.warehouse_facts, self.warehouse_dimension, *self.reports.values()):
+            table.read().createOrReplaceTempView(self.name_of(table.path)[1])
+
     def name_of(self, path: str) -> list[str]:
         """The layer and the name of the table at `path`."""
         return path.removeprefix(f"{self.root}/").split("/")

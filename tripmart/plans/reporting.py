@@ -1,6 +1,6 @@
 """Building the five report tables from the warehouse.
 
-Functions that take a `Lakehouse` work on a warehouse that exists; those that take an input folder fill it first.
+A job reads the warehouse tables of its output folder. If they do not exist yet, it first fills them from its input.
 """
 
 from functools import partial
@@ -91,9 +91,13 @@ def materialize_reports(
 def refresh_reports_incrementally(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day_zone: str = WAREHOUSE_ZONE
 ) -> DataFrame:
-    """Build the reports, load the reissues, and bring the reports up to date from the changed months alone."""
+    """Load the reissues and bring the reports up to date from the changed months alone.
+
+    Reports that were never built are built in full beforehand.
+    """
     lake = _with_star_schema(spark, data_dir, out_dir)
-    refresh_reports(lake, day_zone=day_zone)
+    if not lake.monthly_totals.exists():
+        refresh_reports(lake, day_zone=day_zone)
     corrected = upsert_reissued(lake, read_input(spark, data_dir, "reissued_trips"))
     refresh_reports(lake, corrected.months, day_zone)
     return read_reports(lake)
@@ -101,7 +105,7 @@ def refresh_reports_incrementally(
 
 def _with_facts(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lakehouse:
     lake = Lakehouse(spark, out_dir)
-    lake.warehouse_facts.replace(datasets.facts(spark, data_dir))
+    datasets.seed(lake.warehouse_facts, datasets.facts, data_dir)
     return lake
 
 
@@ -109,7 +113,7 @@ def _with_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None) -
     lake = Lakehouse(spark, out_dir)
     run_together(
         spark,
-        lambda: lake.warehouse_facts.replace(datasets.facts(spark, data_dir)),
-        lambda: lake.warehouse_dimension.replace(datasets.dimension(spark, data_dir)),
+        lambda: datasets.seed(lake.warehouse_facts, datasets.facts, data_dir),
+        lambda: datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir),
     )
     return lake

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import times
 from tripmart.months import months_in, parse_month
 from tripmart.operators import merging, ordering, polygons, trips, zones
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.reports import WAREHOUSE_ZONE
 from tripmart.plans import corrections, datasets, operational, trip_loads, zone_releases
 from tripmart.plans.lakehouse import BY_PICKUP, FACT_KEY, Lakehouse
@@ -164,7 +165,8 @@ def two_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boroughs and zones under which the zone report counts each fact."""
-    located = zones.join_pickup_zone(datasets.facts(spark, data_dir), datasets.dimension(spark, data_dir))
+    dimension = broadcast_if_small(datasets.dimension(spark, data_dir))
+    located = zones.join_pickup_zone(datasets.facts(spark, data_dir), dimension)
     return located.select("trip_key", "pickup_location_id", "borough", "zone")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import zones
-from tripmart.operators.polygons import reproject_polygons, with_named_system
+from tripmart.operators.polygons import reproject_polygons
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import LOCATION_KEY, Lakehouse
 from tripmart.sinks.tables import Receipt
@@ -17,15 +17,15 @@ def store_clean_zones(lake: Lakehouse, lookup: DataFrame) -> Receipt:
     return lake.silver_zones.replace(zones.clean_zones(lookup))
 
 
-def store_clean_geometry(lake: Lakehouse, shapes: DataFrame) -> Receipt:
-    """Replace the silver geometry table."""
-    return lake.silver_geometry.replace(zones.clean_zone_geometry(with_named_system(shapes)))
+def store_clean_geometry(lake: Lakehouse, features: DataFrame) -> Receipt:
+    """Replace the silver geometry table, from features that have a coordinate `system`."""
+    return lake.silver_geometry.replace(zones.clean_zone_geometry(features))
 
 
-def load_dimension(lake: Lakehouse, lookup: DataFrame, shapes: DataFrame) -> list[Receipt]:
+def load_dimension(lake: Lakehouse, lookup: DataFrame, features: DataFrame) -> list[Receipt]:
     """Take the two zone inputs through silver and gold, and upsert the dimension into the warehouse."""
     silver = run_together(
-        lake.spark, lambda: store_clean_zones(lake, lookup), lambda: store_clean_geometry(lake, shapes)
+        lake.spark, lambda: store_clean_zones(lake, lookup), lambda: store_clean_geometry(lake, features)
     )
     gold = lake.gold_dimension.replace(zones.dim_locations(lake.silver_zones.read(), lake.silver_geometry.read()))
     return [*silver, gold, lake.warehouse_dimension.upsert(lake.gold_dimension.read(), LOCATION_KEY)]
@@ -41,7 +41,7 @@ def clean_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def clean_zone_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the zone polygons into the silver table of measures and centroids in degrees, and return it."""
     lake = Lakehouse(spark, out_dir)
-    store_clean_geometry(lake, read_input(spark, data_dir, "zone_shapes"))
+    store_clean_geometry(lake, datasets.city_features(spark, data_dir))
     return lake.silver_geometry.read()
 
 
@@ -51,7 +51,7 @@ def build_dim_locations(spark: SparkSession, data_dir: str, out_dir: str | None
     A zone that the two inputs spell differently is left out; `zone_join_mismatches` lists those.
     """
     lake = Lakehouse(spark, out_dir)
-    load_dimension(lake, read_input(spark, data_dir, "zone_lookup"), read_input(spark, data_dir, "zone_shapes"))
+    load_dimension(lake, read_input(spark, data_dir, "zone_lookup"), datasets.city_features(spark, data_dir))
     return lake.warehouse_dimension.read()
 
 

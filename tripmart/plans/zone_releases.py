@@ -113,11 +113,11 @@ def archive_zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the warehouse dimension from the city's zones, upsert all releases into it, and return it.
+    """Upsert all releases into the warehouse dimension, which starts out as the city's zones, and return it.
 
     Each id ends with its rows from the last release that has any. No history is kept.
     """
     lake = Lakehouse(spark, out_dir)
-    lake.warehouse_dimension.replace(datasets.dimension(spark, data_dir))
+    datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir)
     upsert_releases(lake, read_input(spark, data_dir, "zone_csv_files"), read_input(spark, data_dir, "zone_archives"))
     return lake.warehouse_dimension.read()

@@ -131,6 +131,10 @@ class MonthlyTable(_ParquetTable):
     def folder(self, month: date) -> str:
         return f"{self.path}/month={month.isoformat()}"
 
+    def exists(self) -> bool:
+        """Whether any month was ever loaded."""
+        return bool(self.months())
+
     def months(self, among: Months = None) -> list[date]:
         """The months that have a folder, ascending."""
         names = (name for name in files.names_in(self.spark, self.path) if name.startswith("month="))

@@ -1,6 +1,7 @@
 """A landing folder of published trip files, one per month, named `yellow_tripdata_YYYY-MM.parquet`."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.functions.parsing import convert_columns
-from tripmart.months import Months, parse_month
+from tripmart.months import parse_month
 from tripmart.operators.merging import union_all
 from tripmart.schemas import TRIP_COLUMNS, TRIP_FILE
 from tripmart.sources.inputs import read_as_stored
@@ -34,14 +35,14 @@ def landed_months(spark: SparkSession, landing_dir: str) -> list[date]:
     return [parse_month(f"{match[1]}-01") for match in matches if match]
 
 
-def read_month_files(spark: SparkSession, landing_dir: str, months: Months = None) -> DataFrame:
+def read_month_files(spark: SparkSession, landing_dir: str, months: Sequence[date]) -> DataFrame:
     """The raw trips of the chosen months. `file_month` comes from the file's name, never from a trip's times.
 
     The publisher has changed column types over the years, so files are read in groups of equal schema and brought to
     the types of today. A missing file or column raises an error.
     """
     groups: dict[str, list[str]] = {}
-    for month in landed_months(spark, landing_dir) if months is None else months:
+    for month in months:
         path = month_file(landing_dir, month)
         groups.setdefault(read_as_stored(spark, path, TRIP_COLUMNS).schema.toDDL(), []).append(path)
     if not groups:

@@ -5,6 +5,7 @@ Shapefile Technical Description (1998); typing the attributes and all geometry a
 """
 
 import io
+import lzma
 import struct
 import sys
 import zipfile
@@ -29,7 +30,8 @@ _ATTRIBUTES = tuple(SHAPE_ATTRIBUTES.names)
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _FEATURES_PER_BATCH = 2048
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ValueError, EOFError, OSError, RuntimeError)
+_DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_UNREADABLE = (*_DAMAGED_ZIP, struct.error, ValueError, OverflowError)
 
 
 class _Rejected(Exception):

@@ -1,11 +1,12 @@
 """The streaming jobs, replayed on the tables of an input folder.
 
-Each table lands in several deliveries, with a stop and a restart between them. A replay needs an output folder of its
-own. To follow a real landing folder instead, pass `read_feed` to the job that a function here replays.
+Each table lands in several deliveries, with a stop and a restart between them. Warehouse tables that do not exist yet
+are filled first. To follow a real landing folder instead, pass `read_feed` to the job that a function here replays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.times import DAY_SECONDS, utc_midnight
 from tripmart.plans import datasets
@@ -25,9 +26,9 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_upsert_reissues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the warehouse, keep it current while reissues stream in split and out of order, and return its facts."""
+    """Keep the warehouse current while reissues stream in split and out of order, and return its facts."""
     lake = Lakehouse(spark, out_dir)
-    lake.warehouse_facts.replace(datasets.facts(spark, data_dir))
+    datasets.seed(lake.warehouse_facts, datasets.facts, data_dir)
     replay(lake, read_input(spark, data_dir, "reissued_trips"), ingest.upsert_corrections)
     return lake.warehouse_facts.read().drop("month")
 
@@ -42,7 +43,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the five report tables current while raw trips stream in, and return them together."""
     lake = Lakehouse(spark, out_dir)
-    lake.warehouse_dimension.replace(datasets.dimension(spark, data_dir))
+    datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir)
     replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_reports)
     return read_reports(lake)
 
@@ -57,7 +58,7 @@ def stream_reject_rates(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_sliding_borough_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep trips and revenue per pickup borough over two-hour windows that slide by the hour."""
     lake = Lakehouse(spark, out_dir)
-    lake.warehouse_dimension.replace(datasets.dimension(spark, data_dir))
+    datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir)
     replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_borough_windows)
     return totals.borough_window_table(lake).read().drop("month")
 
@@ -84,9 +85,13 @@ def stream_closed_zone_hours(
     Records are replayed in the order in which cabs send them: at the dropoff, or a day later if the flag says that the
     cab held them. Returns, per zone and hour, the trips counted in time, the late ones and whether the hour is closed.
     """
-    raw, counts = read_input(spark, data_dir, "raw_trips"), HourlyCounts(Lakehouse(spark, out_dir), grace_seconds)
+    raw, lake = read_input(spark, data_dir, "raw_trips"), Lakehouse(spark, out_dir)
+
+    def close_hours(lake: Lakehouse, feed: DataFrame) -> StreamingQuery:
+        return HourlyCounts(lake, grace_seconds).start(feed)
+
     span = F.min("file_month"), F.add_months(F.max("file_month"), 1)
     start, end = map(F.lit, raw.select(*(F.unix_seconds(utc_midnight(day)) for day in span)).first())
     sent_at = F.expr(f"unix_seconds(tpep_dropoff_datetime) + if(store_and_fwd_flag = 'Y', {DAY_SECONDS}, 0)")
-    replay(counts.lake, raw, lambda _, feed: counts.start(feed), arrival=(sent_at - start) / (end.cast("long") - start))
-    return counts.account()
+    replay(lake, raw, close_hours, arrival=(sent_at - start) / (end.cast("long") - start))
+    return HourlyCounts(lake).account()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart import files
 from tripmart.plans.lakehouse import Lakehouse
 
 # State grows with the data, so it belongs on disk and not on the heap. A session's own choice of these wins.
@@ -46,17 +47,20 @@ def replay(
     deliveries: int = 3,
     arrival: Column | None = None,
 ) -> None:
-    """Run streaming jobs on a stored table, which lands in `landing/feed` in several deliveries.
+    """Run streaming jobs on a Parquet table, which lands under `landing/` in several deliveries.
 
-    The jobs stop after each delivery and restart from their stored progress for the next. `arrival` places each row
-    between 0 (first) and 1 (last). By default rows arrive at random, so copies part and many rows come late.
+    The jobs stop after each delivery and restart from their stored progress for the next. A replay that is run again
+    delivers only what is missing. `arrival` places each row between 0 (first) and 1 (last). By default that is a hash
+    of its place in its file, which parts copies and makes many rows late, the same way however the table is split.
     """
-    folder = f"{lake.root}/landing/feed"
-    place = F.floor((F.rand(seed=0) if arrival is None else arrival) * deliveries)
-    scheduled = rows.withColumn("_delivery", F.least(F.greatest(place, F.lit(0)), F.lit(deliveries - 1)))
+    spark, folder = lake.spark, f"{lake.root}/landing/{jobs[0].__name__}"
+    if arrival is None:
+        arrival = F.xxhash64("_metadata.row_index") / 2.0**64 + 0.5
+    delivery_no = F.least(F.greatest(F.floor(arrival * deliveries), F.lit(0)), F.lit(deliveries - 1))
     for delivery in range(deliveries):
-        scheduled.where(F.col("_delivery") == delivery).drop("_delivery").write.parquet(folder, mode="append")
-        running = [job(lake, read_feed(lake.spark, folder, rows.schema)) for job in jobs]
+        if not files.exists(spark, f"{folder}/{delivery}/_SUCCESS"):
+            rows.where(delivery_no == delivery).write.parquet(f"{folder}/{delivery}", mode="overwrite")
+        running = [job(lake, read_feed(spark, f"{folder}/*", rows.schema)) for job in jobs]
         try:
             for stream in running:
                 stream.awaitTermination()

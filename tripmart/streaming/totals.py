@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.times import utc_month
 from tripmart.operators.reports import WAREHOUSE_ZONE, monthly_totals
 from tripmart.operators.trips import rename_columns
-from tripmart.operators.zones import with_main_locations
+from tripmart.operators.zones import location_lookup, with_locations
 from tripmart.plans.lakehouse import Lakehouse
 from tripmart.plans.reporting import publish_reports
 from tripmart.quality.deliveries import reject_rates
@@ -65,7 +65,7 @@ def borough_window_table(lake: Lakehouse) -> MonthlyTable:
 def keep_borough_windows(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `borough_window_table` current. Boroughs come from the warehouse's dimension as it is at the start."""
     windows = (
-        with_main_locations(fact_stream(feed), lake.warehouse_dimension.read(), ends=["pickup"])
+        with_locations(fact_stream(feed), location_lookup(lake.warehouse_dimension.read()), ends=["pickup"])
         .groupBy(F.window("pickup_datetime", "2 hours", "1 hour"), F.col("pickup_borough").alias("borough"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         .selectExpr("window.start AS window_start", "borough", "window.end AS window_end", "trips", "revenue")
