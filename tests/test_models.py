@@ -98,6 +98,12 @@ def test_awkward_rows_are_scored_and_held_out_rows_teach_nothing(spark, awkward_
     assert distances.min(axis=1).max() < 1e-6
 
 
+@pytest.mark.parametrize("history", [[], [trip(tip_amount=0.0)]], ids=["no_trip", "one_trip"])
+@pytest.mark.parametrize("job", SCORED_ROWS, ids=lambda job: job.__name__)
+def test_next_to_no_history_still_gives_predictions(spark, tmp_path, job, history):
+    scored(spark, samples.write_inputs(tmp_path, raw_trips=[*history, trip("2024-04-09", pulocationid=None)]), job)
+
+
 def assert_k_means(spark, data_dir) -> float:
     """Check the clusters of a folder's zones, and return their spread relative to that of a single cluster."""
     pickups = "SELECT pickup_location_id AS zone, hour(pickup_datetime) AS hour FROM (${facts}) WHERE zone IS NOT NULL"

@@ -13,8 +13,9 @@ from tests.comparing import assert_same_rows, records
 from tests.samples import FEBRUARY, JANUARY, LOOKUP_HEADER, frame, shape, shapefile_members, square, trip, zipped
 from tripmart import schemas
 from tripmart.plans import file_loads, operational, zone_releases
+from tripmart.schemas import TRIP_CSV_LINES
 from tripmart.sinks.csv_export import export_csv
-from tripmart.sources import zone_archives, zone_csv
+from tripmart.sources import trip_csv, zone_archives, zone_csv
 from tripmart.sources.database import Connection, scan_jdbc
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import literal_rows
@@ -44,10 +45,11 @@ def test_month_files_of_different_types_land_under_the_month_in_their_name(spark
 
 def test_csv_export_loses_nothing_and_replaces_itself(spark, tmp_path):
     flags = [" N ", 'a,"b"', "line\nbreak", "both\r\nends", "return\r", "back\\slash", "#", "\\N", "null", "é\t", '"']
-    flags.append(None)
+    draw = random.Random(0)
+    flags += [None, *("".join(draw.choices('a ,"\'\\\n\r\t\0#\ufeff', k=draw.randint(1, 5))) for _ in range(2000))]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.nan, math.inf, -math.inf, None]
     rows = [trip(store_and_fwd_flag=flag) for flag in flags] + [trip(extra=number) for number in numbers]
-    rows += [trip("2024-03-10 02:30:00.000001"), trip("1899-12-31 23:59:59.5"), {}, {}]
+    rows += [trip(at) for at in ("2024-03-10 02:30:00.000001", "1899-12-31 23:59:59.5", "0001-01-01")] + [{}, {}]
     samples.write_parquet(tmp_path / "in" / "a+b trips.parquet", rows, schemas.TRIP_FILE)
 
     for _ in range(2):
@@ -72,6 +74,13 @@ def test_trip_csv_files_load_in_line_order_however_they_are_split(spark, set_con
     assert refused.file_path.endswith("green.csv") and refused.line_count == 201
 
 
+def test_no_trip_line_fails_the_load(spark):
+    draw = random.Random(0)
+    texts = ["7" + ",x" * 30000, *("7," + "".join(draw.choices('1.e ,"\\\r\0#-', k=30)) for _ in range(2000))]
+    lines = literal_rows(spark, [("yellow.csv", 2 + place, text) for place, text in enumerate(texts)], TRIP_CSV_LINES)
+    assert [row.vendorid for row in trip_csv.parse_trip_lines(lines).collect()] == [7] * len(texts)
+
+
 def test_lookup_files_are_read_exactly(spark, tmp_path):
     text = f'\ufeff{LOOKUP_HEADER}\r\n\r\n007, North ,"a ""b"",\r\nc",""\n,é,N/A,"""\\"\n' + "1,a,b,c\n" * 20000
     (tmp_path / "lookup.csv").write_bytes(text.encode())

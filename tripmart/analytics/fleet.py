@@ -72,10 +72,13 @@ def shareable_trips(facts: DataFrame, within_seconds: int = 300, seats: int = 4)
     """
     reach = within_seconds * SECOND_MICROS
     micros, party = F.col("micros"), F.col("passenger_count")
+    # Among trips alike in route, time and party, these columns decide the key. Two keys are as good as many.
+    rest_of_key = (F.xxhash64("vendor"), F.col("dropoff_datetime"), F.col("total_amount"))
+    keys_differ = F.greatest(*(F.min(column) != F.max(column) for column in rest_of_key))
     departures = (
         with_both_ends(facts)
         .groupBy("month", *ROUTE, F.unix_micros("pickup_datetime").alias("micros"), "passenger_count")
-        .agg(F.count("*").alias("trips"), F.count_distinct("trip_key").alias("parties"))
+        .agg(F.count("*").alias("trips"), F.when(keys_differ, 2).otherwise(1).alias("parties"))
         .withColumn("day", F.explode(F.sequence(_day_of(micros - reach), _day_of(micros + reach))))
     )
 

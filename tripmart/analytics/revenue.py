@@ -23,12 +23,12 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
     """
     scopes = {"keys": [], "keys_per_rate": ["ratecode"], "keys_per_payment": ["payment_type"]}
     is_first = {
-        name: F.row_number().over(Window.partitionBy("trip_key", *scope).orderBy("ratecode", "payment_type")) == 1
+        name: F.row_number().over(Window.partitionBy("key_bytes", *scope).orderBy("ratecode", "payment_type")) == 1
         for name, scope in scopes.items()
     }
     sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "tips")]
     cells = (
-        facts.groupBy(*CUBE_DIMENSIONS, "trip_key")
+        facts.groupBy(*CUBE_DIMENSIONS, F.unhex("trip_key").alias("key_bytes"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"))
         .withColumns(is_first)
         .groupBy(*CUBE_DIMENSIONS)

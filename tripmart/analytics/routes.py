@@ -96,7 +96,7 @@ def fare_outliers(facts: DataFrame) -> DataFrame:
     fares = with_both_ends(facts).where(is_finite("fare_amount"))
     q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
     reach = FENCE_SPREADS * (q3 - q1) + FENCE_MARGIN
-    fences = (
+    fences = broadcast_if_small(
         rank_values(fares, keys, "fare_amount")
         .groupBy(*keys)
         .agg(
@@ -109,7 +109,7 @@ def fare_outliers(facts: DataFrame) -> DataFrame:
         .where("lowest < low_fence OR highest > high_fence")
     )
     return (
-        fares.join(broadcast_if_small(fences), keys)
+        fares.join(fences, keys)
         .where("fare_amount NOT BETWEEN low_fence AND high_fence")
         .selectExpr("trip_key", *keys, "fare_amount", "q1", "q3", "if(fare_amount < low_fence, 'low', 'high') AS side")
     )

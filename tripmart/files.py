@@ -28,6 +28,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location))
 
 
+def any_file_in(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's children, without listing them all; None if it is absent or empty."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return None
+    children = system.listStatusIterator(location)
+    return children.next().getPath().toString() if children.hasNext() else None
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes stored under a folder; 0 if it is absent."""
     system, location = _locate(spark, folder)

@@ -13,6 +13,8 @@ from tripmart.workspace import materialize
 
 SHOWN_COLUMNS = ("trip_key", "pickup_datetime", *ROUTE, "trip_distance", "trip_duration", "fare_amount", "total_amount")
 
+# Signals are logarithms of floats, so bins of this width number a few thousand at most, however many trips there are.
+_BIN_WIDTH = 0.02
 _MIN_PEERS = 5
 _MAX_DEVIATIONS = 100
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
@@ -57,18 +59,21 @@ def score_anomalies(facts: DataFrame) -> DataFrame:
             *(signal.peers.alias(f"{name}_peers") for name, signal in signals.items()),
         )
     )
-    overall = measured.select(*(_quartiles(name).alias(name) for name in signals)).first()
     stacked = ", ".join(f"{number}, {name}_peers, {name}" for number, name in enumerate(signals))
-    usual = broadcast_if_small(
+    histogram = materialize(
         measured.selectExpr(f"stack({len(signals)}, {stacked}) AS (signal, peers, value)")
-        .groupBy("signal", "peers")
-        .agg(_quartiles("value").alias("quartiles"), F.count("value").alias("peer_count"))
-        .where(F.col("peer_count") >= _MIN_PEERS)
+        .where("value IS NOT NULL")
+        .groupBy("signal", "peers", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value"))
+        .agg(F.count("*").alias("trips"))
     )
+    binned_quartiles = F.expr("percentile(value, array(0.25, 0.5, 0.75), trips) AS quartiles")
+    overall = dict(histogram.groupBy("signal").agg(binned_quartiles).collect())
+    per_peers = histogram.groupBy("signal", "peers").agg(binned_quartiles, F.sum("trips").alias("peer_count"))
+    usual = broadcast_if_small(per_peers.where(F.col("peer_count") >= _MIN_PEERS))
 
     for number, (name, signal) in enumerate(signals.items()):
         of_peers = usual.where(F.col("signal") == number).selectExpr(f"peers AS {name}_peers", "quartiles")
-        quartiles = F.coalesce("quartiles", F.lit(overall[name]))
+        quartiles = F.coalesce("quartiles", F.lit(overall.get(number)))
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(signal.least_spread))
         deviations = F.least(F.abs(F.col(name) - quartiles[1]) / spread, F.lit(_MAX_DEVIATIONS))
         measured = measured.join(of_peers, f"{name}_peers", "left").withColumn(name, deviations).drop("quartiles")
@@ -76,7 +81,3 @@ def score_anomalies(facts: DataFrame) -> DataFrame:
     score = F.sqrt(sum(F.col(name) ** 2 for name in signals))
     strongest = F.greatest(*(F.struct(F.col(name).alias("deviations"), F.lit(name).alias("name")) for name in signals))
     return measured.select(*SHOWN_COLUMNS, score.alias("anomaly_score"), strongest["name"].alias("main_reason"))
-
-
-def _quartiles(name: str) -> Column:
-    return F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 200)")

@@ -47,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     assigned = _assign(profiles, centres)
     names = assigned.groupBy("cluster").agg(F.min("location_id").alias("cluster_id"))
-    return assigned.join(F.broadcast(names), "cluster").select("location_id", "trips", "cluster_id")
+    return assigned.join(names, "cluster").select("location_id", "trips", "cluster_id")
 
 
 def _assign(profiles: DataFrame, centres: Sequence[Profile]) -> DataFrame:

@@ -14,7 +14,7 @@ from tripmart.workspace import materialize, spread
 # A month weighs this much of the one after it, so that the forecast follows growth and decline.
 _MONTHLY_DECAY = 0.8
 # The expected trips at which a zone's own pattern counts as much as the broader one: per kind of day, and per weekday.
-_DAILY_EVIDENCE = 8
+_DAILY_EVIDENCE = 4
 _WEEKLY_EVIDENCE = 200
 
 

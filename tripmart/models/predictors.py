@@ -26,8 +26,9 @@ MAX_MILES = 100
 MAX_MINUTES = 180
 MAX_FARE = 500
 
-_HASHED_FEATURES = 2**16
-_MAX_ITERATIONS = 25
+_HASHED_FEATURES = 2**15
+# Each iteration is a pass over the training trips.
+_MAX_ITERATIONS = 15
 
 
 @dataclass(frozen=True, eq=False)

@@ -43,3 +43,9 @@ def join_on_keys(
     if where is not None:
         condition &= where
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def rows_with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null `keys` occur more than once. Finding them shuffles the keys alone."""
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    return join_on_keys(rows, broadcast_if_small(repeated), keys, "left_semi")

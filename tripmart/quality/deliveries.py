@@ -102,8 +102,8 @@ def stray_trips(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     # Equal keys have equal pickup times, so only the few trips that pass this join are hashed.
-    candidates = trips.to_facts(trips.valid_trips(raw)).join(strays, "pickup_datetime", "left_semi")
-    loaded = candidates.select("trip_key", F.lit(True).alias("is_loaded")).distinct()
+    candidates = trips.valid_trips(raw).join(strays, F.expr("tpep_pickup_datetime = pickup_datetime"), "left_semi")
+    loaded = trips.to_facts(candidates).select("trip_key", F.lit(True).alias("is_loaded")).distinct()
     return (
         strays.join(loaded, "trip_key", "left")
         .groupBy("file_month", utc_month("pickup_datetime").alias("pickup_month"))

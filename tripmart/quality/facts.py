@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import magnitude_band
 from tripmart.functions.times import SECOND_MICROS
 from tripmart.months import months_in
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ordering import with_running
 from tripmart.schemas import AMOUNTS, DATE, FACT_COLUMNS, schema_of
 from tripmart.workspace import literal_rows, materialize
@@ -29,20 +28,14 @@ FIT_RULES = {
 
 
 def key_collisions(facts: DataFrame) -> DataFrame:
-    """The keys that several facts share, with the number of different rows and the columns that they differ in.
-
-    A first, narrow pass finds the pairs of times that occur more than once. Only those trips are compared in full.
-    """
+    """The keys that several facts share, with the number of different rows and the columns that they differ in."""
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    times = ["pickup_datetime", "dropoff_datetime"]
-    repeated_times = broadcast_if_small(facts.groupBy(*times).count().where("count > 1").select(*times))
     differing = (F.when(varies(name), name) for name in sorted(set(FACT_COLUMNS) - {"trip_key"}))
     return (
-        facts.join(repeated_times, times, "left_semi")
-        .groupBy(*FACT_COLUMNS)
+        facts.groupBy(*FACT_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy("trip_key")
         .agg(
@@ -99,6 +92,7 @@ def distribution_drift(facts: DataFrame) -> DataFrame:
         .groupBy("counted_month", "measure_no", "value")
         .agg(F.count("value").alias("copies"))
     )
+    # Two rows per calendar month, so this is always small enough to broadcast.
     pairs = pairwise(months_in(values, "counted_month"))
     roles = [(counted, month, previous) for previous, month in pairs for counted in (previous, month)]
     role_schema = schema_of(counted_month=DATE, month=DATE, previous_month=DATE)

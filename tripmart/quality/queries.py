@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.months import months_in, parse_month, within_months
+from tripmart.operators.joins import rows_with_repeated
 from tripmart.operators.merging import union_all
+from tripmart.operators.trips import clean_trips
 from tripmart.operators.zones import clean_zone_geometry, clean_zones, locate_zones
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import Lakehouse
 from tripmart.quality import comparisons, deliveries, facts, zones
+from tripmart.schemas import TRIP_TIMES
 from tripmart.sources.inputs import read_input
 
 
@@ -50,8 +53,12 @@ def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip keys that are not unique among the facts, and what their rows differ in."""
-    return facts.key_collisions(datasets.facts(spark, data_dir))
+    """The trip keys that are not unique among the facts, and what their rows differ in.
+
+    Trips with one key have the same two times, so only the few rows whose times repeat are cleaned and compared.
+    """
+    suspects = rows_with_repeated(read_input(spark, data_dir, "raw_trips"), TRIP_TIMES)
+    return facts.key_collisions(clean_trips(suspects))
 
 
 def check_warehouse_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ replaces. The swap is one rename per partition and not a transaction: give each
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,7 +50,8 @@ class _ParquetTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, order and types. A missing column raises an error."""
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
+        selected = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return selected if selected.schema.toNullable() == self.schema else selected.to(self.schema)
 
     def _listed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         if not columns:
@@ -67,9 +69,18 @@ class _ParquetTable:
         writer.parquet(self.path, mode=mode, partitionBy=partition)
         return seen.get
 
-    def _empty(self, folder: str) -> None:
-        """A dynamic overwrite passes over partitions that got no rows, so those are overwritten one by one."""
-        self._no_rows().write.parquet(folder, mode="overwrite")
+    @contextmanager
+    def _replacing(self, folders: Sequence[str]) -> Iterator[None]:
+        """Around a dynamic overwrite, which passes over partitions that get no rows: empty those afterwards.
+
+        They are told by still holding their old files, so rows that were just written can never be hit.
+        """
+        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
+        yield
+        for folder, old_file in old_files.items():
+            got_no_rows = files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder)
+            if got_no_rows:
+                self._no_rows().write.parquet(folder, mode="overwrite")
 
     def _receipt(self, row_count: int, folders: Sequence[str], months: Sequence[date] = ()) -> Receipt:
         sizes = {folder: files.size_of(self.spark, folder) for folder in folders}
@@ -95,9 +106,8 @@ class Table(_ParquetTable):
 
     def replace(self, rows: DataFrame) -> Receipt:
         """Make `rows` the table's only rows."""
-        written = self._write_snapshot(self._conform(rows), "overwrite")
-        if not written:
-            self._empty(self.folder)
+        with self._replacing([self.folder]):
+            written = self._write_snapshot(self._conform(rows), "overwrite")
         return self._receipt(written, [self.folder])
 
     def append(self, rows: DataFrame, columns: Sequence[str] = ()) -> Receipt:
@@ -154,10 +164,9 @@ class MonthlyTable(_ParquetTable):
         Pass `clustered` for rows that come month by month already, such as those of another monthly table.
         """
         clustered = clustered or (months is not None and len(months) == 1)
-        seen = self._write_months(within_months(self._conform(rows), months), "overwrite", clustered)
+        with self._replacing([self.folder(month) for month in self.months(months)]):
+            seen = self._write_months(within_months(self._conform(rows), months), "overwrite", clustered)
         changed = self.months(months)
-        for month in set(changed) - set(seen["months"]):
-            self._empty(self.folder(month))
         return self._receipt(seen["row_count"], [self.folder(month) for month in changed], changed)
 
     def append(self, rows: DataFrame, columns: Sequence[str] = ()) -> Receipt:

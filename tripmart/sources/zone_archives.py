@@ -19,9 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
-from tripmart.schemas import DOUBLE, INT, SHAPE_ATTRIBUTES, STRING, columns_of, schema_of
+from tripmart.schemas import INT, RINGS, SHAPE_ATTRIBUTES, STRING, columns_of, schema_of
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,16 +55,15 @@ def decode_archives(archives: DataFrame) -> DataFrame:
         reason=STRING,
         feature_no=INT,
         **dict.fromkeys(_ATTRIBUTES, STRING),
-        xs=ArrayType(ArrayType(DOUBLE)),
-        ys=ArrayType(ArrayType(DOUBLE)),
         crs_text=STRING,
+        rings=RINGS,
     )
     arrow_schema = to_arrow_schema(unpacked)
     return archives.mapInArrow(lambda batches: _unpack_batches(batches, arrow_schema), unpacked).select(
         *identity.names,
         "feature_no",
         *(F.expr(_typed(field.name, field.dataType.simpleString())) for field in SHAPE_ATTRIBUTES),
-        F.expr("zip_with(xs, ys, (xs, ys) -> zip_with(xs, ys, (x, y) -> named_struct('x', x, 'y', y))) AS rings"),
+        "rings",
         "crs_text",
         "reason",
     )
@@ -94,9 +92,23 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Ite
             content = archive.pop("zip_bytes")
             rows += [archive | feature for feature in _features_or_reason(content)]
             if len(rows) >= _FEATURES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                yield _to_batch(rows, schema)
                 rows = []
-    yield pa.RecordBatch.from_pylist(rows, schema)
+    yield _to_batch(rows, schema)
+
+
+def _to_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """The rows in Arrow form. Points go from NumPy to Arrow in bulk and never become Python objects."""
+    shapes = [row.pop("rings", None) for row in rows]
+    rings = [ring for shape in shapes for ring in shape or []]
+    points = pa.StructArray.from_arrays(list(np.concatenate([np.empty((0, 2)), *rings]).T), ["x", "y"])
+    nested = pa.ListArray.from_arrays(
+        np.cumsum([0, *(len(shape or []) for shape in shapes)]),
+        pa.ListArray.from_arrays(np.cumsum([0, *map(len, rings)]), points),
+        mask=pa.array([shape is None for shape in shapes], pa.bool_()),
+    )
+    place = schema.get_field_index("rings")
+    return pa.RecordBatch.from_pylist(rows, schema).set_column(place, schema[place], nested.cast(schema[place].type))
 
 
 def _features_or_reason(content: bytes | None) -> list[dict]:
@@ -106,8 +118,8 @@ def _features_or_reason(content: bytes | None) -> list[dict]:
         shp, dbf, prj = _members(content)
         records = zip(_shapes(shp), _attributes(dbf), strict=True)
         return [
-            dict(attributes, **shape, feature_no=number, crs_text=prj)
-            for number, (shape, attributes) in enumerate(records, start=1)
+            dict(attributes, rings=rings, feature_no=number, crs_text=prj)
+            for number, (rings, attributes) in enumerate(records, start=1)
         ]
     except _Rejected as rejection:
         return [{"reason": str(rejection)}]
@@ -126,8 +138,8 @@ def _members(content: bytes) -> tuple[bytes, bytes, str | None]:
         return archive.read(by_suffix[".shp"]), archive.read(by_suffix[".dbf"]), prj
 
 
-def _shapes(shp: bytes) -> Iterator[dict]:
-    """Each record's coordinates, as one array per ring and axis."""
+def _shapes(shp: bytes) -> Iterator[list[np.ndarray] | None]:
+    """Each record's rings, as arrays of (x, y) rows; None for a null shape."""
     if struct.unpack_from("<i", shp, 32)[0] not in _POLYGON_SHAPES:
         raise _Rejected("not a polygon shapefile")
     offset, end = 100, 2 * struct.unpack_from(">I", shp, 24)[0]
@@ -137,13 +149,12 @@ def _shapes(shp: bytes) -> Iterator[dict]:
         offset += 8 + length
         (kind,) = struct.unpack_from("<i", record)
         if kind == _NULL_SHAPE:
-            yield {}
+            yield None
         elif kind in _POLYGON_SHAPES:
             ring_count, point_count = struct.unpack_from("<II", record, 36)
             starts = np.frombuffer(record, "<u4", ring_count, 44).tolist()
             points = np.frombuffer(record, "<f8", 2 * point_count, 44 + 4 * ring_count).reshape(-1, 2)
-            rings = [points[start:stop] for start, stop in zip(starts, [*starts[1:], point_count])]
-            yield {"xs": [ring[:, 0].copy() for ring in rings], "ys": [ring[:, 1].copy() for ring in rings]}
+            yield [points[start:stop] for start, stop in zip(starts, [*starts[1:], point_count])]
         else:
             raise _Rejected("not a polygon shapefile")
 
