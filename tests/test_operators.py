@@ -5,6 +5,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, final_plan, records, run_sql
@@ -91,6 +92,22 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, set_conf, monke
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, f"${{{name}}}"))
 
 
+def test_tasks_that_fail_halfway_and_run_again_lose_and_double_nothing(skewed, lake, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+    def failing_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost executor")
+            yield batch
+
+    numbered = number_rows(skewed.mapInArrow(failing_once, skewed.schema), ["key"], "number")
+    table = lake.table("test/numbered", numbered.schema)
+    assert table.replace(numbered.mapInArrow(failing_once, numbered.schema)).row_count == 30000
+    counts = table.read().selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT number)", "max(number)").first()
+    assert set(counts) == {30000}
+
+
 def test_size_estimates_do_not_grow_over_iterations(spark):
     rows = spark.range(10)
     for _ in range(4):

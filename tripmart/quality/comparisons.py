@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import utc_date
+from tripmart.months import months_in, within_months
 from tripmart.operators.joins import broadcast_if_small, join_on_keys
 from tripmart.operators.ordering import number_rows
 from tripmart.operators.trips import FIRST_ISSUE, cast_trip_columns, clean_trips
@@ -22,7 +23,8 @@ def issue_changes(raw: DataFrame, reissues: DataFrame) -> DataFrame:
         .withColumn("compared", F.array(earlier_issue, "issue_no"))
         .selectExpr("file_month", "explode(compared) AS issue_no", "issue_no AS new_issue")
     )
-    first_issues = raw.join(roles, "file_month", "left_semi").withColumn("issue_no", F.lit(FIRST_ISSUE))
+    reissued_months = months_in(roles, "file_month")
+    first_issues = within_months(raw, reissued_months, "file_month").withColumn("issue_no", F.lit(FIRST_ISSUE))
     facts = clean_trips(first_issues.unionByName(reissues), carry=["issue_no"])
     change = F.expr("CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change")
     return (

@@ -4,8 +4,9 @@ A copy may come any time after its original and no trip may be dropped for being
 watermark, and the state store remembers every different row that can become a fact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +41,18 @@ FILE_LEDGER = schemas.schema_of(
 def first_occurrences(feed: DataFrame) -> DataFrame:
     """The rows of a stream that equal no row before them.
 
-    The state store compares bytes, so each double first gets one spelling for zero and one for NaN.
+    On a stream, Spark combines nothing before the shuffle, so a flood of copies would all go to one task. Each task
+    therefore thins out its own copies first. The state store compares bytes, so each double gets one spelling for zero
+    and one for NaN.
     """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     doubles = (name for name, kind in feed.dtypes if kind == "double")
-    return feed.withColumns({name: F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in doubles}).dropDuplicates()
+    canonical = feed.withColumns({name: F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in doubles})
+    return canonical.mapInArrow(without_local_copies, feed.schema).dropDuplicates()
 
 
 def fact_stream(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

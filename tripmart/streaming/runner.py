@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and running streams from stored progress."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_settings_in_use = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS_PER_SPLIT = 4
+
+_settings_in_use = threading.RLock()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -36,7 +39,8 @@ def start_stream(lake: Lakehouse, name: str, writer: DataStreamWriter, every: st
     It polls at the interval `every`, such as "1 minute". Without one, it works off what has landed and then ends.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(lake.spark):
+    defaults = {setting: value for setting, value in _STATE_SETTINGS.items() if not lake.spark.conf.get(setting, None)}
+    with _settings(lake.spark, defaults):
         return writer.option("checkpointLocation", f"{lake.root}/progress/{name}").start()
 
 
@@ -57,10 +61,13 @@ def replay(
     if arrival is None:
         arrival = F.xxhash64("_metadata.row_index") / 2.0**64 + 0.5
     delivery_no = F.least(F.greatest(F.floor(arrival * deliveries), F.lit(0)), F.lit(deliveries - 1))
+    # Every state partition costs a commit per batch, so a small table gets no more of them than it can use.
+    partitions = min(int(spark.conf.get(_PARTITIONS)), _STATE_PARTITIONS_PER_SPLIT * rows.rdd.getNumPartitions())
     for delivery in range(deliveries):
         if not files.exists(spark, f"{folder}/{delivery}/_SUCCESS"):
             rows.where(delivery_no == delivery).write.parquet(f"{folder}/{delivery}", mode="overwrite")
-        running = [job(lake, read_feed(spark, f"{folder}/*", rows.schema)) for job in jobs]
+        with _settings(spark, {_PARTITIONS: str(max(partitions, 1))}):
+            running = [job(lake, read_feed(spark, f"{folder}/*", rows.schema)) for job in jobs]
         try:
             for stream in running:
                 stream.awaitTermination()
@@ -70,14 +77,17 @@ def replay(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold for no longer than that."""
     with _settings_in_use:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
