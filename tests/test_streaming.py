@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import records
+from tests.comparing import records, stored_files
 from tests.samples import facts_of, trip
 from tripmart.schemas import RAW_TRIPS
 from tripmart.sinks.tables import MonthlyTable
 from tripmart.streaming import ingest, queries, spells, totals
 from tripmart.streaming.closed_hours import HourlyCounts
 from tripmart.streaming.runner import read_feed
+from tripmart.workspace import shared_folder
 
 
 @pytest.fixture
@@ -41,6 +42,12 @@ def test_a_replay_that_is_run_again_adds_nothing(spark, awkward_dir, lake):
     assert records(queries.stream_reject_rates(spark, awkward_dir, lake.root)) == first
 
 
+def test_batches_leave_no_scratch_tables(spark, deliver):
+    before = stored_files(shared_folder(spark))
+    deliver(spells.keep_spells, trip())
+    assert stored_files(shared_folder(spark)) == before
+
+
 def test_a_crash_between_writing_and_committing_doubles_nothing(lake, deliver, monkeypatch):
     upsert = MonthlyTable.upsert
 

@@ -8,7 +8,7 @@ from tripmart.operators.trips import to_facts, valid_trips
 from tripmart.plans.datasets import dimension, facts
 from tripmart.plans.lakehouse import BY_PICKUP, Lakehouse
 from tripmart.sources.inputs import read_input
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, temporary_scratch
 
 SAMPLE_COLUMNS = (
     "month",
@@ -144,7 +144,8 @@ def screen_reissue_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     loaded = to_facts(valid_trips(read_input(spark, data_dir, "raw_trips")))
     incoming = to_facts(valid_trips(read_input(spark, data_dir, "reissued_trips")))
     key_filter = Lakehouse(spark, out_dir).monthly_table("mart/key_filter", bloom.KEY_FILTER, ["word_no"])
-    key_filter.replace(bloom.build_key_filter(loaded, "trip_key"))
+    with temporary_scratch(spark):
+        key_filter.replace(bloom.build_key_filter(loaded, "trip_key"))
     keys = incoming.select("month", "trip_key").distinct()
     return bloom.probe_key_filter(keys, "trip_key", key_filter.read(), "maybe_loaded").drop("month")
 

@@ -10,7 +10,7 @@ from tripmart.operators.trips import dedup_rows, passes
 from tripmart.operators.zones import location_lookup, with_straight_miles
 from tripmart.plans.datasets import dimension, facts
 from tripmart.sources.inputs import read_input
-from tripmart.workspace import output_folder
+from tripmart.workspace import output_folder, temporary_scratch
 
 HOLDOUT_MONTH = "2024-04-01"
 
@@ -78,5 +78,6 @@ def _train_and_score(
     """Scoring uses the model as loaded from `models/<name>`, which is what any later job would get."""
     is_held_out = F.col("month") >= parse_month(holdout_month)
     folder = f"{output_folder(trips.sparkSession, out_dir)}/models/{name}"
-    store.save_version(predictor.fit(trips.where(~is_held_out)), folder)
+    with temporary_scratch(trips.sparkSession):
+        store.save_version(predictor.fit(trips.where(~is_held_out)), folder)
     return predictor.score(store.load_latest(trips.sparkSession, folder), trips.where(is_held_out), name)

@@ -12,7 +12,7 @@ from tripmart.operators.merging import union_all
 from tripmart.workspace import materialize, materialize_measured, spread
 
 # Node ids are 32-bit integers, so this one is free for the node that all random jumps pass through.
-_HUB = 2**40
+_HUB = f"{2**40}L"
 _STEPS_PER_CHECK = 8
 # Sums of the same costs in another order differ by about this share. Such a difference is no improvement.
 _FLOAT_NOISE = 1e-12
@@ -25,27 +25,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     step then needs no global sum, so several can run in one plan. The hub's own share is left out at the end.
     """
     edges = materialize(edges)
-    nodes = materialize(
-        edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, weight)")
-        .groupBy("source")
-        .agg(F.sum("weight").alias("outflow"))
-    )
-    node_count = max(nodes.count(), 1)
-    jump = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
-    hub, source = F.lit(_HUB), F.col("source")
-    moves = broadcast_if_small(
-        union_all(
-            rows.select(start.alias("node"), end.alias("target"), F.lit(chance).alias("chance"))
-            for rows, start, end, chance in (
-                (edges.join(nodes, "source"), source, F.col("target"), damping * F.expr("weight / outflow")),
-                (nodes, source, hub, jump),
-                (nodes, hub, source, damping / node_count),
-                (edges.sparkSession.range(1, numPartitions=1), hub, hub, 1 - damping),
-            )
-        )
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, weight)")
+    nodes, node_count = materialize_measured(ends.groupBy("source").agg(F.sum("weight").alias("outflow")), F.count("*"))
+    even_share = f"{1 / max(node_count, 1)}D"
+    kinds_of_move = (
+        edges.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outflow"),
+        nodes.selectExpr("source", _HUB, f"if(outflow > 0, {1 - damping}D, 1D)"),
+        nodes.selectExpr(_HUB, "source", f"{damping}D * {even_share}"),
+        # The hub keeps some of its mass, which stops that from swinging back and forth between hub and dead ends.
+        nodes.selectExpr(_HUB, _HUB, f"{1 - damping}D * {even_share}"),
     )
+    moves = broadcast_if_small(union_all(rows.toDF("node", "target", "chance") for rows in kinds_of_move))
 
-    ranks = nodes.selectExpr("bigint(source) AS node", f"1D / {node_count} AS mass")
+    ranks = nodes.selectExpr("bigint(source) AS node", f"{even_share} AS mass")
     change = 1.0
     while change > tolerance:
         stepped = ranks
@@ -55,7 +47,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         compared = stepped.join(ranks.selectExpr("node", "mass AS earlier"), "node", "left")
         ranks, change = materialize_measured(compared, F.expr("sum(abs(mass - ifnull(earlier, 0)))"))
 
-    real = ranks.where(F.col("node") != _HUB)
+    real = ranks.where(f"node != {_HUB}")
     return real.select(F.col("node").cast("int"), (F.col("mass") / real.select(F.sum("mass")).scalar()).alias("score"))
 
 

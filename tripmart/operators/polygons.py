@@ -87,6 +87,12 @@ def polygon_centroids(features: DataFrame, *identity: str) -> DataFrame:
     )
 
 
+def unprojected_centroids(features: DataFrame, *identity: str) -> DataFrame:
+    """The centroid `(x, y)` of each feature in the units of its own rings, whatever their coordinate system."""
+    as_given = features.withColumn("system", named_system(F.lit("EPSG:4326")))
+    return polygon_centroids(as_given, *identity).withColumnsRenamed({"longitude": "x", "latitude": "y"})
+
+
 def _with_cone(features: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """Each feature's `rings`, null unless its system is usable, and the constants of its `cone`, null for degrees."""
 

@@ -188,9 +188,7 @@ def reproject_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygon_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids of the released polygons in their files' own units, whatever the coordinate system."""
-    unprojected = datasets.released_features(spark, data_dir).withColumn("crs", F.lit("EPSG:4326"))
-    centroids = polygons.polygon_centroids(polygons.with_named_system(unprojected), "release_id", "feature_no")
-    return centroids.withColumnsRenamed({"longitude": "x", "latitude": "y"})
+    return polygons.unprojected_centroids(datasets.released_features(spark, data_dir), "release_id", "feature_no")
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:

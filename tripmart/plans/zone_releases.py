@@ -13,7 +13,7 @@ from tripmart.schemas import SHAPE_ATTRIBUTES
 from tripmart.sinks.tables import Receipt
 from tripmart.sources import zone_archives, zone_csv
 from tripmart.sources.inputs import read_input
-from tripmart.workspace import materialize, run_together
+from tripmart.workspace import materialize, run_together, temporary_scratch
 
 RELEASE = ("release_id",)
 
@@ -46,13 +46,14 @@ def skipped_releases(parsed: DataFrame, decoded: DataFrame, released: DataFrame)
 def upsert_releases(lake: Lakehouse, csv_files: DataFrame, archives: DataFrame) -> Receipt:
     """Upsert releases into the warehouse dimension, as if in ascending order, and list those that were skipped."""
     parsed = zone_csv.parse_zone_csv(csv_files)
-    decoded = materialize(zone_archives.decode_archives(archives))
-    released = materialize(released_dimension(zone_csv.zone_rows(parsed), zone_archives.features_of(decoded)))
-    receipt, _ = run_together(
-        lake.spark,
-        lambda: lake.warehouse_dimension.upsert(released, LOCATION_KEY, version="release_id"),
-        lambda: lake.store("audit/skipped_releases", skipped_releases(parsed, decoded, released)),
-    )
+    with temporary_scratch(lake.spark):
+        decoded = materialize(zone_archives.decode_archives(archives))
+        released = materialize(released_dimension(zone_csv.zone_rows(parsed), zone_archives.features_of(decoded)))
+        receipt, _ = run_together(
+            lake.spark,
+            lambda: lake.warehouse_dimension.upsert(released, LOCATION_KEY, version="release_id"),
+            lambda: lake.store("audit/skipped_releases", skipped_releases(parsed, decoded, released)),
+        )
     return receipt
 
 
@@ -68,12 +69,13 @@ def load_zone_archives(lake: Lakehouse, archives: DataFrame) -> DataFrame:
 
     Archives that cannot be used are listed in `audit/rejected_zone_archives` and do not stop the others.
     """
-    decoded = materialize(zone_archives.decode_archives(lake.store("bronze/zone_archives", archives)))
-    features, _ = run_together(
-        lake.spark,
-        lambda: lake.store("silver/zone_features", zone_archives.features_of(decoded)),
-        lambda: lake.store("audit/rejected_zone_archives", zone_archives.rejected_archives(decoded)),
-    )
+    with temporary_scratch(lake.spark):
+        decoded = materialize(zone_archives.decode_archives(lake.store("bronze/zone_archives", archives)))
+        features, _ = run_together(
+            lake.spark,
+            lambda: lake.store("silver/zone_features", zone_archives.features_of(decoded)),
+            lambda: lake.store("audit/rejected_zone_archives", zone_archives.rejected_archives(decoded)),
+        )
     return features
 
 

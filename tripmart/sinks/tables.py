@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tripmart import files
 from tripmart.months import Months, within_months
 from tripmart.operators.merging import delete_matching_keys, upsert_by_key
+from tripmart.workspace import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +121,7 @@ class Table(_ParquetTable):
         """Stage the batch, then merge it as `upsert_by_key` does. Without keys, the batch replaces all rows."""
         if not keys or (version is None and not self.exists()):
             return self.replace(batch)
-        with files.staging_folder(self.spark, self.path) as folder:
+        with files.staging_folder(self.spark, self.path) as folder, temporary_scratch(self.spark):
             staged = Table(self.spark, f"{folder}/batch", batch.schema)
             staged.replace(batch)
             merged = upsert_by_key(self.read(), staged.read(), keys, version=version, nulls_match=nulls_match)
@@ -199,12 +200,14 @@ class MonthlyTable(_ParquetTable):
         """Upsert the given months of a batch that is stored month by month already, and so needs no staging."""
         if version is None and not self.months(months):
             return self.replace(batch, months, clustered=True)
-        merged = upsert_by_key(self.read(months), batch, keys, version=version, nulls_match=nulls_match)
-        return self.replace(merged, months)
+        with temporary_scratch(self.spark):
+            merged = upsert_by_key(self.read(months), batch, keys, version=version, nulls_match=nulls_match)
+            return self.replace(merged, months)
 
     def delete(self, unwanted: DataFrame, keys: Sequence[str], months: Months = None) -> Receipt:
         """Rewrite the chosen months without the rows whose key occurs in `unwanted`."""
-        return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
+        with temporary_scratch(self.spark):
+            return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
 
     def _write_months(self, rows: DataFrame, mode: str, clustered: bool) -> dict:
         """Rebalancing keeps each task from writing a small file into every month, and splits months that are large."""

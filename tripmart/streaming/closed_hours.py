@@ -15,7 +15,7 @@ from tripmart.functions.times import HOUR_SECONDS, epoch_hour, hour_start
 from tripmart.plans.lakehouse import Lakehouse
 from tripmart.schemas import FACT, INT, LONG, TIMESTAMP, schema_of
 from tripmart.streaming.ingest import fact_stream
-from tripmart.streaming.runner import start_stream
+from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize, run_together
 
 ZONE_HOUR = ("pickup_location_id", "hour_start")
@@ -38,7 +38,7 @@ class HourlyCounts:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the tables current from a stream of raw trips."""
-        return start_stream(self.lake, "hourly_counts", fact_stream(feed).writeStream.foreachBatch(self.add), every)
+        return start_stream(self.lake, "hourly_counts", for_each_batch(fact_stream(feed), self.add), every)
 
     def add(self, facts: DataFrame, batch_no: int) -> None:
         """Divert the facts of closed hours, count the others, and publish the hours that they close."""

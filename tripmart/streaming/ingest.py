@@ -18,7 +18,7 @@ from tripmart.operators.merging import keep_latest
 from tripmart.plans.lakehouse import BY_PICKUP, FACT_KEY, Lakehouse
 from tripmart.sinks.tables import Table
 from tripmart.sources import trip_csv
-from tripmart.streaming.runner import start_stream
+from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
 
 STREAMED_FACTS = "stream/fact_trips"
@@ -89,7 +89,7 @@ def apply_corrections(lake: Lakehouse, batch: DataFrame, batch_no: int) -> None:
 def upsert_corrections(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the warehouse's fact table current from a stream of reissued raw trips."""
     corrections = fact_stream(feed, carry=["issue_no"])
-    writer = corrections.writeStream.foreachBatch(lambda batch, batch_no: apply_corrections(lake, batch, batch_no))
+    writer = for_each_batch(corrections, lambda batch, batch_no: apply_corrections(lake, batch, batch_no))
     return start_stream(lake, "upsert_corrections", writer, every)
 
 
@@ -117,5 +117,5 @@ def keep_file_ledger(lake: Lakehouse, feed: DataFrame, every: str | None = None)
             F.coalesce(F.sum(F.when(is_loaded, F.col("total_amount"))), F.lit(0.0)).alias("revenue"),
         )
     )
-    writer = totals.writeStream.foreachBatch(lambda changed, _: file_ledger(lake).upsert(changed, ["file_path"]))
+    writer = for_each_batch(totals, lambda changed, _: file_ledger(lake).upsert(changed, ["file_path"]))
     return start_stream(lake, "keep_file_ledger", writer.outputMode("update"), every)

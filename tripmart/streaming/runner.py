@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.plans.lakehouse import Lakehouse
+from tripmart.workspace import temporary_scratch
 
 # State grows with the data, so it belongs on disk and not on the heap. A session's own choice of these wins.
 _STATE_SETTINGS = {
@@ -33,6 +34,16 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to `store`, and leaves no scratch tables behind."""
+
+    def store_batch(batch: DataFrame, batch_no: int) -> None:
+        with temporary_scratch(rows.sparkSession):
+            store(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(store_batch)
+
+
 def start_stream(lake: Lakehouse, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     """Start a stream from the progress stored under `progress/<name>`.
 

@@ -13,7 +13,7 @@ from tripmart.plans.lakehouse import Lakehouse
 from tripmart.schemas import DOUBLE, INT, LONG, TIMESTAMP, schema_of
 from tripmart.sinks.tables import Table
 from tripmart.streaming.ingest import fact_stream
-from tripmart.streaming.runner import start_stream
+from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
 
 LONGEST_PAUSE_SECONDS = 1800
@@ -70,7 +70,7 @@ def add_to_spells(lake: Lakehouse, facts: DataFrame, batch_no: int) -> None:
 
 def keep_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `stream/busy_spells` current from a stream of raw trips. A late trip may join two stored spells."""
-    writer = fact_stream(feed).writeStream.foreachBatch(lambda facts, batch_no: add_to_spells(lake, facts, batch_no))
+    writer = for_each_batch(fact_stream(feed), lambda facts, batch_no: add_to_spells(lake, facts, batch_no))
     return start_stream(lake, "keep_spells", writer, every)
 
 

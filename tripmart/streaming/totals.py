@@ -20,7 +20,7 @@ from tripmart.quality.deliveries import reject_rates
 from tripmart.schemas import DATE, DOUBLE, FLOAT, INT, LONG, STRING, TIMESTAMP, TRIP_COLUMNS, schema_of
 from tripmart.sinks.tables import MonthlyTable, Table
 from tripmart.streaming.ingest import fact_stream, first_occurrences
-from tripmart.streaming.runner import start_stream
+from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
 
 _REFUNDED_TRIP = dict(
@@ -40,7 +40,7 @@ def keep_reports(
 ) -> StreamingQuery:
     """Replace the five report tables after each batch. Zone names come from the warehouse's dimension."""
     totals = monthly_totals(fact_stream(feed), day_zone)
-    writer = totals.writeStream.foreachBatch(lambda so_far, _: publish_reports(lake, materialize(so_far)))
+    writer = for_each_batch(totals, lambda so_far, _: publish_reports(lake, materialize(so_far)))
     return start_stream(lake, "keep_reports", writer.outputMode("complete"), every)
 
 
@@ -52,7 +52,7 @@ def reject_rate_table(lake: Lakehouse) -> Table:
 
 def keep_reject_rates(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `reject_rate_table` current. Every row counts, repeats included."""
-    writer = reject_rates(feed).writeStream.foreachBatch(lambda so_far, _: reject_rate_table(lake).replace(so_far))
+    writer = for_each_batch(reject_rates(feed), lambda so_far, _: reject_rate_table(lake).replace(so_far))
     return start_stream(lake, "keep_reject_rates", writer.outputMode("complete"), every)
 
 
@@ -72,7 +72,7 @@ def keep_borough_windows(lake: Lakehouse, feed: DataFrame, every: str | None = N
         .withColumn("month", utc_month("window_start"))
     )
     table, keys = borough_window_table(lake), ["window_start", "borough"]
-    writer = windows.writeStream.foreachBatch(lambda changed, _: table.upsert(changed, keys, nulls_match=True))
+    writer = for_each_batch(windows, lambda changed, _: table.upsert(changed, keys, nulls_match=True))
     return start_stream(lake, "keep_borough_windows", writer.outputMode("update"), every)
 
 
@@ -98,5 +98,5 @@ def keep_refunds(lake: Lakehouse, feed: DataFrame, every: str | None = None) ->
         .withColumn("month", F.coalesce(utc_month("pickup_datetime"), F.lit(_UNDATED)))
     )
     table, keys = refund_table(lake), list(_REFUNDED_TRIP)
-    writer = refunded.writeStream.foreachBatch(lambda changed, _: table.upsert(changed, keys, nulls_match=True))
+    writer = for_each_batch(refunded, lambda changed, _: table.upsert(changed, keys, nulls_match=True))
     return start_stream(lake, "keep_refunds", writer.outputMode("update"), every)

@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -16,10 +18,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmart import files
+
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+_temporary_scratch: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach: the session's `spark.checkpoint.dir`.
@@ -53,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     an iteration that estimate multiplies until planning stalls; a written table has its true size.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/tripmart-scratch/{uuid.uuid4().hex}"
+    folder = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -64,6 +70,21 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
     return materialize(rows.observe(seen, measure.alias("value"))), seen.get["value"] or 0
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On exit, remove what `materialize` wrote within. For steps whose results are all stored elsewhere by then."""
+    with files.staging_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _temporary_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_scratch.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _temporary_scratch.get() or f"{shared_folder(spark)}/tripmart-scratch"
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are about to multiply, which adaptive execution would otherwise pack into one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -81,5 +102,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     All steps end before this returns. If any failed, the first failure is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
