@@ -15,6 +15,7 @@ from tripmart import schemas
 from tripmart.plans import file_loads, operational, zone_releases
 from tripmart.schemas import TRIP_CSV_LINES
 from tripmart.sinks.csv_export import export_csv
+from tripmart.sinks.database import append_to_database
 from tripmart.sources import trip_csv, zone_archives, zone_csv
 from tripmart.sources.database import Connection, scan_jdbc
 from tripmart.sources.inputs import read_input
@@ -166,7 +167,8 @@ def database(spark) -> Connection:
     rows = [(trip_id, datetime(2024, 1, 5, 2, 30, 0, 120)) for trip_id in ids]
     connection = Connection(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
     schema = schemas.schema_of(ID=schemas.LONG, SEEN=schemas.TIMESTAMP)
-    literal_rows(spark, rows, schema).write.jdbc(connection.url, "trips")
+    for part in (rows[:100], rows[100:]):
+        append_to_database(literal_rows(spark, part, schema), connection, "trips")
     return connection
 
 

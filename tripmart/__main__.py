@@ -20,6 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("folder", help="the published files" if name in FILE_JOBS else "the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kinds = (parameter.annotation, *typing.get_args(parameter.annotation))
             command.add_argument(
@@ -36,9 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, folder, destination = options.pop("job"), options.pop("folder"), options.pop("save")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-    result = job(build_session(), folder, **options)
+    result = job(build_session(settings=settings), folder, **options)
     if destination:
         result.write.parquet(destination)
     else:

@@ -73,5 +73,4 @@ def id_coverage(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def _plain(text: str) -> Column:
     """Text in composed Unicode form, trimmed and in lower case. Spark has no function for the first step."""
-    composed = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")
-    return F.lower(F.trim(composed(text)))
+    return F.pandas_udf(lambda texts: texts.str.normalize("NFC").str.strip(" ").str.lower(), "string")(text)

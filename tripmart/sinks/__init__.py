@@ -1 +1 @@
-"""Writers: Parquet tables with replace, append and upsert loads, and CSV exports."""
+"""Writers: Parquet tables with replace, append and upsert loads, CSV exports and SQL databases."""
