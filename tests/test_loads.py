@@ -1,6 +1,7 @@
 """Reruns, restarts and failures of the layered loads."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests import samples
 from tests.comparing import assert_same_rows, records, run_sql, stored_files
 from tests.samples import APRIL, FEBRUARY, JANUARY, MARCH
 from tripmart.__main__ import main
+from tripmart.jobs import FILE_JOBS, JOBS
 from tripmart.plans import corrections, datasets, file_loads, full_run, reporting, trip_loads
 from tripmart.plans.resumable_load import LoadRun
 from tripmart.schemas import TRIP_FILE
@@ -122,6 +124,11 @@ def test_scratch_space_is_the_clusters_shared_folder(spark):
         shared_folder(cluster)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in FILE_JOBS | JOBS if f"| `{name}` |" not in catalogue] == []
+
+
 def test_the_command_line_passes_options_to_a_job(spark, awkward_dir, lake, tmp_path):
     result = str(tmp_path / "result")
     options = ["--out-dir", lake.root, "--save", result, "--month-keys", "2024-01-01", "2024-03-01"]

@@ -22,6 +22,8 @@ from tripmart.workspace import temporary_scratch
 
 log = logging.getLogger(__name__)
 
+_WRITERS_PER_MONTH = 4
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -210,6 +212,11 @@ class MonthlyTable(_ParquetTable):
             return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
 
     def _write_months(self, rows: DataFrame, mode: str, clustered: bool) -> dict:
-        """Rebalancing keeps each task from writing a small file into every month, and splits months that are large."""
-        gathered = rows if clustered else rows.hint("rebalance", "month")
-        return self._write(gathered, "month", mode, F.expr("collect_set(month) AS months"))
+        """Rebalancing keeps each task from writing a small file into every month.
+
+        A month is shared by a few tasks from the start, and adaptive execution splits large ones further.
+        """
+        if not clustered:
+            shared = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_MONTH} AS _writer")
+            rows = shared.hint("rebalance", "month", "_writer").drop("_writer")
+        return self._write(rows, "month", mode, F.expr("collect_set(month) AS months"))
