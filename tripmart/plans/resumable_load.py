@@ -10,6 +10,7 @@ from tripmart.months import months_in, within_months
 from tripmart.operators.trips import clean_trips
 from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
 from tripmart.schemas import DATE, INT, MONTHLY_FACT, schema_of
+from tripmart.sinks.tables import gather_by_month
 from tripmart.sources.inputs import read_input
 from tripmart.workspace import literal_rows
 
@@ -35,7 +36,7 @@ class LoadRun:
     def stage(self, months: Sequence[date]) -> None:
         """Clean the months into the staging table, in place of whatever a stopped run left there."""
         facts = clean_trips(within_months(self._raw, months, "file_month"))
-        self.staging.replace(facts.hint("rebalance", "month"))
+        self.staging.replace(gather_by_month(facts))
 
     def publish(self, months: Sequence[date]) -> None:
         """Upsert the staged months into the warehouse, empty the staging table and record the months."""

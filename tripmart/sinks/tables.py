@@ -212,11 +212,14 @@ class MonthlyTable(_ParquetTable):
             return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
 
     def _write_months(self, rows: DataFrame, mode: str, clustered: bool) -> dict:
-        """Rebalancing keeps each task from writing a small file into every month.
+        gathered = rows if clustered else gather_by_month(rows)
+        return self._write(gathered, "month", mode, F.expr("collect_set(month) AS months"))
 
-        A month is shared by a few tasks from the start, and adaptive execution splits large ones further.
-        """
-        if not clustered:
-            shared = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_MONTH} AS _writer")
-            rows = shared.hint("rebalance", "month", "_writer").drop("_writer")
-        return self._write(rows, "month", mode, F.expr("collect_set(month) AS months"))
+
+def gather_by_month(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that a task does not write a small file into every month.
+
+    A month is shared by a few tasks from the start, and adaptive execution splits large ones further.
+    """
+    shared = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_MONTH} AS _writer")
+    return shared.hint("rebalance", "month", "_writer").drop("_writer")

@@ -77,7 +77,8 @@ def apply_corrections(lake: Lakehouse, batch: DataFrame, batch_no: int) -> None:
     """Merge reissued facts into the warehouse, so that each key has all its rows from its highest issue so far.
 
     Stored rows remember their issue, so an issue may come split or after a later one. They also remember their batch:
-    a replayed batch first takes its own rows out, and so changes nothing.
+    a replayed batch first takes its own rows out, and so changes nothing. Rows that any other load wrote count as
+    first issues.
     """
     table = lake.monthly_table("warehouse/fact_trips", TRACKED_FACT, BY_PICKUP)
     arrived = materialize(batch.withColumn("batch_no", F.lit(batch_no)))
