@@ -186,7 +186,7 @@ class MonthlyTable(_ParquetTable):
         if not keys:
             return self.replace(batch)
         with files.staging_folder(self.spark, self.path) as folder:
-            staged = MonthlyTable(self.spark, f"{folder}/batch", batch.schema, self.order_by)
+            staged = MonthlyTable(self.spark, f"{folder}/batch", batch.schema)
             staged.replace(batch)
             return self.merge(staged.read(), keys, staged.months(), version=version, nulls_match=nulls_match)
 
