@@ -85,9 +85,14 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _temporary_scratch.get() or f"{shared_folder(spark)}/tripmart-scratch"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a shuffle to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are about to multiply, which adaptive execution would otherwise pack into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
