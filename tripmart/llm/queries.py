@@ -6,12 +6,25 @@ These return one checkable row per document or piece, with digests in place of i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, packing, token_counts, token_records
+from tripmart.llm import (
+    class_model,
+    decontamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    sharding,
+    token_counts,
+    token_records,
+    toxicity,
+)
+from tripmart.llm.chosen_path import Forest
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
 from tripmart.workspace import output_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,6 +89,78 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and verdict, under rules that reject at most 5% of any language's good documents."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_rules.apply_quality_rules(documents, labels).select(
+        "doc_id", *counts, "base_failed", "kept", "leniency", F.array_join("failed_rules", ",").alias("failed_rules")
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the validated ones."""
+    documents = read_table(spark, data_dir, "documents")
+    spans = personal_data.personal_spans(F.col("text"), personal_data.fit_span_model(documents))
+    validated = F.filter("spans", lambda span: span.validated)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return documents.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *map(count_of, personal_data.VALIDATED_KINDS),
+        F.sha2(_listed(validated, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked from a similarity of 85% on five-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), Forest(percent=85))
+
+
+def score_with_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class bigram model that learns from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, of=7).alias("held_out"))
+    model = class_model.train_class_model(documents.where(~F.col("held_out")))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return class_model.score_texts(documents, model, keep=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def assign_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes. Adding a shard deals anew, so `grown_shard` is null."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=24).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the marker words and the examples that it rests on."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        _in_fold(0, of=5).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("markers", ",").alias("markers"),
+        _listed(F.col("nearest"), "doc_id", "toxic").alias("nearest"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents, but for the fifth that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A repeatable split by the checksum of the id's digits. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """An array of structs as one text: fields joined by colons, and structs by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
