@@ -4,8 +4,9 @@ With N(c, d) the count of class c followed by class d, that likelihood is, up to
 
     sum of N(c, d) log N(c, d)  -  2 * sum of N(c) log N(c).
 
-In each round, tasks take their words out of their classes and try them in every other one. Only the class of each word
-and the table N go to and from the cluster; the bigram counts stay there. Word 0 is the boundary, alone in class 0.
+A sweep takes each word out of its class in turn and puts it into the one that raises the likelihood most. Its
+neighbours count under the classes that they had when the sweep began. That lets the bigram counts stay on the cluster,
+where one job per sweep sums them by word and neighbouring class. Word 0 is the boundary, alone in class 0.
 """
 
 from collections.abc import Iterator
@@ -17,106 +18,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, map_batches
-from tripmart.llm.words import bounds_of, owners_of
+from tripmart.llm.words import bounds_of, lists_of, owners_of
 from tripmart.workspace import materialize, spread
 
-_LEAST_MOVING_SHARE = 1 / 16
-
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each word, and how often each class follows each."""
+    """The class of each word, and its profile: how often each class comes after it, then how often before it."""
 
     class_of: np.ndarray
-    transitions: np.ndarray
+    profiles: np.ndarray
+
+    @property
+    def class_profiles(self) -> np.ndarray:
+        """The sum of the profiles in each class."""
+        totals = np.zeros((self.profiles.shape[1] // 2, self.profiles.shape[1]))
+        np.add.at(totals, self.class_of, self.profiles)
+        return totals
+
+    @property
+    def transitions(self) -> np.ndarray:
+        """The table N."""
+        return np.hsplit(self.class_profiles, 2)[0]
 
     @property
     def likelihood(self) -> float:
         """Per token, in nats, and up to a constant."""
-        total = _n_log_n(self.transitions).sum() - 2 * _n_log_n(self.transitions.sum(axis=1)).sum()
-        return total / max(self.transitions.sum(), 1)
-
-    def best_class(self, word: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-        """Where a word fits best, given the classes of the other words `after` and `before` it, and its doublings."""
-        home, others = self.class_of[word], self.transitions.copy()
-        others[home] -= after
-        others[:, home] -= before
-        others[home, home] -= doubled
-        own, followers, leaders = others.diagonal(), np.flatnonzero(after), np.flatnonzero(before)
-        gain = _growth(others[:, followers], after[followers]).sum(axis=1)
-        gain += _growth(others[leaders].T, before[leaders]).sum(axis=1)
-        gain += _growth(own, after + before + doubled) - _growth(own, after) - _growth(own, before)
-        occurrences, sizes = after.sum() + doubled, self.transitions.sum(axis=1)
-        sizes[home] -= occurrences
-        gain -= 2 * _growth(sizes, occurrences)
-        best = 1 + int(np.argmax(gain[1:]))
-        return best if gain[best] > gain[home] else home
+        table = self.transitions
+        return (_n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum()) / max(table.sum(), 1)
+
+    def sweep(self) -> np.ndarray:
+        """The classes after each word has had its turn. Ties go to the lower class."""
+        class_of, totals = self.class_of.copy(), self.class_profiles
+        for word in 1 + np.flatnonzero(self.profiles[1:].any(axis=1)):
+            profile = self.profiles[word]
+            totals[class_of[word]] -= profile
+            fit = _growth(totals[1:, profile > 0], profile[profile > 0]).sum(axis=1)
+            class_of[word] = 1 + np.argmax(fit - 2 * _growth(totals[1:].sum(axis=1) / 2, profile.sum() / 2))
+            totals[class_of[word]] += profile
+        return class_of
 
 
 def exchange_clustering(bigrams: DataFrame, n_words: int, n_classes: int, tolerance: float = 1e-3) -> Clustering:
     """Cluster words 1 to `n_words` - 1, the most frequent first, from the counts `n` of each `left` and `right` word.
 
-    Words move at the same time, which can overshoot. Such a round is undone, and half as many words move from then on.
-    The search ends when a round gains less than `tolerance` nats per token, or when even few moves gain nothing.
+    Sweeps go on until one gains less than `tolerance` nats per token. Each collects `2 * n_words * n_classes` numbers.
     """
     # A word's neighbours on the left are told from those on its right by adding `n_words`.
     sides = bigrams.selectExpr(f"stack(2, left, right, right, left + {n_words}) AS (word, other)", "n")
     contexts = spread(sides, "word").groupBy("word").agg(F.collect_list(F.struct("other", "n")).alias("neighbours"))
     contexts = materialize(contexts.select("word", "neighbours.other", "neighbours.n"))
 
-    best = _count_transitions(contexts, np.append(0, np.arange(n_words - 1) % (n_classes - 1) + 1), n_classes)
-    chance, moving_share, wanted = np.random.default_rng(0), 1.0, None
-    while moving_share >= _LEAST_MOVING_SHARE:
-        wanted = _propose(contexts, best) if wanted is None else wanted
-        if (wanted == best.class_of).all():
-            break
-        moved = np.where(chance.random(n_words) < moving_share, wanted, best.class_of)
-        tried = _count_transitions(contexts, moved, n_classes)
-        gain = tried.likelihood - best.likelihood
-        if gain <= 0:
-            moving_share /= 2
-        elif gain < tolerance:
-            return tried
-        else:
-            best, wanted = tried, None
-    return best
-
-
-def _count_transitions(contexts: DataFrame, class_of: np.ndarray, n_classes: int) -> Clustering:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        table = np.zeros((n_classes, n_classes))
-        for batch in batches:
-            words, after, _, doubled = _profiles(batch, class_of, n_classes)
-            np.add.at(table, class_of[words], after)
-            np.add.at(table, (class_of[words], class_of[words]), doubled)
-        yield [np.flatnonzero(table), table[table > 0]]
+    best = _with_profiles(contexts, np.append(0, np.arange(n_words - 1) % (n_classes - 1) + 1), n_classes)
+    while (tried := _with_profiles(contexts, best.sweep(), n_classes)).likelihood >= best.likelihood + tolerance:
+        best = tried
+    return max(best, tried, key=lambda clustering: clustering.likelihood)
 
-    cells = map_batches(contexts, count, "cell long, n double").toArrow()
-    transitions = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), n_classes**2)
-    return Clustering(class_of, transitions.astype(float).reshape(n_classes, n_classes))
 
+def _with_profiles(contexts: DataFrame, class_of: np.ndarray, n_classes: int) -> Clustering:
+    column_of, width = np.append(class_of, class_of + n_classes), 2 * n_classes
 
-def _propose(contexts: DataFrame, clustering: Clustering) -> np.ndarray:
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            profiles = _profiles(batch, clustering.class_of, len(clustering.transitions))
-            yield [batch["word"], list(map(clustering.best_class, *profiles))]
-
-    moves = map_batches(contexts.where("word > 0"), propose, "word int, target int").toArrow()
-    wanted = clustering.class_of.copy()
-    wanted[moves["word"].to_numpy()] = moves["target"].to_numpy()
-    return wanted
-
-
-def _profiles(batch: pa.RecordBatch, class_of: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
-    """The words, the class counts of the other words after and before each, and how often each follows itself."""
-    words, counts = batch["word"].to_numpy(), batch["n"].flatten().to_numpy()
-    rows = owners_of(bounds_of(batch["n"].value_lengths().to_numpy()))
-    side, other = np.divmod(batch["other"].flatten().to_numpy(), len(class_of))
-    is_self = other == words[rows]
-    cells = (2 * rows + side) * n_classes + class_of[other]
-    table = np.bincount(cells, np.where(is_self, 0, counts), 2 * len(words) * n_classes).reshape(-1, 2, n_classes)
-    return words, table[:, 0], table[:, 1], np.bincount(rows[is_self], counts[is_self], len(words)) / 2
+            rows = owners_of(bounds_of(batch["n"].value_lengths().to_numpy()))
+            cells = rows * width + column_of[batch["other"].flatten().to_numpy()]
+            sums = np.bincount(cells, batch["n"].flatten().to_numpy(), len(batch) * width)
+            yield [batch["word"], lists_of(sums, np.arange(len(batch) + 1) * width)]
+
+    found = map_batches(contexts, add_up, "word int, profile array<double>").toArrow()
+    profiles = np.zeros((len(class_of), width))
+    profiles[found["word"].to_numpy()] = found["profile"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return Clustering(class_of, profiles)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
