@@ -20,10 +20,10 @@ from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_slices, ma
 from tripmart.llm.words import Words, bounds_of, lists_of, search_terms
 from tripmart.workspace import materialize
 
-# The G statistic that chance exceeds once in ten thousand words.
-_LEAST_SIGNIFICANCE = 15.14
+# The G statistic that chance exceeds once in a thousand words.
+_LEAST_SIGNIFICANCE = 10.83
 # How many times more often a marker must be in toxic than in clean examples.
-_LEAST_LIFT = 5
+_LEAST_LIFT = 20
 # What stands for the inverse document frequency of the dimension that all ordinary words share.
 _ORDINARY_WEIGHT = 0.5
 # Added to each neighbour's cosine distance, so that an identical example does not outvote all others.
