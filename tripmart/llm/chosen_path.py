@@ -11,9 +11,11 @@ which no branching would make small, is simply reported as connected.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count, pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.components import LINKS, spanning_links
 from tripmart.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from tripmart.llm.tasks import Columns, map_batches, run_bounds
-from tripmart.llm.words import bounds_of, utf8_of
+from tripmart.llm.words import owners_of, utf8_of
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.merging import union_all
 from tripmart.workspace import materialize
@@ -40,12 +42,14 @@ class Forest:
     """Enough independent trees to find, with probability `recall`, a pair at the threshold that lies `depth` deep.
 
     Most pairs lie in a small node right below the root, and are then missed less than once in a billion times.
+    A node is small with `leaf_size` members at most, and is handed to a single task with `task_size` at most.
     """
 
     percent: int = 80
     recall: float = 0.99
     depth: int = 16
-    leaf_size: int = 256
+    leaf_size: int = 64
+    task_size: int = 4096
 
     def __post_init__(self) -> None:
         if not 50 <= self.percent < 100:
@@ -64,13 +68,25 @@ class Forest:
         """One 64-bit ordering per tree, so that unrelated sets part at the root however many there are."""
         return np.array([xxhash.xxh64_intdigest(b"root", tree) | 1 for tree in range(self.trees)], np.uint64)
 
-    @property
+    @cached_property
     def least_agreement(self) -> int:
         """On how many tokens two sketches must agree to be proposed."""
         similarity, n = self.percent / 100, SKETCH_TOKENS
         at_most = accumulate(math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n + 1))
         return sum(chance <= _SKETCH_MISS for chance in at_most)
 
+    @property
+    def knit_agreement(self) -> int:
+        """On how many tokens all members must agree with one of them for their node to be close-knit."""
+        return self.least_agreement - _KNIT_ALLOWANCE
+
+    def branch(self, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The one or two children that each row of `tokens` goes on to. A node's name decides which tokens it chooses."""
+        sure = _scrambled(nodes)
+        has_two = sure // SKETCH_TOKENS % self.percent < 100 - self.percent
+        rows, choices = np.append(rows, rows[has_two]), np.append(sure, _scrambled(~sure[has_two]))
+        return rows, _scrambled(choices + tokens[rows, choices % SKETCH_TOKENS])
+
 
 def possible_links(sets: DataFrame, forest: Forest) -> DataFrame:
     """Links `(node, other)` between ids, under which every similar pair that a tree finds is connected.
@@ -81,72 +97,87 @@ def possible_links(sets: DataFrame, forest: Forest) -> DataFrame:
     shared = materialize(below_root.groupBy("node").count().where("count > 1").select("node"))
     accompanied = below_root.join(shared, "node", "left_semi")
     members = materialize(accompanied.join(sets, "digest").select("node", "doc_id", "sketch"))
-    leaves, knit = [], []
-    for level in count(step=_LEVELS_PER_PASS):
-        large = broadcast_if_small(_large_nodes(members, forest.leaf_size))
-        leaves.append(members.join(large, "node", "left_anti"))
-        if large.isEmpty():
-            break
-        crowded = members.join(large, "node")
-        strangers = crowded.where(_agreement("sketch", "pivot_sketch") < forest.least_agreement - _KNIT_ALLOWANCE)
-        mixed = broadcast_if_small(strangers.select("node").distinct())
+    fitting, knit = [], []
+    while True:
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
+        oversized = broadcast_if_small(sizes.where(F.col("size") > forest.task_size))
+        fitting.append(members.join(oversized, "node", "left_anti"))
+        if oversized.isEmpty():
+            return union_all([_finish_in_tasks(union_all(fitting), forest), *knit])
+        crowded = members.join(oversized, "node")
+        mixed = broadcast_if_small(_mixed_nodes(crowded, forest))
         knit.append(crowded.join(mixed, "node", "left_anti").selectExpr("doc_id AS node", "pivot AS other"))
-        members = members.join(mixed, "node", "left_semi")
-        for step in range(_LEVELS_PER_PASS):
-            members = members.withColumn("node", F.explode(_children(level + step, forest.percent)))
-        members = materialize(members)
-    return union_all([_compare_leaves(union_all(leaves), forest.least_agreement), *knit])
+        members = materialize(_branch_across_tasks(members.join(mixed, "node", "left_semi"), forest))
 
 
-def _large_nodes(members: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes that are no leaves, each with the id and sketch of its first member."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("doc_id"))
-    firsts = members.join(broadcast_if_small(sizes.where(F.col("size") > leaf_size)), ["node", "doc_id"])
-    return firsts.groupBy("node").agg(F.min("doc_id").alias("pivot"), F.min("sketch").alias("pivot_sketch"))
+def _mixed_nodes(members: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that are not close-knit around their `pivot`."""
 
+    def token(sketch: str, place: Column) -> Column:
+        return F.substring(sketch, place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
 
-def _token(sketch: str, place: Column) -> Column:
-    return F.substring(sketch, place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
+    pivots = members.where("doc_id = pivot").groupBy("node").agg(F.min("sketch").alias("pivot_sketch"))
+    places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
+    agreement = F.size(F.filter(places, lambda place: token("sketch", place) == token("pivot_sketch", place)))
+    return members.join(broadcast_if_small(pivots), "node").where(agreement < forest.knit_agreement).select("node").distinct()
 
 
-def _agreement(sketch: str, other: str) -> Column:
-    places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-    return F.size(F.filter(places, lambda place: _token(sketch, place) == _token(other, place)))
+def _branch_across_tasks(members: DataFrame, forest: Forest) -> DataFrame:
+    """A member's path depends on its node and its own sketch alone, so a node need not be in one place to branch."""
 
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows, nodes = np.arange(len(batch)), batch["node"].to_numpy().view(np.uint64)
+            for _ in range(_LEVELS_PER_PASS):
+                rows, nodes = forest.branch(_tokens_of(batch["sketch"]), rows, nodes)
+            yield [nodes.view(np.int64), batch["doc_id"].take(rows), batch["sketch"].take(rows)]
 
-def _children(level: int, percent: int) -> Column:
-    """The one or two nodes that a member goes on to. Its node's name decides which tokens are chosen."""
+    return map_batches(members, descend, members.schema)
 
-    def draw(purpose: str, outcomes: int) -> Column:
-        return F.pmod(F.hash("node", F.lit(f"{purpose} {level}")), outcomes)
 
-    def child(choice: str) -> Column:
-        return F.xxhash64("node", F.lit(choice), _token("sketch", draw(choice, SKETCH_TOKENS)))
+def _finish_in_tasks(members: DataFrame, forest: Forest) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for start, end in pairwise(run_bounds(batch["members"].offsets.to_numpy()[:-1] // forest.task_size)):
+                names, lists = batch["node"][start:end].to_numpy().view(np.uint64), batch["members"][start:end]
+                doc_ids, sketches = lists.flatten().flatten()
+                pairs = _search(_tokens_of(sketches), np.repeat(names, lists.value_lengths().to_numpy()), forest)
+                yield spanning_links(*doc_ids.to_numpy()[np.concatenate(list(pairs), axis=1)])
 
-    has_two = draw("children", percent) < 100 - percent
-    return F.when(has_two, F.array(child("sure"), child("optional"))).otherwise(F.array(child("sure")))
+    gathered = members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("members"))
+    return materialize(map_batches(gathered.where(F.size("members") > 1), search, LINKS))
 
 
-def _compare_leaves(members: DataFrame, least_agreement: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            leaves = batch["members"]
-            for start, end in pairwise(run_bounds(leaves.offsets.to_numpy()[:-1] // _SKETCHES_AT_ONCE)):
-                yield _link_alike(leaves[start:end], least_agreement)
-
-    gathered = members.groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    return map_batches(gathered.where(F.size("members") > 1).select("members"), compare, LINKS)
-
-
-def _link_alike(leaves: pa.ListArray, least_agreement: int) -> Columns:
-    """Compare, in all leaves at once, each member with the one that comes 1, 2, 3... places after it."""
-    doc_ids, sketches = leaves.flatten().flatten()
-    tokens = utf8_of(sketches)[0].view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
-    sizes = leaves.value_lengths().to_numpy()
-    followers = np.repeat(bounds_of(sizes)[1:], sizes) - np.arange(len(tokens)) - 1
-    pairs = []
-    for distance in range(1, sizes.max()):
-        firsts = np.flatnonzero(followers >= distance)
-        alike = firsts[(tokens[firsts] == tokens[firsts + distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
-        pairs.append([alike, alike + distance])
-    return spanning_links(*doc_ids.to_numpy()[np.concatenate(pairs, axis=1)])
+def _search(tokens: np.ndarray, nodes: np.ndarray, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Follow nodes, all at once and level by level, to their ends, and yield the pairs of rows to link."""
+
+    def agreement(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (tokens[some] == tokens[others]).sum(axis=1, dtype=np.uint8)
+
+    rows = np.arange(len(tokens))
+    while rows.size:
+        order = np.argsort(nodes, kind="stable")
+        rows, nodes = rows[order], nodes[order]
+        bounds = run_bounds(nodes)
+        node_no = owners_of(bounds)
+        in_leaf = np.diff(bounds)[node_no] <= forest.leaf_size
+
+        followers = np.where(in_leaf, bounds[node_no + 1] - np.arange(len(rows)) - 1, 0)
+        for distance in range(1, followers.max() + 1):
+            places = np.flatnonzero(followers >= distance)
+            alike = places[agreement(rows[places], rows[places + distance]) >= forest.least_agreement]
+            yield rows[alike], rows[alike + distance]
+
+        pivots = rows[bounds[node_no]]
+        is_mixed = np.bincount(node_no, agreement(rows, pivots) < forest.knit_agreement)[node_no] > 0
+        yield rows[~in_leaf & ~is_mixed], pivots[~in_leaf & ~is_mixed]
+        rows, nodes = forest.branch(tokens, rows[~in_leaf & is_mixed], nodes[~in_leaf & is_mixed])
+
+
+def _tokens_of(sketches: pa.Array) -> np.ndarray:
+    return utf8_of(sketches)[0].view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A random-looking 64-bit number for each."""
+    return pd.util.hash_array(numbers + np.uint64(1))

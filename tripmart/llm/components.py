@@ -1,14 +1,21 @@
 """Connected components, within one task and across the cluster. A component is named by its smallest node."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.tasks import Columns, map_batches
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.workspace import materialize, materialize_measured
+from tripmart.workspace import materialize
 
 LINKS = "node long, other long"
 
+_BATCHES_AT_ONCE = 100
+
 
 def spanning_links(nodes: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
     """Replace links by one from each node to its component's name. They connect the same, and are fewer than nodes."""
@@ -28,23 +35,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round a node's parent is its smallest neighbour. The link to a parent jumps on to the grandparent, and any
     other link moves up to the parents of its ends, so even a chain needs only a logarithmic number of rounds. A node's
-    neighbours are never gathered: the only aggregate is a minimum.
+    neighbours are never gathered: the only aggregate is a minimum. The result is stored, and broadcast if small.
     """
-    links, moved = materialize(_downwards(links).distinct()), True
-    while moved:
+    links = _thinned(links)
+    while True:
         parents = broadcast_if_small(links.groupBy("node").agg(F.min("other").alias("parent")))
         above = links.join(parents, "node").join(parents.toDF("other", "other_parent"), "other", "left")
         is_parent_link = F.col("other") == F.col("parent")
-        lifted = above.select(
-            F.when(is_parent_link, F.col("node")).otherwise(F.col("parent")).alias("node"),
-            F.coalesce("other_parent", "other").alias("other"),
-            (~is_parent_link | F.isnotnull("other_parent")).alias("moved"),
-        )
-        distinct = _downwards(lifted).groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
-        links, moved = materialize_measured(distinct, F.count_if("moved"))
-    return links.select("node", F.col("other").alias("component"))
-
-
-def _downwards(links: DataFrame) -> DataFrame:
-    ends = {"node": F.greatest("node", "other"), "other": F.least("node", "other")}
-    return links.where("node != other").withColumns(ends)
+        if above.where(~is_parent_link | F.isnotnull("other_parent")).isEmpty():
+            return parents.toDF("node", "component")
+        lower_end = F.when(is_parent_link, F.col("node")).otherwise(F.col("parent"))
+        links = _thinned(above.select(lower_end.alias("node"), F.coalesce("other_parent", "other").alias("other")))
+
+
+def _thinned(links: DataFrame) -> DataFrame:
+    """Store the `spanning_links` of each task's own links. All of them lead from a larger node to a smaller one."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            yield spanning_links(*(ends.to_numpy() for ends in pa.Table.from_batches(some).columns))
+
+    return materialize(map_batches(links.select("node", "other"), thin, LINKS))

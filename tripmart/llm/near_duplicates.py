@@ -5,13 +5,13 @@
 3. Within a neighbourhood, links are confirmed on the full sets. A set travels once, not once per pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.chosen_path import Forest, possible_links
@@ -64,10 +64,10 @@ def group_near_duplicates(
         lambda some: [[shingles.tobytes() for shingles in shingle_sets(some, width)]],
         "shingles binary",
         keep=["doc_id", "neighbourhood"],
-    ).withColumn("size", F.octet_length("shingles") / 8)
-    confirmed = _confirm(materialize(full_sets.where("size > 0").distinct()), forest.percent, block)
+    ).withColumns({"size": F.octet_length("shingles") / 8, "row": F.monotonically_increasing_id()})
+    confirmed = _confirm(materialize(full_sets.where("size > 0")), forest.percent, block)
 
-    components = broadcast_if_small(connected_components(confirmed.unionByName(copies)).toDF("doc_id", "component"))
+    components = connected_components(confirmed.unionByName(copies)).toDF("doc_id", "component")
     component_id = F.coalesce("component", "doc_id")
     return rows.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -89,44 +89,46 @@ def _confirm(members: DataFrame, percent: int, block: Block) -> DataFrame:
     Every block is first compared with its neighbourhood's first one. In a large group of near copies that connects
     nearly all members, and two members of that core need no comparing. Only the strays then meet all blocks.
     """
-    blocks = _deal(members, block)
-    links = materialize(_compare(blocks.where("block = 0").withColumn("blocks", F.lit(1)), blocks, percent))
-    large = blocks.where("blocks > 2")
+    dealt = members.join(_block_counts(members, block, "blocks"), "neighbourhood").withColumn("block", _lot("blocks"))
+    partners = F.when(F.expr("block = 0 AND blocks > 1"), F.expr("sequence(1, blocks - 1)")).otherwise(F.array("block"))
+    links = _compare(dealt.withColumn("block", F.explode(partners)), ["block"], percent)
+    large = dealt.where("blocks > 2")
     if large.isEmpty():
         return links
-    found = broadcast_if_small(connected_components(links).toDF("doc_id", "component"))
-    placed = large.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    found = connected_components(links)
+    placed = large.join(found.toDF("doc_id", "component"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     sizes = placed.groupBy("neighbourhood", "component").count()
     cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component")).component.alias("component"))
-    strays = materialize(placed.join(broadcast_if_small(cores), "component", "left_anti").select(*members.columns))
-    return links.unionByName(_compare(_deal(strays, block), large, percent))
+    strays = placed.join(broadcast_if_small(cores), "component", "left_anti").drop("component")
+    stray_counts = _block_counts(strays, block, "stray_blocks")
+    visitors = strays.join(stray_counts, "neighbourhood").withColumn("stray_block", _lot("stray_blocks"))
+    visitors = visitors.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    hosts = large.join(stray_counts, "neighbourhood").withColumn("stray_block", F.expr("explode(sequence(0, stray_blocks - 1))"))
+    return _compare(visitors.unionByName(hosts), ["block", "stray_block"], percent).union(found)
 
 
-def _deal(members: DataFrame, block: Block) -> DataFrame:
-    """Add each member's `block`, and the number of `blocks` in its neighbourhood."""
+def _block_counts(members: DataFrame, block: Block, name: str) -> DataFrame:
+    """How many blocks the members of each neighbourhood fill."""
     filling = F.greatest(F.count("*") / block.sets, F.sum("size") / block.shingles)
-    counts = broadcast_if_small(members.groupBy("neighbourhood").agg(F.ceil(filling).cast("int").alias("blocks")))
-    return members.join(counts, "neighbourhood").withColumn("block", F.pmod(F.hash("doc_id", "size"), "blocks"))
+    return broadcast_if_small(members.groupBy("neighbourhood").agg(F.ceil(filling).cast("int").alias(name)))
+
 
+def _lot(blocks: str) -> Column:
+    return F.pmod(F.hash("row"), blocks)
 
-def _compare(probes: DataFrame, targets: DataFrame, percent: int) -> DataFrame:
-    """Within each neighbourhood, confirm the links in each block of probes taken together with each block of targets."""
 
-    def meeting_all(own: DataFrame, others: DataFrame) -> DataFrame:
-        counts = others.groupBy("neighbourhood").agg(F.max("blocks").alias("other_blocks"))
-        other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
-        return own.join(broadcast_if_small(counts), "neighbourhood").withColumn("other_block", other_block)
+def _compare(members: DataFrame, tile: Sequence[str], percent: int) -> DataFrame:
+    """Confirm the links among the members that agree in their neighbourhood and in the columns `tile`."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield np.concatenate([_link_similar(tile.values, percent) for tile in batch["members"]], axis=1)
-
-    member = F.struct("doc_id", "shingles").alias("member")
-    probing = meeting_all(probes, targets).select("neighbourhood", "block", "other_block", member)
-    probed = meeting_all(targets, probes).select("neighbourhood", "other_block", "block", member)
-    tile = ("neighbourhood", "block", "other_block")
-    tiles = spread(probing.union(probed), *tile).distinct().groupBy(*tile).agg(F.collect_list("member").alias("members"))
-    return map_batches(tiles.select("members"), confirm, LINKS)
+            yield np.concatenate([_link_similar(own.values, percent) for own in batch["members"]], axis=1)
+
+    tiles = spread(members, "neighbourhood", *tile).groupBy("neighbourhood", *tile)
+    gathered = tiles.agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select("members")
+    return materialize(map_batches(gathered, confirm, LINKS))
 
 
 def _link_similar(members: pa.StructArray, percent: int) -> list[np.ndarray]:
