@@ -56,6 +56,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent` and remove it on exit.

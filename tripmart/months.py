@@ -1,10 +1,11 @@
 """Month keys. Trip data is delivered, stored and rerun by calendar month, named `YYYY-MM-01`."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A choice of months; None stands for all of them.
 Months = Sequence[date] | None
@@ -42,6 +43,11 @@ def within_months(rows: DataFrame, months: Months, column: str = "month") -> Dat
     return rows if months is None else rows.where(rows[column].isin(list(months)))
 
 
+def per_month(values: Mapping[date, str | int]) -> Column:
+    """The value of each row's `month`."""
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("month")]
+
+
 def months_in(rows: DataFrame, column: str = "month") -> list[date]:
     """The months that occur in `rows`, ascending. The calendar bounds this list, whatever the number of rows."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

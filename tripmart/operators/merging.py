@@ -3,17 +3,27 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.operators.joins import broadcast_if_small, join_on_keys
 
+# How to spell a value so that equal ones, and only those, read the same in any session.
+_SPELLINGS = {"timestamp": "unix_micros({})", "string": "hex({})", "double": "{} + 0D", "float": "{} + 0F"}
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same column names."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
+def row_digest(schema: StructType) -> Column:
+    """The 32-byte SHA-256 of a row's columns in `schema`. Nulls are equal, as are NaNs and both zeros."""
+    spelled = (_SPELLINGS.get(field.dataType.typeName(), "{}").format(f"`{field.name}`") for field in schema)
+    return F.unhex(F.sha2(F.struct(*map(F.expr, spelled)).cast("string"), 256))
+
+
 def delete_matching_keys(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:

@@ -58,10 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     `checkpoint()` would do that too, but it hands on the size that was estimated for its input. Through the joins of
     an iteration that estimate multiplies until planning stalls; a written table has its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    return _write_under(_scratch_folder(rows.sparkSession), rows)
+
+
+def _write_under(parent: str, rows: DataFrame) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -81,6 +84,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_scratch.reset(outer)
 
 
+def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `compute`, and remove the tables that were materialized on the way to it."""
+    lasting = _scratch_folder(spark)
+    with temporary_scratch(spark):
+        return _write_under(lasting, compute())
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return _temporary_scratch.get() or f"{shared_folder(spark)}/tripmart-scratch"
 
