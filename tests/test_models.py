@@ -11,7 +11,9 @@ import pytest
 from tests import samples
 from tests.comparing import assert_same_rows, plain_table, records, run_sql
 from tests.samples import APRIL, facts_of, trip
-from tripmart.models import anomalies, clusters, forecast, queries, tariff
+from tripmart.models import anomalies, clusters, forecast, predictors, queries, tariff
+from tripmart.operators.zones import location_lookup, with_straight_miles
+from tripmart.plans import datasets
 
 TRAINING = "FROM (${facts}) WHERE month < '2024-04-01'"
 HELD_OUT = "FROM (${facts}) WHERE month >= '2024-04-01'"
@@ -161,13 +163,38 @@ def test_planted_faults_score_highest_for_the_right_reason(spark):
         "distance_for_route": ride(miles=9000, fare=12),
         "fare_for_distance": ride(fare=400),
         "tip_for_fare": ride(tip=150),
-        "total_for_charges": ride(hidden=math.nan),
+        "total_for_charges": ride(hidden=300),
     }
     result = anomalies.score_anomalies(facts_of(spark, *(ride() for _ in range(300)), *faults.values()))
     flagged = records(result.where("anomaly_score > 6").select("main_reason", "pickup_datetime"))
     assert flagged == sorted((reason, row["tpep_pickup_datetime"]) for reason, row in faults.items())
 
 
+def test_faults_on_a_route_of_three_trips_are_flagged_in_order_and_so_is_nan(spark):
+    draw = random.Random(0)
+    routes = [(draw.randrange(1, 9), draw.randrange(1, 9)) for _ in range(400)]
+    usual = [
+        trip(minutes=10 + i / 60, pulocationid=a, dolocationid=b, trip_distance=1.0 + abs(a - b))
+        for i, (a, b) in enumerate(routes)
+    ]
+    faults = {20: 60.0, 21: 1e20, 22: 1e30}
+    rare = [trip(dolocationid=zone, trip_distance=miles) for zone, far in faults.items() for miles in (2.0, 2.1, far)]
+    result = anomalies.score_anomalies(facts_of(spark, *usual, *rare, trip(trip_distance=2.5, total_amount=math.nan)))
+    flagged = result.where("anomaly_score > 6 OR not_finite").orderBy("anomaly_score")
+    assert list(map(tuple, flagged.select("dropoff_location_id", "main_reason", "not_finite").collect())) == [
+        (2, "total_for_charges", True),
+        *((zone, "distance_for_route", False) for zone in (20, 21, 22)),
+    ]
+
+
+@pytest.mark.parametrize("kind", [predictors.duration_predictor, predictors.fare_predictor, predictors.tip_predictor])
+def test_fits_end_by_convergence(spark, city_dir, kind):
+    trips = with_straight_miles(datasets.facts(spark, city_dir), location_lookup(datasets.dimension(spark, city_dir)))
+    learner = kind().fit(trips).stages[-1]
+    *_, before_last, last = learner.summary.objectiveHistory
+    assert learner.summary.totalIterations < learner.getMaxIter() and before_last - last < 1e-5 * last
+
+
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     result = plain_table(queries.score_trip_anomalies(spark, data_dir))
     assert_same_rows(result.select(["trip_key"]), run_sql(data_dir, "SELECT trip_key FROM (${facts})"))

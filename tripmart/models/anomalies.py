@@ -1,5 +1,6 @@
 """Scoring trips by how far they lie from comparable trips."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,19 @@ SHOWN_COLUMNS = ("trip_key", "pickup_datetime", *ROUTE, "trip_distance", "trip_d
 
 # Signals are logarithms of floats, so bins of this width number a few thousand at most, however many trips there are.
 _BIN_WIDTH = 0.02
-_MIN_PEERS = 5
-_MAX_DEVIATIONS = 100
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
+# For how many trips the broader peers' centre, and a signal's least spread, stand in beside a group's own trips.
+_CENTRE_PRIOR_TRIPS = 1
+_SPREAD_PRIOR_TRIPS = 20
+
 
 @dataclass(frozen=True, eq=False)
 class _Signal:
-    """A number that should be alike among `peers`. Its spread counts as at least `least_spread`."""
+    """A number that should be alike among `peers`, from broad to narrow. It varies by `least_spread` at least."""
 
     value: Column
-    peers: Column
+    peers: Sequence[Column]
     least_spread: float
 
 
@@ -34,50 +37,77 @@ def _signals() -> dict[str, _Signal]:
     length_class, part_of_day = F.rint(length * 4), F.floor(hour_of_day("pickup_datetime") / 3)
     itemized = sum(F.col(name).cast("double") for name in AMOUNTS if name != "total_amount")
     return {
-        "distance_for_route": _Signal(length, F.xxhash64(*ROUTE), 0.15),
+        "distance_for_route": _Signal(length, [*map(F.xxhash64, ROUTE), F.xxhash64(*ROUTE)], 0.15),
         "duration_for_distance": _Signal(
-            F.signum(minutes) * F.log1p(F.abs(minutes)), F.xxhash64(length_class, part_of_day), 0.2
+            F.signum(minutes) * F.log1p(F.abs(minutes)), [F.xxhash64(length_class, part_of_day)], 0.2
         ),
-        "fare_for_distance": _Signal(F.log1p("fare_amount"), F.xxhash64(length_class, "ratecode"), 0.12),
-        "tip_for_fare": _Signal(F.log1p(F.expr("tip_amount / (fare_amount + 1)")), F.xxhash64("payment_type"), 0.15),
-        "total_for_charges": _Signal(F.log1p("total_amount") - F.log1p(itemized), F.xxhash64("vendor"), 0.1),
+        "fare_for_distance": _Signal(F.log1p("fare_amount"), [F.xxhash64(length_class, "ratecode")], 0.12),
+        "tip_for_fare": _Signal(F.log1p(F.expr("tip_amount / (fare_amount + 1)")), [F.xxhash64("payment_type")], 0.15),
+        "total_for_charges": _Signal(F.log1p("total_amount") - F.log1p(itemized), [F.xxhash64("vendor")], 0.1),
     }
 
 
 def score_anomalies(facts: DataFrame) -> DataFrame:
-    """One row per fact with its `anomaly_score` and the `main_reason`, the signal that adds most to it.
+    """One row per fact with its `anomaly_score`, the `main_reason`, which is its strongest signal, and `not_finite`.
 
-    Each signal is measured in robust standard deviations from the median of the trip's peers, or of all trips where it
-    has too few. Medians and quartiles keep the faults from hiding each other. The score is the length of the vector of
-    deviations: about 2 for an ordinary trip, and above 6 worth a look. A value that is not finite scores highest.
+    Each signal is measured in robust standard deviations from the median of the trip's peers. Medians and quartiles
+    keep the faults from hiding each other. The score is the length of the vector of deviations: about 2 for an ordinary
+    trip, and above 6 worth a look. A signal that is NaN or infinite adds nothing to the score. It sets `not_finite`,
+    which is worth a look too, and becomes the main reason.
     """
     signals = _signals()
+    groupings = {
+        f"{name}_{level}": (name, peers) for name, signal in signals.items() for level, peers in enumerate(signal.peers)
+    }
     measured = materialize(
         facts.select(
             *SHOWN_COLUMNS,
             *(F.when(is_finite(signal.value), signal.value).alias(name) for name, signal in signals.items()),
-            *(signal.peers.alias(f"{name}_peers") for name, signal in signals.items()),
+            *(peers.alias(grouping) for grouping, (_, peers) in groupings.items()),
         )
     )
-    stacked = ", ".join(f"{number}, {name}_peers, {name}" for number, name in enumerate(signals))
+    stacked = ", ".join(f"'{grouping}', {grouping}, {name}" for grouping, (name, _) in groupings.items())
     histogram = materialize(
-        measured.selectExpr(f"stack({len(signals)}, {stacked}) AS (signal, peers, value)")
+        measured.selectExpr(f"stack({len(groupings)}, {stacked}) AS (grouped_by, peers, value)")
         .where("value IS NOT NULL")
-        .groupBy("signal", "peers", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value"))
+        .groupBy("grouped_by", "peers", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value"))
         .agg(F.count("*").alias("trips"))
     )
-    binned_quartiles = F.expr("percentile(value, array(0.25, 0.5, 0.75), trips) AS quartiles")
-    overall = dict(histogram.groupBy("signal").agg(binned_quartiles).collect())
-    per_peers = histogram.groupBy("signal", "peers").agg(binned_quartiles, F.sum("trips").alias("peer_count"))
-    usual = broadcast_if_small(per_peers.where(F.col("peer_count") >= _MIN_PEERS))
-
-    for number, (name, signal) in enumerate(signals.items()):
-        of_peers = usual.where(F.col("signal") == number).selectExpr(f"peers AS {name}_peers", "quartiles")
-        quartiles = F.coalesce("quartiles", F.lit(overall.get(number)))
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(signal.least_spread))
-        deviations = F.least(F.abs(F.col(name) - quartiles[1]) / spread, F.lit(_MAX_DEVIATIONS))
-        measured = measured.join(of_peers, f"{name}_peers", "left").withColumn(name, deviations).drop("quartiles")
-
-    score = F.sqrt(sum(F.col(name) ** 2 for name in signals))
-    strongest = F.greatest(*(F.struct(F.col(name).alias("deviations"), F.lit(name).alias("name")) for name in signals))
-    return measured.select(*SHOWN_COLUMNS, score.alias("anomaly_score"), strongest["name"].alias("main_reason"))
+    quartiles = F.expr("percentile(value, array(0.25, 0.5, 0.75), trips)")
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    summary = quartiles[1].alias("median"), spread.alias("spread"), F.sum("trips").alias("trips")
+    citywide = {row.grouped_by: row[1:3] for row in histogram.groupBy("grouped_by").agg(*summary).collect()}
+    usual = broadcast_if_small(histogram.groupBy("grouped_by", "peers").agg(*summary))
+
+    for name, signal in signals.items():
+        centre, scale = citywide.get(f"{name}_0", (0.0, 0.0))
+        measured = measured.withColumns({"centre": F.lit(centre), "scale": F.lit(scale)})
+        for grouping in (f"{name}_{level}" for level in range(len(signal.peers))):
+            of_peers = usual.where(F.col("grouped_by") == grouping).withColumnRenamed("peers", grouping)
+            narrowed = measured.join(of_peers, grouping, "left").withColumns(_narrowed(signal.least_spread))
+            measured = narrowed.drop(*of_peers.columns)
+        measured = measured.withColumn(name, F.abs(F.col(name) - F.col("centre")) / F.col("scale"))
+
+    score = F.sqrt(sum(F.coalesce(name, F.lit(0)) ** 2 for name in signals))
+    ranked = (F.expr(f"struct({name} IS NULL AS lost, {name} AS size, '{name}' AS name)") for name in signals)
+    strongest = F.greatest(*ranked)
+    return measured.select(
+        *SHOWN_COLUMNS,
+        score.alias("anomaly_score"),
+        strongest["name"].alias("main_reason"),
+        strongest["lost"].alias("not_finite"),
+    )
+
+
+def _narrowed(least_spread: float) -> dict[str, Column]:
+    """Move the `centre` and `scale` of broader peers towards a group's own, the further the more `trips` it has.
+
+    What the centre keeps of the broader peers, it also keeps of their uncertainty.
+    """
+    trips = F.col("trips")
+    borrowed = _CENTRE_PRIOR_TRIPS / (trips + _CENTRE_PRIOR_TRIPS)
+    surplus_spread = F.greatest(F.col("spread") - least_spread, F.lit(0)) * trips / (trips + _SPREAD_PRIOR_TRIPS)
+    return {
+        "centre": F.col("median") + borrowed * (F.col("centre") - F.col("median")),
+        "scale": F.hypot(least_spread + surplus_spread, borrowed * F.col("scale")),
+    }

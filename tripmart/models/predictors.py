@@ -21,61 +21,72 @@ from tripmart.functions.trips import RATES
 from tripmart.schemas import ROUTE
 from tripmart.workspace import materialize_measured
 
-# Records beyond these limits come from broken meters.
-MAX_MILES = 100
-MAX_MINUTES = 180
-MAX_FARE = 500
+HASH_WIDTH = 2**16
 
-_HASHED_FEATURES = 2**15
-# Each iteration is a pass over the training trips.
-_MAX_ITERATIONS = 15
+# Spark wants a number of iterations. With this one, only the tolerance ends a fit.
+_NO_ITERATION_LIMIT = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class MeterLimits:
+    """Readings beyond these are taken to come from broken meters.
+
+    Such a duration or fare is not learned from. As a feature, such a distance counts as unmetered for the duration,
+    and such a distance or fare counts as the limit itself for the tip. Predictions are not limited.
+    """
+
+    miles: float = 100
+    minutes: float = 180
+    fare: float = 500
 
 
 @dataclass(frozen=True, eq=False)
 class Predictor:
-    """What to predict from what. Text features are categories, and numeric ones should be of the order of 1.
+    """What to predict from what. Text features are categories, and numeric ones must be bounded and of the order of 1.
 
-    `target` is either a condition, whose probability is predicted, or an amount up to `ceiling`. Amounts are fitted on
-    a logarithmic scale, where errors are relative and outliers weigh little. `caution` is about the number of examples
-    that a category needs before it has half its effect.
+    `target` is either a condition, whose probability is predicted, or an amount that is plausible up to `learn_up_to`.
+    Amounts are fitted on a logarithmic scale, where errors are relative and outliers weigh little. `caution` is about
+    the number of examples that a category needs before it has half its effect.
     """
 
     target: Column
     features: Mapping[str, Column]
     caution: float
-    ceiling: float | None = None
+    learn_up_to: float | None = None
+
+    def fit(self, trips: DataFrame, hash_width: int = HASH_WIDTH, tolerance: float = 1e-6) -> PipelineModel:
+        """Learn from the plausible trips until the loss falls by less than the share `tolerance`.
 
-    def fit(self, trips: DataFrame) -> PipelineModel:
-        """Learn from the plausible trips. Without any, the model has no stages and `score` makes a neutral guess."""
-        if self.ceiling is None:
+        Categories share `hash_width` weights, which should be several times their number. Without plausible trips, the
+        model has no stages and `score` makes a neutral guess.
+        """
+        if self.learn_up_to is None:
             label, learner = self.target.cast("double"), LogisticRegression(family="binomial")
         else:
-            trips = trips.where((self.target > 0) & (self.target <= self.ceiling))
+            trips = trips.where((self.target > 0) & (self.target <= self.learn_up_to))
             label, learner = F.log(self.target), LinearRegression(solver="l-bfgs")
         examples, count = materialize_measured(trips.select(label.alias("label"), *self._columns()), F.count("*"))
         if not count:
             return PipelineModel([])
-        learner.setParams(maxIter=_MAX_ITERATIONS, regParam=self.caution / count, standardization=False)
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=examples.columns[1:], outputCol="features")
-        return Pipeline(stages=[hasher, learner]).fit(examples)
+        learner.setParams(maxIter=_NO_ITERATION_LIMIT, tol=tolerance, regParam=self.caution / count)
+        hasher = FeatureHasher(numFeatures=hash_width, inputCols=examples.columns[1:], outputCol="features")
+        return Pipeline(stages=[hasher, learner.setStandardization(False)]).fit(examples)
 
     def score(self, model: PipelineModel, trips: DataFrame, name: str) -> DataFrame:
-        """Add the prediction as column `name`. It is finite and not negative for every row."""
+        """Add the prediction as column `name`. It is never negative, and finite because all features are bounded."""
         if not model.stages:
-            estimate = F.lit(0.5 if self.ceiling is None else 0.0)
-        elif self.ceiling is None:
-            estimate = vector_to_array("probability")[1]
+            estimate = F.lit(0.5 if self.learn_up_to is None else 0.0)
         else:
-            estimate = clamp(F.exp("prediction"), 0, self.ceiling)
+            estimate = vector_to_array("probability")[1] if self.learn_up_to is None else F.exp("prediction")
         return model.transform(trips.select("*", *self._columns())).select(*trips.columns, estimate.alias(name))
 
     def _columns(self) -> list[Column]:
         return [value.alias(f"feature_{name}") for name, value in self.features.items()]
 
 
-def duration_predictor() -> Predictor:
+def duration_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
     """Minutes, from the metered distance, the time of the week and the two zones."""
-    is_metered = (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_MILES)
+    is_metered = (F.col("trip_distance") > 0) & (F.col("trip_distance") <= limits.miles)
     length = F.when(is_metered, F.log1p("trip_distance") - 1).otherwise(0.0)
     features = {
         "length": length,
@@ -85,10 +96,10 @@ def duration_predictor() -> Predictor:
         "pickup": _category("pickup_location_id"),
         "dropoff": _category("dropoff_location_id"),
     }
-    return Predictor(F.col("trip_duration"), features, caution=3, ceiling=MAX_MINUTES)
+    return Predictor(F.col("trip_duration"), features, caution=3, learn_up_to=limits.minutes)
 
 
-def fare_predictor() -> Predictor:
+def fare_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
     """The fare, from what is known before the trip. The trips need the column `straight_miles`.
 
     Some rates are flat and others metered, so every effect is learned per rate. The straight line between the zones
@@ -103,14 +114,14 @@ def fare_predictor() -> Predictor:
         "dropoff": _category("ratecode", is_mapped, "dropoff_location_id"),
         "route": _category("ratecode", F.least(*ROUTE), F.greatest(*ROUTE)),
     }
-    return Predictor(F.col("fare_amount"), features, caution=3, ceiling=MAX_FARE)
+    return Predictor(F.col("fare_amount"), features, caution=3, learn_up_to=limits.fare)
 
 
-def tip_predictor() -> Predictor:
+def tip_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
     """Whether there is a tip, from everything but the tip and the total."""
     features = {
-        "length": F.log1p(clamp(F.col("trip_distance"), 0, MAX_MILES)) - 1,
-        "fare": F.log1p(clamp(F.col("fare_amount"), 0, MAX_FARE)) - 3,
+        "length": F.log1p(clamp(F.col("trip_distance"), 0, limits.miles)) - 1,
+        "fare": F.log1p(clamp(F.col("fare_amount"), 0, limits.fare)) - 3,
         "free_ride": (F.col("fare_amount") == 0).cast("double"),
         "hour": _category(hour_of_day("pickup_datetime")),
         **{name: _category(name) for name in (*ROUTE, "vendor", "ratecode", "extra", "congestion_surcharge")},

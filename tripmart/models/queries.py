@@ -5,40 +5,73 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.trips import CARD_PAYMENT
 from tripmart.models import anomalies, clusters, forecast, predictors, ratecodes, store, tariff
+from tripmart.models.predictors import HASH_WIDTH, MeterLimits, Predictor
 from tripmart.months import parse_month
 from tripmart.operators.trips import dedup_rows, passes
 from tripmart.operators.zones import location_lookup, with_straight_miles
 from tripmart.plans.datasets import dimension, facts
 from tripmart.sources.inputs import read_input
-from tripmart.workspace import output_folder, temporary_scratch
+from tripmart.workspace import keeping_only_result, output_folder, temporary_scratch
 
 HOLDOUT_MONTH = "2024-04-01"
 
 
 def predict_trip_duration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_month: str = HOLDOUT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    holdout_month: str = HOLDOUT_MONTH,
+    hash_width: int = HASH_WIDTH,
+    max_miles: int = MeterLimits.miles,
+    max_minutes: int = MeterLimits.minutes,
 ) -> DataFrame:
-    """Learn trip duration from past months, store the model, and predict the held-out trips with it."""
+    """Learn trip duration from past months, store the model, and predict the held-out trips with it.
+
+    Trips of over `max_minutes` are not learned from, and a distance of over `max_miles` counts as unknown.
+    """
+    predictor = predictors.duration_predictor(MeterLimits(miles=max_miles, minutes=max_minutes))
     trips = facts(spark, data_dir)
-    scored = _train_and_score(predictors.duration_predictor(), trips, "predicted_minutes", holdout_month, out_dir)
+    scored = _train_and_score(predictor, trips, "predicted_minutes", holdout_month, hash_width, out_dir)
     return scored.select("trip_key", "trip_duration", "predicted_minutes")
 
 
 def predict_upfront_fare(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_month: str = HOLDOUT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    holdout_month: str = HOLDOUT_MONTH,
+    hash_width: int = HASH_WIDTH,
+    max_fare: int = MeterLimits.fare,
 ) -> DataFrame:
-    """Learn to quote a fare from the zones, the time and the rate, store the model, and quote the held-out trips."""
+    """Learn to quote a fare from the zones, the time and the rate, store the model, and quote the held-out trips.
+
+    Fares of over `max_fare` are not learned from.
+    """
+    predictor = predictors.fare_predictor(MeterLimits(fare=max_fare))
     trips = with_straight_miles(facts(spark, data_dir), location_lookup(dimension(spark, data_dir)))
-    scored = _train_and_score(predictors.fare_predictor(), trips, "predicted_fare", holdout_month, out_dir)
+    scored = _train_and_score(predictor, trips, "predicted_fare", holdout_month, hash_width, out_dir)
     return scored.select("trip_key", "fare_amount", "predicted_fare")
 
 
 def classify_tipped_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_month: str = HOLDOUT_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    holdout_month: str = HOLDOUT_MONTH,
+    hash_width: int = HASH_WIDTH,
+    max_miles: int = MeterLimits.miles,
+    max_fare: int = MeterLimits.fare,
 ) -> DataFrame:
-    """Learn whether a card payer tips, store the model, and score the held-out trips. Cash tips are not recorded."""
+    """Learn whether a card payer tips, store the model, and score the held-out trips. Cash tips are not recorded.
+
+    Distances of over `max_miles` and fares of over `max_fare` count as those limits.
+    """
+    predictor = predictors.tip_predictor(MeterLimits(miles=max_miles, fare=max_fare))
     trips = facts(spark, data_dir).where(F.col("payment_type") == CARD_PAYMENT)
-    scored = _train_and_score(predictors.tip_predictor(), trips, "tip_probability", holdout_month, out_dir)
+    scored = _train_and_score(predictor, trips, "tip_probability", holdout_month, hash_width, out_dir)
     return scored.selectExpr("trip_key", "tip_amount > 0 AS tipped", "tip_probability")
 
 
@@ -69,15 +102,15 @@ def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip by how unusual its route, time, distance, duration and charges are together."""
-    return anomalies.score_anomalies(facts(spark, data_dir))
+    return keeping_only_result(spark, lambda: anomalies.score_anomalies(facts(spark, data_dir)))
 
 
 def _train_and_score(
-    predictor: predictors.Predictor, trips: DataFrame, name: str, holdout_month: str, out_dir: str | None
+    predictor: Predictor, trips: DataFrame, name: str, holdout_month: str, hash_width: int, out_dir: str | None
 ) -> DataFrame:
     """Scoring uses the model as loaded from `models/<name>`, which is what any later job would get."""
     is_held_out = F.col("month") >= parse_month(holdout_month)
     folder = f"{output_folder(trips.sparkSession, out_dir)}/models/{name}"
     with temporary_scratch(trips.sparkSession):
-        store.save_version(predictor.fit(trips.where(~is_held_out)), folder)
+        store.save_version(predictor.fit(trips.where(~is_held_out), hash_width), folder)
     return predictor.score(store.load_latest(trips.sparkSession, folder), trips.where(is_held_out), name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import is_finite
 from tripmart.functions.trips import STANDARD_RATE
-from tripmart.models.predictors import MAX_MILES, MAX_MINUTES
+from tripmart.models.predictors import MeterLimits
 
 # Distance and duration count as collinear if one leaves no more than this share of the other's variance unexplained.
 _COLLINEAR = 1e-12
@@ -18,7 +18,8 @@ def monthly_tariffs(facts: DataFrame) -> DataFrame:
     covariances, from which the solution follows in closed form. It is null where it is not unique.
     """
     miles, minutes, fare = F.col("trip_distance"), F.col("trip_duration"), F.col("fare_amount")
-    is_plausible = is_finite(fare) & (miles > 0) & (miles <= MAX_MILES) & (minutes > 0) & (minutes <= MAX_MINUTES)
+    is_metered = (miles > 0) & (miles <= MeterLimits.miles)
+    is_plausible = is_finite(fare) & is_metered & (minutes > 0) & (minutes <= MeterLimits.minutes)
 
     miles_variance, minutes_variance, shared = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
