@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, final_plan, records, run_sql
+from tests.comparing import assert_same_rows, final_plan, records, run_sql, stored_files
 from tripmart.jobs import JOBS
 from tripmart.operators import joins, quantiles
 from tripmart.operators.merging import delete_matching_keys
@@ -16,7 +16,7 @@ from tripmart.operators.ordering import number_rows, sort_rows, with_running
 from tripmart.operators.reports import REPORTS
 from tripmart.plans import datasets
 from tripmart.schemas import DOUBLE, INT, schema_of
-from tripmart.workspace import literal_rows, materialize
+from tripmart.workspace import literal_rows, materialize, shared_folder
 
 
 @pytest.fixture
@@ -135,3 +135,20 @@ def test_analyses_scan_once_and_neither_pair_trips_nor_gather_them(spark, awkwar
     plan = final_plan(JOBS[name](spark, awkward_dir))
     assert plan.count("FileScan") == 1
     assert "Join" not in plan and "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["route_matrix", "next_pickup_waits"])
+def test_running_totals_count_their_values_once(spark, awkward_dir, name):
+    """Trips are shuffled to remove copies, to count values and to scan them. The other shuffles carry subtotals."""
+    plan = final_plan(JOBS[name](spark, awkward_dir))
+    assert plan.count("hashpartitioning(file_month") == 1
+    assert plan.count("- Exchange") <= {"route_matrix": 7, "next_pickup_waits": 6}[name]
+
+
+@pytest.mark.parametrize(
+    "name", ["route_fare_outliers", "stratified_trip_sample", "score_trip_anomalies", "assign_trip_ids"]
+)
+def test_jobs_that_store_all_trips_on_the_way_keep_only_their_result(spark, awkward_dir, name):
+    before = stored_files(shared_folder(spark))
+    result = JOBS[name](spark, awkward_dir)
+    assert len(stored_files(shared_folder(spark)) - before) == len(result.inputFiles())

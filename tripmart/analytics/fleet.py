@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.analytics.routes import with_both_ends
-from tripmart.functions.times import DAY_MICROS, SECOND_MICROS, epoch_period, hour_of_day, utc_date, utc_midnight
+from tripmart.functions.times import HOUR_SECONDS, SECOND_MICROS, epoch_period, hour_of_day, utc_date, utc_midnight
 from tripmart.operators.ordering import with_running
 from tripmart.schemas import ROUTE
 
+STRETCH_SECONDS = 2 * HOUR_SECONDS
+
 
 def zone_events(facts: DataFrame) -> DataFrame:
     """Each trip as a pickup and a dropoff: `(location_id, instant, is_pickup)`. Ends without an id are left out."""
@@ -36,10 +38,11 @@ def net_flow(facts: DataFrame) -> DataFrame:
     )
 
 
-def next_pickup_waits(facts: DataFrame) -> DataFrame:
+def next_pickup_waits(facts: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
     """Per zone and UTC hour, the time from each dropoff to the zone's next pickup, however much later that is.
 
-    This as-of join is a running minimum of pickup times, taken backwards through each zone's events.
+    This as-of join is a running minimum of pickup times, taken backwards through each zone's events. One task scans at
+    most `stretch_seconds` of a zone; the result does not depend on that.
     """
     instants = (
         zone_events(facts)
@@ -48,7 +51,8 @@ def next_pickup_waits(facts: DataFrame) -> DataFrame:
         .selectExpr("location_id", "micros", "dropoffs", "if(has_pickup, micros, NULL) AS pickup")
     )
     backwards = -F.col("micros")
-    scanned = with_running(instants, ["location_id"], backwards, _day_of(backwards), ["pickup"], F.min)
+    stretch = _stretch_of(backwards, stretch_seconds)
+    scanned = with_running(instants, ["location_id"], backwards, stretch, ["pickup"], F.min)
     answered = F.expr("sum(if(wait IS NULL, 0, dropoffs))")
     return (
         scanned.where("dropoffs > 0")
@@ -63,26 +67,29 @@ def next_pickup_waits(facts: DataFrame) -> DataFrame:
     )
 
 
-def shareable_trips(facts: DataFrame, within_seconds: int = 300, seats: int = 4) -> DataFrame:
+def shareable_trips(
+    facts: DataFrame, within_seconds: int = 300, seats: int = 4, stretch_seconds: int = STRETCH_SECONDS
+) -> DataFrame:
     """Per month and pickup zone, the trips that could have shared a cab with another trip.
 
     A partner has another key, the same route, a pickup at most `within_seconds` away and a party that fits in too.
-    Each route is cut into days, and pickups near midnight are lent to the neighbouring day. Partners are counted as
-    the difference of two running totals, which costs the same however many of them there are.
+    Each route is cut every `stretch_seconds`, and pickups near a cut are lent to the other side. Partners are counted
+    as the difference of two running totals, which costs the same however many of them there are.
     """
     reach = within_seconds * SECOND_MICROS
     micros, party = F.col("micros"), F.col("passenger_count")
     # Among trips alike in route, time and party, these columns decide the key. Two keys are as good as many.
     rest_of_key = (F.xxhash64("vendor"), F.col("dropoff_datetime"), F.col("total_amount"))
     keys_differ = F.greatest(*(F.min(column) != F.max(column) for column in rest_of_key))
+    stretches = F.sequence(_stretch_of(micros - reach, stretch_seconds), _stretch_of(micros + reach, stretch_seconds))
     departures = (
         with_both_ends(facts)
         .groupBy("month", *ROUTE, F.unix_micros("pickup_datetime").alias("micros"), "passenger_count")
         .agg(F.count("*").alias("trips"), F.when(keys_differ, 2).otherwise(1).alias("parties"))
-        .withColumn("day", F.explode(F.sequence(_day_of(micros - reach), _day_of(micros + reach))))
+        .withColumn("stretch", F.explode(stretches))
     )
 
-    clock = Window.partitionBy(*ROUTE, "day").orderBy("micros")
+    clock = Window.partitionBy(*ROUTE, "stretch").orderBy("micros")
     until_reach_ends = clock.rangeBetween(Window.unboundedPreceding, reach)
     before_reach_starts = clock.rangeBetween(Window.unboundedPreceding, -reach - 1)
     parties_up_to = (F.expr(f"sum(if(passenger_count <= {size}, parties, 0))") for size in range(seats + 1))
@@ -95,7 +102,7 @@ def shareable_trips(facts: DataFrame, within_seconds: int = 300, seats: int = 4)
     counts_itself = (party <= seats // 2).cast("int")
     return (
         departures.withColumn("has_partner", F.get(nearby, seats - party) > counts_itself)
-        .where(F.col("day") == _day_of(micros))
+        .where(F.col("stretch") == _stretch_of(micros, stretch_seconds))
         .groupBy("month", "pickup_location_id")
         .agg(F.sum("trips").alias("trips"), F.expr("sum(if(has_partner, trips, 0)) AS shareable_trips"))
         .withColumn("share", F.expr("shareable_trips / trips"))
@@ -127,5 +134,5 @@ def peak_concurrency(facts: DataFrame) -> DataFrame:
     )
 
 
-def _day_of(micros: Column) -> Column:
-    return F.floor(micros / DAY_MICROS)
+def _stretch_of(micros: Column, seconds: int) -> Column:
+    return F.floor(micros / (seconds * SECOND_MICROS))

@@ -8,7 +8,7 @@ from tripmart.operators.trips import to_facts, valid_trips
 from tripmart.plans.datasets import dimension, facts
 from tripmart.plans.lakehouse import BY_PICKUP, Lakehouse
 from tripmart.sources.inputs import read_input
-from tripmart.workspace import materialize, temporary_scratch
+from tripmart.workspace import keeping_only_result, materialize, temporary_scratch
 
 SAMPLE_COLUMNS = (
     "month",
@@ -43,7 +43,7 @@ def borough_speeds_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose fare is far outside the usual range for their route and rate."""
-    return routes.fare_outliers(facts(spark, data_dir))
+    return keeping_only_result(spark, lambda: routes.fare_outliers(facts(spark, data_dir)))
 
 
 def enrich_trips_with_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,14 +84,21 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.net_flow(facts(spark, data_dir))
 
 
-def next_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_pickup_waits(spark: SparkSession, data_dir: str, *, stretch_seconds: int = fleet.STRETCH_SECONDS) -> DataFrame:
     """How soon a cab could find its next fare: the time from each dropoff to the next pickup in that zone."""
-    return fleet.next_pickup_waits(facts(spark, data_dir))
+    return fleet.next_pickup_waits(facts(spark, data_dir), stretch_seconds)
 
 
-def shareable_trips(spark: SparkSession, data_dir: str, *, within_seconds: int = 300, seats: int = 4) -> DataFrame:
+def shareable_trips(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within_seconds: int = 300,
+    seats: int = 4,
+    stretch_seconds: int = fleet.STRETCH_SECONDS,
+) -> DataFrame:
     """The potential for pooling: trips that had a fellow trip on the same route at nearly the same time."""
-    return fleet.shareable_trips(facts(spark, data_dir), within_seconds, seats)
+    return fleet.shareable_trips(facts(spark, data_dir), within_seconds, seats, stretch_seconds)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +159,8 @@ def screen_reissue_keys(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
     """A repeatable sample of trips that covers every month and pickup zone, with weights for estimates."""
-    return estimates.stratified_sample(materialize(facts(spark, data_dir).select(*SAMPLE_COLUMNS)), one_in)
+    trips = facts(spark, data_dir).select(*SAMPLE_COLUMNS)
+    return keeping_only_result(spark, lambda: estimates.stratified_sample(materialize(trips), one_in))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import discrete_quantile, interpolated_quantile, medians, rank_values
 from tripmart.operators.zones import location_lookup, main_locations, with_locations, with_straight_miles
 from tripmart.schemas import ROUTE
+from tripmart.workspace import materialize
 
 # Tukey's fences, widened a little so that a fare on a fence is never flagged through float noise.
 FENCE_SPREADS = 1.5
@@ -93,7 +94,7 @@ def borough_speeds(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def fare_outliers(facts: DataFrame) -> DataFrame:
     """The trips whose fare lies beyond Tukey's fences for their route and rate, with the exact quartiles."""
     keys = [*ROUTE, "ratecode"]
-    fares = with_both_ends(facts).where(is_finite("fare_amount"))
+    fares = materialize(with_both_ends(facts).where(is_finite("fare_amount")).select("trip_key", *keys, "fare_amount"))
     q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
     reach = FENCE_SPREADS * (q3 - q1) + FENCE_MARGIN
     fences = broadcast_if_small(

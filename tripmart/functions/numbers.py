@@ -5,15 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BAND_WIDTH = 0.002
+
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities. Spark orders NaN above infinity, so one comparison covers all three."""
     return F.abs(number) < math.inf
 
 
-def magnitude_band(number: Column | str) -> Column:
-    """A band number that never falls as `number` rises. A band spans about 6% on a logarithmic scale."""
-    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * 16)
+def magnitude_band(number: Column | str, width: float = BAND_WIDTH) -> Column:
+    """A band number that never falls as `number` rises. A band spans about the share `width` of its numbers."""
+    return F.rint(F.signum(number) * F.log1p(F.abs(number)) / width)
 
 
 def shortest_float_text(number: Column) -> Column:

@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripmart.schemas import INT, LONG, schema_of
 from tripmart.workspace import literal_rows, materialize
@@ -58,11 +59,16 @@ def with_running(
     are then scanned independently.
     """
     banded = rows.withColumn("_band", band)
-    subtotals = banded.groupBy(*keys, "_band").agg(*(combine(name).alias(name) for name in columns))
+    # With these the leading rows need the same columns as the others, so Spark computes `rows` once for both.
+    others = [field.name for field in rows.drop(*keys, *columns).schema if isinstance(field.dataType, NumericType)]
+    subtotals = banded.groupBy(*keys, "_band").agg(
+        *(combine(name).alias(name) for name in columns), *(F.max(name).alias(name) for name in others)
+    )
     group = Window.partitionBy(*keys)
     earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     carries = subtotals.select(
         *keys,
+        *others,
         "_band",
         F.lit(True).alias("_is_carry"),
         *(combine(name).over(earlier_bands).alias(name) for name in columns),

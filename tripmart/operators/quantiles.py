@@ -11,20 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import magnitude_band
+from tripmart.functions.numbers import BAND_WIDTH, magnitude_band
 from tripmart.operators.ordering import with_running
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column) -> DataFrame:
+def rank_values(
+    rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column, band_width: float = BAND_WIDTH
+) -> DataFrame:
     """One row per group and different value, with its `first_rank`, `last_rank` and the group's `value_count`.
 
     Ranks count from 1. Null values get a row but no rank. `subtotals` are further aggregates over each value's rows,
-    so that one pass can serve other measures of the group too.
+    so that one pass can serve other measures of the group too. One task ranks values that differ by at most the share
+    `band_width`, so by default a group whose values span a factor of ten spreads over a thousand tasks.
     """
     values = rows.groupBy(*keys, value).agg(F.count(value).alias("copies"), *subtotals)
     below = F.coalesce("copies_before", F.lit(0))
     return (
-        with_running(values, keys, value, magnitude_band(value), ["copies"])
+        with_running(values, keys, value, magnitude_band(value, band_width), ["copies"])
         .withColumns({"first_rank": below + 1, "last_rank": below + F.col("copies")})
         .withColumnRenamed("copies_overall", "value_count")
         .drop("copies", "copies_before")
