@@ -11,8 +11,10 @@ from tests import samples
 from tests.comparing import assert_same_rows, records, run_sql, stored_files
 from tests.samples import APRIL, FEBRUARY, JANUARY, MARCH
 from tripmart.__main__ import main
-from tripmart.jobs import FILE_JOBS, JOBS
-from tripmart.plans import corrections, datasets, file_loads, full_run, reporting, trip_loads
+from tripmart.jobs import ALL_JOBS
+from tripmart.operators.merging import union_all
+from tripmart.operators.reports import REPORTS, WAREHOUSE_ZONE
+from tripmart.plans import corrections, datasets, file_loads, full_run, operational, reporting, trip_loads
 from tripmart.plans.resumable_load import LoadRun
 from tripmart.schemas import TRIP_FILE
 from tripmart.sources.inputs import read_input
@@ -74,14 +76,35 @@ def test_a_restart_skips_published_months_and_hides_staged_ones(spark, awkward_d
 
 def test_a_refresh_reads_no_trips_of_unchanged_months(spark, awkward_dir, lake):
     reporting.materialize_reports(spark, awkward_dir, lake.root)
-    changed = corrections.upsert_reissued(lake, read_input(spark, awkward_dir, "reissued_trips")).months
+    corrections.upsert_reissued(lake, read_input(spark, awkward_dir, "reissued_trips"))
     for path in stored_files(lake.warehouse_facts.folder(APRIL)):
         path.write_bytes(b"made unreadable for this test")
     for _ in range(2):
-        reporting.refresh_reports(lake, changed)
+        reporting.refresh_reports(lake)
         assert_same_rows(reporting.read_reports(lake), run_sql(awkward_dir, "${refresh_reports_incrementally}"))
 
 
+def test_a_refresh_equals_a_full_rebuild_after_a_new_month_a_purge_and_a_new_calendar(spark, awkward_dir, lake):
+    def assert_refresh_is_complete(day_zone):
+        reporting.refresh_reports(lake, day_zone)
+        star = lake.warehouse_facts.read(), lake.warehouse_dimension.read()
+        rebuilt = union_all(report.in_long_form(report.from_facts(*star, day_zone)) for report in REPORTS.values())
+        assert_same_rows(reporting.read_reports(lake), rebuilt)
+
+    full_run.run_all_layers(spark, awkward_dir, lake.root, first_month="2024-01-01", last_month="2024-03-01")
+    trip_loads.clean_trip_month(spark, awkward_dir, lake.root, month_key="2024-04-01")
+    assert_refresh_is_complete(WAREHOUSE_ZONE)
+    assert corrections.purge_stale_warehouse_trips(spark, awkward_dir, lake.root).count()
+    assert_refresh_is_complete(WAREHOUSE_ZONE)
+    assert_refresh_is_complete("Pacific/Honolulu")
+
+
+def test_a_smaller_export_replaces_the_whole_earlier_one(spark, awkward_dir, lake, tmp_path):
+    operational.export_trip_csv(spark, awkward_dir, lake.root)
+    smaller = samples.write_inputs(tmp_path / "in", raw_trips=[samples.trip()])
+    assert_same_rows(operational.export_trip_csv(spark, smaller, lake.root), run_sql(smaller, "${export_trip_csv}"))
+
+
 def test_a_full_run_can_be_repeated_and_a_failure_leaves_the_reports(spark, awkward_dir, lake, tmp_path):
     first = records(full_run.run_all_layers(spark, awkward_dir, lake.root))
     assert records(full_run.run_all_layers(spark, awkward_dir, lake.root)) == first
@@ -126,7 +149,7 @@ def test_scratch_space_is_the_clusters_shared_folder(spark):
 
 def test_every_job_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in FILE_JOBS | JOBS if f"| `{name}` |" not in catalogue] == []
+    assert [name for name in ALL_JOBS if f"| `{name}` |" not in catalogue] == []
 
 
 def test_the_command_line_passes_options_to_a_job(spark, awkward_dir, lake, tmp_path):

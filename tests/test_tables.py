@@ -80,6 +80,18 @@ def test_a_failed_load_leaves_the_old_rows(table, rows):
         assert records(table.read()) == STORED
 
 
+def test_a_stop_before_emptied_months_are_cleared_leaves_whole_months_and_a_rerun_finishes(monthly, rows, monkeypatch):
+    def stop(*_):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr("tripmart.sinks.tables._no_rows", stop)
+        monthly.replace(rows(("c", 9, JANUARY)))
+    assert records(monthly.read()) == [("c", 9, JANUARY), ("z", 3, FEBRUARY)]
+    monthly.replace(rows(("c", 9, JANUARY)))
+    assert records(monthly.read()) == [("c", 9, JANUARY)]
+
+
 def test_append_takes_the_listed_columns_and_leaves_stored_files(table, rows):
     before = stored_files(table.path)
     table.append(rows(("c", 9, JANUARY)), ["key", "month"])

@@ -6,22 +6,25 @@ import logging
 import typing
 from collections.abc import Sequence
 
-from tripmart.jobs import FILE_JOBS, JOBS
+from tripmart.jobs import ALL_JOBS
 from tripmart.session import build_session
 
+_FOLDERS = {"data_dir": "the input tables", "landing_dir": "the published files", "lake_dir": "the stored tables"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with one option per parameter of its function."""
     parser = argparse.ArgumentParser("tripmart", description="A lakehouse for taxi trip records.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (FILE_JOBS | JOBS).items():
+    for name, job in ALL_JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("folder", help="the published files" if name in FILE_JOBS else "the input tables")
+        _, folder, *options = inspect.signature(job).parameters.values()
+        command.add_argument("folder", help=_FOLDERS[folder.name])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in options:
             kinds = (parameter.annotation, *typing.get_args(parameter.annotation))
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

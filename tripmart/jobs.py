@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from tripmart.analytics import queries as analytics
 from tripmart.models import queries as models
 from tripmart.plans import (
+    compaction,
     corrections,
     file_loads,
     full_run,
+    increments,
+    layers,
     operational,
     reporting,
     resumable_load,
     steps,
     trip_loads,
+    zone_history,
     zone_loads,
     zone_releases,
 )
@@ -30,8 +34,10 @@ _MODULES = (
     resumable_load,
     zone_loads,
     zone_releases,
+    zone_history,
     reporting,
     operational,
+    increments,
     quality,
     analytics,
     models,
@@ -53,6 +59,8 @@ def _jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Callable[.
     }
 
 
-# Jobs on a folder of input tables, and on a landing folder of published files.
+# Jobs on a folder of input tables, on a landing folder of published files, and on the stored tables alone.
 JOBS = _jobs_in(_MODULES, "data_dir")
 FILE_JOBS = _jobs_in([file_loads], "landing_dir")
+LAKE_JOBS = _jobs_in([layers, compaction], "lake_dir")
+ALL_JOBS = FILE_JOBS | LAKE_JOBS | JOBS

@@ -4,7 +4,7 @@ Raw rows have the 19 trip columns and `file_month`, the month of the file that t
 steps. Catalyst moves the filters down to the scan, so the only shuffle carries valid rows only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import and_
 
@@ -128,11 +128,14 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return cast_trip_columns(raw).where(passes(*CHECKED_COLUMNS))
 
 
-def clean_trips(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def clean_trips(
+    raw: DataFrame, carry: Sequence[str] = (), arrange: Callable[[DataFrame], DataFrame] = lambda trips: trips
+) -> DataFrame:
     """The facts of any number of month files, in no particular order.
 
     `carry` names further columns that tell deliveries apart, such as an issue number; each delivery is cleaned on its
     own. Repeats are removed on the raw values, so rows that differ only in the dropped flag or below float precision
-    give identical facts.
+    give identical facts. `arrange` may shuffle the trips for writing. It gets them under the fact table's names, but
+    before they gain their key and labels, which would double their size.
     """
-    return to_facts(valid_trips(dedup_rows(raw, carry)), carry)
+    return to_facts(arrange(rename_columns(valid_trips(dedup_rows(raw, carry)))), carry)

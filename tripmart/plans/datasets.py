@@ -8,7 +8,7 @@ from tripmart.operators import zones
 from tripmart.operators.merging import keep_latest
 from tripmart.operators.polygons import with_named_system
 from tripmart.operators.trips import clean_trips
-from tripmart.sinks.tables import MonthlyTable, Table
+from tripmart.sinks.tables import MonthlyTable, Table, gather_by_month
 from tripmart.sources.inputs import read_input
 from tripmart.sources.zone_archives import decode_archives, features_of
 from tripmart.sources.zone_csv import parse_zone_csv, zone_rows
@@ -50,6 +50,13 @@ def released_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_of(decode_archives(read_input(spark, data_dir, "zone_archives")))
 
 
+def seed_facts(table: MonthlyTable, data_dir: str) -> None:
+    """`seed` a monthly table with the facts."""
+    if not table.exists():
+        raw = read_input(table.spark, data_dir, "raw_trips")
+        table.replace(clean_trips(raw, arrange=gather_by_month), clustered=True)
+
+
 def seed(table: Table | MonthlyTable, dataset: Callable[[SparkSession, str], DataFrame], data_dir: str) -> None:
     """Fill a table that was never loaded from a dataset. One that exists is kept, with all later loads into it."""
     if not table.exists():

@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 
 from tripmart import schemas
 from tripmart.operators.reports import MONTHLY_TOTALS, REPORTS
-from tripmart.sinks.tables import MonthlyTable, Table
+from tripmart.sinks.tables import BatchTable, MonthlyTable, Table
 from tripmart.workspace import output_folder
 
 FACT_KEY = ("trip_key",)
 LOCATION_KEY = ("location_id",)
 BY_PICKUP = ("pickup_datetime",)
 
+_STORED_TOTALS = schemas.schema_of(**schemas.columns_of(MONTHLY_TOTALS), basis=schemas.STRING)
+
 
 class Lakehouse:
     """The tables under one root folder. Without a root, a new one is made in the cluster's shared folder."""
@@ -38,7 +40,7 @@ class Lakehouse:
 
         self.warehouse_facts = self.monthly_table("warehouse/fact_trips", schemas.MONTHLY_FACT, BY_PICKUP)
         self.warehouse_dimension = self.table("warehouse/dim_locations", schemas.DIM_LOCATIONS, LOCATION_KEY)
-        self.monthly_totals = self.monthly_table("warehouse/monthly_totals", MONTHLY_TOTALS)
+        self.monthly_totals = self.monthly_table("warehouse/monthly_totals", _STORED_TOTALS)
 
         self.reports = {
             name: self.table(f"report/{name}", report.schema, report.group_key) for name, report in REPORTS.items()
@@ -52,6 +54,10 @@ class Lakehouse:
         """The table `<layer>/<table>`, with one folder per month."""
         return MonthlyTable(self.spark, f"{self.root}/{name}", schema, order_by)
 
+    def batch_table(self, name: str, schema: StructType) -> BatchTable:
+        """The table `<layer>/<table>`, with one folder per batch of a stream."""
+        return BatchTable(self.spark, f"{self.root}/{name}", schema)
+
     def store(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `<layer>/<table>` by `rows`, and return them as read back."""
         table = self.table(name, rows.schema, order_by)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.months import Months
+from tripmart.months import per_month
 from tripmart.operators.merging import union_all
 from tripmart.operators.reports import REPORTS, WAREHOUSE_ZONE, Report, monthly_totals
 from tripmart.plans import datasets
@@ -25,14 +25,20 @@ def build_report(lake: Lakehouse, name: str, day_zone: str = WAREHOUSE_ZONE) ->
     return lake.reports[name].read()
 
 
-def refresh_reports(lake: Lakehouse, months: Months = None, day_zone: str = WAREHOUSE_ZONE) -> list[Receipt]:
-    """Replace all five report tables, reading the trips of the chosen months only, and those only once.
+def refresh_reports(lake: Lakehouse, day_zone: str = WAREHOUSE_ZONE, *, in_full: bool = False) -> list[Receipt]:
+    """Replace all five report tables, reading the trips of outdated months only, or else of all, and those only once.
 
-    The other months count through the subtotals that an earlier refresh stored. So refresh all months first, and
-    again after a change of `day_zone`. A changed dimension needs no month at all.
+    The other months count through their stored subtotals. Those record the version of the month and the `day_zone`
+    that they were made from, so a change by any load is noticed. A changed dimension needs no month at all.
     """
-    lake.monthly_totals.replace(monthly_totals(lake.warehouse_facts.read(months), day_zone), months)
-    return publish_reports(lake, lake.monthly_totals.read())
+    facts, totals = lake.warehouse_facts, lake.monthly_totals
+    wanted = {month: f"{day_zone} {facts.version(month)}" for month in facts.months()}
+    stored = dict(totals.read().select("month", "basis").distinct().collect()) if totals.exists() else {}
+    outdated = [month for month in {*wanted, *totals.months()} if in_full or stored.get(month) != wanted.get(month)]
+    if outdated:
+        basis = per_month({month: wanted.get(month, "") for month in outdated})
+        totals.replace(monthly_totals(facts.read(outdated), day_zone).withColumn("basis", basis), outdated)
+    return publish_reports(lake, totals.read())
 
 
 def publish_reports(lake: Lakehouse, totals: DataFrame) -> list[Receipt]:
@@ -84,7 +90,7 @@ def materialize_reports(
 ) -> DataFrame:
     """Rebuild all five reports from one scan of the fact table, and return them together."""
     lake = _with_star_schema(spark, data_dir, out_dir)
-    refresh_reports(lake, day_zone=day_zone)
+    refresh_reports(lake, day_zone, in_full=True)
     return read_reports(lake)
 
 
@@ -97,15 +103,15 @@ def refresh_reports_incrementally(
     """
     lake = _with_star_schema(spark, data_dir, out_dir)
     if not lake.monthly_totals.exists():
-        refresh_reports(lake, day_zone=day_zone)
-    corrected = upsert_reissued(lake, read_input(spark, data_dir, "reissued_trips"))
-    refresh_reports(lake, corrected.months, day_zone)
+        refresh_reports(lake, day_zone)
+    upsert_reissued(lake, read_input(spark, data_dir, "reissued_trips"))
+    refresh_reports(lake, day_zone)
     return read_reports(lake)
 
 
 def _with_facts(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lakehouse:
     lake = Lakehouse(spark, out_dir)
-    datasets.seed(lake.warehouse_facts, datasets.facts, data_dir)
+    datasets.seed_facts(lake.warehouse_facts, data_dir)
     return lake
 
 
@@ -113,7 +119,7 @@ def _with_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None) -
     lake = Lakehouse(spark, out_dir)
     run_together(
         spark,
-        lambda: datasets.seed(lake.warehouse_facts, datasets.facts, data_dir),
+        lambda: datasets.seed_facts(lake.warehouse_facts, data_dir),
         lambda: datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir),
     )
     return lake

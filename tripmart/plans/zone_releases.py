@@ -65,18 +65,15 @@ def load_zone_csv_files(lake: Lakehouse, csv_files: DataFrame) -> DataFrame:
 
 
 def load_zone_archives(lake: Lakehouse, archives: DataFrame) -> DataFrame:
-    """Land archives in bronze and decode them into `silver/zone_features`, which is returned.
+    """Land archives in bronze and decode them into `silver/zone_features`, whose features are returned.
 
-    Archives that cannot be used are listed in `audit/rejected_zone_archives` and do not stop the others.
+    An archive that cannot be used does not stop the others. It leaves one row with a `reason` in place of its features,
+    and is listed in `audit/rejected_zone_archives`.
     """
-    with temporary_scratch(lake.spark):
-        decoded = materialize(zone_archives.decode_archives(lake.store("bronze/zone_archives", archives)))
-        features, _ = run_together(
-            lake.spark,
-            lambda: lake.store("silver/zone_features", zone_archives.features_of(decoded)),
-            lambda: lake.store("audit/rejected_zone_archives", zone_archives.rejected_archives(decoded)),
-        )
-    return features
+    landed = lake.store("bronze/zone_archives", archives)
+    decoded = lake.store("silver/zone_features", zone_archives.decode_archives(landed))
+    lake.store("audit/rejected_zone_archives", zone_archives.rejected_archives(decoded))
+    return zone_archives.features_of(decoded)
 
 
 def describe_features(features: DataFrame, *identity: str) -> DataFrame:

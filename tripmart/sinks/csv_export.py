@@ -24,12 +24,19 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, csv_dir: str) -> None:
-    """Write rows to `csv_dir/source=<name>/` by their `source` column, replacing earlier exports of those sources.
+    """Write rows to `csv_dir/source=<name>/` by their `source` column, replacing the whole earlier export.
 
-    Every file starts with the header, and null is an empty field.
+    Every file starts with the header, and null is an empty field. A source that has no rows any more keeps its folder,
+    with nothing but a header. A failed export leaves the earlier one as it was.
     """
+    spark = rows.sparkSession
+    folders = [f"{csv_dir}/{name}" for name in files.names_in(spark, csv_dir) if name.startswith("source=")]
+    earlier = {folder: files.any_file_in(spark, folder) for folder in folders}
     writer = rows.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic")
     writer.partitionBy("source").csv(csv_dir, mode="overwrite")
+    for folder, old_file in earlier.items():
+        if old_file and files.exists(spark, old_file):
+            rows.drop("source").limit(0).write.options(**_FORMAT).csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, csv_dir: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ all tasks have succeeded, so a failed load leaves the old rows readable and a lo
 replaces. The swap is one rename per partition and not a transaction: give each table one writer at a time.
 """
 
+import hashlib
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -47,10 +48,6 @@ class _ParquetTable:
         self.schema = schema.toNullable()
         self.order_by = order_by
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
-        return self.spark.range(0, numPartitions=1).selectExpr(*nulls)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, order and types. A missing column raises an error."""
         selected = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
@@ -83,7 +80,7 @@ class _ParquetTable:
         for folder, old_file in old_files.items():
             got_no_rows = files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder)
             if got_no_rows:
-                self._no_rows().write.parquet(folder, mode="overwrite")
+                _no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
 
     def _receipt(self, row_count: int, folders: Sequence[str], months: Sequence[date] = ()) -> Receipt:
         sizes = {folder: files.size_of(self.spark, folder) for folder in folders}
@@ -105,7 +102,7 @@ class Table(_ParquetTable):
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never loaded."""
-        return self.spark.read.schema(self.schema).parquet(self.folder) if self.exists() else self._no_rows()
+        return read_folder(self.spark, self.folder, self.schema)
 
     def replace(self, rows: DataFrame) -> Receipt:
         """Make `rows` the table's only rows."""
@@ -154,11 +151,15 @@ class MonthlyTable(_ParquetTable):
         stored = [date.fromisoformat(name.removeprefix("month=")) for name in names]
         return stored if among is None else sorted(set(stored) & set(among))
 
+    def version(self, month: date) -> str:
+        """A text that changes with every load into the month, since every write gives its files new names."""
+        return hashlib.sha256("/".join(files.names_in(self.spark, self.folder(month))).encode()).hexdigest()
+
     def read(self, months: Months = None) -> DataFrame:
         """The stored rows of the chosen months. The folders of other months are not even listed."""
         folders = [self.folder(month) for month in self.months(months)]
         if not folders:
-            return self._no_rows()
+            return _no_rows(self.spark, self.schema)
         return self._conform(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders))
 
     def replace(self, rows: DataFrame, months: Months = None, *, clustered: bool = False) -> Receipt:
@@ -166,7 +167,6 @@ class MonthlyTable(_ParquetTable):
 
         Pass `clustered` for rows that come month by month already, such as those of another monthly table.
         """
-        clustered = clustered or (months is not None and len(months) == 1)
         with self._replacing([self.folder(month) for month in self.months(months)]):
             seen = self._write_months(within_months(self._conform(rows), months), "overwrite", clustered)
         changed = self.months(months)
@@ -180,14 +180,20 @@ class MonthlyTable(_ParquetTable):
         return self._receipt(seen["row_count"], [self.folder(month) for month in changed], changed)
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], *, version: str | None = None, nulls_match: bool = False
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        *,
+        version: str | None = None,
+        nulls_match: bool = False,
+        clustered: bool = False,
     ) -> Receipt:
         """Stage the batch, then merge it as `upsert_by_key` does. Without keys, the batch replaces all rows."""
         if not keys:
-            return self.replace(batch)
+            return self.replace(batch, clustered=clustered)
         with files.staging_folder(self.spark, self.path) as folder:
             staged = MonthlyTable(self.spark, f"{folder}/batch", batch.schema)
-            staged.replace(batch)
+            staged.replace(batch, clustered=clustered)
             return self.merge(staged.read(), keys, staged.months(), version=version, nulls_match=nulls_match)
 
     def merge(
@@ -199,23 +205,51 @@ class MonthlyTable(_ParquetTable):
         version: str | None = None,
         nulls_match: bool = False,
     ) -> Receipt:
-        """Upsert the given months of a batch that is stored month by month already, and so needs no staging."""
+        """Upsert the given months of a batch that is stored month by month already, and so needs no staging.
+
+        The rows that stay are written by the tasks that find them, without a further shuffle.
+        """
         if version is None and not self.months(months):
             return self.replace(batch, months, clustered=True)
         with temporary_scratch(self.spark):
             merged = upsert_by_key(self.read(months), batch, keys, version=version, nulls_match=nulls_match)
-            return self.replace(merged, months)
+            return self.replace(merged, months, clustered=True)
 
     def delete(self, unwanted: DataFrame, keys: Sequence[str], months: Months = None) -> Receipt:
         """Rewrite the chosen months without the rows whose key occurs in `unwanted`."""
         with temporary_scratch(self.spark):
-            return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months)
+            return self.replace(delete_matching_keys(self.read(months), unwanted, keys), months, clustered=True)
 
     def _write_months(self, rows: DataFrame, mode: str, clustered: bool) -> dict:
         gathered = rows if clustered else gather_by_month(rows)
         return self._write(gathered, "month", mode, F.expr("collect_set(month) AS months"))
 
 
+class BatchTable(_ParquetTable):
+    """A table with one folder per batch of a stream. A replayed batch overwrites its own folder and no other."""
+
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        return read_folder(self.spark, f"{self.path}/batch={batch_id}" if batch_id else self.path, self.schema)
+
+    def put(self, batch_id: str, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, and return them as read back."""
+        self._conform(rows).write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        return self.read(batch_id)
+
+
+def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under a folder; none if it is absent."""
+    if not files.exists(spark, folder):
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder).selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.range(0, numPartitions=1).selectExpr(*nulls)
+
+
 def gather_by_month(rows: DataFrame) -> DataFrame:
     """Shuffle rows so that a task does not write a small file into every month.
 

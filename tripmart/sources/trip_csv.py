@@ -12,7 +12,6 @@ from tripmart.schemas import OPERATIONAL_TRIP, TRIP_COLUMNS, TRIP_CSV_LINES, col
 _TEXT_FIELDS = ", ".join(f"{name} STRING" for name in TRIP_COLUMNS)
 _FIELD = r'(?:"[^"]*+")*+[^,]*+'
 _WITHOUT_SURPLUS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(TRIP_COLUMNS) - 1}}}"
-_LONG_LINE_BYTES = 1000
 _BAND_BYTES = 64 * 1024 * 1024
 
 
@@ -50,11 +49,8 @@ def with_trip_columns(lines: DataFrame) -> DataFrame:
 
     Surplus fields are ignored. Missing, empty and unreadable ones are null. No range is checked.
     """
-    # Spark's parser fails on a line with very many fields, so long lines lose their surplus fields beforehand.
-    text = F.col("line_text")
-    is_long = F.octet_length(text) > _LONG_LINE_BYTES
-    needed = F.when(is_long, F.regexp_extract(text, _WITHOUT_SURPLUS, 0)).otherwise(text)
-    fields = F.from_csv(needed, F.lit(_TEXT_FIELDS), {"escape": '"'})
+    # Spark's parser fails on a line with very many fields, so lines lose their surplus fields beforehand.
+    fields = F.from_csv(F.regexp_extract("line_text", _WITHOUT_SURPLUS, 0), F.lit(_TEXT_FIELDS), {"escape": '"'})
     return lines.withColumn("_fields", fields).select(*lines.columns, *_typed_fields())
 
 
