@@ -1,6 +1,7 @@
 """Replayed batches, late rows and restarts."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import records, stored_files
-from tests.samples import facts_of, trip
-from tripmart.schemas import RAW_TRIPS
+from tests.comparing import assert_same_rows, records, run_sql, stored_files
+from tests.samples import JANUARY, facts_of, trip
+from tripmart.definitions import sql_for
+from tripmart.jobs import JOBS
+from tripmart.operators.merging import row_digest
+from tripmart.operators.trips import clean_trips
+from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
+from tripmart.schemas import RAW_TRIPS, REISSUED_TRIPS
 from tripmart.sinks.tables import MonthlyTable
 from tripmart.streaming import ingest, queries, spells, totals
 from tripmart.streaming.closed_hours import HourlyCounts
 from tripmart.streaming.runner import read_feed
-from tripmart.workspace import shared_folder
+from tripmart.workspace import run_together, shared_folder
 
 
 @pytest.fixture
@@ -63,41 +69,112 @@ def test_a_crash_between_writing_and_committing_doubles_nothing(lake, deliver, m
     assert records(refunds.select("pickup_location_id", "reversals", "charges")) == [(None, 1, 1)]
 
 
-def test_corrections_may_come_split_out_of_order_and_twice(spark, lake):
-    def apply(batch_no, issue_no, distance):
-        batch = facts_of(spark, trip(trip_distance=distance)).withColumn("issue_no", F.lit(issue_no))
-        ingest.apply_corrections(lake, batch, batch_no)
-        return [distance for (distance,) in records(lake.warehouse_facts.read().select("trip_distance"))]
+def _correct(lake, issue_no, distance, **changes):
+    """Apply one corrected trip, and return the distances that the warehouse then holds."""
+    raw = samples.frame(lake.spark, [trip(trip_distance=distance, issue_no=issue_no, **changes)], REISSUED_TRIPS)
+    ingest.apply_corrections(
+        lake, clean_trips(raw.withColumn("digest", row_digest(raw.schema)), ["issue_no", "digest"])
+    )
+    return [distance for (distance,) in records(lake.warehouse_facts.read().select("trip_distance"))]
+
 
+def test_corrections_may_come_split_out_of_order_and_twice(spark, lake):
     lake.warehouse_facts.replace(facts_of(spark, trip(trip_distance=1.0), trip(minutes=5, trip_distance=9.0)))
-    assert apply(0, issue_no=3, distance=3.0) == [3.0, 9.0]
-    assert apply(1, issue_no=2, distance=2.0) == [3.0, 9.0]
+    assert _correct(lake, issue_no=3, distance=3.0) == [3.0, 9.0]
+    assert _correct(lake, issue_no=2, distance=2.0) == [3.0, 9.0]
     for _ in range(2):
-        assert apply(2, issue_no=3, distance=3.5) == [3.0, 3.5, 9.0]
+        assert _correct(lake, issue_no=3, distance=3.5) == [3.0, 3.5, 9.0]
+
+
+def test_another_load_in_between_does_not_let_a_lower_issue_win(spark, lake):
+    _correct(lake, issue_no=3, distance=3.0)
+    lake.warehouse_facts.upsert(facts_of(spark, trip(minutes=5, trip_distance=9.0)), FACT_KEY)
+    assert _correct(lake, issue_no=2, distance=2.0) == [3.0, 9.0]
+
+
+def test_a_stream_with_a_new_checkpoint_loses_nothing_that_an_earlier_one_wrote(spark, lake, tmp_path):
+    for run, minutes in enumerate((5, 10)):
+        samples.write_parquet(tmp_path / f"inbox/{run}/0.parquet", [trip(minutes=minutes, issue_no=2)], REISSUED_TRIPS)
+        for job in (ingest.upsert_corrections, spells.keep_spells):
+            job(lake, read_feed(spark, str(tmp_path / f"inbox/{run}"), REISSUED_TRIPS)).awaitTermination()
+        Path(lake.root, "progress").rename(tmp_path / f"earlier-progress-{run}")
+    assert records(lake.warehouse_facts.read().select("trip_duration")) == [(5,), (10,)]
+    assert records(spells.read_spells(lake).select("trips")) == [(2,)]
+
+
+def test_files_per_batch_do_not_follow_the_state_partitions(lake, deliver):
+    deliver(ingest.append_facts, *(trip(minutes=minutes) for minutes in range(100)))
+    assert len(stored_files(f"{lake.root}/{ingest.STREAMED_FACTS}")) <= 2
 
 
 def test_a_late_trip_joins_two_spells_once(spark, lake):
     early = [trip(f"2024-01-05 {time}") for time in ("10:00:00", "11:00:00", "11:30:00.000001")]
-    spells.add_to_spells(lake, facts_of(spark, *early), 0)
+    spells.add_to_spells(lake, facts_of(spark, *early), "first")
     assert spells.read_spells(lake).count() == 3
     for _ in range(2):
-        spells.add_to_spells(lake, facts_of(spark, trip("2024-01-05 10:30:00")), 1)
+        spells.add_to_spells(lake, facts_of(spark, trip("2024-01-05 10:30:00")), "second")
         joined, _ = records(spells.read_spells(lake))
         assert joined == (1, datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11), 3, 31.5)
 
 
+def test_a_spell_grows_across_a_month_end_without_rewriting_the_other_month(spark, lake):
+    spells.add_to_spells(lake, facts_of(spark, trip("2024-01-31 23:40")), "first")
+    january = stored_files(spells.spell_table(lake).path)
+    spells.add_to_spells(lake, facts_of(spark, trip("2024-02-01 00:10")), "second")
+    assert january < stored_files(spells.spell_table(lake).path)
+    assert records(spells.read_spells(lake)) == [(1, datetime(2024, 1, 31, 23, 40), datetime(2024, 2, 1, 0, 10), 2, 21)]
+
+
 def test_an_hour_is_published_once_and_later_trips_are_diverted(spark, lake):
     counts = HourlyCounts(lake, grace_seconds=600)
     ten, eleven = datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11)
 
-    def add(batch_no, *times):
-        counts.add(facts_of(spark, *(trip(f"2024-01-05 {time}") for time in times)), batch_no)
+    def add(batch_id, *times):
+        facts = facts_of(spark, *(trip(f"2024-01-05 {time}", minutes=0) for time in times))
+        counts.add(facts.withColumn("sent_second", F.unix_seconds("dropoff_datetime")), batch_id)
 
-    add(0, "10:05", "11:09:59")
+    add("first", "10:05", "11:09:59")
     assert records(counts.closed_hours()) == []
-    add(1, "10:30", "11:10")
+    add("second", "10:30", "11:10")
     for _ in range(2):
-        add(2, "10:45", "11:01")
+        add("third", "10:45", "11:01")
         assert records(counts.closed_hours()) == [(1, ten, 2)]
         assert records(counts.open_hours()) == [(1, eleven, 3)]
         assert records(counts.late_trips().select("pickup_datetime")) == [(datetime(2024, 1, 5, 10, 45),)]
+
+
+@pytest.mark.parametrize("deliveries", [1, 40])
+def test_held_and_slow_trips_are_diverted_however_the_input_is_batched(spark, tmp_path, deliveries):
+    rows = [trip(), trip(store_and_fwd_flag="Y"), trip(minutes=90), trip(pulocationid=None), trip("2024-01-20")]
+    account = queries.stream_closed_zone_hours(
+        spark, samples.write_inputs(tmp_path, raw_trips=rows), deliveries=deliveries
+    )
+    ten = datetime(2024, 1, 5, 10)
+    assert records(account) == [(1, ten, 1, 2, True), (1, datetime(2024, 1, 20), 1, 0, False), (None, ten, 1, 0, True)]
+
+
+def test_every_stream_takes_a_file_that_lands_after_its_first_run(spark, tmp_path):
+    """The later file holds the later half of each table, and copies of some rows of the first."""
+    tables, folder = samples.awkward_tables(), tmp_path / "in put"
+    streamed = {name: tables.pop(name) for name in ("raw_trips", "reissued_trips", "trip_csv_lines")}
+    halves = {name: (rows[::2], rows[1::2] + rows[::6]) for name, rows in streamed.items()}
+    january, later = (
+        [row for row in streamed["raw_trips"] if (row["file_month"] > JANUARY) == side] for side in (False, True)
+    )
+    halves["raw_trips"] = (january, later + january[::3])
+    for name in ("zone_lookup", "zone_shapes"):
+        samples.write_parquet(folder / f"{name}.parquet", tables[name], samples.TABLE_SCHEMAS[name])
+    jobs = [name for name in JOBS if name.startswith("stream_")]
+    corrected = Lakehouse(spark, str(tmp_path / "stream_upsert_reissues"))
+    corrected.warehouse_facts.replace(facts_of(spark, *streamed["raw_trips"]))
+
+    def run(job):
+        return JOBS[job](spark, str(folder), str(tmp_path / job), deliveries=1).toArrow()
+
+    for half in (0, 1):
+        for name, rows in halves.items():
+            samples.write_parquet(folder / f"{name}.parquet/{half}.parquet", rows[half], samples.TABLE_SCHEMAS[name])
+        results = run_together(spark, *(partial(run, job) for job in jobs))
+    assert len(jobs) == 9
+    for job, result in zip(jobs, results):
+        assert_same_rows(result, run_sql(str(folder), sql_for(job)))

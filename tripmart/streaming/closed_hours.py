@@ -1,36 +1,46 @@
 """Hourly pickup counts that are published once, when their hour closes, and never revised.
 
-Spark's own watermark would drop late trips without a trace. This stream keeps its watermark in a table instead, so it
-can divert them to a side table. Each batch reads only what the batch before it wrote and overwrites only its own
-`batch_no=` folders, so a replayed batch changes nothing.
+Spark's own watermark would drop late trips without a trace, and only between batches. This stream judges each trip by
+its own time of arrival and diverts late ones to a side table. Each batch reads only what the batch before it wrote and
+overwrites only its own folders, so a replayed batch changes nothing.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.times import HOUR_SECONDS, epoch_hour, hour_start
+from tripmart.functions.times import DAY_SECONDS, HOUR_SECONDS, epoch_hour, hour_start
+from tripmart.operators.trips import to_facts
 from tripmart.plans.lakehouse import Lakehouse
-from tripmart.schemas import FACT, INT, LONG, TIMESTAMP, schema_of
-from tripmart.streaming.ingest import fact_stream
+from tripmart.schemas import FACT, INT, LONG, STRING, TIMESTAMP, schema_of
+from tripmart.sinks.tables import BatchTable
+from tripmart.streaming.ingest import new_valid_trips
 from tripmart.streaming.runner import for_each_batch, start_stream
-from tripmart.workspace import materialize, run_together
+from tripmart.workspace import literal_rows, materialize, materialize_measured, run_together
 
 ZONE_HOUR = ("pickup_location_id", "hour_start")
 
-_COUNTS = schema_of(pickup_location_id=INT, hour_start=TIMESTAMP, trips=LONG, last_pickup=TIMESTAMP)
-_TABLES = {"closed_hours": _COUNTS, "open_hours": _COUNTS, "late_trips": FACT}
+_COUNTS = schema_of(pickup_location_id=INT, hour_start=TIMESTAMP, trips=LONG)
+_CLOCK = schema_of(step=LONG, batch_id=STRING, second=LONG)
+_TABLES = {"closed_hours": _COUNTS, "open_hours": _COUNTS, "late_trips": FACT, "hour_clock": _CLOCK}
+_BEFORE_ALL = Row(step=0, batch_id="none", second=-(2**62))
+
+
+def sent_second() -> Column:
+    """When a raw trip's cab sends it, in epoch seconds: at the dropoff, or a day later if the cab held the record."""
+    return F.expr(f"unix_seconds(tpep_dropoff_datetime) + if(store_and_fwd_flag = 'Y', {DAY_SECONDS}, 0)")
 
 
 @dataclass(frozen=True)
 class HourlyCounts:
-    """The tables `stream/closed_hours`, `stream/open_hours` and `stream/late_trips`.
+    """The tables `stream/closed_hours`, `stream/open_hours` and `stream/late_trips`. A null zone counts as a zone.
 
-    An hour closes once a pickup at least `grace_seconds` after its end has arrived. Only facts count, so a meter with
-    its clock years ahead closes nothing. The newest pickup is always in an open hour, which is how the open hours
-    carry the watermark.
+    An hour's deadline is `grace_seconds` after its end. A trip that is sent at the deadline or later is late, and the
+    hour closes once the stream's clock, the newest dropoff so far, reaches it. So while trips come in the order of
+    their sending, the split into batches does not matter. A trip that is handed in after its hour has closed is late
+    whenever it was sent. Only facts move the clock, so a meter that is years ahead closes nothing.
     """
 
     lake: Lakehouse
@@ -38,66 +48,57 @@ class HourlyCounts:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the tables current from a stream of raw trips."""
-        return start_stream(self.lake, "hourly_counts", for_each_batch(fact_stream(feed), self.add), every)
-
-    def add(self, facts: DataFrame, batch_no: int) -> None:
-        """Divert the facts of closed hours, count the others, and publish the hours that they close."""
-        arrived = materialize(facts.where("pickup_location_id IS NOT NULL"))
-        pickups = arrived.withColumns(
-            {"hour_start": _pickup_hour(), "trips": F.lit(1), "last_pickup": F.col("pickup_datetime")}
-        )
-        were_open = self._read("open_hours", batch_no - 1) if batch_no else pickups.select(*_COUNTS.names).limit(0)
-
-        was_closed = self._is_closed(were_open)
-        counts = materialize(
-            were_open.unionByName(pickups.where(~was_closed).select(*_COUNTS.names))
-            .groupBy(*ZONE_HOUR)
-            .agg(F.sum("trips").alias("trips"), F.max("last_pickup").alias("last_pickup"))
-        )
-        is_closed = self._is_closed(counts)
+        facts = to_facts(new_valid_trips(feed).withColumn("sent_second", sent_second()), ["sent_second"])
+        return start_stream(self.lake, "hourly_counts", for_each_batch(facts, self.add), every)
+
+    def add(self, facts: DataFrame, batch_id: str) -> None:
+        """Divert the late ones among facts that have a `sent_second`, count the others, and publish closed hours."""
+        last = self._last_step()
+        if last.batch_id == batch_id:
+            return
+        newest_dropoff = F.greatest(F.max(F.unix_seconds("dropoff_datetime")), F.lit(last.second))
+        arrived, clock = materialize_measured(facts.withColumn("hour_start", _pickup_hour()), newest_dropoff)
+        is_late = self._deadline() <= F.greatest("sent_second", F.lit(last.second))
+        in_time = arrived.where(~is_late).select(*ZONE_HOUR, F.lit(1))
+        so_far = self._table("open_hours").read(last.batch_id).union(in_time)
+        counts = materialize(so_far.groupBy(*ZONE_HOUR).agg(F.sum("trips").alias("trips")))
         run_together(
             self.lake.spark,
-            lambda: self._write("late_trips", batch_no, pickups.where(was_closed)),
-            lambda: self._write("closed_hours", batch_no, counts.where(is_closed)),
-            lambda: self._write("open_hours", batch_no, counts.where(~is_closed)),
+            lambda: self._table("late_trips").put(batch_id, arrived.where(is_late)),
+            lambda: self._table("closed_hours").put(batch_id, counts.where(self._deadline() <= clock)),
+            lambda: self._table("open_hours").put(batch_id, counts.where(self._deadline() > clock)),
         )
+        step = literal_rows(self.lake.spark, [(last.step + 1, batch_id, clock)], _CLOCK)
+        self._table("hour_clock").put(batch_id, step)
 
     def closed_hours(self) -> DataFrame:
         """The published counts."""
-        return self._read("closed_hours").select(*ZONE_HOUR, "trips")
+        return self._table("closed_hours").read()
 
     def open_hours(self) -> DataFrame:
         """The counts so far of the hours that have not closed."""
-        snapshots = self._read("open_hours")
-        last_batch = snapshots.select(F.max("batch_no")).scalar()
-        return snapshots.where(F.col("batch_no") == last_batch).select(*ZONE_HOUR, "trips")
+        return self._table("open_hours").read(self._last_step().batch_id)
 
     def late_trips(self) -> DataFrame:
-        """The facts that arrived after their hour had closed."""
-        return self._read("late_trips").select(*FACT.names)
+        """The facts that arrived too late for their hour."""
+        return self._table("late_trips").read()
 
     def account(self) -> DataFrame:
         """Every fact so far, by zone and hour: `trips` that came in time, `late_trips`, and `is_closed`."""
-        closed = self.closed_hours().selectExpr("*", "0 AS late_trips", "true AS is_closed")
-        still_open = self.open_hours().selectExpr("*", "0", "false")
-        late = self.late_trips().select("pickup_location_id", _pickup_hour(), F.lit(0), F.lit(1), F.lit(True))
-        totals = map(F.expr, ["sum(trips) AS trips", "sum(late_trips) AS late_trips", "every(is_closed) AS is_closed"])
-        return closed.union(still_open).union(late).groupBy(*ZONE_HOUR).agg(*totals)
-
-    def _is_closed(self, counts: DataFrame) -> Column:
-        newest = counts.select(F.unix_seconds(F.max("last_pickup"))).first()[0]
-        if newest is None:
-            return F.lit(False)
-        return F.unix_seconds("hour_start") + HOUR_SECONDS + self.grace_seconds <= newest
-
-    def _folder(self, table: str, batch_no: int | None) -> str:
-        return f"{self.lake.root}/stream/{table}" + ("" if batch_no is None else f"/batch_no={batch_no}")
-
-    def _read(self, table: str, batch_no: int | None = None) -> DataFrame:
-        return self.lake.spark.read.schema(_TABLES[table]).parquet(self._folder(table, batch_no))
-
-    def _write(self, table: str, batch_no: int, rows: DataFrame) -> None:
-        rows.select(*_TABLES[table].names).write.parquet(self._folder(table, batch_no), mode="overwrite")
+        counted = self.closed_hours().union(self.open_hours()).withColumn("late_trips", F.lit(0))
+        late = self.late_trips().select("pickup_location_id", _pickup_hour(), F.lit(0), F.lit(1))
+        totals = (F.sum(name).alias(name) for name in ("trips", "late_trips"))
+        is_closed = self._deadline() <= self._last_step().second
+        return counted.union(late).groupBy(*ZONE_HOUR).agg(*totals).withColumn("is_closed", is_closed)
+
+    def _deadline(self) -> Column:
+        return F.unix_seconds("hour_start") + HOUR_SECONDS + self.grace_seconds
+
+    def _last_step(self) -> Row:
+        return self._table("hour_clock").read().orderBy(F.desc("step")).first() or _BEFORE_ALL
+
+    def _table(self, name: str) -> BatchTable:
+        return self.lake.batch_table(f"stream/{name}", _TABLES[name])
 
 
 def _pickup_hour() -> Column:

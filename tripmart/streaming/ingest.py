@@ -1,122 +1,122 @@
 """Streams that load trips: new month files, corrections and CSV lines.
 
 A copy may come any time after its original and no trip may be dropped for being late. So these streams set no
-watermark, and the state store remembers every different row that can become a fact.
+watermark, and the state store remembers a digest of every different row that can become a fact.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schemas
-from tripmart.months import months_in
 from tripmart.operators import trips
-from tripmart.operators.merging import keep_latest
-from tripmart.plans.lakehouse import BY_PICKUP, FACT_KEY, Lakehouse
-from tripmart.sinks.tables import Table
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.merging import keep_latest, row_digest
+from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
+from tripmart.schemas import BINARY, DOUBLE, INT, LONG, STRING, columns_of, schema_of
+from tripmart.sinks.tables import BatchTable, gather_by_month, read_folder
 from tripmart.sources import trip_csv
 from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
 
 STREAMED_FACTS = "stream/fact_trips"
 
-# The warehouse's fact table as the correction stream sees it. Other readers ignore the two further columns.
-TRACKED_FACT = schemas.schema_of(
-    **schemas.columns_of(schemas.MONTHLY_FACT), issue_no=schemas.INT, batch_no=schemas.LONG
-)
-
-FILE_LEDGER = schemas.schema_of(
-    file_path=schemas.STRING,
-    accepted=schemas.BOOLEAN,
-    line_count=schemas.LONG,
-    loaded_rows=schemas.LONG,
-    rows_without_total=schemas.LONG,
-    revenue=schemas.DOUBLE,
-)
+_CORRECTIONS = schema_of(**columns_of(schemas.MONTHLY_FACT), issue_no=INT, digest=BINARY)
+_CSV_TRIPS = schema_of(file_path=STRING, line_no=LONG, **columns_of(schemas.OPERATIONAL_TRIP))
+_FILE_TOTALS = schema_of(file_path=STRING, line_count=LONG, loaded_rows=LONG, rows_without_total=LONG, revenue=DOUBLE)
 
 
 def first_occurrences(feed: DataFrame) -> DataFrame:
-    """The rows of a stream that equal no row before them.
+    """The rows of a stream that equal no row before them, each with its `digest`, which is all that the state keeps.
 
     On a stream, Spark combines nothing before the shuffle, so a flood of copies would all go to one task. Each task
-    therefore thins out its own copies first. The state store compares bytes, so each double gets one spelling for zero
-    and one for NaN.
+    therefore thins out its own copies first, for which only the digests pass through Python.
     """
 
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    @F.pandas_udf("boolean")
+    def is_copy(digests: pd.Series) -> pd.Series:
+        return digests.duplicated()
 
-    doubles = (name for name, kind in feed.dtypes if kind == "double")
-    canonical = feed.withColumns({name: F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in doubles})
-    return canonical.mapInArrow(without_local_copies, feed.schema).dropDuplicates()
+    marked = feed.withColumn("digest", row_digest(feed.schema))
+    return marked.where(~is_copy.asNondeterministic()("digest")).dropDuplicates(["digest"])
 
 
-def fact_stream(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """What `clean_trips` gives for a stream of raw trips. Invalid rows are dropped before they reach the state."""
+def new_valid_trips(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The `first_occurrences` of a stream's valid raw trips, cast. Invalid rows never reach the state."""
     valid = feed.selectExpr("file_month", *carry, *schemas.TRIP_COLUMNS).where(trips.passes(*trips.CHECKED_COLUMNS))
-    return trips.to_facts(trips.cast_trip_columns(first_occurrences(valid)), carry)
+    return trips.cast_trip_columns(first_occurrences(valid))
+
+
+def fact_stream(feed: DataFrame) -> DataFrame:
+    """What `clean_trips` gives for a stream of raw trips."""
+    return trips.to_facts(new_valid_trips(feed))
 
 
-def append_facts(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Clean a stream of raw trips and append the facts, exactly once, to `stream/fact_trips`."""
-    writer = fact_stream(feed).writeStream.format("parquet").partitionBy("month")
+def append_facts(
+    lake: Lakehouse, feed: DataFrame, every: str | None = None, files_per_month: int = 2
+) -> StreamingQuery:
+    """Clean a stream of raw trips and append the facts, exactly once, to `stream/fact_trips`.
+
+    A batch adds at most `files_per_month` files to a month, each written by one task; raise it for large batches.
+    """
+    writer_no = F.pmod(F.xxhash64("digest"), files_per_month)
+    facts = trips.to_facts(new_valid_trips(feed).repartition("file_month", writer_no))
+    writer = facts.writeStream.format("parquet").partitionBy("month")
     return start_stream(lake, "append_facts", writer.option("path", f"{lake.root}/{STREAMED_FACTS}"), every)
 
 
 def read_streamed_facts(lake: Lakehouse) -> DataFrame:
     """The facts of every batch that `append_facts` has committed."""
-    stored = lake.spark.read.schema(schemas.MONTHLY_FACT).parquet(f"{lake.root}/{STREAMED_FACTS}")
-    return stored.select(*schemas.MONTHLY_FACT.names)
+    return read_folder(lake.spark, f"{lake.root}/{STREAMED_FACTS}", schemas.MONTHLY_FACT)
 
 
-def apply_corrections(lake: Lakehouse, batch: DataFrame, batch_no: int) -> None:
+def apply_corrections(lake: Lakehouse, batch: DataFrame) -> None:
     """Merge reissued facts into the warehouse, so that each key has all its rows from its highest issue so far.
 
-    Stored rows remember their issue, so an issue may come split or after a later one. They also remember their batch:
-    a replayed batch first takes its own rows out, and so changes nothing. Rows that any other load wrote count as
-    first issues.
+    Corrections are kept, with their `issue_no`, in `stream/corrections`, which no other load touches. So an issue may
+    come split or after a later one. Only the batch's keys are compared. A row is known by the `digest` of its raw form,
+    so one that comes again, in a replayed batch or under a new checkpoint, changes nothing.
     """
-    table = lake.monthly_table("warehouse/fact_trips", TRACKED_FACT, BY_PICKUP)
-    arrived = materialize(batch.withColumn("batch_no", F.lit(batch_no)))
-    months = months_in(arrived)
-    stored = table.read(months).where(~F.col("batch_no").eqNullSafe(batch_no)).fillna(trips.FIRST_ISSUE, "issue_no")
-    table.replace(keep_latest(stored.unionByName(arrived), FACT_KEY, "issue_no"), months)
+    ledger, arrived = lake.monthly_table("stream/corrections", _CORRECTIONS), materialize(batch)
+    if months := ledger.append(arrived).months:
+        keys = broadcast_if_small(arrived.select(*FACT_KEY).distinct())
+        rivals = materialize(ledger.read(months).join(keys, list(FACT_KEY), "left_semi").distinct())
+        lake.warehouse_facts.merge(gather_by_month(keep_latest(rivals, FACT_KEY, "issue_no")), FACT_KEY, months)
 
 
 def upsert_corrections(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the warehouse's fact table current from a stream of reissued raw trips."""
-    corrections = fact_stream(feed, carry=["issue_no"])
-    writer = for_each_batch(corrections, lambda batch, batch_no: apply_corrections(lake, batch, batch_no))
+    corrections = trips.to_facts(new_valid_trips(feed, ["issue_no"]), ["issue_no", "digest"])
+    writer = for_each_batch(corrections, lambda batch, _: apply_corrections(lake, batch))
     return start_stream(lake, "upsert_corrections", writer, every)
 
 
-def append_csv_rows(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Parse a stream of CSV lines and append the typed rows, exactly once, to `stream/csv_trips`."""
-    writer = trip_csv.parse_trip_lines(feed).writeStream.format("parquet")
-    return start_stream(lake, "append_csv_rows", writer.option("path", f"{lake.root}/stream/csv_trips"), every)
+def csv_trips(lake: Lakehouse) -> BatchTable:
+    """The typed rows of the accepted CSV lines."""
+    return lake.batch_table("stream/csv_trips", _CSV_TRIPS)
 
 
-def file_ledger(lake: Lakehouse) -> Table:
+def read_file_ledger(lake: Lakehouse) -> DataFrame:
     """What each CSV file has delivered so far."""
-    return lake.table("stream/csv_ledger", FILE_LEDGER)
-
-
-def keep_file_ledger(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `file_ledger` current from a stream of CSV lines."""
-    is_loaded = trip_csv.is_loaded()
-    totals = (
-        trip_csv.with_trip_columns(feed)
-        .groupBy("file_path", trip_csv.is_accepted().alias("accepted"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_loaded).alias("loaded_rows"),
-            F.count_if(is_loaded & F.isnull("total_amount")).alias("rows_without_total"),
-            F.coalesce(F.sum(F.when(is_loaded, F.col("total_amount"))), F.lit(0.0)).alias("revenue"),
-        )
-    )
-    writer = for_each_batch(totals, lambda changed, _: file_ledger(lake).upsert(changed, ["file_path"]))
-    return start_stream(lake, "keep_file_ledger", writer.outputMode("update"), every)
+    totals = (F.sum(name).alias(name) for name in _FILE_TOTALS.names[1:])
+    return _file_totals(lake).read().groupBy("file_path", trip_csv.is_accepted().alias("accepted")).agg(*totals)
+
+
+def land_csv_lines(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Parse a stream of CSV lines, each once, into `csv_trips`, and enter each batch in the file ledger."""
+
+    def store(lines: DataFrame, batch_id: str) -> None:
+        rows = csv_trips(lake).put(batch_id, trip_csv.parse_trip_lines(lines))
+        loaded = rows.selectExpr("file_path", "0", "1", "int(total_amount IS NULL)", "ifnull(total_amount, 0F)")
+        entries = lines.selectExpr("file_path", "1", "0", "0", "0F").union(loaded).toDF(*_FILE_TOTALS.names)
+        totals = (F.sum(name).alias(name) for name in _FILE_TOTALS.names[1:])
+        _file_totals(lake).put(batch_id, entries.groupBy("file_path").agg(*totals))
+
+    return start_stream(lake, "land_csv_lines", for_each_batch(feed, store), every)
+
+
+def _file_totals(lake: Lakehouse) -> BatchTable:
+    return lake.batch_table("stream/csv_ledger", _FILE_TOTALS)

@@ -1,97 +1,121 @@
 """The streaming jobs, replayed on the tables of an input folder.
 
-Each table lands in several deliveries, with a stop and a restart between them. Warehouse tables that do not exist yet
-are filled first. To follow a real landing folder instead, pass `read_feed` to the job that a function here replays.
+Each table lands in several `deliveries`, with a stop and a restart between them; no result depends on their number. A
+later run with the same `out_dir` takes only the files that were added since. Warehouse tables that do not exist yet are
+filled first. To follow a real landing folder instead, pass `read_feed` to the job that a function here replays.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.times import DAY_SECONDS, utc_midnight
+from tripmart.functions.times import utc_midnight
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import Lakehouse
 from tripmart.plans.reporting import read_reports
 from tripmart.sources.inputs import read_input
 from tripmart.streaming import ingest, spells, totals
-from tripmart.streaming.closed_hours import HourlyCounts
-from tripmart.streaming.runner import replay
+from tripmart.streaming.closed_hours import HourlyCounts, sent_second
+from tripmart.streaming.runner import DELIVERIES, replay
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Clean trips as they land and append them to a month-partitioned fact table, which is returned."""
     lake = Lakehouse(spark, out_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), ingest.append_facts)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), ingest.append_facts, deliveries)
     return ingest.read_streamed_facts(lake)
 
 
-def stream_upsert_reissues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_reissues(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep the warehouse current while reissues stream in split and out of order, and return its facts."""
     lake = Lakehouse(spark, out_dir)
-    datasets.seed(lake.warehouse_facts, datasets.facts, data_dir)
-    replay(lake, read_input(spark, data_dir, "reissued_trips"), ingest.upsert_corrections)
+    datasets.seed_facts(lake.warehouse_facts, data_dir)
+    replay(lake, read_input(spark, data_dir, "reissued_trips"), ingest.upsert_corrections, deliveries)
     return lake.warehouse_facts.read().drop("month")
 
 
-def stream_csv_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_csv_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Load trip CSV lines as they arrive, and return the ledger of what each file delivered."""
     lake = Lakehouse(spark, out_dir)
-    replay(lake, read_input(spark, data_dir, "trip_csv_lines"), ingest.append_csv_rows, ingest.keep_file_ledger)
-    return ingest.file_ledger(lake).read()
+    replay(lake, read_input(spark, data_dir, "trip_csv_lines"), ingest.land_csv_lines, deliveries)
+    return ingest.read_file_ledger(lake)
 
 
-def stream_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep the five report tables current while raw trips stream in, and return them together."""
     lake = Lakehouse(spark, out_dir)
     datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_reports)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_reports, deliveries)
     return read_reports(lake)
 
 
-def stream_reject_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_reject_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Watch the feed's quality as it arrives: running counts of rule failures per month file and vendor code."""
     lake = Lakehouse(spark, out_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_reject_rates)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_reject_rates, deliveries)
     return totals.reject_rate_table(lake).read()
 
 
-def stream_sliding_borough_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sliding_borough_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep trips and revenue per pickup borough over two-hour windows that slide by the hour."""
     lake = Lakehouse(spark, out_dir)
     datasets.seed(lake.warehouse_dimension, datasets.dimension, data_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_borough_windows)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_borough_windows, deliveries)
     return totals.borough_window_table(lake).read().drop("month")
 
 
-def stream_match_reversals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_match_reversals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Match refund rows with the charges that they cancel as both stream in, whichever comes first."""
     lake = Lakehouse(spark, out_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_refunds)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), totals.keep_refunds, deliveries)
     return totals.refund_table(lake).read().drop("month")
 
 
-def stream_zone_busy_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_zone_busy_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Track spells of continuous demand per zone: runs of pickups without a pause of over half an hour."""
     lake = Lakehouse(spark, out_dir)
-    replay(lake, read_input(spark, data_dir, "raw_trips"), spells.keep_spells)
+    replay(lake, read_input(spark, data_dir, "raw_trips"), spells.keep_spells, deliveries)
     return spells.read_spells(lake)
 
 
 def stream_closed_zone_hours(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grace_seconds: int = 1800
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grace_seconds: int = HourlyCounts.grace_seconds,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Publish each zone's hourly pickups once, when the hour closes, and divert later trips to a side table.
 
-    Records are replayed in the order in which cabs send them: at the dropoff, or a day later if the flag says that the
-    cab held them. Returns, per zone and hour, the trips counted in time, the late ones and whether the hour is closed.
+    A record arrives when its cab sends it: at the dropoff, or a day later if the flag says that the cab held it.
+    Returns, per zone and hour, the trips counted in time, the late ones and whether the hour is closed.
     """
-    raw, lake = read_input(spark, data_dir, "raw_trips"), Lakehouse(spark, out_dir)
+    lake = Lakehouse(spark, out_dir)
 
     def close_hours(lake: Lakehouse, feed: DataFrame) -> StreamingQuery:
         return HourlyCounts(lake, grace_seconds).start(feed)
 
-    span = F.min("file_month"), F.add_months(F.max("file_month"), 1)
-    start, end = map(F.lit, raw.select(*(F.unix_seconds(utc_midnight(day)) for day in span)).first())
-    sent_at = F.expr(f"unix_seconds(tpep_dropoff_datetime) + if(store_and_fwd_flag = 'Y', {DAY_SECONDS}, 0)")
-    replay(lake, raw, close_hours, arrival=(sent_at - start) / (end.cast("long") - start))
-    return HourlyCounts(lake).account()
+    def in_sending_order(raw: DataFrame) -> Column:
+        span = F.min("file_month"), F.add_months(F.max("file_month"), 1)
+        start, end = map(F.lit, raw.select(*(F.unix_seconds(utc_midnight(day)) for day in span)).first())
+        return (sent_second() - start) / (end.cast("long") - start)
+
+    replay(lake, read_input(spark, data_dir, "raw_trips"), close_hours, deliveries, in_sending_order)
+    return HourlyCounts(lake, grace_seconds).account()

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS_PER_SPLIT = 4
+DELIVERIES = 3
 
 _settings_in_use = threading.RLock()
 
@@ -34,12 +34,16 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """A writer that hands each batch and its number to `store`, and leaves no scratch tables behind."""
+def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+    """A writer that hands each batch and its id to `store`, and leaves no scratch tables behind.
+
+    A replayed batch has the same id. Since batch numbers start again with a new checkpoint, it names the stream too.
+    """
+    spark = rows.sparkSession
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        with temporary_scratch(rows.sparkSession):
-            store(batch, batch_no)
+        with temporary_scratch(spark):
+            store(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_no}")
 
     return rows.writeStream.foreachBatch(store_batch)
 
@@ -48,6 +52,7 @@ def start_stream(lake: Lakehouse, name: str, writer: DataStreamWriter, every: st
     """Start a stream from the progress stored under `progress/<name>`.
 
     It polls at the interval `every`, such as "1 minute". Without one, it works off what has landed and then ends.
+    Its state is split into `spark.sql.shuffle.partitions` parts at the first start, and stays so for good.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     defaults = {setting: value for setting, value in _STATE_SETTINGS.items() if not lake.spark.conf.get(setting, None)}
@@ -55,36 +60,52 @@ def start_stream(lake: Lakehouse, name: str, writer: DataStreamWriter, every: st
         return writer.option("checkpointLocation", f"{lake.root}/progress/{name}").start()
 
 
+def _scattered(_: DataFrame) -> Column:
+    """A hash of a row's place in its file, which parts copies and makes many rows late."""
+    return F.xxhash64("_metadata.row_index") / 2.0**64 + 0.5
+
+
 def replay(
     lake: Lakehouse,
     rows: DataFrame,
-    *jobs: Callable[[Lakehouse, DataFrame], StreamingQuery],
-    deliveries: int = 3,
-    arrival: Column | None = None,
+    job: Callable[[Lakehouse, DataFrame], StreamingQuery],
+    deliveries: int = DELIVERIES,
+    arrival: Callable[[DataFrame], Column] = _scattered,
 ) -> None:
-    """Run streaming jobs on a Parquet table, which lands under `landing/` in several deliveries.
+    """Run a streaming job on those files of a Parquet table that no earlier replay gave it.
 
-    The jobs stop after each delivery and restart from their stored progress for the next. A replay that is run again
-    delivers only what is missing. `arrival` places each row between 0 (first) and 1 (last). By default that is a hash
-    of its place in its file, which parts copies and makes many rows late, the same way however the table is split.
+    One pass splits the new files into `deliveries`, which then land one by one under `landing/`. The job stops after
+    each and restarts from its stored progress for the next. `arrival` places each row between 0 (first) and 1 (last).
+    A split counts only once its files are recorded, so a replay may stop at any point and be run again.
     """
-    spark, folder = lake.spark, f"{lake.root}/landing/{jobs[0].__name__}"
-    if arrival is None:
-        arrival = F.xxhash64("_metadata.row_index") / 2.0**64 + 0.5
-    delivery_no = F.least(F.greatest(F.floor(arrival * deliveries), F.lit(0)), F.lit(deliveries - 1))
-    # Every state partition costs a commit per batch, so a small table gets no more of them than it can use.
-    partitions = min(int(spark.conf.get(_PARTITIONS)), _STATE_PARTITIONS_PER_SPLIT * rows.rdd.getNumPartitions())
-    for delivery in range(deliveries):
-        if not files.exists(spark, f"{folder}/{delivery}/_SUCCESS"):
-            rows.where(delivery_no == delivery).write.parquet(f"{folder}/{delivery}", mode="overwrite")
-        with _settings(spark, {_PARTITIONS: str(max(partitions, 1))}):
-            running = [job(lake, read_feed(spark, f"{folder}/*", rows.schema)) for job in jobs]
+    if deliveries < 1:
+        raise ValueError("At least one delivery is needed")
+    spark, folder = lake.spark, f"{lake.root}/landing/{job.__name__}"
+    records = files.names_in(spark, f"{folder}/sources")
+    known = {path for name in records for path in files.read_text(spark, f"{folder}/sources/{name}").splitlines()}
+    if new_files := sorted(set(rows.inputFiles()) - known):
+        records.append(name := f"{len(records):06d}")
+        new = spark.read.schema(rows.schema).parquet(*map(unquote, new_files))
+        delivery = F.least(F.greatest(F.floor(arrival(new) * deliveries), F.lit(0)), F.lit(deliveries - 1))
+        labelled = new.withColumn("delivery", F.format_string("%06d", delivery))
+        labelled.write.parquet(f"{folder}/waiting/{name}", mode="overwrite", partitionBy="delivery")
+        files.write_bytes(spark, f"{folder}/waiting/{name}/_sources", "\n".join(new_files).encode())
+        files.move(spark, f"{folder}/waiting/{name}/_sources", f"{folder}/sources/{name}")
+
+    def work_off() -> None:
+        stream = job(lake, read_feed(spark, f"{folder}/inbox/*", rows.schema))
         try:
-            for stream in running:
-                stream.awaitTermination()
+            stream.awaitTermination()
         finally:
-            for stream in running:
-                stream.stop()
+            stream.stop()
+
+    parts = ((name, part) for name in records for part in files.names_in(spark, f"{folder}/waiting/{name}"))
+    waiting = [(name, part.removeprefix("delivery=")) for name, part in parts if part.startswith("delivery=")]
+    for name, number in waiting:
+        files.move(spark, f"{folder}/waiting/{name}/delivery={number}", f"{folder}/inbox/{name}-{number}")
+        work_off()
+    if not waiting:
+        work_off()
 
 
 @contextmanager

@@ -1,17 +1,19 @@
 """Busy spells: a zone's runs of pickups without a long pause.
 
 Spark's session windows would sort all trips of a busy zone in one task. Here trips are first reduced to one interval
-per zone and half hour, so the work per zone is bounded by the calendar and not by its number of trips.
+per zone and half hour, and spells are kept by month. So a task sorts a few thousand rows per zone and month at most.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.times import SECOND_MICROS, epoch_period
+from tripmart.functions.times import SECOND_MICROS, epoch_period, utc_midnight
+from tripmart.months import months_in
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.plans.lakehouse import Lakehouse
-from tripmart.schemas import DOUBLE, INT, LONG, TIMESTAMP, schema_of
-from tripmart.sinks.tables import Table
+from tripmart.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
+from tripmart.sinks.tables import MonthlyTable
 from tripmart.streaming.ingest import fact_stream
 from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
@@ -25,54 +27,71 @@ def short_spells(facts: DataFrame) -> DataFrame:
     """One spell per zone and period of `LONGEST_PAUSE_SECONDS`, within which no pause can be too long."""
     return (
         facts.where("pickup_location_id IS NOT NULL")
-        .groupBy("pickup_location_id", epoch_period("pickup_datetime", LONGEST_PAUSE_SECONDS))
+        .groupBy("pickup_location_id", "month", epoch_period("pickup_datetime", LONGEST_PAUSE_SECONDS))
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
             F.count("*").alias("trips"),
             F.sum("total_amount").alias("revenue"),
         )
-        .select(*_SPELL)
+        .select(*_SPELL, "month")
     )
 
 
-def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join the spells of a zone that overlap or lie at most `LONGEST_PAUSE_SECONDS` apart."""
-    in_order = Window.partitionBy("pickup_location_id").orderBy("first_pickup")
+def merge_spells(spells: DataFrame, *within: str) -> DataFrame:
+    """Join the spells of a zone, and of the columns `within`, that overlap or lie at most the longest pause apart."""
+    in_order = Window.partitionBy("pickup_location_id", *within).orderBy("first_pickup")
     busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_pickup") - F.unix_micros(busy_until)
     return (
-        spells.withColumn("follows_pause", pause > LONGEST_PAUSE_SECONDS * SECOND_MICROS)
+        spells.withColumn("follows_pause", ~_in_reach(busy_until, F.col("first_pickup")))
         .withColumn("spell_no", F.count_if("follows_pause").over(in_order))
-        .groupBy("pickup_location_id", "spell_no")
+        .groupBy("pickup_location_id", *within, "spell_no")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("trips").alias("trips"),
             F.sum("revenue").alias("revenue"),
         )
-        .select(*_SPELL)
+        .select(*_SPELL, *within)
     )
 
 
 def read_spells(lake: Lakehouse) -> DataFrame:
-    """The spells so far."""
-    return _spell_table(lake).read().select(*_SPELL)
-
-
-def add_to_spells(lake: Lakehouse, facts: DataFrame, batch_no: int) -> None:
-    """Merge new facts into the stored spells. The table records its last batch, so a replayed one changes nothing."""
-    table, new_spells = _spell_table(lake), materialize(short_spells(facts))
-    applied = table.read().select("batch_no").first()
-    if applied is None or applied.batch_no < batch_no:
-        table.replace(merge_spells(read_spells(lake).unionByName(new_spells)).withColumn("batch_no", F.lit(batch_no)))
+    """The spells so far. Those across a month's end are joined here, from at most two pieces per zone and month."""
+    pieces, month = spell_table(lake).read(), F.col("month")
+    at_start = _in_reach(utc_midnight(month), F.col("first_pickup"))
+    at_edge = at_start | _in_reach(F.col("last_pickup"), utc_midnight(F.add_months(month, 1)))
+    return pieces.where(~at_edge).select(*_SPELL).union(merge_spells(pieces.where(at_edge)))
+
+
+def add_to_spells(lake: Lakehouse, facts: DataFrame, batch_id: str) -> None:
+    """Merge new facts into the stored spells that they can reach, rewriting only their own months.
+
+    Each month records its last batch, so a replayed one changes nothing, even if it had published only some months.
+    """
+    table, new = spell_table(lake), materialize(short_spells(facts))
+    touched = months_in(new)
+    months = sorted(set(touched) - set(months_in(table.read(touched).where(F.col("batch_id") == batch_id))))
+    if not months:
+        return
+    place = ["pickup_location_id", "month"]
+    spans = new.groupBy(*place).agg(F.min("first_pickup").alias("new_from"), F.max("last_pickup").alias("new_until"))
+    stored = table.read(months).join(broadcast_if_small(spans), place, "left")
+    reached = _in_reach(F.col("last_pickup"), F.col("new_from")) & _in_reach(F.col("new_until"), F.col("first_pickup"))
+    near, far = (stored.where(reached.eqNullSafe(True) == side).select(*new.columns) for side in (True, False))
+    table.replace(merge_spells(near.union(new), "month").union(far).withColumn("batch_id", F.lit(batch_id)), months)
 
 
 def keep_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `stream/busy_spells` current from a stream of raw trips. A late trip may join two stored spells."""
-    writer = for_each_batch(fact_stream(feed), lambda facts, batch_no: add_to_spells(lake, facts, batch_no))
+    """Keep `spell_table` current from a stream of raw trips. A late trip may join two stored spells."""
+    writer = for_each_batch(fact_stream(feed), lambda facts, batch_id: add_to_spells(lake, facts, batch_id))
     return start_stream(lake, "keep_spells", writer, every)
 
 
-def _spell_table(lake: Lakehouse) -> Table:
-    return lake.table("stream/busy_spells", schema_of(**_SPELL, batch_no=LONG))
+def spell_table(lake: Lakehouse) -> MonthlyTable:
+    """The spells, cut at the ends of months."""
+    return lake.monthly_table("stream/busy_spells", schema_of(**_SPELL, month=DATE, batch_id=STRING))
+
+
+def _in_reach(earlier: Column, later: Column) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) <= LONGEST_PAUSE_SECONDS * SECOND_MICROS

@@ -1,28 +1,13 @@
--- Three deliveries, each covering a third of the files' months by the time at which a record was sent.
 WITH delivered AS (SELECT DISTINCT * FROM raw_trips),
-span AS (
-    SELECT epoch(min(file_month)) AS first_second, epoch(max(file_month) + INTERVAL 1 MONTH) AS end_second
-    FROM raw_trips
-),
 arrivals AS (
     SELECT
-        pickup_location_id, pickup_datetime, date_trunc('hour', pickup_datetime) AS hour_start,
-        floor(epoch(dropoff_datetime)) + if(store_and_fwd_flag = 'Y', 86400, 0) AS sent_at,
-        least(floor((sent_at - first_second) / (end_second - first_second) * 3), 2) AS delivery
-    FROM (${valid_trips}), span
-    WHERE pickup_location_id IS NOT NULL
-),
-watermarks AS (
-    SELECT
-        delivery, max(max(pickup_datetime)) OVER () AS newest_of_all,
-        max(max(pickup_datetime)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            AS newest_before
-    FROM arrivals
-    GROUP BY delivery
+        pickup_location_id, date_trunc('hour', pickup_datetime) AS hour_start,
+        hour_start + INTERVAL 90 MINUTES AS deadline, max(dropoff_datetime) OVER () AS clock,
+        dropoff_datetime + if(store_and_fwd_flag = 'Y', INTERVAL 1 DAY, INTERVAL 0 DAY) AS sent_at
+    FROM (${valid_trips})
 )
 SELECT
-    pickup_location_id, hour_start,
-    count(*) FILTER ((hour_start + INTERVAL 90 MINUTES <= newest_before) IS NOT TRUE) AS trips,
-    count(*) - trips AS late_trips, bool_and(hour_start + INTERVAL 90 MINUTES <= newest_of_all) AS is_closed
-FROM arrivals JOIN watermarks USING (delivery)
+    pickup_location_id, hour_start, count(*) FILTER (sent_at < deadline) AS trips, count(*) - trips AS late_trips,
+    bool_and(deadline <= clock) AS is_closed
+FROM arrivals
 GROUP BY pickup_location_id, hour_start
