@@ -44,16 +44,20 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
+def _data_folder(name: str) -> str:
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), name)
+
+
 @pytest.fixture(scope="session")
 def city_dir() -> str:
     """Seven months of a whole city, about 30,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def busy_city_dir() -> str:
     """The same city with ten times the trips, enough for the rhythm of single zones to show."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

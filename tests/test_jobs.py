@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -18,18 +19,20 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
         return JOBS[name](spark, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
+    pool, running = ThreadPoolExecutor(6), {}
+    for case in cases:
+        # A case whose data is not at hand skips itself, and must not take the others with it.
+        with suppress(pytest.skip.Exception):
+            running[case["name"], case["data"]] = pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["city_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
 def test_job_equals_its_sql(name, data, results, request):
-    assert_same_rows(results[name, data].result(), run_sql(request.getfixturevalue(data), sql_for(name)))
+    expected = run_sql(request.getfixturevalue(data), sql_for(name))
+    assert_same_rows(results[name, data].result(), expected)
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
