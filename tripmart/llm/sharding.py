@@ -1,23 +1,26 @@
 """Shards of nearly equal bytes that keep related documents together, by balanced label propagation in Spark SQL.
 
-Nodes start in even, consecutive stretches. In each round a random half of them may move to the shard that most of their
-resting neighbours are in, so that every move lowers the weight of the cut edges. Quotas admit the moves that gain most
-per byte while no shard leaves the allowed range.
+Equal texts form one node, and nodes that share a telling line are linked. Nodes start evenly spread. In each round a
+random half of them may move to the shard that most of their resting neighbours are in, so that every move lowers the
+weight of the cut edges. Quotas admit the moves that gain most per byte while no shard leaves the allowed range.
 """
 
-from itertools import count
+import heapq
+import json
+from collections.abc import Iterable
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ordering import number_rows, with_running
-from tripmart.workspace import materialize, shuffle_partitions
+from tripmart.workspace import keeping_only_result, materialize, shuffle_partitions
 
 ROW_BYTES = 8
 
-_COPY_WEIGHT = 8
 _TELLING_LINE_BYTES = 60
+_BANDS_PER_TASK = 8
 
 # Wishes are granted in lots, of which there are this many, or one per pair of shards if that is more.
 _LOTS = 1 << 15
@@ -27,62 +30,56 @@ _QUIET_ROUNDS = 2
 def shard_documents(documents: DataFrame, shards: int = 24, slack: float = 0.01) -> DataFrame:
     """`doc_id`, `size`, `text_crc32`, `shard` and `slot`, which counts each shard's rows from 0.
 
-    A row's size is its text's bytes plus `ROW_BYTES`. A shard differs from the mean by at most the share `slack`, or by
-    the largest row if that is more. Equal texts are linked strongly and start side by side. Texts that share a telling
-    line are linked weakly. Balance comes first, so a group of copies that outgrows a shard is cut.
+    A row's size is its text's bytes plus `ROW_BYTES`. No shard exceeds the mean by more than the share `slack`, or by
+    the largest row if that is more. Equal texts stay together, but balance comes first: a group of copies for which no
+    shard has room is cut.
 
-    Every row is placed, repeated rows and null ids too, and a null text is an empty one. Ties go to the higher shard.
-    The result does not depend on how the input is partitioned.
+    Every row is placed, repeated rows and null ids too, and a null text is an empty one. Of equally attractive shards a
+    node takes the highest. The result does not depend on how the input is partitioned.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _TELLING_LINE_BYTES)
-    marks = F.transform(lines, lambda line: F.struct(F.octet_length(line), F.xxhash64(line).alias("hash")))
-    described = documents.select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
-        marks.alias("lines"),
-    ).withColumn("lines", F.array_compact(F.array(F.array_max("lines").hash, F.array_min("lines.hash"))))
-    rows = number_rows(materialize(described), ["text_hash", "doc_id"], "node", first=0)
-
-    texts = rows.groupBy("text_hash", "lines").agg(F.min("node").alias("node"))
-    copies = _stars(rows.select("node", F.col("text_hash").alias("key")), _COPY_WEIGHT)
-    relatives = _stars(texts.select("node", F.explode(F.array_distinct("lines")).alias("key")), 1)
-    placed = partition_graph(rows.drop("text_hash", "lines"), copies.unionByName(relatives), shards, slack)
-    return placed.select("doc_id", "size", "text_crc32", "shard", "slot")
+    return keeping_only_result(documents.sparkSession, lambda: _shard(documents, shards, slack))
 
 
-def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int, slack: float, tolerance: float = 0.05) -> DataFrame:
-    """Add `shard` and `slot` to nodes that have a `size` and are numbered `node` from 0, given edges `(a, b, weight)`.
+def propagate_labels(
+    nodes: DataFrame, edges: DataFrame, shards: int, slack: float, tolerance: float = 0.05
+) -> DataFrame:
+    """Change the `shard` of nodes `(node, size, shard)` so that less weight of the edges `(a, b, weight)` is cut.
 
-    Propagation ends when two rounds in a row each add no more than the share `tolerance` to what was gained so far.
+    No move takes a shard further than the share `slack` from the mean size. Propagation ends when two rounds in a row
+    each add no more than the share `tolerance` to what was gained so far.
     """
-    n_nodes, total = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    band = F.floor(F.col("node") / max(n_nodes, 1) * 8 * shuffle_partitions(nodes.sparkSession))
-    middle = (F.coalesce("size_before", F.lit(0)) + F.col("size") / 2) / max(total, 1)
-    start = F.least(F.floor(middle * shards), F.lit(shards - 1)).cast("int").alias("shard")
-    started = materialize(with_running(nodes, [], "node", band, ["size"]).select(*nodes.columns, start))
-    loads = dict.fromkeys(range(shards), 0) | dict(started.groupBy("shard").sum("size").collect())
-    allowed = (total / shards * (1 - slack), total / shards * (1 + slack))
-
+    loads = dict.fromkeys(range(shards), 0) | dict(nodes.groupBy("shard").sum("size").collect())
+    mean = sum(loads.values()) / shards
     arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
-    state = broadcast_if_small(started.join(arcs.select("node").distinct(), "node").select("node", "size", "shard"))
+    state = broadcast_if_small(nodes.join(arcs.select("node").distinct(), "node").select("node", "size", "shard"))
     gained = quiet = 0
     for number in count():
         wishes = materialize(_wishes(arcs, state, number).withColumn("lot", _lot(shards, number)))
         lots = wishes.groupBy("lot", "shard", "target").agg(F.sum("size").alias("size"), F.sum("gain").alias("gain"))
-        if admitted := admit_lots(lots.collect(), loads, *allowed):
+        if admitted := admit_lots(lots.collect(), loads, mean * (1 - slack), mean * (1 + slack)):
             moves = wishes.where(_is_among(F.col("lot"), [lot.lot for lot in admitted])).select("node", "target")
             state = broadcast_if_small(_moved(state, moves))
         gain = sum(lot.gain for lot in admitted)
         gained, quiet = gained + gain, quiet + 1 if gain <= tolerance * gained else 0
         if quiet == _QUIET_ROUNDS:
-            break
+            return _moved(nodes, state.select("node", F.col("shard").alias("target")))
+
 
-    placed = _moved(started, state.select("node", F.col("shard").alias("target"))).withColumn("rows", F.lit(1))
-    slot = F.coalesce("rows_before", F.lit(0)).alias("slot")
-    return with_running(placed, ["shard"], "node", band, ["rows"]).select(*nodes.columns, "shard", slot)
+def pack_heavy_texts(texts: Iterable[Row], shards: int, capacity: float) -> tuple[list[dict], list[int]]:
+    """Put the largest texts first, each into the emptiest shard, with as many of its copies as fit there.
+
+    Returns the pieces and the load of each shard.
+    """
+    pieces, emptiest = [], [(0, shard) for shard in range(shards)]
+    for text in sorted(texts, key=lambda text: (-text.copies * text.row_size, text.node)):
+        done = 0
+        while done < text.copies:
+            load, shard = emptiest[0]
+            taken = min(text.copies - done, max(1, int((capacity - load) // text.row_size)))
+            pieces.append({"node": text.node, "skipped": done, "taken": taken, "shard": shard})
+            heapq.heapreplace(emptiest, (load + taken * text.row_size, shard))
+            done += taken
+    return pieces, [load for load, _ in sorted(emptiest, key=lambda entry: entry[1])]
 
 
 def admit_lots(lots: list[Row], loads: dict[int, int], least: float, most: float) -> list[Row]:
@@ -102,11 +99,63 @@ def admit_lots(lots: list[Row], loads: dict[int, int], least: float, most: float
         waiting = blocked
 
 
-def _stars(keyed: DataFrame, weight: int) -> DataFrame:
+def _shard(documents: DataFrame, shards: int, slack: float) -> DataFrame:
+    rows = number_rows(materialize(_describe(documents)), ["text_hash", "size", "lines", "doc_id"], "place", first=0)
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    band = F.floor(F.col("node") / max(n_rows, 1) * _BANDS_PER_TASK * shuffle_partitions(rows.sparkSession))
+
+    # A node stands for `copies` consecutive rows, and is named by the place of the first.
+    texts = rows.groupBy("text_hash", F.col("size").alias("row_size"), "lines").agg(
+        F.min("place").alias("node"), F.count("*").alias("copies"), F.sum("size").alias("size")
+    )
+    nodes = materialize(_spread_evenly(materialize(texts), shards, total / shards, slack, band))
+    placed = propagate_labels(nodes, _stars(nodes.select("node", F.explode("lines").alias("key"))), shards, slack)
+
+    slotted = with_running(placed.select("text_hash", "node", "copies", "shard"), ["shard"], "node", band, ["copies"])
+    in_node = F.col("place") - F.col("node")
+    slot = (F.coalesce("copies_before", F.lit(0)) + in_node).alias("slot")
+    matched = rows.join(materialize(slotted), "text_hash").where(in_node.between(0, F.col("copies") - 1))
+    return matched.select("doc_id", "size", "text_crc32", "shard", slot)
+
+
+def _describe(documents: DataFrame) -> DataFrame:
+    """A text's telling `lines` are its longest and the one with the least hash, which near copies tend to share."""
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _TELLING_LINE_BYTES)
+    marks = F.transform(lines, lambda line: F.struct(F.octet_length(line), F.xxhash64(line).alias("hash")))
+    telling = F.array_distinct(F.array_compact(F.array(F.array_max("lines").hash, F.array_min("lines.hash"))))
+    return documents.select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+        marks.alias("lines"),
+    ).withColumn("lines", telling)
+
+
+def _spread_evenly(texts: DataFrame, shards: int, mean: float, slack: float, band: Column) -> DataFrame:
+    """Give each text a first `shard`. The heavy ones are packed, and the others fill what room is left, in hash order.
+
+    A heavy text outweighs the slack of a shard, so fewer than `shards / slack` are ever collected.
+    """
+    is_heavy = F.col("size") > slack * mean
+    pieces, loads = pack_heavy_texts(texts.where(is_heavy).collect(), shards, mean)
+    listed = F.from_json(F.lit(json.dumps(pieces)), "array<struct<node: long, skipped: long, taken: long, shard: int>>")
+    heavy = texts.join(F.broadcast(texts.sparkSession.tvf.inline(listed)), "node").withColumns(
+        {"node": F.expr("node + skipped"), "copies": F.col("taken"), "size": F.expr("taken * row_size")}
+    )
+    rooms = list(accumulate(max(mean - load, 0) for load in loads))
+    middle = (F.coalesce("size_before", F.lit(0)) + F.col("size") / 2) / F.col("size_overall") * rooms[-1]
+    shard = F.size(F.filter(F.array(*map(F.lit, rooms[:-1])), lambda filled: filled <= middle))
+    light = with_running(texts.where(~is_heavy), [], "node", band, ["size"]).withColumn("shard", shard)
+    return heavy.select(*texts.columns, "shard").union(light.select(*texts.columns, "shard"))
+
+
+def _stars(keyed: DataFrame) -> DataFrame:
     """Link the nodes of each `key` with its first one, which takes as many edges as nodes and not their square."""
     hubs = keyed.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("nodes")).where("nodes > 1")
     spokes = keyed.join(broadcast_if_small(hubs), "key").where("node != a")
-    return spokes.select("a", F.col("node").alias("b"), F.lit(weight).alias("weight"))
+    return spokes.select("a", F.col("node").alias("b"), F.lit(1).alias("weight"))
 
 
 def _wishes(arcs: DataFrame, state: DataFrame, number: int) -> DataFrame:
