@@ -4,21 +4,25 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from tripmart.jobs import ALL_JOBS
 from tripmart.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _FOLDERS = {"data_dir": "the input tables", "landing_dir": "the published files", "lake_dir": "the stored tables"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One command per job, with one option per parameter of its function."""
     parser = argparse.ArgumentParser("tripmart", description="A lakehouse for taxi trip records.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in ALL_JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
         _, folder, *options = inspect.signature(job).parameters.values()
         command.add_argument("folder", help=_FOLDERS[folder.name])
@@ -36,9 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = ALL_JOBS) -> None:
     """Run the job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, folder, destination = options.pop("job"), options.pop("folder"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -46,7 +46,7 @@ _MODULES = (
 )
 
 
-def _jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Callable[..., DataFrame]]:
     """The modules' own public functions whose first parameters are `spark` and `folder`."""
     return {
         name: function
@@ -60,7 +60,7 @@ def _jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Callable[.
 
 
 # Jobs on a folder of input tables, on a landing folder of published files, and on the stored tables alone.
-JOBS = _jobs_in(_MODULES, "data_dir")
-FILE_JOBS = _jobs_in([file_loads], "landing_dir")
-LAKE_JOBS = _jobs_in([layers, compaction], "lake_dir")
+JOBS = jobs_in(_MODULES, "data_dir")
+FILE_JOBS = jobs_in([file_loads], "landing_dir")
+LAKE_JOBS = jobs_in([layers, compaction], "lake_dir")
 ALL_JOBS = FILE_JOBS | LAKE_JOBS | JOBS
