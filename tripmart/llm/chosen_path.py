@@ -81,7 +81,7 @@ class Forest:
         return self.least_agreement - _KNIT_ALLOWANCE
 
     def branch(self, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The one or two children that each row of `tokens` goes on to. A node's name decides which tokens it chooses."""
+        """The one or two children that each row of `tokens` goes on to. A node's name decides what it chooses."""
         sure = _scrambled(nodes)
         has_two = sure // SKETCH_TOKENS % self.percent < 100 - self.percent
         rows, choices = np.append(rows, rows[has_two]), np.append(sure, _scrambled(~sure[has_two]))
@@ -119,7 +119,8 @@ def _mixed_nodes(members: DataFrame, forest: Forest) -> DataFrame:
     pivots = members.where("doc_id = pivot").groupBy("node").agg(F.min("sketch").alias("pivot_sketch"))
     places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
     agreement = F.size(F.filter(places, lambda place: token("sketch", place) == token("pivot_sketch", place)))
-    return members.join(broadcast_if_small(pivots), "node").where(agreement < forest.knit_agreement).select("node").distinct()
+    strangers = members.join(broadcast_if_small(pivots), "node").where(agreement < forest.knit_agreement)
+    return strangers.select("node").distinct()
 
 
 def _branch_across_tasks(members: DataFrame, forest: Forest) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.tasks import Columns, map_slices, map_texts, whole_text
 from tripmart.llm.word_classes import Clustering, exchange_clustering
 from tripmart.llm.words import Words, bounds_of, lists_of, owners_of, spaced_words
-from tripmart.workspace import materialize
+from tripmart.workspace import keeping_only_result, materialize
 
 _BUNDLES = 512
 _ENDING_CHARS = 3
@@ -113,9 +113,13 @@ def score_texts(documents: DataFrame, model: ClassModel, keep: Sequence[str] = (
     """The columns `keep`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the model's log10 probability of the text, and `base_score` that of an add-one unigram model. Every row
-    gets a result of its own, whatever its id. A null or empty text is the end token alone. Listed words are scored where
-    the text lies. Only the others are joined with the vocabulary, which keeps frequent words out of that shuffle.
+    gets a result of its own, whatever its id. A null or empty text is the end token alone. Listed words are scored in
+    place. Only the others are joined with the vocabulary, which keeps frequent words out of that shuffle.
     """
+    return keeping_only_result(documents.sparkSession, lambda: _score(documents, model, keep))
+
+
+def _score(documents: DataFrame, model: ClassModel, keep: Sequence[str]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model.lexicon)
     class_of, class_terms, n_texts = model.clustering.class_of, model.class_log_probabilities(), model.n_texts
 

@@ -34,8 +34,8 @@ def find_benchmark_passages(
     """The columns `keep`, and where each text repeats `window` consecutive words of an item (`item_id`, `text`).
 
     `passages` lists the stretches that such windows cover, as word numbers and as code points of the original text,
-    both from 0 and with the end excluded. `n_hit` of the text's `n_words` words lie in them. `item_ids` names the items,
-    as sorted strings. An item of fewer words is one window; give question and answer as two rows of one id.
+    both from 0 and with the end excluded. `n_hit` of the text's `n_words` words lie in them. `item_ids` names the
+    items, as sorted strings. An item of fewer words is one window; give question and answer as two rows of one id.
 
     Every row gets a result of its own, whatever its id. Null or wordless texts and items match nothing. A repeated item
     counts once, and one with a null id marks words without being named. An automaton takes some 400 times the memory of

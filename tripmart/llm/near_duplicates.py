@@ -19,7 +19,7 @@ from tripmart.llm.components import LINKS, connected_components, spanning_links
 from tripmart.llm.shingles import first_shingles, shingle_sets, similar_pairs, sketch
 from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_texts
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.workspace import materialize, spread
+from tripmart.workspace import keeping_only_result, materialize, spread
 
 
 @dataclass(frozen=True)
@@ -41,46 +41,55 @@ def group_near_duplicates(
     A null or wordless text is linked with nothing. Rows that share an id are one document, which has the links of all
     their texts. A row with a null id takes no part: it is kept, with a null component.
     """
-    texts, orderings = id_and_text(documents), forest.root_orderings
+    return keeping_only_result(documents.sparkSession, lambda: _group(id_and_text(documents), forest, width, block))
 
-    def summarize(shingles: np.ndarray) -> tuple:
-        roots = first_shingles(shingles, orderings).view(np.int64)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), roots, sketch(shingles)
 
-    def summarize_all(some: pa.Array) -> Columns:
-        return list(zip(*map(summarize, shingle_sets(some, width))))
+def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """The documents that `group_near_duplicates` keeps, with all their columns. Of rows that share an id, one stays."""
+    grouped = group_near_duplicates(documents, forest).where(F.isnotnull("doc_id"))
+    exceptions = broadcast_if_small(grouped.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    repeated = documents.join(exceptions.where("kept"), "doc_id", "left_semi")
+    one_each = repeated.groupBy("doc_id").agg(F.min(F.struct(*documents.columns)).alias("row")).select("row.*")
+    return documents.join(exceptions, "doc_id", "left_anti").unionByName(one_each).select(*documents.columns)
+
 
-    rows = materialize(map_texts(texts, summarize_all, "n_shingles long, digest binary, roots array<long>, sketch binary"))
+def _group(texts: DataFrame, forest: Forest, width: int, block: Block) -> DataFrame:
+    rows = _summaries(texts, forest, width)
     linkable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = materialize(
-        linkable.groupBy("digest", "roots", "sketch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    )
-    copied = broadcast_if_small(sets.where("last > doc_id").select("digest", F.col("doc_id").alias("other")))
+    holders = F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
+    sets = materialize(linkable.groupBy("digest", "roots", "sketch").agg(*holders))
+    copied = broadcast_if_small(sets.where("last_id > doc_id").select("digest", F.col("doc_id").alias("other")))
     copies = linkable.join(copied, "digest").select(F.col("doc_id").alias("node"), "other")
 
     neighbourhoods = _with_names(connected_components(possible_links(sets, forest))).toDF("doc_id", "neighbourhood")
-    full_sets = map_texts(
-        texts.join(broadcast_if_small(neighbourhoods), "doc_id"),
-        lambda some: [[shingles.tobytes() for shingles in shingle_sets(some, width)]],
-        "shingles binary",
-        keep=["doc_id", "neighbourhood"],
-    ).withColumns({"size": F.octet_length("shingles") / 8, "row": F.monotonically_increasing_id()})
-    confirmed = _confirm(materialize(full_sets.where("size > 0")), forest.percent, block)
+    members = _full_sets(texts.join(broadcast_if_small(neighbourhoods), "doc_id"), width)
+    components = connected_components(_confirm(members, forest.percent, block).unionByName(copies))
 
-    components = connected_components(confirmed.unionByName(copies)).toDF("doc_id", "component")
-    component_id = F.coalesce("component", "doc_id")
-    return rows.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    grouped = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    named = grouped.selectExpr("doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id")
+    return named.withColumn("kept", F.expr("component_id <=> doc_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The documents that `group_near_duplicates` keeps, with all their columns. Of rows that share an id, one stays."""
-    grouped = group_near_duplicates(documents, forest).where(F.isnotnull("doc_id"))
-    exceptions = broadcast_if_small(grouped.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    repeated = documents.join(exceptions.where("kept"), "doc_id", "left_semi")
-    one_each = repeated.groupBy("doc_id").agg(F.min(F.struct(*documents.columns)).alias("row")).select("row.*")
-    return documents.join(exceptions, "doc_id", "left_anti").unionByName(one_each).select(*documents.columns)
+def _summaries(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
+    """The one pass over all texts. It stores a few hundred bytes for each, and not its set."""
+    orderings = forest.root_orderings
+
+    def summarize(shingles: np.ndarray) -> tuple:
+        roots = first_shingles(shingles, orderings).view(np.int64)
+        return len(shingles), xxhash.xxh3_128_digest(shingles), roots, sketch(shingles)
+
+    schema = "n_shingles long, digest binary, roots array<long>, sketch binary"
+    return materialize(map_texts(texts, lambda some: list(zip(*map(summarize, shingle_sets(some, width)))), schema))
+
+
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Store the `shingles` of texts that have a `neighbourhood`, with their `size` and a number for each `row`."""
+
+    def shingle(some: pa.Array) -> Columns:
+        return list(zip(*((shingles.tobytes(), len(shingles)) for shingles in shingle_sets(some, width))))
+
+    sets = map_texts(texts, shingle, "shingles binary, size long", keep=["doc_id", "neighbourhood"])
+    return materialize(sets.where("size > 0").withColumn("row", F.monotonically_increasing_id()))
 
 
 def _confirm(members: DataFrame, percent: int, block: Block) -> DataFrame:
@@ -105,7 +114,8 @@ def _confirm(members: DataFrame, percent: int, block: Block) -> DataFrame:
     stray_counts = _block_counts(strays, block, "stray_blocks")
     visitors = strays.join(stray_counts, "neighbourhood").withColumn("stray_block", _lot("stray_blocks"))
     visitors = visitors.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    hosts = large.join(stray_counts, "neighbourhood").withColumn("stray_block", F.expr("explode(sequence(0, stray_blocks - 1))"))
+    hosts = large.join(stray_counts, "neighbourhood")
+    hosts = hosts.withColumn("stray_block", F.expr("explode(sequence(0, stray_blocks - 1))"))
     return _compare(visitors.unionByName(hosts), ["block", "stray_block"], percent).union(found)
 
 

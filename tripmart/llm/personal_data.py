@@ -8,9 +8,8 @@ The trees need no annotation. They learn from the candidates of the corpus on wh
 see the validators, so they carry what those rules know over to the spans on which the rules are silent.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,10 @@ from tripmart.llm.expressions import let, running
 
 VALIDATED_KINDS = ("email", "ip", "card", "phone")
 
+# The calibrated probability above which a span that no validator vouches for is redacted, by kind. A leaked credential
+# costs more than a needless mark, and a bare number less.
+THRESHOLDS = {"secret": 0.3, "account": 0.5, "address": 0.5, "contact": 0.5, "number": 0.7}
+
 _CONTEXT_CHARS = 32
 
 # Words that announce a credential, a personal number or a harmless number, at the end of the text before a span.
@@ -43,7 +46,7 @@ def _is_address(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    """14 to 19 digits that pass Luhn's test, in which every second digit from the right counts as its double's digits."""
+    """14 to 19 digits that pass Luhn's test, in which every second digit from the right is doubled."""
 
     def weigh(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
@@ -97,10 +100,10 @@ class SpanModel:
     trees: BoostedTrees
     calibration: Calibration
 
-    def accepts(self, candidate: Column, threshold: float) -> Column:
-        """Whether the candidate is personal data with a probability above `threshold`."""
+    def probability(self, candidate: Column) -> Column:
+        """How likely the candidate is personal data."""
         margin = let(_features(candidate), self.trees.margin_column)
-        return self.calibration.log_odds(margin) > math.log(threshold / (1 - threshold))
+        return 1 / (1 + F.exp(-self.calibration.log_odds(margin)))
 
 
 def fit_span_model(documents: DataFrame) -> SpanModel | None:
@@ -118,19 +121,22 @@ def fit_span_model(documents: DataFrame) -> SpanModel | None:
     if not (any(yes for yes, _ in training.values()) and any(no for _, no in training.values())):
         return None
     trees = BoostedTrees.fit(training)
-    return SpanModel(trees, Calibration.fit([(trees.margin(pattern), yes, no) for held, pattern, yes, no in rows if held]))
+    holdout = [(trees.margin(pattern), yes, no) for held, pattern, yes, no in rows if held]
+    return SpanModel(trees, Calibration.fit(holdout))
 
 
-def personal_spans(text: Column, model: SpanModel | None, threshold: float = 0.5) -> Column:
+def personal_spans(text: Column, model: SpanModel | None, thresholds: Mapping[str, float] = THRESHOLDS) -> Column:
     """The `(start, end, kind, validated)` of all personal data in a text, in code points from 0 with the end excluded.
 
-    Validated spans always stay, even where they overlap. The model adds those that it accepts, unless they lie inside
-    another span; without a model there are no additions. Spans are ordered by start, and then as the generators are. A
-    null or empty text has none. The result depends on the text alone, so ids and repeated rows do not matter.
+    Validated spans always stay, even where they overlap. The model adds those whose probability exceeds the threshold
+    of their kind, unless they lie inside another span; without a model there are no additions. Spans are ordered by
+    start, and then as the generators are. A null or empty text has none. The result depends on the text alone, so ids,
+    repeated rows and other columns do not matter, and the matching time is linear in the text's length.
     """
+    threshold_of = F.create_map(*(F.lit(part) for entry in thresholds.items() for part in entry))
 
     def is_personal(span: Column) -> Column:
-        return span.validated | model.accepts(span, threshold) if model else span.validated
+        return span.validated | (model.probability(span) > threshold_of[span.kind]) if model else span.validated
 
     def outermost(spans: Column) -> Column:
         return let(_reach_before(spans), lambda reach: F.filter(spans, lambda s, i: s.validated | (s.end > reach[i])))
@@ -142,7 +148,7 @@ def personal_spans(text: Column, model: SpanModel | None, threshold: float = 0.5
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with `[KIND]` in place of each of its `personal_spans`. Overlapping spans share one mark; null stays null."""
+    """The text with `[KIND]` in place of its `personal_spans`. Overlapping ones share a mark; null stays null."""
 
     def rewrite(own: Column, reach: Column) -> Column:
         def lead_and_mark(span: Column, i: Column) -> Column:
@@ -207,7 +213,8 @@ def _rule_label(span: Column) -> Column:
     """True for a plainly personal candidate, false for a plainly harmless one, and null where the rules are silent."""
     has_letters = span.value.rlike("[A-Za-z]")
     too_short = ~has_letters & (F.length(_digits(span.value)) < 7)
-    harmless = too_short | _is_part_of_word(span) | span.value.rlike(_DATE_OR_DECIMAL) | span.before.rlike(_HARMLESS_CUE)
+    explained = span.value.rlike(_DATE_OR_DECIMAL) | span.before.rlike(_HARMLESS_CUE)
+    harmless = too_short | _is_part_of_word(span) | explained
     announced = span.before.rlike(_SECRET_CUE) | span.before.rlike(_PERSONAL_CUE)
     well_known = span.value.rlike(_LOCAL_NUMBER) | span.value.rlike(_BRACKETED_AT)
     return F.when(span.validated, True).when(harmless, False).when(announced | well_known, True)

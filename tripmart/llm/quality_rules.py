@@ -59,7 +59,7 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_capitals": F.regexp_count("visible", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("visible", F.lit(r"\P{L}")),
     }
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return parts.select(
         "doc_id",
         "stratum",
@@ -154,10 +154,10 @@ def _words_in_repeated_windows(words: Column) -> Column:
     """Sorting brings equal windows together. Their hash comes first only because it compares faster than text."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    windows = F.transform(triples, lambda triple, at: F.struct(F.xxhash64(triple), triple.alias("words"), at.alias("at")))
+    windows = F.transform(triples, lambda own, at: F.struct(F.xxhash64(own), own.alias("words"), at.alias("at")))
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, i: own.words.isin(F.get(ordered, i - 1).words, F.get(ordered, i + 1).words))
+        return F.filter(ordered, lambda own, i: own.words.isin([F.get(ordered, i + step).words for step in (-1, 1)]))
 
     covered = F.transform(let(F.sort_array(windows), repeated), lambda window: F.sequence(window.at, window.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -27,9 +27,9 @@ END_ID = 2
 TOXIC_FROM = 0.5
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the input folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def count_tokens(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
@@ -150,10 +150,10 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model of the folder's labelled documents, but for the fifth that is held out to measure it."""
-    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    labels = read_table(spark, folder, "labels").where(~_in_fold(0, of=5))
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def _in_fold(fold: int, of: int) -> Column:

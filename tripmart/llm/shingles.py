@@ -17,7 +17,7 @@ _CHUNK = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted, different hashes of each text's runs of `width` words. Fewer words are one shingle, and none are none."""
+    """The sorted, different hashes of each text's runs of `width` words. Fewer words, if any, are one shingle."""
     words = spaced_words(texts)
     vocabulary = words.vocabulary.cast(pa.binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))

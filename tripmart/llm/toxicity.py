@@ -18,7 +18,7 @@ from tripmart.llm.block_max import BlockMaxIndex, Vectors
 from tripmart.llm.calibration import Calibration
 from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_slices, map_texts
 from tripmart.llm.words import Words, bounds_of, lists_of, search_terms
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, temporary_scratch
 
 # The G statistic that chance exceeds once in a thousand words.
 _LEAST_SIGNIFICANCE = 10.83
@@ -44,7 +44,8 @@ class MarkerSpace:
         padded = Words(self.markers, np.insert(dimension[words.ids], words.bounds[1:], 0), bounds_of(words.lengths + 1))
         owners, terms, counts = padded.frequencies()
         weights = (1 + np.log(counts)) * self.rarity[terms]
-        return Vectors(terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], bounds_of(np.bincount(owners)))
+        lengths = np.sqrt(np.bincount(owners, weights**2))
+        return Vectors(terms, weights / lengths[owners], bounds_of(np.bincount(owners)))
 
 
 @dataclass(frozen=True)
@@ -67,31 +68,15 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, neighbours: int = 9, max_examples: int = 40_000, max_markers: int = 1000
 ) -> ToxicityModel:
-    """Index the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers, or a hash sample of `max_examples` of them.
+    """Index the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers, or a hash sample of `max_examples`.
 
     An example has at most `max_markers` + 1 weights, so the two limits bound what is collected and broadcast. Null ids
     and labels are ignored. Copies of a text are one example, which is toxic if any of their labels says so. A model
     without examples calls nothing toxic.
     """
-    verdicts = labels.select("doc_id", "toxic").na.drop().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    labelled = id_and_text(documents).join(F.broadcast(sample), "doc_id")
-    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    texts = materialize(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-    space = _choose_markers(texts, max_markers)
-
-    def vectorize(some: pa.Array) -> Columns:
-        vectors = space.vectors(some)
-        return [lists_of(vectors.terms, vectors.bounds), lists_of(vectors.weights, vectors.bounds)]
-
-    examples = materialize(map_texts(texts, vectorize, "terms array<int>, weights array<double>", ["doc_id", "toxic"]))
-    # Examples with the same strongest term go into the same blocks, which makes the blocks' bounds tight.
-    strongest = F.element_at("terms", F.array_position("weights", F.array_max("weights")).cast("int"))
-    order = {"strongest": strongest, "ordinary": F.col("weights")[0], "shuffled": F.xxhash64("doc_id")}
-    table = examples.withColumns(order).toArrow().sort_by([(name, "ascending") for name in order])
-    index = BlockMaxIndex(_as_vectors(table["terms"].combine_chunks(), table["weights"].combine_chunks()), len(space.rarity))
-    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), neighbours)
-    return replace(model, calibration=_calibrate(model, examples))
+    with temporary_scratch(documents.sparkSession):
+        texts = _sample_examples(documents, labels, max_examples)
+        return _index_examples(texts, _choose_markers(texts, max_markers), neighbours)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -120,6 +105,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
     return map_texts(documents, score, schema, keep)
 
 
+def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    verdicts = labels.select("doc_id", "toxic").na.drop().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    labelled = id_and_text(documents).join(F.broadcast(sample), "doc_id")
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return materialize(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+
+
+def _index_examples(texts: DataFrame, space: MarkerSpace, neighbours: int) -> ToxicityModel:
+    def vectorize(some: pa.Array) -> Columns:
+        vectors = space.vectors(some)
+        return [lists_of(vectors.terms, vectors.bounds), lists_of(vectors.weights, vectors.bounds)]
+
+    examples = materialize(map_texts(texts, vectorize, "terms array<int>, weights array<double>", ["doc_id", "toxic"]))
+    # Examples with the same strongest term go into the same blocks, which makes the blocks' bounds tight.
+    strongest = F.element_at("terms", F.array_position("weights", F.array_max("weights")).cast("int"))
+    order = {"strongest": strongest, "ordinary": F.col("weights")[0], "shuffled": F.xxhash64("doc_id")}
+    table = examples.withColumns(order).toArrow().sort_by([(name, "ascending") for name in order])
+    vectors = _as_vectors(table["terms"].combine_chunks(), table["weights"].combine_chunks())
+    index = BlockMaxIndex(vectors, len(space.rarity))
+    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), neighbours)
+    return replace(model, calibration=_calibrate(model, examples))
+
+
 def _choose_markers(examples: DataFrame, max_markers: int) -> MarkerSpace:
     """The words whose presence speaks most surely for a toxic label, by Dunning's G statistic."""
 
@@ -165,8 +174,10 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> Calibration:
             yield [own.margins(found[others], cosines[others]).round(2), batch["toxic"]]
 
     votes = map_batches(examples, vote, "margin double, toxic boolean")
-    return Calibration.fit(sorted(votes.groupBy("margin").agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).collect()))
+    histogram = votes.groupBy("margin").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+    return Calibration.fit(sorted(histogram.collect()))
 
 
 def _as_vectors(terms: pa.ListArray, weights: pa.ListArray) -> Vectors:
-    return Vectors(terms.flatten().to_numpy(), weights.flatten().to_numpy(), bounds_of(terms.value_lengths().to_numpy()))
+    bounds = bounds_of(terms.value_lengths().to_numpy())
+    return Vectors(terms.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)

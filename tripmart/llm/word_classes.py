@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, map_batches
 from tripmart.llm.words import bounds_of, lists_of, owners_of
-from tripmart.workspace import materialize, spread
+from tripmart.workspace import materialize, spread, temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,12 @@ def exchange_clustering(bigrams: DataFrame, n_words: int, n_classes: int, tolera
     # A word's neighbours on the left are told from those on its right by adding `n_words`.
     sides = bigrams.selectExpr(f"stack(2, left, right, right, left + {n_words}) AS (word, other)", "n")
     contexts = spread(sides, "word").groupBy("word").agg(F.collect_list(F.struct("other", "n")).alias("neighbours"))
-    contexts = materialize(contexts.select("word", "neighbours.other", "neighbours.n"))
-
-    best = _with_profiles(contexts, np.append(0, np.arange(n_words - 1) % (n_classes - 1) + 1), n_classes)
-    while (tried := _with_profiles(contexts, best.sweep(), n_classes)).likelihood >= best.likelihood + tolerance:
-        best = tried
+    start = np.append(0, np.arange(n_words - 1) % (n_classes - 1) + 1)
+    with temporary_scratch(bigrams.sparkSession):
+        contexts = materialize(contexts.select("word", "neighbours.other", "neighbours.n"))
+        best = _with_profiles(contexts, start, n_classes)
+        while (tried := _with_profiles(contexts, best.sweep(), n_classes)).likelihood >= best.likelihood + tolerance:
+            best = tried
     return max(best, tried, key=lambda clustering: clustering.likelihood)
 
 
