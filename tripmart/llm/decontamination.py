@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, map_texts
 from tripmart.llm.words import FOLD_ASCII, bounds_of
+from tripmart.operators.merging import union_all
 from tripmart.workspace import materialize
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -29,7 +30,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     window: int = 10,
     keep: Sequence[str] = ("doc_id",),
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 512 << 10,
 ) -> DataFrame:
     """The columns `keep`, and where each text repeats `window` consecutive words of an item (`item_id`, `text`).
 
@@ -41,69 +42,63 @@ def find_benchmark_passages(
     counts once, and one with a null id marks words without being named. An automaton takes some 400 times the memory of
     its items, so a benchmark of more than `automaton_bytes` is dealt over several, with one scan each.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text"))
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text")).distinct()
+    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
     kept = [name for name in keep if name.lower() not in _RESULTS]
-    carried = list(dict.fromkeys([*kept, "text"]))
-    found = documents.select(
-        *carried, F.array().cast("array<string>").alias("item_ids"), F.array().cast(_PASSAGES).alias("passages")
-    )
-    for part in range(parts):
-        automaton = _build_automaton(items.where(F.pmod(F.xxhash64("text"), parts) == part).collect(), window)
-        found = materialize(_scan(found, automaton, carried)) if part < parts - 1 else _scan(found, automaton, kept)
-    passages = _merged("passages") if parts > 1 else F.col("passages")
+
+    def scan(rows: DataFrame, part: int, carried: Sequence[str]) -> DataFrame:
+        matcher = WindowMatcher(items.where(F.pmod(F.xxhash64(*items.columns), n_parts) == part).collect(), window)
+        shared = rows.sparkSession.sparkContext.broadcast(matcher)
+        schema = f"n_words long, item_ids array<string>, passages {_PASSAGES}"
+        return map_texts(rows, lambda texts: shared.value.match_all(texts), schema, carried)
+
+    if n_parts == 1:
+        found = scan(documents, 0, kept)
+    else:
+        named = documents.withColumn("_digest", F.sha2("text", 256))
+        hits = (materialize(scan(named, part, ["_digest"]).where("size(passages) > 0")) for part in range(1, n_parts))
+        found = _with_further_hits(scan(named, 0, [*kept, "_digest"]), union_all(hits))
     n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, passage: n + passage.end_word - passage.first_word)
-    return found.withColumn("passages", passages).withColumn("n_hit", n_hit).select(*kept, *_RESULTS)
-
-
-def _build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """Map each window, with a space on both sides so that only whole words match, to its length and its items."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _normal_words(text.encode())
-        length = min(window, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            owners[_spaced(words[first : first + length]), length].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, length), item_ids in owners.items():
-        automaton.add_word(pattern, (length, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(found: DataFrame, automaton: ahocorasick.Automaton, keep: Sequence[str]) -> DataFrame:
-    """Add one automaton's matches to those found so far."""
-    shared = found.sparkSession.sparkContext.broadcast(automaton)
-
-    def match(texts: pa.Array) -> Columns:
-        return list(zip(*(_match(shared.value, text) for text in texts.cast(pa.binary()).to_pylist())))
-
-    schema = f"n_words long, _item_ids array<string>, _passages {_PASSAGES}"
-    return map_texts(found, match, schema, [*keep, "item_ids", "passages"]).select(
-        *keep,
-        "n_words",
-        F.sort_array(F.array_union("item_ids", "_item_ids")).alias("item_ids"),
-        F.concat("passages", "_passages").alias("passages"),
-    )
-
-
-def _match(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
-    words = _normal_words(text)
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
-    closing_spaces, windows = zip(*matches)
-    ends = np.searchsorted(bounds_of([len(word) + 1 for word in words]), closing_spaces)
-    firsts = ends - [length for length, _ in windows]
-    depth = np.cumsum(np.bincount(firsts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1))
-    stretches = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).tolist()
-    places = [word.span() for word in _WORD.finditer(text.decode())]
-    passages = [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
-    return len(words), list({item_id for _, item_ids in set(windows) for item_id in item_ids}), passages
-
-
-def _merged(passages: str) -> Column:
-    """Join the passages of several automata where they overlap or touch."""
+    return found.withColumn("n_hit", n_hit).select(*kept, *_RESULTS)
+
+
+class WindowMatcher:
+    """The automaton of all windows. Each has a space on both sides, so that only whole words match."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
+        owners = defaultdict(set)
+        for item_id, text in items:
+            words = _normal_words(text.encode())
+            length = min(window, len(words))
+            for first in range(len(words) - length + 1 if words else 0):
+                owners[_spaced(words[first : first + length]), length].add(item_id)
+        self._automaton = ahocorasick.Automaton()
+        for (pattern, length), item_ids in owners.items():
+            self._automaton.add_word(pattern, (length, tuple(item_ids - {None})))
+        self._automaton.make_automaton()
+
+    def match_all(self, texts: pa.Array) -> Columns:
+        """The number of words, the item ids and the passages of each text."""
+        return list(zip(*map(self._match, texts.cast(pa.binary()).to_pylist())))
+
+    def _match(self, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
+        words = _normal_words(text)
+        matches = list(self._automaton.iter(_spaced(words))) if len(self._automaton) else []
+        if not matches:
+            return len(words), [], []
+        closing_spaces, windows = zip(*matches)
+        end_words = np.searchsorted(bounds_of([len(word) + 1 for word in words]), closing_spaces)
+        is_hit = np.zeros(len(words) + 1, bool)
+        for end, (length, _) in zip(end_words, windows):
+            is_hit[end - length : end] = True
+        stretches = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).tolist()
+        places = [word.span() for word in _WORD.finditer(text.decode())]
+        passages = [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
+        return len(words), sorted({item_id for _, item_ids in set(windows) for item_id in item_ids}), passages
+
+
+def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add what the other automata found in the same texts, joining passages where they overlap or touch."""
 
     def add(merged: Column, passage: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
@@ -112,7 +107,13 @@ def _merged(passages: str) -> Column:
         joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
         return F.when(passage.first_word <= last.end_word, joined).otherwise(F.array_append(merged, passage))
 
-    return F.aggregate(F.sort_array(passages), F.array().cast(_PASSAGES), add)
+    def together(name: str) -> Column:
+        return F.sort_array(F.array_union(name, F.coalesce(f"_further_{name}", name)))
+
+    gathered = (F.flatten(F.collect_set(name)).alias(f"_further_{name}") for name in ("item_ids", "passages"))
+    passages = F.aggregate(together("passages"), F.array().cast(_PASSAGES), add)
+    joined = found.join(materialize(hits.groupBy("_digest").agg(*gathered)), "_digest", "left")
+    return joined.withColumns({"item_ids": together("item_ids"), "passages": passages})
 
 
 def _normal_words(text: bytes) -> list[bytes]:

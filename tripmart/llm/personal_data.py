@@ -8,6 +8,7 @@ The trees need no annotation. They learn from the candidates of the corpus on wh
 see the validators, so they carry what those rules know over to the spans on which the rules are silent.
 """
 
+from codecs import BOM_UTF32_BE
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -150,14 +151,23 @@ def personal_spans(text: Column, model: SpanModel | None, thresholds: Mapping[st
 def redact(text: Column, spans: Column) -> Column:
     """The text with `[KIND]` in place of its `personal_spans`. Overlapping ones share a mark; null stays null."""
 
-    def rewrite(own: Column, reach: Column) -> Column:
+    def rewrite(own: Column, reach: Column, wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            characters = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), characters), "UTF-32")
+
         def lead_and_mark(span: Column, i: Column) -> Column:
-            lead = F.substring(text, reach[i] + 1, span.start - reach[i])
-            return F.when(span.start >= reach[i], F.concat(lead, F.lit("["), F.upper(span.kind), F.lit("]")))
+            mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.when(span.start >= reach[i], F.concat(between(reach[i], span.start), mark))
 
         return F.concat(F.array_join(F.transform(own, lead_and_mark), ""), F.substr(text, F.element_at(reach, -1) + 1))
 
-    return let(spans, lambda own: let(_reach_before(own), lambda reach: rewrite(own, reach)))
+    def rewrite_if_any(own: Column) -> Column:
+        # In UTF-8, finding each span would mean counting from the start of the text.
+        known = F.struct(_reach_before(own).alias("reach"), F.encode(text, "UTF-32").alias("wide"))
+        return F.when(F.size(own) > 0, let(known, lambda both: rewrite(own, both.reach, both.wide))).otherwise(text)
+
+    return let(spans, rewrite_if_any)
 
 
 def candidates(text: Column) -> Column:
