@@ -141,7 +141,8 @@ def test_analyses_scan_once_and_neither_pair_trips_nor_gather_them(spark, awkwar
 def test_running_totals_count_their_values_once(spark, awkward_dir, name):
     """Trips are shuffled to remove copies, to count values and to scan them. The other shuffles carry subtotals."""
     plan = final_plan(JOBS[name](spark, awkward_dir))
-    assert plan.count("hashpartitioning(file_month") == 1
+    (reused,) = (line for line in plan.splitlines() if "ReusedExchange" in line)
+    assert "count#" in reused and "file_month" not in reused
     assert plan.count("- Exchange") <= {"route_matrix": 7, "next_pickup_waits": 6}[name]
 
 

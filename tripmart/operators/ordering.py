@@ -1,5 +1,6 @@
 """Sorting, numbering and running totals that never put a whole table, or a whole group, into one task."""
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -7,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tripmart.schemas import INT, LONG, schema_of
-from tripmart.workspace import literal_rows, materialize
+from tripmart.workspace import materialize
 
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -25,20 +25,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     """Put a column in front that counts up from `first`, without gaps, in the given order.
 
     The sorted rows are numbered within their partitions and stored. Each partition's numbers are then shifted by the
-    size of the partitions before it; only that one number per partition is collected and broadcast.
+    size of the partitions before it; only that one number per partition is collected.
     """
     placed = materialize(
         sort_rows(rows, order).withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in parts), initial=first)
-    shifts = literal_rows(
-        rows.sparkSession,
-        [(part, start - lowest_place) for (part, lowest_place, _), start in zip(parts, starts)],
-        schema_of(_part=INT, _shift=LONG),
-    )
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(shifts), "_part").select(number, *rows.columns)
+    shifts = {part: start - lowest_place for (part, lowest_place, _), start in zip(parts, starts)}
+    by_part = F.from_json(F.lit(json.dumps([*map(shifts.get, range(max(shifts, default=0) + 1))])), "array<long>")
+    return placed.select((F.col("_place") + by_part[F.col("_part")]).alias(name), *rows.columns)
 
 
 def with_running(
