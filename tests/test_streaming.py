@@ -15,6 +15,7 @@ from tripmart.definitions import sql_for
 from tripmart.jobs import JOBS
 from tripmart.operators.merging import row_digest
 from tripmart.operators.trips import clean_trips
+from tripmart.plans.corrections import upsert_reissued
 from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
 from tripmart.schemas import RAW_TRIPS, REISSUED_TRIPS
 from tripmart.sinks.tables import MonthlyTable
@@ -92,6 +93,12 @@ def test_another_load_in_between_does_not_let_a_lower_issue_win(spark, lake):
     assert _correct(lake, issue_no=2, distance=2.0) == [3.0, 9.0]
 
 
+def test_a_late_row_does_not_displace_a_higher_issue_that_came_as_a_batch(spark, lake):
+    upsert_reissued(lake, samples.frame(spark, [trip(trip_distance=3.0, issue_no=3)], REISSUED_TRIPS))
+    assert _correct(lake, issue_no=2, distance=2.0) == [3.0]
+    assert _correct(lake, issue_no=4, distance=4.0) == [4.0]
+
+
 def test_a_stream_with_a_new_checkpoint_loses_nothing_that_an_earlier_one_wrote(spark, lake, tmp_path):
     for run, minutes in enumerate((5, 10)):
         samples.write_parquet(tmp_path / f"inbox/{run}/0.parquet", [trip(minutes=minutes, issue_no=2)], REISSUED_TRIPS)

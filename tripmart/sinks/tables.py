@@ -172,10 +172,10 @@ class MonthlyTable(_ParquetTable):
         changed = self.months(months)
         return self._receipt(seen["row_count"], [self.folder(month) for month in changed], changed)
 
-    def append(self, rows: DataFrame, columns: Sequence[str] = ()) -> Receipt:
+    def append(self, rows: DataFrame, columns: Sequence[str] = (), *, clustered: bool = False) -> Receipt:
         """Add rows, filling `month` and the listed columns, or all if none is listed. Stored files stay untouched."""
         listed = self._listed(rows, list(dict.fromkeys([*columns, "month"])) if columns else ())
-        seen = self._write_months(listed, "append", False)
+        seen = self._write_months(listed, "append", clustered)
         changed = sorted(seen["months"])
         return self._receipt(seen["row_count"], [self.folder(month) for month in changed], changed)
 

@@ -15,6 +15,7 @@ from tripmart import schemas
 from tripmart.operators import trips
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.merging import keep_latest, row_digest
+from tripmart.plans.corrections import upserted_issues
 from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
 from tripmart.schemas import BINARY, DOUBLE, INT, LONG, STRING, columns_of, schema_of
 from tripmart.sinks.tables import BatchTable, gather_by_month, read_folder
@@ -76,15 +77,17 @@ def read_streamed_facts(lake: Lakehouse) -> DataFrame:
 def apply_corrections(lake: Lakehouse, batch: DataFrame) -> None:
     """Merge reissued facts into the warehouse, so that each key has all its rows from its highest issue so far.
 
-    Corrections are kept, with their `issue_no`, in `stream/corrections`, which no other load touches. So an issue may
-    come split or after a later one. Only the batch's keys are compared. A row is known by the `digest` of its raw form,
-    so one that comes again, in a replayed batch or under a new checkpoint, changes nothing.
+    Corrections are kept, with their `issue_no`, in `stream/corrections`, which no other load touches, and batch upserts
+    record their issues too. So an issue may come split or after a later one. Only the batch's keys are compared. A row
+    is known by the `digest` of its raw form, so a replayed batch or a new checkpoint changes nothing.
     """
     ledger, arrived = lake.monthly_table("stream/corrections", _CORRECTIONS), materialize(batch)
     if months := ledger.append(arrived).months:
+        known = ledger.read(months).unionByName(upserted_issues(lake).read(months), allowMissingColumns=True)
         keys = broadcast_if_small(arrived.select(*FACT_KEY).distinct())
-        rivals = materialize(ledger.read(months).join(keys, list(FACT_KEY), "left_semi").distinct())
-        lake.warehouse_facts.merge(gather_by_month(keep_latest(rivals, FACT_KEY, "issue_no")), FACT_KEY, months)
+        rivals = materialize(known.join(keys, list(FACT_KEY), "left_semi").distinct())
+        winners = keep_latest(rivals, FACT_KEY, "issue_no").where(F.isnotnull("digest"))
+        lake.warehouse_facts.merge(gather_by_month(winners), FACT_KEY, months)
 
 
 def upsert_corrections(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
