@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, id_and_text, map_groups
-from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
+from tripmart.llm.tokenizing import ID_TYPE, Vocabulary, words_with_gaps
 from tripmart.llm.words import Words, bounds_of, positions_in, search_terms, strings_of
-from tripmart.workspace import spread
+from tripmart.workspace import shuffle_partitions
 
 # BM25's usual constants: how fast repeats of a term stop counting, and how much a document's length matters.
 _SATURATION, _LENGTH_EFFECT = 1.2, 0.75
 
 # The postings of a term that is in this share of the documents are kept as a dense row, which adds up faster.
-_DENSE_SHARE = 1 / 16
+_DENSE_SHARE = 1 / 24
 
 _ROW_BYTES = 256
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -41,10 +41,10 @@ def pack_by_retrieval(
     def pack_shard(rows: pa.Table) -> Columns:
         shard = rows["shard"][0].as_py()
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = rows["text"].combine_chunks()
-        ids, bounds = vocabulary.encode(texts, end_id)
+        words = words_with_gaps(rows["text"].combine_chunks())
+        ids, bounds = vocabulary.encode(words, end_id)
         sizes = np.diff(bounds)
-        pieces = fill_windows(Bm25Index(search_terms(texts)), sizes.tolist(), window)
+        pieces = fill_windows(Bm25Index(words.recut(search_terms)), sizes.tolist(), window)
         document, start, length, sequence, offset = np.array(list(pieces)).T
         packed = np.concatenate([ids[first : first + n] for first, n in zip(bounds[document] + start, length)])
         piece_ids = strings_of(packed, bounds_of(length) * ID_TYPE.itemsize, pa.binary())
@@ -54,8 +54,10 @@ def pack_by_retrieval(
     rows = id_and_text(documents)
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-    sharded = rows.withColumn("shard", F.pmod(dealt_by, size // shard_bytes + 1))
-    return map_groups(spread(sharded, "shard"), ["shard"], pack_shard, _PIECES)
+    n_shards = size // shard_bytes + 1
+    sharded = rows.withColumn("shard", F.pmod(dealt_by, n_shards).cast("int"))
+    in_turn = sharded.repartitionById(min(n_shards, shuffle_partitions(rows.sparkSession)), "shard")
+    return map_groups(in_turn, ["shard"], pack_shard, _PIECES)
 
 
 class Bm25Index:
@@ -69,6 +71,7 @@ class Bm25Index:
         rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
         damping = _SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * words.lengths / (words.lengths.mean() or 1))
         weights = rarity[self._terms] * counts * (_SATURATION + 1) / (counts + damping[documents])
+        weights = weights.astype(np.float32)
 
         is_common = holders > _DENSE_SHARE * self._size
         self._dense_row = np.where(is_common, np.cumsum(is_common) - 1, -1)
@@ -78,7 +81,7 @@ class Bm25Index:
 
         rare = np.flatnonzero(~common)
         by_term = np.sort(self._terms[rare] << 32 | rare) & 0xFFFFFFFF
-        self._posted, self._posted_weights = documents[by_term], weights[by_term]
+        self._posted, self._posted_weights = documents[by_term].astype(np.int32), weights[by_term]
         self._posting_lengths = np.where(is_common, 0, holders)
         self._posting_starts = bounds_of(self._posting_lengths)
 
@@ -87,7 +90,7 @@ class Bm25Index:
         terms = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
         postings = positions_in(self._posting_starts[terms], self._posting_lengths[terms])
         rows = self._dense_row[terms]
-        sparse = np.bincount(self._posted[postings], self._posted_weights[postings], self._size)
+        sparse = np.bincount(self._posted.take(postings), self._posted_weights.take(postings), self._size)
         return sparse + self._dense[rows[rows >= 0]].sum(axis=0)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tripmart.llm.tasks import Columns, map_texts
-from tripmart.llm.tokenizing import Vocabulary, WordMemo
+from tripmart.llm.tokenizing import Vocabulary, WordMemo, words_with_gaps
 from tripmart.llm.words import bounds_of, lists_of
 
 _CACHED_PAIRS = 1 << 18
@@ -39,7 +39,7 @@ def count_prefixes(documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[
     _require_byte_level_bpe(json.loads(vocabulary.definition))
 
     def count(texts: pa.Array) -> Columns:
-        steps, bounds = _step_memo(vocabulary).expand(texts)
+        steps, bounds = _step_memo(vocabulary).expand(words_with_gaps(texts))
         running = bounds_of(steps)
         counts = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
         return [lists_of(counts.astype(np.int32), bounds)]

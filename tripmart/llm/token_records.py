@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripmart import files
 from tripmart.llm.tasks import SLICE_BYTES, Columns, id_and_text, map_batches, run_bounds, text_slices
-from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
+from tripmart.llm.tokenizing import ID_TYPE, Vocabulary, words_with_gaps
 from tripmart.llm.words import bounds_of
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.workspace import shuffle_partitions
@@ -68,7 +68,7 @@ def write_records(
         unfinished = f"{os.path.dirname(path)}/_unfinished-{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as stream:
             for rows in chain([first], slices):
-                ids, bounds = vocabulary.encode(rows["text"], end_id)
+                ids, bounds = vocabulary.encode(words_with_gaps(rows["text"]), end_id)
                 sequences = np.split(ids.astype(f"<u{width}"), bounds[1:-1])
                 records = [frame(*document) for document in zip(rows["doc_id"].to_pylist(), sequences)]
                 offsets = stream.tell() + bounds_of([len(record) for record in records])

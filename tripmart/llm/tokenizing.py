@@ -46,8 +46,8 @@ class Vocabulary:
         vocabulary = cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
         tokenizer = vocabulary.tokenizer()
         probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        whole = tokenizer.encode(probe, add_special_tokens=False).ids
-        if not tokenizer.pre_tokenizer or vocabulary.encode(pa.array([probe]), 0)[0].tolist() != [*whole, 0]:
+        whole, words = tokenizer.encode(probe, add_special_tokens=False).ids, words_with_gaps(pa.array([probe]))
+        if not tokenizer.pre_tokenizer or vocabulary.encode(words, 0)[0].tolist() != [*whole, 0]:
             raise ValueError(f"{name} is not a byte-level tokenizer whose tokens stay within words")
         return vocabulary
 
@@ -61,9 +61,9 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and the bounds of each text in them."""
-        ids, bounds = _id_memo(self).expand(texts)
+    def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """From texts' `words_with_gaps`: the ids of all, each followed by `end_id`, and each text's bounds in them."""
+        ids, bounds = _id_memo(self).expand(words)
         return np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), bounds + np.arange(len(bounds))
 
 
@@ -75,9 +75,8 @@ class WordMemo:
         self._words, self._uses = pa.array([], pa.string()), np.zeros(0, np.int32)
         self._lists = compute(self._words)
 
-    def expand(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def expand(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all words of all texts, joined, and the bounds of each text in them."""
-        words = words_with_gaps(texts)
         places = self._places_of(words.vocabulary)
         lists = self._lists.take(places).take(words.ids)
         while len(self._words) and self._words.nbytes + self._lists.nbytes > self._limit_bytes:

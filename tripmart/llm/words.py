@@ -1,5 +1,6 @@
 """Cutting an Arrow array of texts into words, without making a Python object per word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,12 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def recut(self, cut: Callable[[pa.Array], "Words"]) -> "Words":
+        """Cut the words further. That needs a look at each different word only once."""
+        parts = cut(self.vocabulary)
+        lists = lists_of(parts.ids, parts.bounds).take(self.ids)
+        return Words(parts.vocabulary, lists.values.to_numpy(), lists.offsets.to_numpy()[self.bounds])
+
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word id and count of each different word of each text, ordered by text and id."""
         pairs = np.sort(owners_of(self.bounds) << 32 | self.ids)
@@ -61,7 +68,8 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def strings_of(data: bytes | np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     """The reverse of `utf8_of`: cut bytes at the given bounds without copying them."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 def lists_of(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
