@@ -93,6 +93,8 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    # Workers outlive their tasks, and Arrow's allocator would otherwise hold on to its largest working set.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
