@@ -5,8 +5,10 @@
 3. Within a neighbourhood, links are confirmed on the full sets. A set travels once, not once per pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_texts
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.workspace import keeping_only_result, materialize, spread
 
+_TILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class Block:
@@ -133,18 +137,19 @@ def _compare(members: DataFrame, tile: Sequence[str], percent: int) -> DataFrame
     """Confirm the links among the members that agree in their neighbourhood and in the columns `tile`."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield np.concatenate([_link_similar(own.values, percent) for own in batch["members"]], axis=1)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        links = (_link_similar(own, percent) for _, own in groupby(rows, itemgetter(0)))
+        while some := list(islice(links, _TILES_PER_BATCH)):
+            yield np.concatenate(some, axis=1)
 
-    tiles = spread(members, "neighbourhood", *tile).groupBy("neighbourhood", *tile)
-    gathered = tiles.agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select("members")
-    return materialize(map_batches(gathered, confirm, LINKS))
+    tiled = members.select(F.xxhash64("neighbourhood", *tile).alias("tile"), "doc_id", "shingles")
+    return materialize(map_batches(spread(tiled, "tile").sortWithinPartitions("tile"), confirm, LINKS))
 
 
-def _link_similar(members: pa.StructArray, percent: int) -> list[np.ndarray]:
-    doc_ids, sets = members.flatten()
-    firsts, seconds = similar_pairs([np.frombuffer(shingles, np.uint64) for shingles in sets.to_pylist()], percent)
-    return spanning_links(doc_ids.to_numpy()[firsts], doc_ids.to_numpy()[seconds])
+def _link_similar(tile: Iterable[tuple[int, int, bytes]], percent: int) -> list[np.ndarray]:
+    _, doc_ids, sets = zip(*tile)
+    pairs = similar_pairs([np.frombuffer(shingles, np.uint64) for shingles in sets], percent)
+    return spanning_links(*np.take(doc_ids, pairs))
 
 
 def _with_names(components: DataFrame) -> DataFrame:
