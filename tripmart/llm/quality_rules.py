@@ -6,6 +6,7 @@ test. Testing in a fixed order needs no correction, and Bonferroni's covers the
 """
 
 import math
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,16 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(_VISIBLE)),
         }
     ).withColumn("visible", F.array_join("words", ""))
+    parts = parts.withColumn("unusual", F.regexp_replace("visible", r"\p{Ll}+", ""))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length("visible"),
-        "n_symbols": F.regexp_count("visible", F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_windows(F.col("words")),
+        "n_repeat_words": let(F.col("words"), _words_in_repeated_windows),
         "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count("visible", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("visible", F.lit(r"\P{L}")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"\P{L}")),
     }
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return parts.select(
@@ -151,13 +153,30 @@ def _share(rule: str) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together. Their hash comes first only because it compares faster than text."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    windows = F.transform(triples, lambda own, at: F.struct(F.xxhash64(own), own.alias("words"), at.alias("at")))
+    """Sorting brings equal windows together: first as cheap numbers of hash and position, then the suspects as text."""
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, i: own.words.isin([F.get(ordered, i + step).words for step in (-1, 1)]))
+    def window_at(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    covered = F.transform(let(F.sort_array(windows), repeated), lambda window: F.sequence(window.at, window.at + 2))
+    def numbered(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window_at(start)).cast("long"), 32) + start
+
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), numbered)
+    suspects = _with_equals(numbers, lambda number: F.shiftright(number, 32))
+    starts = F.transform(suspects, lambda number: number.bitwiseAND(0xFFFFFFFF).cast("int"))
+    windows = F.transform(starts, lambda at: F.struct(F.struct(*window_at(at)).alias("words"), at.alias("start")))
+    repeated = _with_equals(windows, lambda window: window.words)
+    covered = F.transform(repeated, lambda window: F.array(*(window.start + step for step in range(3))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key`, which must lead their sort order, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_equal(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_equal)
+
+    return let(F.sort_array(items), beside_an_equal)
