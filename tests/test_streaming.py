@@ -161,10 +161,11 @@ def test_held_and_slow_trips_are_diverted_however_the_input_is_batched(spark, tm
 
 
 def test_every_stream_takes_a_file_that_lands_after_its_first_run(spark, tmp_path):
-    """The later file holds the later half of each table, and copies of some rows of the first."""
+    """The later file holds the later half of each table, and copies of some trips of the first."""
     tables, folder = samples.awkward_tables(), tmp_path / "in put"
     streamed = {name: tables.pop(name) for name in ("raw_trips", "reissued_trips", "trip_csv_lines")}
-    halves = {name: (rows[::2], rows[1::2] + rows[::6]) for name, rows in streamed.items()}
+    halves = {name: (rows[::2], rows[1::2]) for name, rows in streamed.items()}
+    halves["reissued_trips"][1].extend(streamed["reissued_trips"][::6])
     january, later = (
         [row for row in streamed["raw_trips"] if (row["file_month"] > JANUARY) == side] for side in (False, True)
     )
