@@ -1,7 +1,8 @@
 """Near-duplicate groups, against comparing all pairs."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tests.llm.texts import odd_rows, prose, table
 from tripmart.llm import queries
 from tripmart.llm.chosen_path import Forest
+from tripmart.llm.circles import find_circles
 from tripmart.llm.components import connected_components, spanning_links
 from tripmart.llm.near_duplicates import Block, drop_near_duplicates, group_near_duplicates
 from tripmart.llm.shingles import shingle_sets, sketch
@@ -37,6 +39,24 @@ def _edited(text, edits, chance):
     return " ".join(words)
 
 
+def _revisions(count):
+    """A chain of texts, in which only neighbours are similar."""
+    words = prose(3, 200 + 12 * count).split()
+    return [" ".join(words[12 * number :][:200]) for number in range(count)]
+
+
+def _circles(spark, sets, percent):
+    columns = {
+        "row": range(len(sets)),
+        "size": [len(own) for own in sets],
+        "shingles": [np.array(sorted(own), np.uint64).tobytes() for own in sets],
+    }
+    circles = defaultdict(set)
+    for row, circle in find_circles(spark.createDataFrame(pa.table(columns)), percent).collect():
+        circles[circle].add(row)
+    return list(circles.values())
+
+
 def test_odd_rows_chains_and_pairs_right_at_the_threshold(spark):
     words, long = prose(1, 104).split(), prose(2, 900).split()
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:]), "ONE", "Twice\n", "été", "ÉTÉ"]
@@ -47,17 +67,38 @@ def test_odd_rows_chains_and_pairs_right_at_the_threshold(spark):
     assert {row.doc_id: row.component_id for row in grouped if row.doc_id in (101, 102)} == {101: 100, 102: 102}
 
 
-def test_groups_that_outgrow_a_leaf_and_a_block_lose_no_link(spark):
+@pytest.mark.parametrize("crowd", [0, math.inf])
+def test_groups_that_outgrow_a_leaf_and_a_block_lose_no_link(spark, crowd):
     chance = random.Random(0)
     near_copies = [_edited(prose(1, 150), chance.choice([0, 1, 1, 2, 3]), chance) for _ in range(300)]
     templated = [f"{prose(2, 100)} {prose(100 + seed, 25)}" for seed in range(120)]
     texts = [*near_copies, *templated, *(_edited(text, 1, chance) for text in templated[:20] + near_copies[:40])]
+    texts += _revisions(150)
     chance.shuffle(texts)
     forest = Forest(percent=85, leaf_size=12, task_size=64)
-    grouped = group_near_duplicates(table(spark, enumerate(texts)), forest, block=Block(sets=40))
+    grouped = group_near_duplicates(table(spark, enumerate(texts)), forest, block=Block(sets=40, crowd=crowd))
     assert Counter(map(tuple, grouped.collect())) == _expected(list(enumerate(texts)), 85)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_every_similar_pair_shares_a_circle(spark, percent):
+    chance = random.Random(percent)
+    sets = [{number // 6 * 15 + at for at in chance.sample(range(20), chance.randint(12, 20))} for number in range(600)]
+    together = {pair for circle in _circles(spark, sets, percent) for pair in combinations(sorted(circle), 2)}
+    margins = {
+        (a, b): 100 * len(own & other) - percent * len(own | other)
+        for (a, own), (b, other) in combinations(enumerate(sets), 2)
+    }
+    assert 0 in margins.values()
+    assert {pair for pair, margin in margins.items() if margin >= 0} <= together
+
+
+def test_templated_pages_and_revisions_make_only_small_circles(spark):
+    templated = [f"{prose(2, 200)} {prose(100 + seed, 25)}" for seed in range(300)]
+    texts = [*templated, *(f"{text} more" for text in templated), *_revisions(300)]
+    assert max(map(len, _circles(spark, list(shingle_sets(pa.array(texts), 5)), 85))) <= 40
+
+
 def test_dropping_keeps_one_row_of_each_group_and_all_wordless_ones(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), (5, "c")]
     kept = drop_near_duplicates(table(spark, rows, ["kept", "count"]))

@@ -3,10 +3,12 @@
 1. Documents with equal sets collapse into the one with the smallest id.
 2. Chosen-path trees on MinHash sketches gather the rest into neighbourhoods, which contain the true groups.
 3. Within a neighbourhood, links are confirmed on the full sets. A set travels once, not once per pair.
+4. A large neighbourhood that turns out not to be one group is split by its rare shingles, and its parts are confirmed.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.chosen_path import Forest, possible_links
+from tripmart.llm.circles import find_circles
 from tripmart.llm.components import LINKS, connected_components, spanning_links
 from tripmart.llm.shingles import first_shingles, shingle_sets, similar_pairs, sketch
 from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_texts
@@ -28,10 +31,14 @@ _TILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class Block:
-    """About how many sets, and how many shingles, make a block. A task compares at most two blocks at a time."""
+    """About how many sets, and how many shingles, make a block. A task compares at most two blocks at a time.
+
+    A neighbourhood is split if more than `crowd` blocks lie outside its largest group. Sizes change only the plan.
+    """
 
     sets: int = 512
     shingles: int = 1 << 20
+    crowd: float = 4
 
 
 def group_near_duplicates(
@@ -100,7 +107,8 @@ def _confirm(members: DataFrame, percent: int, block: Block) -> DataFrame:
     """Links that connect the members of each neighbourhood exactly as all their similar pairs would.
 
     Every block is first compared with its neighbourhood's first one. In a large group of near copies that connects
-    nearly all members, and two members of that core need no comparing. Only the strays then meet all blocks.
+    nearly all members, and two members of that core need no comparing. A few strays then meet all blocks. For a crowd
+    of them that would be quadratic, so its circles take the neighbourhood's place.
     """
     dealt = members.join(_block_counts(members, block, "blocks"), "neighbourhood").withColumn("block", _lot("blocks"))
     partners = F.when(F.expr("block = 0 AND blocks > 1"), F.expr("sequence(1, blocks - 1)")).otherwise(F.array("block"))
@@ -114,13 +122,32 @@ def _confirm(members: DataFrame, percent: int, block: Block) -> DataFrame:
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     sizes = placed.groupBy("neighbourhood", "component").count()
     cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component")).component.alias("component"))
-    strays = placed.join(broadcast_if_small(cores), "component", "left_anti").drop("component")
+    strays = placed.join(broadcast_if_small(cores), cores.columns, "left_anti").drop("component")
     stray_counts = _block_counts(strays, block, "stray_blocks")
+    is_crowd = F.col("stray_blocks") > block.crowd
+    links = _meet_all_blocks(strays, large, stray_counts.where(~is_crowd), percent).union(found)
+    if stray_counts.where(is_crowd).isEmpty():
+        return links
+    circles = _open_circles(placed.join(stray_counts.where(is_crowd), "neighbourhood", "left_semi"), percent)
+    return links.union(_confirm(circles, percent, replace(block, crowd=math.inf)))
+
+
+def _open_circles(crowds: DataFrame, percent: int) -> DataFrame:
+    """The members again, with each circle as a neighbourhood, unless all of it is known to lie in one `component`."""
+    seats = materialize(find_circles(crowds, percent).join(crowds.select("row", "component"), "row"))
+    is_open = (F.min("component") < F.max("component")).alias("is_open")
+    circles = broadcast_if_small(seats.groupBy("circle").agg(is_open).where("is_open"))
+    taken = broadcast_if_small(seats.join(circles, "circle").select("row", F.col("circle").alias("neighbourhood")))
+    return crowds.select("row", "doc_id", "shingles", "size").join(taken, "row")
+
+
+def _meet_all_blocks(strays: DataFrame, members: DataFrame, stray_counts: DataFrame, percent: int) -> DataFrame:
+    """Compare each block of strays with each block of members, in the neighbourhoods that `stray_counts` lists."""
     visitors = strays.join(stray_counts, "neighbourhood").withColumn("stray_block", _lot("stray_blocks"))
     visitors = visitors.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    hosts = large.join(stray_counts, "neighbourhood")
+    hosts = members.join(stray_counts, "neighbourhood")
     hosts = hosts.withColumn("stray_block", F.expr("explode(sequence(0, stray_blocks - 1))"))
-    return _compare(visitors.unionByName(hosts), ["block", "stray_block"], percent).union(found)
+    return _compare(visitors.unionByName(hosts), ["block", "stray_block"], percent)
 
 
 def _block_counts(members: DataFrame, block: Block, name: str) -> DataFrame:
