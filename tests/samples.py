@@ -157,10 +157,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         early_trips=_loose_trips(draw),
         source_trips=[row | dict(trip_id=number**5 - 40) for number, row in enumerate(operational)],
         trip_csv_lines=_csv_lines(),
+        trip_feed=_messages(draw, raw),
         **_awkward_zones(),
     )
 
 
+def _messages(draw: random.Random, trips: list[dict]) -> list[dict]:
+    def received_at(row: dict) -> datetime:
+        sent = row["tpep_dropoff_datetime"] or datetime(2024, 1, 1)
+        return sent + timedelta(seconds=draw.choice([-600, 0, 0, 0.5, 1500, 3000, 3600, 86400, 10**6]))
+
+    return [row | dict(message_id=2**33 - number, received_at=received_at(row)) for number, row in enumerate(trips)]
+
+
 def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
     moments = ["2023-11-20 17:00", "2024-01-01", "2024-01-08", "2024-01-29", "2024-02-01", "2024-02-05", "2024-03-01"]
     moments += ["2024-03-10 02:30", "2024-03-11 02:00", "2024-04-01", "2024-04-16 17:00", "2024-04-30 23:50"]

@@ -10,7 +10,7 @@ from tripmart.operators.trips import clean_trips
 from tripmart.operators.zones import clean_zone_geometry, clean_zones, locate_zones
 from tripmart.plans import datasets
 from tripmart.plans.lakehouse import Lakehouse
-from tripmart.quality import comparisons, deliveries, facts, zones
+from tripmart.quality import comparisons, deliveries, facts, feed, zones
 from tripmart.schemas import TRIP_TIMES
 from tripmart.sources.inputs import read_input
 
@@ -102,3 +102,13 @@ def zone_join_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts' location ids checked against the dimension: which trips a zone report loses or counts twice."""
     return zones.id_coverage(datasets.facts(spark, data_dir), datasets.dimension(spark, data_dir))
+
+
+def feed_lateness_by_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of the live feed would miss their hour's close under each grace period, per vendor."""
+    return feed.lateness_by_grace(read_input(spark, data_dir, "trip_feed"))
+
+
+def feed_silences(spark: SparkSession, data_dir: str, *, least_seconds: int = 3600) -> DataFrame:
+    """The stretches in which the live feed heard nothing from a vendor."""
+    return feed.silences(read_input(spark, data_dir, "trip_feed"), least_seconds)

@@ -63,6 +63,7 @@ RAW_TRIPS = schema_of(file_month=DATE, **_TRIP)
 REISSUED_TRIPS = schema_of(file_month=DATE, issue_no=INT, **_TRIP)
 BRONZE_TRIPS = schema_of(month=DATE, **_TRIP)
 SOURCE_TRIPS = schema_of(trip_id=LONG, **columns_of(OPERATIONAL_TRIP))
+TRIP_FEED = schema_of(message_id=LONG, received_at=TIMESTAMP, **columns_of(RAW_TRIPS))
 TRIP_CSV_LINES = schema_of(file_path=STRING, line_no=LONG, line_text=STRING)
 
 RINGS = T.ArrayType(T.ArrayType(schema_of(x=DOUBLE, y=DOUBLE)))

@@ -11,6 +11,7 @@ INPUT_SCHEMAS = {
     "raw_trips": schemas.RAW_TRIPS,
     "reissued_trips": schemas.REISSUED_TRIPS,
     "source_trips": schemas.SOURCE_TRIPS,
+    "trip_feed": schemas.TRIP_FEED,
     "trip_csv_lines": schemas.TRIP_CSV_LINES,
     "zone_lookup": schemas.ZONE_LOOKUP,
     "zone_shapes": schemas.ZONE_SHAPES,
