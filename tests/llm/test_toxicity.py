@@ -53,6 +53,29 @@ def test_odd_rows_are_scored_and_a_rude_one_comes_with_evidence(spark):
     assert len(rude.nearest) == 9 and all(example.toxic and example.doc_id % 5 == 0 for example in rude.nearest)
 
 
+def _fit_with_more_toxic(spark, texts):
+    documents, labels = _labelled(spark)
+    more = table(spark, enumerate(texts, 5000), ["toxic", "terms"])
+    return fit_toxicity(documents.union(more), labels.union(more.selectExpr("doc_id", "1 AS toxic")))
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_make_its_harmless_words_markers(spark):
+    long_text = prose(1, 2500, stem="h")
+    model = _fit_with_more_toxic(spark, [f"{long_text} grobble {prose(i, 3, stem='e')}" for i in range(300)])
+    assert sorted(model.space.markers.to_pylist()) == sorted(_RUDE)
+    assert set(range(5000, 5300)) <= set(model.example_ids)
+    texts = [*(f"{prose(7777, 80)} {word}" for word in _RUDE), long_text]
+    scored = score_toxicity(table(spark, enumerate(texts)), model).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.5} == {0, 1, 2, 3}
+
+
+def test_every_qualifying_word_is_a_marker(spark):
+    # Made-up insults, in another order in each text, so that the texts are no near copies.
+    insults, chance = [f"zonk{number}" for number in range(1500)], np.random.default_rng(0)
+    model = _fit_with_more_toxic(spark, [" ".join(chance.permutation(insults)) for _ in range(12)])
+    assert sorted(model.space.markers.to_pylist()) == sorted([*_RUDE, *insults])
+
+
 def test_the_sample_of_examples_is_bounded(spark):
     assert 40 < len(fit_toxicity(*_labelled(spark), max_examples=50).example_ids) <= 50
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tripmart.llm.tasks import run_bounds
 from tripmart.llm.words import bounds_of, owners_of, positions_in
 
 # A match is ranked by one integer: its similarity in this many steps, and below that how early its example comes.
@@ -34,7 +35,10 @@ class Vectors:
 
 
 class BlockMaxIndex:
-    """An index of unit vectors. It prunes best if similar examples are given next to each other."""
+    """An index of unit vectors. It prunes best if similar examples are given next to each other.
+
+    A cell is a term in a block. Only cells with postings are stored, so the index grows with its postings alone.
+    """
 
     def __init__(self, examples: Vectors, n_terms: int, block_size: int = 64) -> None:
         self._size, self._block_size = len(examples), block_size
@@ -43,9 +47,11 @@ class BlockMaxIndex:
         cells = examples.terms.astype(np.int64) * self._n_blocks + blocks
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = places[order].astype(np.int32), examples.weights[order]
-        self._cell_bounds = bounds_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima, (examples.terms, blocks), examples.weights)
+        self._cell_bounds = run_bounds(cells[order])
+        firsts = order[self._cell_bounds[:-1]]
+        self._cells, self._cell_blocks = cells[firsts], blocks[firsts]
+        self._maxima = np.maximum.reduceat(self._weights, self._cell_bounds[:-1])
+        self._term_bounds = bounds_of(np.bincount(examples.terms[firsts], minlength=n_terms))
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions and cosines of each query's `k` nearest examples, nearest first. Ties go to the earlier one."""
@@ -56,9 +62,7 @@ class BlockMaxIndex:
 
     def _search(self, queries: Vectors, k: int) -> np.ndarray:
         """All queries open their best block together, then those that must go on their second best, and so on."""
-        limits = np.zeros((len(queries), self._n_blocks))
-        np.add.at(limits, owners_of(queries.bounds), self._maxima[queries.terms] * queries.weights[:, None])
-        limits = _rank(limits, np.arange(self._n_blocks) * self._block_size)
+        limits = _rank(self._limits(queries), np.arange(self._n_blocks) * self._block_size)
         best, active = np.full((len(queries), k), -1), np.arange(len(queries))
         for blocks in np.argsort(-limits, axis=1).T:
             active = active[limits[active, blocks[active]] > best[active, -1]]
@@ -68,12 +72,22 @@ class BlockMaxIndex:
             best[active] = -np.sort(-np.hstack([best[active], found]))[:, :k]
         return best
 
+    def _limits(self, queries: Vectors) -> np.ndarray:
+        """The most that each query can score in each block."""
+        starts = self._term_bounds[queries.terms]
+        lengths = self._term_bounds[queries.terms + 1] - starts
+        cells = positions_in(starts, lengths)
+        targets = np.repeat(owners_of(queries.bounds), lengths) * self._n_blocks + self._cell_blocks[cells]
+        products = self._maxima[cells] * np.repeat(queries.weights, lengths)
+        return np.bincount(targets, products, len(queries) * self._n_blocks).reshape(len(queries), self._n_blocks)
+
     def _open(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
         """Rank every example in each query's block. Sums run in the order of the bounds', so they never exceed them."""
         owners = owners_of(queries.bounds)
         cells = queries.terms.astype(np.int64) * self._n_blocks + blocks[owners]
-        lengths = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
-        postings = positions_in(self._cell_bounds[cells], lengths)
+        starts = self._cell_bounds[np.searchsorted(self._cells, cells)]
+        lengths = self._cell_bounds[np.searchsorted(self._cells, cells, "right")] - starts
+        postings = positions_in(starts, lengths)
         targets = np.repeat(owners, lengths) * self._block_size + self._places[postings]
         products = self._weights[postings] * np.repeat(queries.weights, lengths)
         cosines = np.bincount(targets, products, len(queries) * self._block_size).reshape(len(queries), -1)

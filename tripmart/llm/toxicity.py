@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.block_max import BlockMaxIndex, Vectors
 from tripmart.llm.calibration import Calibration
+from tripmart.llm.near_duplicates import group_near_duplicates
 from tripmart.llm.tasks import Columns, id_and_text, map_batches, map_slices, map_texts
 from tripmart.llm.words import Words, bounds_of, lists_of, search_terms
 from tripmart.workspace import materialize, temporary_scratch
@@ -66,17 +67,18 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, neighbours: int = 9, max_examples: int = 40_000, max_markers: int = 1000
+    documents: DataFrame, labels: DataFrame, neighbours: int = 9, max_examples: int = 40_000
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers, or a hash sample of `max_examples`.
 
-    An example has at most `max_markers` + 1 weights, so the two limits bound what is collected and broadcast. Null ids
-    and labels are ignored. Copies of a text are one example, which is toxic if any of their labels says so. A model
-    without examples calls nothing toxic.
+    Every word that qualifies as a marker gets a dimension. An example has weights only for the markers that it holds,
+    so the sample bounds what is collected and broadcast. Null ids and labels are ignored. Copies of a text are one
+    example, which is toxic if any of their labels says so. Near copies are all indexed, but those with the same label
+    count as one when markers are chosen. A model without examples calls nothing toxic.
     """
     with temporary_scratch(documents.sparkSession):
         texts = _sample_examples(documents, labels, max_examples)
-        return _index_examples(texts, _choose_markers(texts, max_markers), neighbours)
+        return _index_examples(texts, _choose_markers(_with_shares(texts)), neighbours)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -113,6 +115,14 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     return materialize(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
 
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add each example's `share` of the one count that its group of equally labelled near copies has."""
+    groups = group_near_duplicates(examples).join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id")
+    shares = groups.groupBy("component_id", "toxic").agg((1 / F.count("*")).alias("share"))
+    by_example = groups.join(F.broadcast(shares), ["component_id", "toxic"]).select("doc_id", "share")
+    return examples.join(F.broadcast(materialize(by_example)), "doc_id")
+
+
 def _index_examples(texts: DataFrame, space: MarkerSpace, neighbours: int) -> ToxicityModel:
     def vectorize(some: pa.Array) -> Columns:
         vectors = space.vectors(some)
@@ -129,33 +139,39 @@ def _index_examples(texts: DataFrame, space: MarkerSpace, neighbours: int) -> To
     return replace(model, calibration=_calibrate(model, examples))
 
 
-def _choose_markers(examples: DataFrame, max_markers: int) -> MarkerSpace:
-    """The words whose presence speaks most surely for a toxic label, by Dunning's G statistic."""
+def _choose_markers(examples: DataFrame) -> MarkerSpace:
+    """All words whose presence speaks surely for a toxic label, by Dunning's G statistic."""
 
     def count_holders(rows: pa.RecordBatch) -> Iterator[Columns]:
         words = search_terms(rows["text"])
         owners, terms, _ = words.frequencies()
         in_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-        holders = (np.bincount(terms[side], minlength=len(words.vocabulary)) for side in (in_toxic, ~in_toxic))
+        shares = rows["share"].to_numpy()[owners]
+        holders = (np.bincount(terms[side], shares[side], len(words.vocabulary)) for side in (in_toxic, ~in_toxic))
         yield [words.vocabulary, *holders]
 
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counted = map_slices(examples.select("text", "toxic"), count_holders, "term string, toxic long, clean long")
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, share = F.col("toxic"), F.col("clean"), F.col("share")
+    n_toxic, n_clean = examples.agg(_total(F.when(toxic, share)), _total(F.when(~toxic, share))).first()
+    schema = "term string, toxic double, clean double"
+    counted = map_slices(examples.select("text", "toxic", "share"), count_holders, schema)
     apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
     chosen = (
         counted.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(_total(toxic).alias("toxic"), _total(clean).alias("clean"))
         .withColumn("significance", 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))))
         .where((F.col("significance") >= _LEAST_SIGNIFICANCE) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic))
         .orderBy(F.desc("significance"), "term")
-        .limit(max_markers)
         .toArrow()
     )
     rarity = 1 + np.log((1 + n_toxic + n_clean) / (1 + chosen["toxic"].to_numpy() + chosen["clean"].to_numpy()))
     return MarkerSpace(chosen["term"].combine_chunks(), np.append(_ORDINARY_WEIGHT, rarity))
 
 
+def _total(shares: Column) -> Column:
+    """Rounded, so that a whole group makes exactly 1 in whatever order it is added up."""
+    return F.round(F.coalesce(F.sum(shares), F.lit(0.0)), 6)
+
+
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     """Of so many labels of either kind, at their own rate."""
     return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
