@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ids_of, odd_rows, prose, table
-from tripmart.llm import queries
+from tripmart.llm import packing, queries, retrieval
 from tripmart.llm.packing import Bm25Index, fill_windows, pack_by_retrieval
 from tripmart.llm.words import search_terms
 
@@ -58,6 +58,25 @@ def test_sequences_keep_to_one_topic(spark, word_vocabulary):
     assert sum(len(own) == 1 for own in topics.values()) >= 0.9 * len(topics)
 
 
+def test_a_seed_takes_the_best_matches_of_the_whole_corpus(spark, word_vocabulary, monkeypatch):
+    monkeypatch.setattr(retrieval, "_TASKS_COLLECTED", 2)
+    texts = [prose(seed, 10 + seed % 20, vocabulary=400) for seed in range(300)]
+    pieces = pack_by_retrieval(table(spark, enumerate(texts)), word_vocabulary, 2, 256, shard_bytes=40_000).collect()
+    (home,) = {piece.sequence_id for piece in pieces if piece.doc_id == 0}
+    first = [piece.doc_id for piece in sorted(pieces, key=lambda piece: piece.offset) if piece.sequence_id == home]
+    ranked = np.argsort(-Bm25Index(search_terms(pa.array(texts))).scores(0), kind="stable")
+    assert len(first) > 2 and first == ranked[: len(first)].tolist()
+    assert sum(length != 256 for length in _sequence_lengths(pieces).values()) <= 1
+
+
+def test_seeds_that_compete_for_the_same_copies_all_get_full_windows(spark, word_vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "_MATCHES_AT_ONCE", 1)
+    documents = table(spark, enumerate(["same"] * 32))
+    pieces = pack_by_retrieval(documents, word_vocabulary, 2, window=16, shard_bytes=7000).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(32))
+    assert list(_sequence_lengths(pieces).values()) == [16] * 4
+
+
 def test_odd_rows_are_all_packed_however_they_are_partitioned(spark, word_vocabulary, word_tokenizer):
     documents = table(spark, odd_rows(), ["shard", "ids", "offset"])
     pieces = pack_by_retrieval(documents, word_vocabulary, 2, window=512, shard_bytes=100_000).collect()

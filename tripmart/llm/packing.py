@@ -1,8 +1,9 @@
 """Packing documents into training sequences so that those in one sequence are about the same things.
 
-Documents are dealt into shards of a bounded size, and each shard builds a BM25 inverted index of its own. A window
-starts with a seed, and the seed's best matches that are still unused fill it. The document that overflows the window
-continues in the next one as its seed, so only the last window of a shard has any padding.
+A window starts with a seed, and the seed's best BM25 matches among all unused documents of the corpus fill it. The
+document that overflows the window continues in the next one as its seed. Many such chains grow at once, one window per
+search, and take their matches in turn. As the corpus runs out, chains end, and what is left of their last documents
+counts as unused. The final few documents are packed from a single index, so only one window has any padding.
 """
 
 from collections.abc import Iterator
@@ -12,19 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, id_and_text, map_groups
+from tripmart.llm.retrieval import TERMS, Corpus, rarity_of, saturated, term_columns
+from tripmart.llm.tasks import Columns, id_and_text, map_texts
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary, words_with_gaps
 from tripmart.llm.words import Words, bounds_of, positions_in, search_terms, strings_of
-from tripmart.workspace import shuffle_partitions
-
-# BM25's usual constants: how fast repeats of a term stop counting, and how much a document's length matters.
-_SATURATION, _LENGTH_EFFECT = 1.2, 0.75
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.workspace import materialize, temporary_scratch
 
 # The postings of a term that is in this share of the documents are kept as a dense row, which adds up faster.
 _DENSE_SHARE = 1 / 24
 
+# The size of one search. A seed whose matches do not fill its window asks again in the next one.
+_SEEDS_AT_ONCE, _SEED_BYTES_AT_ONCE, _MATCHES_AT_ONCE = 4096, 32 << 20, 1 << 20
+
 _ROW_BYTES = 256
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECE = ("document", "start", "length", "sequence_id", "offset")
 
 
 def pack_by_retrieval(
@@ -34,44 +37,117 @@ def pack_by_retrieval(
 
     `ids` holds the piece's ids. A document is its encoded text and `end_id`; a null or empty text is that id alone, and
     a long one spans several sequences. Each row is packed, repeated rows and null ids too. Equal scores go to the lower
-    id. Shards of about `shard_bytes` of text are dealt by id, so no source or group of copies can swell one, and the
-    result does not depend on how the input is partitioned. A sequence's id is its shard times 2^32 plus its number.
+    id, and the result does not depend on how the input is partitioned. A sequence's id is its chain times 2^32 plus its
+    number. Once no more than `shard_bytes` of text are left, they are indexed in one place.
+
+    Every seed is scored against every unused document, so the work grows with the square of the corpus. The calling
+    process keeps a few numbers per document and per piece; texts and token ids stay on the cluster.
     """
 
-    def pack_shard(rows: pa.Table) -> Columns:
-        shard = rows["shard"][0].as_py()
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        words = words_with_gaps(rows["text"].combine_chunks())
+    def encode(texts: pa.Array) -> Columns:
+        words = words_with_gaps(texts)
         ids, bounds = vocabulary.encode(words, end_id)
-        sizes = np.diff(bounds)
-        pieces = fill_windows(Bm25Index(words.recut(search_terms)), sizes.tolist(), window)
-        document, start, length, sequence, offset = np.array(list(pieces)).T
-        packed = np.concatenate([ids[first : first + n] for first, n in zip(bounds[document] + start, length)])
-        piece_ids = strings_of(packed, bounds_of(length) * ID_TYPE.itemsize, pa.binary())
-        doc_ids = rows["doc_id"].combine_chunks().take(document)
-        return [doc_ids, start, length, sizes[document], (shard << 32) + sequence, offset, piece_ids]
-
-    rows = id_and_text(documents)
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-    n_shards = size // shard_bytes + 1
-    sharded = rows.withColumn("shard", F.pmod(dealt_by, n_shards).cast("int"))
-    in_turn = sharded.repartitionById(min(n_shards, shuffle_partitions(rows.sparkSession)), "shard")
-    return map_groups(in_turn, ["shard"], pack_shard, _PIECES)
+        packed = strings_of(ids, bounds * ID_TYPE.itemsize, pa.binary())
+        return [packed, np.diff(bounds), *term_columns(words.recut(search_terms))]
+
+    size = F.octet_length("text").cast("long") + _ROW_BYTES
+    rows = id_and_text(documents).withColumns({"digest": F.xxhash64("text"), "size": size})
+    encoded = map_texts(rows, encode, f"ids binary, doc_tokens long, {TERMS}", ["doc_id", "digest", "size"])
+    stored = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    with temporary_scratch(stored.sparkSession):
+        plan = _plan_pieces(stored, window, shard_bytes)
+    pieces = stored.join(broadcast_if_small(stored.sparkSession.createDataFrame(plan)), "row")
+    ids = F.expr(f"substring(ids, int(start * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize})) AS ids")
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
+
+
+def _plan_pieces(stored: DataFrame, window: int, shard_bytes: int) -> pa.Table:
+    """The `row` of each piece's document, with its `start`, `length`, `sequence_id` and `offset`."""
+    listed = stored.select("doc_id", "digest", "row", "size", "doc_tokens", "n_words").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+    rows, sizes, tokens, lengths = (column.to_numpy() for column in listed.columns[2:])
+    corpus, chains = Corpus(stored, rows, lengths.sum() / max(len(rows), 1)), _Chains(tokens, window)
+    n_seeds = _SEEDS_AT_ONCE
+    # Seeds hold less than a window each, so with two windows' worth of ids per seed there are matches enough for all.
+    while sizes[chains.left > 0].sum() > shard_bytes and (most := chains.left.sum() // (2 * window)):
+        seeds = chains.next_seeds(min(n_seeds, most))
+        seeds = seeds[bounds_of(sizes[seeds])[:-1] < _SEED_BYTES_AT_ONCE]
+        continuing = seeds[chains.left[seeds] < tokens[seeds]]
+        unused = np.setdiff1d(np.flatnonzero(chains.left), continuing, assume_unique=True)
+        matches = corpus.best_matches(seeds, unused, max(_MATCHES_AT_ONCE, window) // len(seeds))
+        # If seeds compete for the same matches, fewer of them search deeper. A single one always fills its window.
+        n_seeds = min(max(2 * chains.extend(seeds, matches), 1), _SEEDS_AT_ONCE)
+    if (last := np.flatnonzero(chains.left)).size:
+        terms = corpus.terms_of(last)
+        chains.finish(last, Bm25Index(terms.words(), terms.rarity, corpus.mean_length))
+    document, *others = np.concatenate(chains.pieces).T
+    return pa.table([rows[document], *others], ["row", *_PIECE[1:]])
+
+
+class _Chains:
+    """The `pieces` placed so far, and how many ids of each document are `left`."""
+
+    def __init__(self, tokens: np.ndarray, window: int) -> None:
+        self.left, self.pieces = tokens.copy(), [np.zeros((0, len(_PIECE)), np.int64)]
+        self._tokens, self._window, self._count = tokens, window, 0
+        self._continues_in = np.zeros(len(tokens), np.int64)
+
+    def next_seeds(self, count: int) -> np.ndarray:
+        """The documents that overflowed a window, and then the first of those that are still whole."""
+        is_whole = self.left == self._tokens
+        return np.concatenate([np.flatnonzero((self.left > 0) & ~is_whole), np.flatnonzero(is_whole)])[:count]
+
+    def extend(self, seeds: np.ndarray, matches: np.ndarray) -> int:
+        """Fill the window of each seed for which earlier ones have left enough matches. Returns how many those are."""
+        is_taken, pieces, filled = np.zeros(len(self.left), bool), [], 0
+        for seed, ranked in zip(seeds, matches):
+            free = np.append(seed, ranked[~is_taken[ranked] & (ranked != seed)])
+            room = -(-self.left[seed] // self._window) * self._window
+            needed = np.searchsorted(np.cumsum(self.left[free]), room) + 1
+            if needed <= len(free) and not is_taken[seed]:
+                is_taken[free[:needed]] = True
+                pieces += self._place(free[:needed], room)
+                filled += 1
+        self.pieces.append(np.array(pieces, np.int64).reshape(-1, len(_PIECE)))
+        return filled
+
+    def finish(self, documents: np.ndarray, index: "Bm25Index") -> None:
+        """Pack all that is left of the indexed documents as chain 0."""
+        place, start, *others = np.array(list(fill_windows(index, self.left[documents].tolist(), self._window))).T
+        document = documents[place]
+        self.pieces.append(np.column_stack([document, start + self._tokens[document] - self.left[document], *others]))
+        self.left[documents] = 0
+
+    def _place(self, documents: np.ndarray, room: int) -> list[tuple]:
+        """Place `room` ids of the documents, and any further windows that the last one fills by itself."""
+        sequence, offset, pieces = self._continues_in[documents[0]], 0, []
+        if not sequence:
+            self._count += 1
+            sequence = self._count << 32
+        for document in documents:
+            while (left := self.left[document]) and (room > 0 or left >= self._window):
+                length = min(left, self._window - offset)
+                pieces.append((document, self._tokens[document] - left, length, sequence, offset))
+                self.left[document], room = left - length, room - length
+                sequence, offset = (sequence + 1, 0) if offset + length == self._window else (sequence, offset + length)
+        self._continues_in[documents[-1]] = sequence
+        return pieces
 
 
 class Bm25Index:
-    """An inverted index of one shard, which any of its documents can query with all of its terms."""
+    """An inverted index of some documents, which any of them can query with all of its terms.
+
+    If they are part of a larger corpus, that gives the `rarity` of their terms and the `mean_length`.
+    """
 
-    def __init__(self, words: Words) -> None:
+    def __init__(self, words: Words, rarity: np.ndarray | None = None, mean_length: float | None = None) -> None:
         documents, self._terms, counts = words.frequencies()
         self._size = len(words.lengths)
         self._term_bounds = bounds_of(np.bincount(documents, minlength=self._size))
         holders = np.bincount(self._terms, minlength=len(words.vocabulary))
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        damping = _SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * words.lengths / (words.lengths.mean() or 1))
-        weights = rarity[self._terms] * counts * (_SATURATION + 1) / (counts + damping[documents])
-        weights = weights.astype(np.float32)
+        rarity = rarity_of(holders, self._size) if rarity is None else rarity
+        relative_lengths = words.lengths / (mean_length or words.lengths.mean() or 1)
+        weights = (rarity[self._terms] * saturated(counts, relative_lengths[documents])).astype(np.float32)
 
         is_common = holders > _DENSE_SHARE * self._size
         self._dense_row = np.where(is_common, np.cumsum(is_common) - 1, -1)
