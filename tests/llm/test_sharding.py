@@ -52,6 +52,16 @@ def test_odd_rows_and_a_third_of_all_rows_in_one_group(spark):
     assert len({row.shard for row in placed if row.doc_id == 99}) == 2
 
 
+def test_any_shared_line_draws_texts_together(spark):
+    def text(doc_id):
+        return "\n".join([prose(doc_id // 2, 15, stem="s"), *(prose(100 * doc_id + line, 30) for line in range(20))])
+
+    placed = shard_documents(table(spark, [(i, text(i)) for i in range(200)]), shards=4, slack=0.1).collect()
+    _assert_even_and_gapless(placed, 4, 0.1)
+    shard = {row.doc_id: row.shard for row in placed}
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 200, 2)) >= 80
+
+
 def test_no_documents_make_no_shards(spark):
     assert shard_documents(table(spark, [])).collect() == []
 

@@ -119,18 +119,16 @@ def _shard(documents: DataFrame, shards: int, slack: float) -> DataFrame:
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """A text's telling `lines` are its longest and the one with the least hash, which near copies tend to share."""
+    """A text's telling `lines` are the different hashes of all its lines that are too long to recur by chance."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _TELLING_LINE_BYTES)
-    marks = F.transform(lines, lambda line: F.struct(F.octet_length(line), F.xxhash64(line).alias("hash")))
-    telling = F.array_distinct(F.array_compact(F.array(F.array_max("lines").hash, F.array_min("lines.hash"))))
     return documents.select(
         "doc_id",
         (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
-        marks.alias("lines"),
-    ).withColumn("lines", telling)
+        F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))).alias("lines"),
+    )
 
 
 def _spread_evenly(texts: DataFrame, shards: int, mean: float, slack: float, band: Column) -> DataFrame:
