@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ids_of, odd_rows, prose, table
 from tripmart.llm import packing, queries, retrieval
@@ -108,3 +109,18 @@ def test_corpus_pieces_cover_each_document_once(spark, corpus_dir, corpus_texts,
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert len(_sequence_lengths(pieces)) == math.ceil(covered.total() / 4096)
+
+
+def test_the_search_gets_long_documents_in_small_batches(spark, word_vocabulary, monkeypatch, set_conf):
+    def plan_after_measuring(stored, *sizes):
+        measured = retrieval.map_batches(stored, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+        batch_sizes.extend(row.size for row in measured.collect())
+        return plan_pieces(stored, *sizes)
+
+    batch_sizes, plan_pieces = [], packing._plan_pieces
+    monkeypatch.setattr(packing, "_plan_pieces", plan_after_measuring)
+    set_conf("spark.sql.execution.arrow.maxBytesPerBatch", "67108864")
+    documents = spark.range(500, numPartitions=1).toDF("doc_id").withColumn("text", F.lit(prose(0, 3000)))
+    assert pack_by_retrieval(documents, word_vocabulary, 2, shard_bytes=1 << 30).where("start = 0").count() == 500
+    assert max(batch_sizes) < 4 << 20 < sum(batch_sizes)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "67108864"
