@@ -124,3 +124,13 @@ def test_the_search_gets_long_documents_in_small_batches(spark, word_vocabulary,
     assert pack_by_retrieval(documents, word_vocabulary, 2, shard_bytes=1 << 30).where("start = 0").count() == 500
     assert max(batch_sizes) < 4 << 20 < sum(batch_sizes)
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "67108864"
+
+
+@pytest.mark.parametrize("n_documents", [0, 3, 10, 3000])
+def test_passing_over_low_scores_loses_no_best_match_or_tie(n_documents):
+    draw, leaders = np.random.default_rng(0), retrieval._Leaders(4, depth=5)
+    numbers, scores = draw.permutation(n_documents), draw.integers(0, [1, 3, 50, 10**6], (n_documents, 4))
+    for first in range(0, n_documents, 200):
+        leaders.offer(numbers[first : first + 200], scores[first : first + 200])
+    found = retrieval._LAST_NUMBER - (np.sort(leaders.ranks())[:, ::-1] & retrieval._LAST_NUMBER)
+    assert found.tolist() == [numbers[np.lexsort([numbers, -own])][:5].tolist() for own in scores.T]
