@@ -10,9 +10,12 @@ from tests import samples
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
+from tripmart.operators.trips import clean_trips
 from tripmart.plans import corrections, datasets
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
+from tripmart.sources.inputs import read_input
+from tripmart.streaming import ingest
 from tripmart.workspace import literal_rows, materialize
 
 TRIPS = 6000
@@ -65,3 +68,12 @@ def test_a_large_merge_shuffles_only_keys(spark, trips_dir, lake, shuffled):
     assert_same_rows(counts, run_sql(trips_dir, "${rebuild_from_bronze}"))
     assert shuffled(lambda: lake.warehouse_facts.merge(lake.gold_facts.read([JANUARY]), FACT_KEY, [JANUARY])) < 80
     assert_same_rows(lake.warehouse_facts.read(), datasets.facts(spark, trips_dir))
+
+
+def test_streamed_corrections_are_compared_without_shuffling_their_rows(spark, trips_dir, lake, shuffled):
+    datasets.seed_facts(lake.warehouse_facts, trips_dir)
+    raw = read_input(spark, trips_dir, "reissued_trips")
+    batch = materialize(clean_trips(raw.withColumn("digest", merging.row_digest(raw.schema)), ["issue_no", "digest"]))
+    assert shuffled(lambda: ingest.apply_corrections(lake, batch)) < 150
+    ingest.apply_corrections(lake, batch)
+    assert_same_rows(lake.warehouse_facts.read().drop("month"), run_sql(trips_dir, "${upsert_fact_trips}"))

@@ -7,18 +7,18 @@ watermark, and the state store remembers a digest of every different row that ca
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schemas
 from tripmart.operators import trips
-from tripmart.operators.joins import broadcast_if_small
-from tripmart.operators.merging import keep_latest, row_digest
+from tripmart.operators.merging import packed_key, row_digest
+from tripmart.operators.positions import POSITION, at_positions, with_position
 from tripmart.plans.corrections import upserted_issues
 from tripmart.plans.lakehouse import FACT_KEY, Lakehouse
 from tripmart.schemas import BINARY, DOUBLE, INT, LONG, STRING, columns_of, schema_of
-from tripmart.sinks.tables import BatchTable, gather_by_month, read_folder
+from tripmart.sinks.tables import CODEC, BatchTable, read_folder
 from tripmart.sources import trip_csv
 from tripmart.streaming.runner import for_each_batch, start_stream
 from tripmart.workspace import materialize
@@ -81,13 +81,21 @@ def apply_corrections(lake: Lakehouse, batch: DataFrame) -> None:
     record their issues too. So an issue may come split or after a later one. Only the batch's keys are compared. A row
     is known by the `digest` of its raw form, so a replayed batch or a new checkpoint changes nothing.
     """
-    ledger, arrived = lake.monthly_table("stream/corrections", _CORRECTIONS), materialize(batch)
-    if months := ledger.append(arrived).months:
-        known = ledger.read(months).unionByName(upserted_issues(lake).read(months), allowMissingColumns=True)
-        keys = broadcast_if_small(arrived.select(*FACT_KEY).distinct())
-        rivals = materialize(known.join(keys, list(FACT_KEY), "left_semi").distinct())
-        winners = keep_latest(rivals, FACT_KEY, "issue_no").where(F.isnotnull("digest"))
-        lake.warehouse_facts.merge(gather_by_month(winners), FACT_KEY, months)
+    ledger, arrived = lake.monthly_table("stream/corrections", _CORRECTIONS), materialize(batch, CODEC)
+    if months := ledger.append(arrived, clustered=True).months:
+        kept = ledger.read(months)
+        known = with_position(kept).unionByName(upserted_issues(lake).read(months), allowMissingColumns=True)
+        lake.warehouse_facts.merge(at_positions(kept, _latest_positions(known, arrived)), FACT_KEY, months)
+
+
+def _latest_positions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Where the different corrections of each arrived key's highest issue lie. All steps share one shuffle by key."""
+    key = packed_key("trip_key").alias("key")
+    rivals = known.select(key, "issue_no", "digest", *POSITION).join(arrived.select(key), "key", "left_semi")
+    ranked = rivals.withColumn("latest", F.max("issue_no").over(Window.partitionBy("key")))
+    latest = ranked.where("digest IS NOT NULL AND (issue_no < latest) IS NOT TRUE")
+    copy_no = F.row_number().over(Window.partitionBy("key", "digest").orderBy(*POSITION))
+    return latest.withColumn("copy_no", copy_no).where("copy_no = 1")
 
 
 def upsert_corrections(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
