@@ -77,3 +77,10 @@ def test_streamed_corrections_are_compared_without_shuffling_their_rows(spark, t
     assert shuffled(lambda: ingest.apply_corrections(lake, batch)) < 150
     ingest.apply_corrections(lake, batch)
     assert_same_rows(lake.warehouse_facts.read().drop("month"), run_sql(trips_dir, "${upsert_fact_trips}"))
+
+
+def test_a_large_purge_shuffles_only_keys(trips_dir, lake, shuffled):
+    datasets.seed_facts(lake.warehouse_facts, trips_dir)
+    lake.gold_facts.replace(lake.warehouse_facts.read().where("trip_key < '8'"))
+    assert shuffled(lambda: corrections.purge_stale(lake, None)) < 200
+    assert_same_rows(lake.warehouse_facts.read(), lake.gold_facts.read())
