@@ -5,13 +5,14 @@ import uuid
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
-from tripmart.plans import corrections, datasets
+from tripmart.plans import compaction, corrections, datasets
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
 from tripmart.sources.inputs import read_input
@@ -84,3 +85,15 @@ def test_a_large_purge_shuffles_only_keys(trips_dir, lake, shuffled):
     lake.gold_facts.replace(lake.warehouse_facts.read().where("trip_key < '8'"))
     assert shuffled(lambda: corrections.purge_stale(lake, None)) < 200
     assert_same_rows(lake.warehouse_facts.read(), lake.gold_facts.read())
+
+
+def test_compaction_moves_rows_once_and_keeps_keys_that_it_could_not_compute(spark, trips_dir, lake, shuffled):
+    odd = {
+        "trip_key": F.expr("CASE left(trip_key, 2) WHEN '00' THEN NULL WHEN '01' THEN 'odd' ELSE trip_key END"),
+        "pickup_datetime": F.expr("if(left(trip_key, 1) = 'f', NULL, pickup_datetime)"),
+    }
+    facts = datasets.facts(spark, trips_dir).withColumns(odd)
+    lake.warehouse_facts.replace(facts.repartition(3), clustered=True)
+    assert shuffled(lambda: compaction.compact(lake.warehouse_facts, rows_per_file=200)) < 120
+    assert_same_rows(lake.warehouse_facts.read(), facts)
+    assert compaction.compact(lake.warehouse_facts, rows_per_file=200) == []

@@ -2,49 +2,76 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import files
+from tripmart.functions.trips import trip_key
 from tripmart.months import Months, months_between, per_month
+from tripmart.operators.merging import packed_key
 from tripmart.operators.ordering import number_rows
+from tripmart.operators.positions import POSITION, with_position
 from tripmart.plans.lakehouse import Lakehouse
+from tripmart.schemas import FACT
 from tripmart.sinks.tables import MonthlyTable
 from tripmart.workspace import temporary_scratch
 
 ROWS_PER_FILE = 1_000_000
 
+# An order without ties, as columns and as one value.
+_ORDER = ("month", "pickup_datetime", *POSITION)
+_RANK = "array(bigint(unix_date(month)), unix_micros(pickup_datetime), _file, _row)"
+
 
 def compact(table: MonthlyTable, months: Months = None, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
     """Rewrite those of the chosen months whose files are too many, too large or overlapping, and return them.
 
     Afterwards a month has the fewest files that `rows_per_file` allows, and they follow each other in pickup time. The
-    sorted rows are staged and counted first; a wrong count raises `RuntimeError` before anything is replaced.
+    rows' order is staged and counted first; a wrong count raises `RuntimeError` before anything is replaced.
     """
     sizes = _untidy_months(table, months, rows_per_file)
     if not sizes:
         return []
     with temporary_scratch(table.spark):
-        staged = number_rows(table.read(list(sizes)), ["month", "pickup_datetime"], "place", first=0)
+        stored = with_position(table.read(list(sizes)))
+        staged = number_rows(stored.select(*_ORDER), _ORDER, "place", first=0)
         counted = staged.groupBy("month").agg(F.count("*").alias("trips"), F.min("place").alias("first")).collect()
         if {row.month: row.trips for row in counted} != sizes:
             raise RuntimeError(f"{table.path} changed while it was being compacted")
-        # Shifting each month's places to the start of a new file numbers the files of all months, one task each.
-        *first_files, n_files = accumulate((-(-row.trips // rows_per_file) for row in counted), initial=0)
-        shifts = {row.month: first_file * rows_per_file - row.first for row, first_file in zip(counted, first_files)}
-        file_no = F.floor((F.col("place") + per_month(shifts)) / rows_per_file).cast("int")
-        table.replace(staged.repartitionById(n_files, file_no), list(sizes), clustered=True)
+        place_in_month = F.col("place") - per_month({row.month: row.first for row in counted})
+        openers = staged.where(place_in_month % rows_per_file == 0).selectExpr("place", _RANK).collect()
+        starts = [rank for _, rank in sorted(openers)]
+        numbered = stored.withColumn("_file_no", F.expr(_file_number(starts))).drop(*POSITION)
+        table.replace(_one_task_per_file(numbered, len(starts)), list(sizes), clustered=True)
     return sorted(sizes)
 
 
+def _file_number(starts: Sequence[Sequence[int | None]], first: int = 0) -> str:
+    """SQL that finds a row's file by bisection, given the `_RANK` at which each file starts."""
+    if len(starts) == 1:
+        return str(first)
+    half = len(starts) // 2
+    bound = ", ".join("NULL" if part is None else f"{part}L" for part in starts[half])
+    earlier, later = _file_number(starts[:half], first), _file_number(starts[half:], first + half)
+    return f"if({_RANK} < array({bound}), {earlier}, {later})"
+
+
+def _one_task_per_file(rows: DataFrame, n_files: int) -> DataFrame:
+    """A fact's key is half of its size, so it travels only if it cannot be computed again from the other columns."""
+    if not set(FACT) <= set(rows.schema.toNullable()):
+        return rows.repartitionById(n_files, "_file_no")
+    odd_key = F.when(~F.col("trip_key").eqNullSafe(trip_key()), F.struct("trip_key"))
+    moved = rows.withColumn("_odd", odd_key).drop("trip_key").repartitionById(n_files, "_file_no")
+    return moved.withColumn("trip_key", F.when(F.isnull("_odd"), trip_key()).otherwise(F.col("_odd.trip_key")))
+
+
 def describe_files(table: MonthlyTable, months: Months = None) -> DataFrame:
     """Per month with facts: its trips, different keys and revenue, its `data_files` and the rows of the largest."""
     stored = table.read(months)
     contents = stored.groupBy("month").agg(
         F.count("*").alias("trips"),
-        F.count_distinct("trip_key").alias("distinct_keys"),
+        F.count_distinct(packed_key("trip_key")).alias("distinct_keys"),
         F.sum("total_amount").alias("revenue"),
     )
     layout = F.count("*").alias("data_files"), F.max("rows").alias("largest_file_rows")
