@@ -97,3 +97,10 @@ def test_compaction_moves_rows_once_and_keeps_keys_that_it_could_not_compute(spa
     assert shuffled(lambda: compaction.compact(lake.warehouse_facts, rows_per_file=200)) < 120
     assert_same_rows(lake.warehouse_facts.read(), facts)
     assert compaction.compact(lake.warehouse_facts, rows_per_file=200) == []
+
+
+def test_a_large_upsert_of_several_issues_shuffles_no_stored_rows(spark, trips_dir, lake, shuffled):
+    datasets.seed_facts(lake.warehouse_facts, trips_dir)
+    batch = materialize(datasets.reissued_facts(spark, trips_dir))
+    assert shuffled(lambda: lake.warehouse_facts.merge(batch, FACT_KEY, [JANUARY], version="issue_no")) < 115
+    assert_same_rows(lake.warehouse_facts.read().drop("month"), run_sql(trips_dir, "${upsert_fact_trips}"))
