@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
-from tripmart.plans import compaction, corrections, datasets
+from tripmart.plans import compaction, corrections, datasets, steps
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
 from tripmart.sources.inputs import read_input
@@ -104,3 +104,8 @@ def test_a_large_upsert_of_several_issues_shuffles_no_stored_rows(spark, trips_d
     batch = materialize(datasets.reissued_facts(spark, trips_dir))
     assert shuffled(lambda: lake.warehouse_facts.merge(batch, FACT_KEY, [JANUARY], version="issue_no")) < 115
     assert_same_rows(lake.warehouse_facts.read().drop("month"), run_sql(trips_dir, "${upsert_fact_trips}"))
+
+
+def test_a_dry_upsert_joins_only_the_reissued_months(spark, trips_dir, shuffled):
+    expected = run_sql(trips_dir, "${upsert_by_key}")
+    assert shuffled(lambda: assert_same_rows(steps.upsert_by_key(spark, trips_dir), expected)) < 135

@@ -69,7 +69,7 @@ def delete_matching_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of upserting the last issues into the facts: the resulting rows, with no table written."""
     batch = datasets.latest_issue_facts(spark, data_dir)
-    return merging.upsert_by_key(datasets.facts(spark, data_dir), batch, FACT_KEY)
+    return merging.upsert_by_key(datasets.facts(spark, data_dir), batch, FACT_KEY, by_month=True)
 
 
 def assign_trip_id(spark: SparkSession, data_dir: str, *, first_id: int = 1) -> DataFrame:
