@@ -109,3 +109,8 @@ def test_a_large_upsert_of_several_issues_shuffles_no_stored_rows(spark, trips_d
 def test_a_dry_upsert_joins_only_the_reissued_months(spark, trips_dir, shuffled):
     expected = run_sql(trips_dir, "${upsert_by_key}")
     assert shuffled(lambda: assert_same_rows(steps.upsert_by_key(spark, trips_dir), expected)) < 135
+
+
+def test_deleting_reissued_keys_joins_only_their_months(spark, trips_dir, shuffled):
+    expected = run_sql(trips_dir, "${delete_matching_keys}")
+    assert shuffled(lambda: assert_same_rows(steps.delete_matching_keys(spark, trips_dir), expected)) < 130

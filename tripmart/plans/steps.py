@@ -63,7 +63,7 @@ def replace_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def delete_matching_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half of an upsert: the facts whose key is not in the last issue of a reissued month."""
     batch = datasets.latest_issue_facts(spark, data_dir)
-    return merging.delete_matching_keys(datasets.facts(spark, data_dir), batch, FACT_KEY)
+    return merging.delete_matching_keys(datasets.facts(spark, data_dir), batch, FACT_KEY, by_month=True)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
