@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
-from tripmart.plans import compaction, corrections, datasets, steps
+from tripmart.plans import compaction, corrections, datasets, resumable_load, steps
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
 from tripmart.sources.inputs import read_input
@@ -114,3 +114,9 @@ def test_a_dry_upsert_joins_only_the_reissued_months(spark, trips_dir, shuffled)
 def test_deleting_reissued_keys_joins_only_their_months(spark, trips_dir, shuffled):
     expected = run_sql(trips_dir, "${delete_matching_keys}")
     assert shuffled(lambda: assert_same_rows(steps.delete_matching_keys(spark, trips_dir), expected)) < 130
+
+
+def test_months_are_gathered_for_staging_before_they_gain_their_keys(spark, trips_dir, lake, shuffled):
+    run = resumable_load.LoadRun(lake, read_input(spark, trips_dir, "raw_trips"))
+    assert shuffled(lambda: run.stage(run.pending)) < 64
+    assert_same_rows(run.staging.read(), datasets.facts(spark, trips_dir))

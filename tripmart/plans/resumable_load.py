@@ -35,8 +35,7 @@ class LoadRun:
 
     def stage(self, months: Sequence[date]) -> None:
         """Clean the months into the staging table, in place of whatever a stopped run left there."""
-        facts = clean_trips(within_months(self._raw, months, "file_month"))
-        self.staging.replace(gather_by_month(facts))
+        self.staging.replace(clean_trips(within_months(self._raw, months, "file_month"), arrange=gather_by_month))
 
     def publish(self, months: Sequence[date]) -> None:
         """Upsert the staged months into the warehouse, empty the staging table and record the months."""
