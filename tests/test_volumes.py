@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
-from tripmart.plans import compaction, corrections, datasets, resumable_load, steps
+from tripmart.plans import compaction, corrections, datasets, reporting, resumable_load, steps
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
 from tripmart.sources.inputs import read_input
@@ -120,3 +120,8 @@ def test_months_are_gathered_for_staging_before_they_gain_their_keys(spark, trip
     run = resumable_load.LoadRun(lake, read_input(spark, trips_dir, "raw_trips"))
     assert shuffled(lambda: run.stage(run.pending)) < 64
     assert_same_rows(run.staging.read(), datasets.facts(spark, trips_dir))
+
+
+def test_refreshing_reports_after_large_reissues_shuffles_no_stored_rows(spark, trips_dir, lake, shuffled):
+    assert shuffled(lambda: reporting.refresh_reports_incrementally(spark, trips_dir, lake.root)) < 180
+    assert_same_rows(reporting.read_reports(lake), run_sql(trips_dir, "${refresh_reports_incrementally}"))
