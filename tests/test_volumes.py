@@ -125,3 +125,8 @@ def test_months_are_gathered_for_staging_before_they_gain_their_keys(spark, trip
 def test_refreshing_reports_after_large_reissues_shuffles_no_stored_rows(spark, trips_dir, lake, shuffled):
     assert shuffled(lambda: reporting.refresh_reports_incrementally(spark, trips_dir, lake.root)) < 180
     assert_same_rows(reporting.read_reports(lake), run_sql(trips_dir, "${refresh_reports_incrementally}"))
+
+
+def test_different_keys_are_counted_at_half_their_size(spark, trips_dir, lake, shuffled):
+    loaded = resumable_load.load_pending_months(spark, trips_dir, lake.root)
+    assert shuffled(lambda: assert_same_rows(loaded, run_sql(trips_dir, "${load_pending_months}"))) < 55
