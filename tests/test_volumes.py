@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, stored_files
 from tests.samples import JANUARY, trip
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
-from tripmart.plans import compaction, corrections, datasets, reporting, resumable_load, steps
+from tripmart.plans import compaction, corrections, datasets, full_run, reporting, resumable_load, steps
 from tripmart.plans.lakehouse import FACT_KEY
 from tripmart.schemas import INT, STRING, schema_of
 from tripmart.sources.inputs import read_input
@@ -130,3 +130,10 @@ def test_refreshing_reports_after_large_reissues_shuffles_no_stored_rows(spark,
 def test_different_keys_are_counted_at_half_their_size(spark, trips_dir, lake, shuffled):
     loaded = resumable_load.load_pending_months(spark, trips_dir, lake.root)
     assert shuffled(lambda: assert_same_rows(loaded, run_sql(trips_dir, "${load_pending_months}"))) < 55
+
+
+def test_a_full_run_stores_each_fact_in_less_than_the_text_of_its_key(spark, trips_dir, lake):
+    full_run.run_all_layers(spark, trips_dir, lake.root)
+    for table in (lake.silver_trips, lake.gold_facts, lake.warehouse_facts):
+        assert table.read().count() == TRIPS
+        assert sum(path.stat().st_size for path in stored_files(table.path)) < 64 * TRIPS
