@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.comparing import assert_same_rows, run_sql, stored_files
 from tests.samples import JANUARY, trip
+from tripmart.models import predictors
 from tripmart.operators import joins, merging
 from tripmart.operators.trips import clean_trips
 from tripmart.plans import compaction, corrections, datasets, full_run, reporting, resumable_load, steps
@@ -137,3 +139,14 @@ def test_a_full_run_stores_each_fact_in_less_than_the_text_of_its_key(spark, tri
     for table in (lake.silver_trips, lake.gold_facts, lake.warehouse_facts):
         assert table.read().count() == TRIPS
         assert sum(path.stat().st_size for path in stored_files(table.path)) < 64 * TRIPS
+
+
+def test_fares_are_learned_from_two_rows_per_kind_of_trip_as_from_all(spark, trips_dir):
+    varied = {"straight_miles": "ascii(trip_key) % 3 + 1D", "fare_amount": "float(crc32(trip_key) % 9 + 5)"}
+    facts = datasets.facts(spark, trips_dir).withColumns({name: F.expr(value) for name, value in varied.items()})
+    trips = materialize(facts.withColumn("fare_amount", F.expr("fare_amount * straight_miles")))
+    predictor = predictors.fare_predictor()
+    pooled, plain = (own.fit(trips, 1024, 1e-10) for own in (predictor, replace(predictor, pooled=False)))
+    assert pooled.stages[-1].summary.numInstances <= 2 * 3 * 48
+    weights = pooled.stages[-1].coefficients.toArray()
+    assert weights == pytest.approx(plain.stages[-1].coefficients.toArray(), abs=1e-4)

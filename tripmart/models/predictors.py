@@ -47,12 +47,16 @@ class Predictor:
     `target` is either a condition, whose probability is predicted, or an amount that is plausible up to `learn_up_to`.
     Amounts are fitted on a logarithmic scale, where errors are relative and outliers weigh little. `caution` is about
     the number of examples that a category needs before it has half its effect.
+
+    Set `pooled` for an amount whose features take a bounded number of values. Trips with equal features are then summed
+    up before the fit, which leaves its loss as it is and stops its iterations from growing with the trips.
     """
 
     target: Column
     features: Mapping[str, Column]
     caution: float
     learn_up_to: float | None = None
+    pooled: bool = False
 
     def fit(self, trips: DataFrame, hash_width: int = HASH_WIDTH, tolerance: float = 1e-6) -> PipelineModel:
         """Learn from the plausible trips until the loss falls by less than the share `tolerance`.
@@ -65,11 +69,15 @@ class Predictor:
         else:
             trips = trips.where((self.target > 0) & (self.target <= self.learn_up_to))
             label, learner = F.log(self.target), LinearRegression(solver="l-bfgs")
-        examples, count = materialize_measured(trips.select(label.alias("label"), *self._columns()), F.count("*"))
+        examples = trips.select(label.alias("label"), *self._columns())
+        hasher = FeatureHasher(numFeatures=hash_width, inputCols=examples.columns[1:], outputCol="features")
+        examples, size = (_pool(examples), F.sum("weight")) if self.pooled else (examples, F.count("*"))
+        examples, count = materialize_measured(examples, size)
         if not count:
             return PipelineModel([])
         learner.setParams(maxIter=_NO_ITERATION_LIMIT, tol=tolerance, regParam=self.caution / count)
-        hasher = FeatureHasher(numFeatures=hash_width, inputCols=examples.columns[1:], outputCol="features")
+        if self.pooled:
+            learner.setParams(weightCol="weight", regParam=learner.getRegParam() * _spread_inflation(examples, count))
         return Pipeline(stages=[hasher, learner.setStandardization(False)]).fit(examples)
 
     def score(self, model: PipelineModel, trips: DataFrame, name: str) -> DataFrame:
@@ -114,7 +122,7 @@ def fare_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
         "dropoff": _category("ratecode", is_mapped, "dropoff_location_id"),
         "route": _category("ratecode", F.least(*ROUTE), F.greatest(*ROUTE)),
     }
-    return Predictor(F.col("fare_amount"), features, caution=3, learn_up_to=limits.fare)
+    return Predictor(F.col("fare_amount"), features, caution=3, learn_up_to=limits.fare, pooled=True)
 
 
 def tip_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
@@ -129,6 +137,21 @@ def tip_predictor(limits: MeterLimits = MeterLimits()) -> Predictor:
     return Predictor(F.col("tip_amount") > 0, features, caution=6)
 
 
+def _pool(examples: DataFrame) -> DataFrame:
+    """At most two rows per combination of features, whose labels have the `weight`, mean and variance of all."""
+    features = examples.columns[1:]
+    moments = F.count("*").alias("size"), F.avg("label").alias("mean"), F.stddev_pop("label").alias("spread")
+    labels = F.expr("array_distinct(array(mean - spread, mean + spread))")
+    groups = examples.groupBy(*features).agg(*moments).withColumn("weight", F.col("size") / F.size(labels))
+    return groups.select(F.explode(labels).alias("label"), "weight", *features)
+
+
+def _spread_inflation(pooled: DataFrame, count: float) -> float:
+    """Spark divides the penalty by the labels' standard deviation, which it puts so much higher for weighted rows."""
+    freedom = count - pooled.agg(F.sum(F.col("weight") ** 2)).first()[0] / count
+    return ((count - 1) / freedom) ** 0.5 if freedom > 0 else 1.0
+
+
 def _category(*parts: Column | str) -> Column:
     return F.concat_ws("|", *parts)
 
