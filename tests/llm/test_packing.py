@@ -134,3 +134,22 @@ def test_passing_over_low_scores_loses_no_best_match_or_tie(n_documents):
         leaders.offer(numbers[first : first + 200], scores[first : first + 200])
     found = retrieval._LAST_NUMBER - (np.sort(leaders.ranks())[:, ::-1] & retrieval._LAST_NUMBER)
     assert found.tolist() == [numbers[np.lexsort([numbers, -own])][:5].tolist() for own in scores.T]
+
+
+def _corpus_of(spark, texts):
+    columns = [np.arange(len(texts)), *retrieval.term_columns(search_terms(pa.array(texts)))]
+    stored = spark.createDataFrame(pa.table(columns, ["row", "n_words", "terms", "counts"]))
+    return retrieval.Corpus(stored.repartition(3), columns[0], columns[1].mean())
+
+
+def test_documents_are_multiplied_with_seeds_of_their_own_language_but_matched_with_all(spark, monkeypatch):
+    texts = [f"{prose(no, no % 90, vocabulary=60, stem='pqr'[no % 3])} {prose(no, no % 7, 9)}" for no in range(300)]
+    shared, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: shared.append(value) or broadcast(value))
+    matches = _corpus_of(spark, texts).best_matches(np.arange(300), np.arange(300), 300)
+    index = Bm25Index(search_terms(pa.array(texts)))
+    for seed, ranked in enumerate(matches):
+        assert sorted(ranked) == list(range(300))
+        assert index.scores(seed)[ranked] == pytest.approx(np.sort(index.scores(seed))[::-1], rel=1e-5)
+    cells = sum(rows.size for rows in shared[-1][0].dense_rows())
+    assert 0 < cells <= 300 * (60 + 9)
