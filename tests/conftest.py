@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests add up what their stages shuffled, and a long session would otherwise forget some of those stages.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*,2]", settings)

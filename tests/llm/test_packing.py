@@ -1,6 +1,7 @@
 """Retrieval packing: every id in exactly one place, full windows, and related documents side by side."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -153,3 +154,28 @@ def test_documents_are_multiplied_with_seeds_of_their_own_language_but_matched_w
         assert index.scores(seed)[ranked] == pytest.approx(np.sort(index.scores(seed))[::-1], rel=1e-5)
     cells = sum(rows.size for rows in shared[-1][0].dense_rows())
     assert 0 < cells <= 300 * (60 + 9)
+
+
+def test_ranking_a_block_of_scores_takes_less_room_than_the_block():
+    scores, leaders = np.random.default_rng(0).random((256, 4096)), retrieval._Leaders(4096, depth=256)
+    tracemalloc.start()
+    try:
+        for first in (0, 256, 512):
+            leaders.offer(first + np.arange(256), scores)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < scores.nbytes
+
+
+def test_only_the_winning_matches_are_collected(spark, monkeypatch):
+    def measuring(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    collected, frame, numbers = [], type(spark.range(0)), np.arange(900)
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", measuring)
+    matches = _corpus_of(spark, [f"word{no // 2}" for no in numbers]).best_matches(numbers, numbers, 256)
+    assert matches.tolist() == [np.argsort(numbers // 2 != seed // 2, kind="stable")[:256].tolist() for seed in numbers]
+    assert max(rows.nbytes for rows in collected) < 5 * matches.size
