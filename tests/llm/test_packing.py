@@ -1,6 +1,7 @@
 """Retrieval packing: every id in exactly one place, full windows, and related documents side by side."""
 
 import math
+import pickle
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -9,10 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.texts import ids_of, odd_rows, prose, table
 from tripmart.llm import packing, queries, retrieval
 from tripmart.llm.packing import Bm25Index, fill_windows, pack_by_retrieval
+from tripmart.llm.tokenizing import Vocabulary, forget_vocabularies
 from tripmart.llm.words import search_terms
 
 
@@ -179,3 +184,47 @@ def test_only_the_winning_matches_are_collected(spark, monkeypatch):
     matches = _corpus_of(spark, [f"word{no // 2}" for no in numbers]).best_matches(numbers, numbers, 256)
     assert matches.tolist() == [np.argsort(numbers // 2 != seed // 2, kind="stable")[:256].tolist() for seed in numbers]
     assert max(rows.nbytes for rows in collected) < 5 * matches.size
+
+
+def _record_results(monkeypatch, owner, method):
+    def recording(*arguments):
+        results.append(original(*arguments))
+        return results[-1]
+
+    results, original = [], getattr(owner, method)
+    monkeypatch.setattr(owner, method, recording)
+    return results
+
+
+def test_the_caller_handles_the_rows_of_one_search_at_a_time(spark, word_vocabulary, monkeypatch):
+    documents = table(spark, enumerate(["same words"] * 600))
+    monkeypatch.setattr(packing, "_MATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 1)
+    collected = _record_results(monkeypatch, type(documents), "toArrow")
+    sent = _record_results(monkeypatch, spark, "createDataFrame")
+    pieces = pack_by_retrieval(documents, word_vocabulary, 2, window=400, shard_bytes=100_000).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(600))
+    assert sum(length != 400 for length in _sequence_lengths(pieces).values()) <= 1
+    assert max(len(rows) for rows in collected) <= 401 and max(rows.count() for rows in sent) <= 401
+
+
+def test_the_terms_of_the_seeds_stay_on_the_cluster(spark, monkeypatch):
+    texts = [" ".join(f"w{term}" for term in range(no, no + 2000)) for no in range(200)]
+    corpus, numbers, frame = _corpus_of(spark, texts), np.arange(200), type(spark.range(0))
+    tables, lists = _record_results(monkeypatch, frame, "toArrow"), _record_results(monkeypatch, frame, "collect")
+    assert corpus.best_matches(numbers, numbers, 1).tolist() == [[no] for no in numbers]
+    assert len(pickle.dumps([tables, lists])) < 200 * 2000 * 8 / 4
+
+
+def test_the_caller_builds_no_tokenizer(spark, tokenizer_dir):
+    forget_vocabularies()
+    assert queries.packed_pieces(table(spark, [(1, "some words")]), tokenizer_dir).count() == 1
+    assert Vocabulary.tokenizer.cache_info().currsize == 0
+
+
+def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer(BPE({"a": 0, "Ġ": 1, "aĠ": 2}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.save(str(tmp_path / queries.WORD_VOCABULARY))
+    with pytest.raises(ValueError, match="stay within words"):
+        queries.packed_pieces(table(spark, [(1, "a a")]), str(tmp_path))
