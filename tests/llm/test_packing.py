@@ -228,3 +228,30 @@ def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
     tokenizer.save(str(tmp_path / queries.WORD_VOCABULARY))
     with pytest.raises(ValueError, match="stay within words"):
         queries.packed_pieces(table(spark, [(1, "a a")]), str(tmp_path))
+
+
+def test_later_searches_no_longer_read_most_packed_documents(spark, word_vocabulary, monkeypatch):
+    def counting(corpus, seeds, among, depth):
+        searches.append((corpus._stored.count(), len(np.union1d(seeds, np.flatnonzero(among)))))
+        return best_matches(corpus, seeds, among, depth)
+
+    searches, best_matches = [], retrieval.Corpus.best_matches
+    monkeypatch.setattr(retrieval.Corpus, "best_matches", counting)
+    documents = table(spark, ((no, prose(no, 20, vocabulary=400)[:60]) for no in range(300)))
+    pieces = pack_by_retrieval(documents, word_vocabulary, 2, window=128, shard_bytes=15_000).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(300))
+    assert searches[-1][1] < 100 and all(read < 2 * left for read, left in searches)
+
+
+def test_documents_that_are_no_longer_read_still_count_for_rarity(spark):
+    texts = ["common rare", "common one", "rare two", "common three", *["rare"] * 20]
+    corpus, seed, others = _corpus_of(spark, texts), np.array([0]), np.array([1, 2, 3])
+    corpus.keep_only(np.arange(len(texts)) < 4)
+    assert corpus.best_matches(seed, others, 3).tolist() == [[1, 3, 2]]
+
+
+@pytest.mark.parametrize("listed", [0, 3])
+def test_few_and_many_documents_are_looked_up_in_the_order_asked(spark, monkeypatch, listed):
+    monkeypatch.setattr(retrieval, "_NUMBERS_LISTED", listed)
+    (lengths,) = _corpus_of(spark, ["word " * no for no in range(9)]).look_up(np.array([7, 0, 4]), "n_words")
+    assert lengths.tolist() == [7, 0, 4]
